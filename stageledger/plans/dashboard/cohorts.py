@@ -1,0 +1,30 @@
+"""The sets of ledger rows that the analyses start from."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def reported(ledger: DataFrame) -> DataFrame:
+    """The rows that have an adherence side, completed or not. Only for these is the outcome known."""
+    return ledger.where("was_completed IS NOT NULL")
+
+
+def completed(ledger: DataFrame) -> DataFrame:
+    """The rows of work that was finished and not declined, and so ought to reach every stage."""
+    return ledger.where("was_completed = 1")
+
+
+def started_between(
+    ledger: DataFrame, start: datetime | Column | None = None, end: datetime | Column | None = None
+) -> DataFrame:
+    """The rows started strictly after `start` and strictly before `end`. An omitted bound is no bound."""
+    if start is not None:
+        ledger = ledger.where(F.col("started_on") > start)
+    return ledger if end is None else ledger.where(F.col("started_on") < end)
+
+
+def dated_by_upload(ledger: DataFrame) -> DataFrame:
+    """Take the upload time for the start where none is known, so that unreported uploads have a place in time."""
+    return ledger.withColumn("started_on", F.coalesce("started_on", "uploaded_on"))
