@@ -53,33 +53,40 @@ def with_client_fields(rows: DataFrame, text: str = "client_info", fields: dict[
     return opened.withColumns({"client_form": F.expr(form), **values}).drop("_json", "_pairs")
 
 
-def key_paths(text: str, form: str) -> Column:
-    """A map from each dotted key path in a description to whether it holds a value. Arrays are not entered.
+def values_by_path(text: str, form: str) -> Column:
+    """A map from each dotted key path in a description to its value as text. Arrays are values, and are not entered.
 
-    Spark's expressions cannot recurse to any depth, so this one runs in Python. Apply it to distinct texts.
+    Spark's expressions cannot recurse to any depth, so this one runs in Python, once per distinct text of a batch.
     """
 
-    def json_paths(description: str) -> dict[str, bool]:
-        filled: dict[str, bool] = {}
+    def printable(sent: str) -> str:
+        # An escape may spell half of a surrogate pair, which has no UTF-8 form.
+        return sent.encode(errors="replace").decode()
+
+    def json_values(description: str) -> dict[str, str | None]:
+        found: dict[str, str | None] = {}
         pending = list(json.loads(description).items())
         while pending:
             path, value = pending.pop()
             if isinstance(value, dict):
                 pending.extend((f"{path}.{key}", inner) for key, inner in value.items())
+            elif value is None:
+                found.setdefault(printable(path), None)
             else:
-                # An escape may spell half of a surrogate pair, which has no UTF-8 form.
-                path = path.encode(errors="replace").decode()
-                filled[path] = filled.get(path, False) or value is not None
-        return filled
+                as_text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=",:")
+                found[printable(path)] = printable(as_text)
+        return found
 
-    def legacy_paths(description: str) -> dict[str, bool]:
+    def legacy_values(description: str) -> dict[str, str]:
         pairs = description[len(_LEGACY_OPENING) : -1].split(", ")
-        return {pair.partition("=")[0]: True for pair in pairs if "=" in pair}
+        return dict(pair.split("=", 1) for pair in pairs if "=" in pair)
 
-    readers = {"json": json_paths, "legacy": legacy_paths}
+    readers = {"json": json_values, "legacy": legacy_values}
 
-    @F.pandas_udf("map<string, boolean>")
-    def paths(texts: pd.Series, forms: pd.Series) -> pd.Series:
-        return pd.Series([readers[kind](sent) if kind in readers else {} for sent, kind in zip(texts, forms)])
+    @F.pandas_udf("map<string, string>")
+    def read_values(texts: pd.Series, forms: pd.Series) -> pd.Series:
+        distinct = dict(zip(texts, forms))
+        values = {sent: readers[kind](sent) if kind in readers else {} for sent, kind in distinct.items()}
+        return pd.Series([values[sent] for sent in texts])
 
-    return paths(text, form)
+    return read_values(text, form)

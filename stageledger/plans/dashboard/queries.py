@@ -144,3 +144,8 @@ def participant_session_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per tracked study: participants, scoring rate, weakest stage, typical delay, latest activity."""
     return studies.study_scorecard(read_latest_ledger(spark, data_dir), read_table(spark, data_dir, "studies"))
+
+
+def session_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study and session, how many sittings have a score for every assessment that was completed in them."""
+    return studies.session_completeness(read_latest_ledger(spark, data_dir))

@@ -9,6 +9,7 @@ from stageledger.operators.distributions import exact_medians
 from stageledger.operators.joins import splittable_join
 from stageledger.operators.ordering import number_rows
 from stageledger.operators.reshape import pivot_wide
+from stageledger.plans.dashboard.cohorts import completed
 from stageledger.plans.dashboard.delays import with_delays
 from stageledger.stages import COUNT_COLUMN, DELIVERY_STAGES, STAGES
 from stageledger.workspace import checkpoint
@@ -64,6 +65,27 @@ def participant_session_table(ledger: DataFrame, study: str, stage: str = "in_st
     return pivot_wide(cells, "external_id", ["session_guid"], COUNT_COLUMN[stage])
 
 
+def session_completeness(ledger: DataFrame) -> DataFrame:
+    """Per study and session, the `sittings` whose completed, exported assessments are scored fully, partly or not.
+
+    A sitting is one participant's go at one session. Analyses that combine assessments can use only whole ones.
+    """
+    key = [*_MATRIX_KEY, "session_instance_guid"]
+    sittings = (
+        completed(ledger)
+        .dropna(subset=key)
+        .groupBy(*key)
+        .agg(F.expr("min(in_scores) AS all_scored"), F.expr("max(in_scores) AS any_scored"))
+    )
+    sessions = sittings.groupBy("study_id", "session_guid").agg(
+        F.expr("count(*) AS sittings"),
+        F.expr("count_if(all_scored = 1) AS fully_scored"),
+        F.expr("count_if(all_scored < any_scored) AS partly_scored"),
+        F.expr("count_if(any_scored = 0) AS unscored"),
+    )
+    return sessions.withColumn("pct_fully_scored", percent("fully_scored", "sittings"))
+
+
 def study_scorecard(ledger: DataFrame, studies: DataFrame) -> DataFrame:
     """One line per registered study: participants, scoring rate, weakest stage, typical delay and latest activity."""
     counts = {"n_completed": "was_completed = 1", "n_scored": "was_completed = 1 AND in_scores = 1"}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.defaults import P_CUTOFF
-from stageledger.plans.diagnostics import causes, incidents, missingness, worklist
+from stageledger.plans.diagnostics import arrivals, causes, incidents, missingness, worklist
 from stageledger.sources.snapshots import read_latest_ledger
 from stageledger.workspace import scratch_folder
 
@@ -60,3 +60,18 @@ def outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprocessing_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every completed assessment that lacks a score, with the stage where it got stuck."""
     return worklist.publish_worklist(read_latest_ledger(spark, data_dir), scratch_folder(spark, "worklist"))
+
+
+def export_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study, the share of completed work that was stored within a minute, an hour, a day and so on."""
+    return arrivals.export_arrival_curve(read_latest_ledger(spark, data_dir))
+
+
+def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clock runs ahead, and so distorts the delays."""
+    return arrivals.device_clock_skew(read_latest_ledger(spark, data_dir))
+
+
+def unreported_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study and week, the exported records that the app never reported, and that the funnels therefore skip."""
+    return arrivals.unreported_uploads(read_latest_ledger(spark, data_dir))

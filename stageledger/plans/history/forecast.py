@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageledger.functions.flags import first_missing_stage, percent
+from stageledger.functions.times import SECONDS_PER_DAY, elapsed_seconds
 from stageledger.operators.joins import splittable_join
 from stageledger.plans.history.changes import version_array
 from stageledger.stages import DELIVERY_STAGES
@@ -47,7 +48,7 @@ def record_spells(history: DataFrame, versions: Sequence[int]) -> DataFrame:
         "record-states",
     )
     built = states.groupBy("step").agg(F.expr("max(created_on) AS built_on"))
-    is_fresh = F.expr("created_on > built_on - INTERVAL 24 HOURS")
+    is_fresh = elapsed_seconds("created_on", "built_on") < SECONDS_PER_DAY
     lives = (
         splittable_join(states, built, ["step"])
         .withColumn("situation", F.when(is_fresh, "fresh").otherwise(first_missing_stage()))

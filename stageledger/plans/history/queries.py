@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stageledger.plans.history import changes, forecast, trend
+from stageledger.plans.history import changes, drift, forecast, trend
 from stageledger.sources.snapshots import load_history, load_snapshot, read_cells, stored_versions
 
 
@@ -26,6 +26,11 @@ def record_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.record_recovery(*_history(spark, data_dir))
 
 
+def snapshot_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each column is in every stored version, flagged where a schema change makes that jump."""
+    return drift.snapshot_column_drift(read_cells(spark, data_dir))
+
+
 def recovery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's share of scored records today, and the share to expect in the end with a 90% range."""
     return forecast.recovery_forecast(forecast.record_spells(*_history(spark, data_dir)))

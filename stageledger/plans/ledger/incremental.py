@@ -45,13 +45,17 @@ class IncrementalLedger:
         self._tables = ChangeLog(spark, root, folds, compact_every)
         self._consent_cutoff = consent_cutoff
 
+    def exists(self) -> bool:
+        """Whether the ledger has been created."""
+        return not self._tables.is_empty()
+
     def read(self, columns: Sequence[str] = tuple(LEDGER)) -> DataFrame:
         """The stored ledger."""
         return self._tables.read("ledger").selectExpr(*columns)
 
     def create(self, sources: LedgerSources) -> None:
         """Store the ledger of everything that has arrived so far."""
-        if not self._tables.is_empty():
+        if self.exists():
             raise VersionConflictError(f"{self._tables.batches.root} already holds a ledger")
         expected, uploads, listings = self._prepare(sources)
         records = scratch_table(found_records(_usable(uploads), stage_presence(listings)), "records")

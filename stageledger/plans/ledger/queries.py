@@ -101,3 +101,9 @@ def score_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = listings.score_listings(parse_score_lines(read_table(spark, data_dir, "score_lines")))
     lists = listings.study_lists(study_asset_catalog(spark, data_dir))
     return listings.stage_keys(listings.counted_listings(rows, lists), "in_scores")
+
+
+def stage_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that a study's view, dataset or score file lists, with a flag for each of the three."""
+    sources = read_sources(spark, data_dir)
+    return listings.stage_presence(listings.counted_listings(listings.all_listings(sources), lists_of(sources)))

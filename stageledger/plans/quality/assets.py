@@ -1,8 +1,10 @@
 """Checks of the file store's tree of projects, folders and files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stageledger.operators.trees import walk_forest
+from stageledger.plans.ledger.catalog import STUDY_ASSETS, study_asset_catalog
 
 
 def asset_tree_paths(assets: DataFrame) -> DataFrame:
@@ -14,3 +16,29 @@ def asset_tree_paths(assets: DataFrame) -> DataFrame:
     return walk_forest(nodes).withColumnsRenamed(
         {"id": "asset_id", "root": "root_id", "path": "asset_path", "total_weight": "total_bytes"}
     )
+
+
+def study_setup_gaps(studies: DataFrame, assets: DataFrame) -> DataFrame:
+    """Each asset that a tracked study lacks, which makes a whole stage look lost, with the `near_miss` if there is one.
+
+    A near miss lies in the right folder, and has the right name but for case and outer spaces. Its `problem` is
+    'wrong_type' if the name is exact, and otherwise 'wrong_name'. Without one the problem is 'absent'.
+    """
+    wanted = [f"'{column}', {column}, project_id, '{name}'" for column, (name, _) in STUDY_ASSETS.items()]
+    wanted.append("'score_file_id', score_file_id, score_folder_id, study_id")
+    gaps = (
+        study_asset_catalog(studies, assets)
+        .selectExpr("*", f"stack({len(wanted)}, {', '.join(wanted)}) AS (lacks, found, folder_id, wanted_name)")
+        .where("found IS NULL")
+    )
+    resembles = F.expr(
+        "parent_id = folder_id AND if(lacks = 'score_file_id', contains(lower(asset_name), lower(wanted_name)),"
+        " lower(trim(asset_name)) = lower(wanted_name))"
+    )
+    problem = "CASE WHEN asset_id IS NULL THEN 'absent' WHEN asset_name = wanted_name THEN 'wrong_type' ELSE 'wrong_name' END"
+    return (
+        gaps.join(assets, resembles, "left")
+        .groupBy("project_id", "study_id", "lacks")
+        .agg(F.expr(f"min(struct(list_order, asset_id, asset_name, {problem} AS problem)) AS first"))
+        .selectExpr("* EXCEPT (first)", "first.problem", "first.asset_id AS near_miss", "first.asset_name AS near_name")
+    )

@@ -1,20 +1,4 @@
-WITH RECURSIVE described AS (
-    SELECT row_id, client_info, client_form FROM exports JOIN client_info_flatten USING (row_id)
-), nodes AS (
-    SELECT row_id, key AS key_path, value, type
-    FROM described, json_each(if(client_form = 'json', client_info, '{}'))
-    UNION ALL
-    SELECT row_id, key_path || '.' || child.key, child.value, child.type
-    FROM nodes, json_each(if(nodes.type = 'OBJECT', nodes.value, '{}')) AS child
-), paths AS (
-    SELECT row_id, key_path, type != 'NULL' AS filled FROM nodes WHERE type != 'OBJECT'
-    UNION ALL
-    SELECT row_id, split_part(pair, '=', 1), true
-    FROM described, unnest(string_split(client_info[13:-2], ', ')) AS pairs (pair)
-    WHERE client_form = 'legacy' AND contains(pair, '=')
-)
-SELECT key_path, count(DISTINCT row_id) AS row_count, count(DISTINCT row_id) FILTER (filled) AS filled_count,
+SELECT key_path, count(DISTINCT row_id) AS row_count, count(DISTINCT row_id) FILTER (value IS NOT NULL) AS filled_count,
     min(created_on) AS first_seen, max(created_on) AS last_seen
-FROM paths JOIN export_times USING (row_id)
-WHERE key_path != 'type'
+FROM client_info_values JOIN export_times USING (row_id)
 GROUP BY key_path

@@ -8,8 +8,10 @@ from stageledger.operators.joins import splittable_join
 from stageledger.plans.ledger.listings import LIST_KEY, named
 from stageledger.plans.ledger.reconcile import EXPECTED_SIDE_WINS, PAIR_KEY
 from stageledger.stages import STUDY_STAGES
+from stageledger.workspace import checkpoint
 
 SHARED_FIELDS = ("study_id", "assessment_guid", "client_time_zone")
+PAIRING_COLUMNS = ("record_id", "was_completed", "in_parent", "user_id", "study_id", "study_memberships", *PAIR_KEY)
 
 
 def source_conflicts(expected: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -33,6 +35,29 @@ def source_conflicts(expected: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def pairing_repairs(ledger: DataFrame) -> DataFrame:
+    """The uploads without a report that belong to work which the ledger shows as never exported.
+
+    Both have the same instance, and some membership of the upload names the work's study and external id. The
+    `cause` is 'stray_space' if that is the first membership, and 'later_membership' if the build never looks at it.
+    """
+    unpaired = checkpoint(ledger.where("instance_guid IS NOT NULL AND (was_completed IS NULL OR in_parent = 0)"))
+    claims = (
+        unpaired.where("in_parent = 1")
+        .selectExpr("*", r"posexplode(split(btrim(study_memberships, '|'), r'\|')) AS (place, pair)")
+        .groupBy(
+            "record_id",
+            "instance_guid",
+            F.expr("trim(split_part(pair, '=', 1)) AS study_id"),
+            F.expr("nullif(trim(split_part(pair, '=', 2)), '') AS bare_id"),
+        )
+        .agg(F.expr("if(min(place) = 0, 'stray_space', 'later_membership') AS cause"))
+    )
+    work = unpaired.where("in_parent = 0").selectExpr(*PAIR_KEY, "study_id", "user_id", "trim(external_id) AS bare_id")
+    repairs = splittable_join(claims, work.distinct(), ["instance_guid", "study_id", "bare_id"])
+    return repairs.select("record_id", "user_id", "study_id", "external_id", "instance_guid", "cause")
+
+
 def stray_records(listings: DataFrame, lists: DataFrame, last_uploads: DataFrame) -> DataFrame:
     """The records that a study lists although the export does not give them to that study.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.plans.ledger import queries as ledger_queries
 from stageledger.plans.ledger.listings import all_listings, counted_listings, stage_presence
-from stageledger.plans.ledger.reconcile import accounts_of, lists_of
+from stageledger.plans.ledger.reconcile import accounts_of, build_ledger, lists_of
 from stageledger.plans.ledger.uploads import (
     UPLOAD_TABLES,
     delivered_uploads,
@@ -38,6 +38,16 @@ def client_info_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.client_info_keys(read_table(spark, data_dir, "exports"))
 
 
+def client_info_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that each upload's client sent, nested ones included, beyond the six that the ledger keeps."""
+    return uploads.client_info_values(read_table(spark, data_dir, "exports"))
+
+
+def pairing_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work that only looks lost, because its upload's membership text keeps the two from pairing."""
+    return consistency.pairing_repairs(build_ledger(read_sources(spark, data_dir), consistency.PAIRING_COLUMNS).ledger)
+
+
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where adherence and export disagree about one assessment, of which the ledger keeps only one side."""
     expected = ledger_queries.expected_assessments(spark, data_dir)
@@ -67,3 +77,8 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset with its root, its path and the total size below it."""
     return assets.asset_tree_paths(read_table(spark, data_dir, "assets"))
+
+
+def study_setup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views, folders and score files that tracked studies lack, and the misnamed asset that was likely meant."""
+    return assets.study_setup_gaps(*read_tables(spark, data_dir, "studies", "assets"))

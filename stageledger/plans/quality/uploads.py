@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageledger.functions.client_info import key_paths, with_client_fields
+from stageledger.functions.client_info import values_by_path, with_client_fields
 from stageledger.operators.joins import splittable_join
 from stageledger.operators.ordering import greatest_below
 from stageledger.plans.ledger.uploads import UPLOAD_ORDER, VERSION_KEY, typed_uploads, uploaders, with_uploader
@@ -70,14 +70,23 @@ def client_info_keys(exports: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS uploads"), F.expr("min(created_on) AS first"), F.expr("max(created_on) AS last"))
     )
     return (
-        with_client_fields(descriptions)
-        .select("*", F.explode_outer(key_paths("client_info", "client_form")).alias("key_path", "filled"))
-        .where("key_path != 'type'")
+        _by_key_path(descriptions)
         .groupBy("key_path")
         .agg(
             F.expr("sum(uploads) AS row_count"),
-            F.expr("sum(if(filled, uploads, 0)) AS filled_count"),
+            F.expr("sum(if(value IS NULL, 0, uploads)) AS filled_count"),
             F.expr("min(first) AS first_seen"),
             F.expr("max(last) AS last_seen"),
         )
     )
+
+
+def client_info_values(exports: DataFrame) -> DataFrame:
+    """Everything that each upload's client sent, as `row_id`, `key_path` and `value`, not only the ledger's fields."""
+    return _by_key_path(exports.select("row_id", "client_info")).select("row_id", "key_path", "value")
+
+
+def _by_key_path(rows: DataFrame) -> DataFrame:
+    """A row per key of `client_info`, without the constant 'type'. An inner explode would parse every text twice."""
+    values = F.explode_outer(values_by_path("client_info", "client_form")).alias("key_path", "value")
+    return with_client_fields(rows).select("*", values).where("key_path != 'type'")

@@ -39,6 +39,11 @@ def read_ledger_csv(spark: SparkSession, path: str, columns: Columns = LEDGER) -
     return spark.read.schema(ddl(columns)).options(**_DIALECT, **options).csv(path)
 
 
+def find_csv_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """The ``version=N`` folders of a CSV history that was not written by this library, by number."""
+    return {int(number): path for number, path in FileSystem(spark, root).partitions(root, "version").items()}
+
+
 def read_ledger_cells(spark: SparkSession, path: str, version: int) -> DataFrame:
     """Read the CSV files in a folder by their own header, old or current, as rows of `ledger_snapshots`."""
     files = FileSystem(spark, path)

@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stageledger.sources.schemas import TABLES, ddl
 from stageledger.sources.versions import VersionedFolder
 
+FILES_PER_BATCH = 1_000
 
-def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
+
+def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in `inbox`, as a stream with the declared schema of `table`."""
     return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 

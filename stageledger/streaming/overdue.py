@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stageledger.functions.times import epoch_time, utc_day
+from stageledger.functions.times import SECONDS_PER_DAY, epoch_time, utc_day
 from stageledger.operators.joins import splittable_join
 from stageledger.plans.ledger.participants import expected_assessments
 from stageledger.plans.ledger.reconcile import PAIR_KEY
@@ -15,7 +15,8 @@ from stageledger.sources.changelog import ChangeLog
 from stageledger.streaming.job import StreamJob
 from stageledger.workspace import cached, scratch_table
 
-_ONE_DAY = "INTERVAL 24 HOURS"
+# Times are compared as microseconds, because adding an interval of 24 hours would follow daylight saving.
+_DAY_MICROS = SECONDS_PER_DAY * 1_000_000
 _COMPLETION = ("user_id", "instance_guid", "finished_on", "study_id", "external_id")
 
 
@@ -47,8 +48,8 @@ class OverdueUploads(StreamJob):
     def read(self) -> DataFrame:
         """The unanswered completions whose `due_on` lies before the latest arrival."""
         now = self._tables.read("clock").scalar()
-        waiting = self._tables.read("waiting").selectExpr(*_COMPLETION, f"finished_on + {_ONE_DAY} AS due_on")
-        return waiting.where(F.col("due_on") < now)
+        due_on = f"timestamp_micros(unix_micros(finished_on) + {_DAY_MICROS}) AS due_on"
+        return self._tables.read("waiting").selectExpr(*_COMPLETION, due_on).where(F.col("due_on") < now)
 
     def _match(self, eligible: DataFrame, owners: DataFrame, rows: DataFrame, batch: int) -> None:
         with cached(rows) as rows:
@@ -85,18 +86,16 @@ def _with_answered(completions: DataFrame, arrivals: DataFrame) -> DataFrame:
     files answer all finishes of that day, the late ones of the day before and the early ones of the day after, and
     one lookup by day takes the place of comparing every finish with every file.
     """
-    reach = (
-        f"stack(3, day - 1, first - {_ONE_DAY}, NULL, day, first - {_ONE_DAY}, NULL, day + 1, NULL, last + {_ONE_DAY})"
-        " AS (day, answers_from, answers_until)"
-    )
+    opens, closes = f"unix_micros(first) - {_DAY_MICROS}", f"unix_micros(last) + {_DAY_MICROS}"
+    reach = f"stack(3, day - 1, {opens}, NULL, day, {opens}, NULL, day + 1, NULL, {closes}) AS (day, opens, closes)"
     coverage = (
         arrivals.selectExpr(*PAIR_KEY, reach)
         .groupBy(*PAIR_KEY, "day")
-        .agg(F.expr("min(answers_from) AS answers_from"), F.expr("max(answers_until) AS answers_until"))
+        .agg(F.expr("min(opens) AS opens"), F.expr("max(closes) AS closes"))
     )
     dated = completions.withColumn("day", utc_day("finished_on"))
     return splittable_join(dated, coverage, [*PAIR_KEY, "day"], "left", ["external_id"]).selectExpr(
-        *_COMPLETION, "(finished_on >= answers_from OR finished_on <= answers_until) IS TRUE AS answered"
+        *_COMPLETION, "(unix_micros(finished_on) >= opens OR unix_micros(finished_on) <= closes) IS TRUE AS answered"
     )
 
 
