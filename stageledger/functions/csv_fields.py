@@ -1,19 +1,37 @@
 """Reading one field of a CSV line whose header may differ from row to row."""
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A comma and the field after it: quoted, with doubled quotes inside, or bare.
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+_QUOTING = r'^"|"\z|"(")'
 
 
-def _raw_fields(line: str) -> str:
-    return f"regexp_extract_all(',' || {line}, r'{_FIELD}', 1)"
+def with_csv_field(rows: DataFrame, header: str, line: str, field: str, name: str) -> DataFrame:
+    """Add `name`: the unquoted field of `line` where `header` first has `field`. Null if either has none there.
 
-
-def csv_field(header: str, line: str, name: str) -> Column:
-    """The unquoted field of `line` where `header` first has `name`. Null without that column or in a short line."""
+    Text without quotes up to that place is simply cut at its commas, which is several times faster than matching.
+    """
     names = _raw_fields(header)
-    place = f"""least(nullif(array_position({names}, '{name}'), 0), nullif(array_position({names}, '"{name}"'), 0))"""
-    raw = f"try_element_at({_raw_fields(line)}, int({place}))"
-    return F.expr(rf"""regexp_replace({raw}, r'^"|"\z|"(")', '$1')""")
+    place = (
+        f"""CASE WHEN NOT contains({header}, '"') THEN nullif(find_in_set('{field}', {header}), 0)"""
+        f" ELSE int(least(nullif(array_position({names}, '{field}'), 0),"
+        f""" nullif(array_position({names}, '"{field}"'), 0))) END"""
+    )
+    # With a closing comma, a line has a field in that place exactly when the cut takes something off.
+    value = (
+        f"""CASE WHEN contains(_through, '"')"""
+        f" THEN regexp_replace(try_element_at({_raw_fields(line)}, _place), r'{_QUOTING}', '$1')"
+        f" WHEN octet_length(_through) <= octet_length({line}) THEN substring_index(_through, ',', -1) END"
+    )
+    return (
+        rows.withColumn("_place", F.expr(place))
+        .withColumn("_through", F.expr(f"substring_index({line} || ',', ',', _place)"))
+        .withColumn(name, F.expr(value))
+        .drop("_place", "_through")
+    )
+
+
+def _raw_fields(line: str) -> str:
+    return f"regexp_extract_all(',' || {line}, r'{_FIELD}', 1)"

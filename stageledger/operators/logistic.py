@@ -124,11 +124,11 @@ def _derivatives(profiles: DataFrame, coding: Coding, weights: np.ndarray) -> tu
 
 def _lbfgs(profiles: DataFrame, coding: Coding) -> np.ndarray:
     places, vectors = [f"{name}_place" for name in coding], [f"{name}_vector" for name in coding]
-    # Other categories get the last index, which the encoder then leaves out.
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [list(categories) for categories in coding.values()], list(coding), places, handleInvalid="keep"
-    )
-    indexed = indexer.transform(profiles)
+    # The encoder refuses an empty label, hence the prefix. Other categories get the last index, which it leaves out.
+    indexed = profiles.withColumns({name: F.expr(f"'=' || {name}") for name in coding})
+    for (name, categories), place in zip(coding.items(), places):
+        labels = [f"={category}" for category in categories]
+        indexed = StringIndexerModel.from_labels(labels, name, place, handleInvalid="keep").transform(indexed)
     encoded = OneHotEncoder(inputCols=places, outputCols=vectors).fit(indexed).transform(indexed)
     examples = (
         VectorAssembler(inputCols=vectors, outputCol="features")

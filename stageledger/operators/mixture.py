@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stageledger.operators.filters import where_computed
 from stageledger.workspace import small_table
 
 SMALLEST_DEVIATION = 0.01
@@ -26,7 +27,7 @@ def fit_log_normal_mixture(rows: DataFrame, value: str, components: int, min_dis
     """
     log, count = f"ln({value})", "double(`count`)"
     bins = (
-        rows.where(f"{value} > 0")
+        where_computed(rows, f"{value} > 0")
         .groupBy(value)
         .count()
         .groupBy(F.expr(f"floor({log} / {_BIN_WIDTH}D) AS bin"))
@@ -53,21 +54,23 @@ def _maximise_likelihood(
     mass: np.ndarray, mean: np.ndarray, variance: np.ndarray, components: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shares, means and deviations for ordered bins, starting from equal parts of the sorted values."""
-    through = np.cumsum(mass)[:, None]
-    edges = np.linspace(0, 1, components + 1)
-    assigned = np.maximum(np.minimum(through, edges[1:]) - np.maximum(through - mass[:, None], edges[:-1]), 0)
+    through = np.cumsum(mass)
+    edges = np.linspace(0, 1, components + 1)[:, None]
+    assigned = np.maximum(np.minimum(through, edges[1:]) - np.maximum(through - mass, edges[:-1]), 0)
     previous = -np.inf
     for _ in range(_MAX_STEPS):
-        share = np.maximum(assigned.sum(axis=0), np.finfo(float).tiny)
-        centre = mean @ assigned / share
-        squared_gap = variance[:, None] + (mean[:, None] - centre) ** 2
-        deviation = np.maximum(np.sqrt((assigned * squared_gap).sum(axis=0) / share), SMALLEST_DEVIATION)
+        share = np.maximum(assigned.sum(axis=1), np.finfo(float).tiny)
+        centre = (assigned * mean).sum(axis=1) / share
+        squared_gap = variance + (mean - centre[:, None]) ** 2
+        deviation = np.maximum(np.sqrt((assigned * squared_gap).sum(axis=1) / share), SMALLEST_DEVIATION)
 
-        log_joint = np.log(share / deviation) - squared_gap / (2 * deviation**2)
-        log_density = np.logaddexp.reduce(log_joint, axis=1)
-        likelihood = mass @ log_density
+        log_joint = np.log(share / deviation)[:, None] - squared_gap / (2 * deviation[:, None] ** 2)
+        likeliest = log_joint.max(axis=0)
+        joint = np.exp(log_joint - likeliest)
+        density = joint.sum(axis=0)
+        likelihood = (mass * (likeliest + np.log(density))).sum()
         if likelihood - previous < _SMALLEST_GAIN:
             break
         previous = likelihood
-        assigned = mass[:, None] * np.exp(log_joint - log_density[:, None])
+        assigned = joint * (mass / density)
     return share, centre, deviation

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stageledger.operators.filters import where_computed
+
 
 def reported(ledger: DataFrame) -> DataFrame:
     """The rows that have an adherence side, completed or not. Only for these is the outcome known."""
@@ -16,13 +18,19 @@ def completed(ledger: DataFrame) -> DataFrame:
     return ledger.where("was_completed = 1")
 
 
+def dated(ledger: DataFrame, by: str = "started_on") -> DataFrame:
+    """The rows that have a readable time in the column `by`."""
+    return where_computed(ledger, f"{by} IS NOT NULL")
+
+
 def started_between(
     ledger: DataFrame, start: datetime | Column | None = None, end: datetime | Column | None = None
 ) -> DataFrame:
     """The rows started strictly after `start` and strictly before `end`. An omitted bound is no bound."""
-    if start is not None:
-        ledger = ledger.where(F.col("started_on") > start)
-    return ledger if end is None else ledger.where(F.col("started_on") < end)
+    started = F.col("started_on")
+    is_after = F.lit(True) if start is None else started > start
+    is_before = F.lit(True) if end is None else started < end
+    return where_computed(ledger.withColumn("_in_range", is_after & is_before), "_in_range").drop("_in_range")
 
 
 def dated_by_upload(ledger: DataFrame) -> DataFrame:

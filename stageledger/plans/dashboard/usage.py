@@ -10,7 +10,7 @@ from stageledger.functions.times import month_end, week_end
 from stageledger.operators.ordering import value_runs
 from stageledger.operators.periods import fill_periods
 from stageledger.operators.reshape import pivot_wide
-from stageledger.plans.dashboard.cohorts import reported
+from stageledger.plans.dashboard.cohorts import dated, reported
 from stageledger.workspace import checkpoint
 
 _RELEASE = ("os_name", "app_version")
@@ -22,8 +22,7 @@ def weekly_version_share(ledger: DataFrame) -> DataFrame:
     Someone on two versions in one week counts for both, so the shares of a week and system add up to 1.
     """
     users = (
-        reported(ledger)
-        .where("started_on IS NOT NULL AND os_name IS NOT NULL AND app_version IS NOT NULL")
+        dated(reported(ledger).where("os_name IS NOT NULL AND app_version IS NOT NULL"))
         .groupBy(week_end("started_on").alias("week_end"), *_RELEASE)
         .agg(F.count_distinct("health_code").alias("users"))
     )
@@ -58,8 +57,8 @@ def current_version_mix(shares: DataFrame, systems: Sequence[str] = RELEASED_SYS
 
 def app_upgrade_paths(ledger: DataFrame) -> DataFrame:
     """How often, and between which dates, participants moved from one app version to another on each system."""
-    needed = ["health_code", "os_name", "started_on", "app_version"]
-    stays = value_runs(reported(ledger).dropna(subset=needed), needed[:2], ["started_on", "line_id"], "app_version")
+    uses = dated(reported(ledger).dropna(subset=["health_code", *_RELEASE]))
+    stays = value_runs(uses, ["health_code", "os_name"], ["started_on", "line_id"], "app_version")
     return (
         stays.where("previous_value IS NOT NULL")
         .groupBy("os_name", F.expr("previous_value AS from_version"), F.expr("app_version AS to_version"))
@@ -82,7 +81,8 @@ def monthly_active_users(ledger: DataFrame) -> DataFrame:
 
 def retention_cohorts(ledger: DataFrame) -> DataFrame:
     """Per first month of activity, how many of its participants were active each month up to the latest."""
-    active = ledger.select("health_code", month_end("started_on").alias("month_end")).dropna().distinct()
+    identified = dated(ledger.where("health_code IS NOT NULL"))
+    active = identified.select("health_code", month_end("started_on").alias("month_end")).distinct()
     # After the distinct, even the busiest participant has one row per month.
     counts = checkpoint(
         active.withColumn("cohort_month", F.min("month_end").over(Window.partitionBy("health_code")))

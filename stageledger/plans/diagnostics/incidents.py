@@ -9,7 +9,7 @@ from stageledger.defaults import RARE_CATEGORY_ROWS
 from stageledger.functions.times import utc_day, week_end
 from stageledger.operators.ordering import value_runs
 from stageledger.operators.periods import fill_periods
-from stageledger.plans.dashboard.cohorts import completed
+from stageledger.plans.dashboard.cohorts import completed, dated
 from stageledger.stages import DELIVERY_STAGES, PREVIOUS_STAGE, STUDY_STAGES
 from stageledger.workspace import checkpoint
 
@@ -20,11 +20,8 @@ def daily_export_backlog(ledger: DataFrame) -> DataFrame:
     Work enters on the day it is finished, and is cleared on the day its file arrives, but never before it entered.
     Every study's days run on to the last day with an event in any study.
     """
-    days = (
-        completed(ledger)
-        .where("study_id IS NOT NULL AND finished_on IS NOT NULL")
-        .withColumns({"finished": utc_day("finished_on"), "arrived": utc_day("created_on")})
-    )
+    work = dated(completed(ledger).where("study_id IS NOT NULL"), by="finished_on")
+    days = work.withColumns({"finished": utc_day("finished_on"), "arrived": utc_day("created_on")})
     events = "stack(2, finished, true, if(arrived < finished, finished, arrived), false) AS (backlog_day, enters)"
     daily = checkpoint(
         days.selectExpr("study_id", events)
@@ -49,11 +46,11 @@ def availability_alerts(ledger: DataFrame, prior_weeks: int = 4, drop: Fraction
     ]
     per_stage = ", ".join(f"'{stage}', {stage}_due, {stage}_passed" for stage in DELIVERY_STAGES)
     weekly = (
-        completed(ledger)
+        dated(completed(ledger).where("study_id IS NOT NULL"))
         .groupBy("study_id", week_end("started_on").alias("week_end"))
         .agg(*counts)
         .selectExpr("*", f"stack({len(DELIVERY_STAGES)}, {per_stage}) AS (stage, due, passed)")
-        .where("study_id IS NOT NULL AND week_end IS NOT NULL AND due > 0")
+        .where("due > 0")
         .selectExpr("study_id", "stage", "week_end", "due", "passed")
     )
     prior = Window.partitionBy("study_id", "stage").orderBy(F.unix_date("week_end")).rangeBetween(-7 * prior_weeks, -1)
@@ -71,9 +68,8 @@ def outage_runs(ledger: DataFrame, min_length: int = 5) -> DataFrame:
     A stage looks at the uploads that reached the one before. A run is `ongoing` when no upload has followed it.
     """
     hops = ", ".join(f"'{stage}', {PREVIOUS_STAGE[stage]}, {stage}" for stage in STUDY_STAGES)
-    attempts = ledger.selectExpr(
-        "study_id", "uploaded_on", "line_id", f"stack({len(STUDY_STAGES)}, {hops}) AS (stage, due, passed)"
-    ).where("study_id IS NOT NULL AND uploaded_on IS NOT NULL AND due = 1")
+    uploads = dated(ledger.where("study_id IS NOT NULL"), by="uploaded_on")
+    attempts = uploads.selectExpr("*", f"stack({len(STUDY_STAGES)}, {hops}) AS (stage, due, passed)").where("due = 1")
     runs = value_runs(attempts, ["study_id", "stage"], ["uploaded_on", "line_id"], "passed")
     return runs.where(f"passed = 0 AND length >= {min_length}").selectExpr(
         "study_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageledger.functions.times import month_end
-from stageledger.plans.dashboard.cohorts import completed
+from stageledger.plans.dashboard.cohorts import completed, dated
 from stageledger.plans.dashboard.delays import DELAYS, with_delays
 from stageledger.stages import DELIVERY_STAGES
 
@@ -24,7 +24,7 @@ def user_sketches(ledger: DataFrame) -> DataFrame:
     """Per study and month, the exact `row_count` and a HyperLogLog `sketch` of the active health codes."""
     # The codes are hashed first, because the sketch would pass over empty text.
     return (
-        ledger.where("study_id IS NOT NULL AND started_on IS NOT NULL AND health_code IS NOT NULL")
+        dated(ledger.where("study_id IS NOT NULL AND health_code IS NOT NULL"))
         .groupBy("study_id", month_end("started_on").alias("month_end"))
         .agg(
             F.expr("count(*) AS row_count"),

@@ -29,55 +29,58 @@ MAX_EVIDENCE = 100
 # What all studies show about a situation counts for this many records, which carries the small and the new studies.
 POOLED_EVIDENCE = 10
 
+# A late record waits at most ten versions on average. No history could tell a slower one from one that is lost.
+SLOWEST_PACE = 0.1
+
 _GRID_STEPS = 24
 _GROUP = ("study_id", "situation")
 
 
 def record_spells(history: DataFrame, versions: Sequence[int]) -> DataFrame:
-    """One stored row per record, with what the model learns from and what it predicts for.
+    """One row per record, with what the model learns from and what it predicts for.
 
     `past` describes a record that was unscored when first seen: its `situation` then, the later versions that it
     `waited` through unscored, and whether it was then `recovered`. `now` describes one that is unscored in the last
     of the ordered `versions`. `current` tells whether that version holds the record at all.
     """
-    rows = history.where(F.isnotnull("record_id") & F.col("snapshot_version").isin(*versions))
-    states = scratch_table(
-        rows.groupBy("record_id", F.expr(f"array_position({version_array(versions)}, snapshot_version) AS step")).agg(
-            *(F.expr(f"max({name}) AS {name}") for name in ("study_id", "created_on", *DELIVERY_STAGES))
-        ),
-        "record-states",
-    )
-    built = states.groupBy("step").agg(F.expr("max(created_on) AS built_on"))
-    is_fresh = elapsed_seconds("created_on", "built_on") < SECONDS_PER_DAY
-    lives = (
-        splittable_join(states, built, ["step"])
-        .withColumn("situation", F.when(is_fresh, "fresh").otherwise(first_missing_stage()))
-        .groupBy("record_id")
-        .agg(
-            F.expr("min(struct(step, in_scores, situation)) AS first"),
-            F.expr("max(struct(step, in_scores, situation, study_id)) AS last"),
+    sightings = history.where(F.isnotnull("record_id") & F.col("snapshot_version").isin(*versions)).withColumns(
+        {"step": F.expr(f"array_position({version_array(versions)}, snapshot_version)"), "stuck_at": first_missing_stage()}
+    )
+    lives = scratch_table(
+        sightings.groupBy("record_id").agg(
+            F.expr("min(step) AS first_seen"),
+            F.expr("max(step) AS last_seen"),
             F.expr("min(if(in_scores = 1, step, NULL)) AS first_scored"),
             F.expr("max(if(in_scores = 1, step, NULL)) AS last_scored"),
-        )
+            F.expr("min(struct(step, stuck_at, created_on)) AS first"),
+            F.expr("max(struct(step, study_id, stuck_at)) AS last"),
+        ),
+        "record-lives",
     )
+    # A version was built about when its newest record was stored.
+    built = lives.groupBy("first_seen").agg(F.expr("max(first.created_on) AS built_on"))
+    is_fresh = elapsed_seconds("first.created_on", "built_on") < SECONDS_PER_DAY
+    situated = splittable_join(lives, scratch_table(built, "build-times"), ["first_seen"]).withColumn(
+        "situation", F.when(is_fresh, "fresh").otherwise(F.col("first.stuck_at"))
+    )
+
     past = (
-        "struct(first.situation, coalesce(first_scored - 1, last.step) - first.step AS waited,"
+        "struct(situation, coalesce(first_scored - 1, last_seen) - first_seen AS waited,"
         " first_scored IS NOT NULL AS recovered)"
     )
-    # A record that has lost its score starts to wait anew, in the situation that it is in now.
+    # A record that has lost its score starts to wait anew, at the stage where it is stuck now.
     now = (
-        "struct(if(last_scored IS NULL, first.situation, last.situation) AS situation,"
-        " last.step - coalesce(last_scored + 1, first.step) AS waited)"
+        "struct(if(last_scored IS NULL, situation, last.stuck_at) AS situation,"
+        " last_seen - coalesce(last_scored + 1, first_seen) AS waited)"
     )
-    is_current = f"last.step = {len(versions)}"
-    spells = lives.selectExpr(
+    is_current = f"last_seen = {len(versions)}"
+    return situated.selectExpr(
         "record_id",
         "last.study_id",
         f"{is_current} AS current",
-        f"if(first.in_scores = 0, {past}, NULL) AS past",
-        f"if({is_current} AND last.in_scores = 0, {now}, NULL) AS now",
+        f"if(first_scored IS DISTINCT FROM first_seen, {past}, NULL) AS past",
+        f"if({is_current} AND last_scored IS DISTINCT FROM last_seen, {now}, NULL) AS now",
     )
-    return scratch_table(spells, "record-spells")
 
 
 def late_record_chances(spells: DataFrame, horizon: int | None = None) -> DataFrame:
@@ -155,6 +158,7 @@ def _posterior(life_table: DataFrame) -> DataFrame:
     fits = (
         life_table.withColumn("late", F.expr(axis))
         .withColumn("pace", F.expr(axis))
+        .withColumn("pace", SLOWEST_PACE + (1 - SLOWEST_PACE) * F.col("pace"))
         .groupBy(*_GROUP, "late", "pace")
         .agg(
             F.expr(f"sum({log_likelihood}) AS fit"),

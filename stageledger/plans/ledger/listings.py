@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stageledger.operators.filters import where_computed
 from stageledger.operators.joins import splittable_join
 from stageledger.sources.landed import METADATA_DATASETS
 from stageledger.sources.tables import LedgerSources
@@ -65,7 +66,7 @@ def study_lists(catalog: DataFrame, parquet_records: DataFrame | None = None) ->
 
 def named(listings: DataFrame) -> DataFrame:
     """The listings that name a record. A null or empty id names none."""
-    return listings.where("record_id != ''")
+    return where_computed(listings, "record_id != ''")
 
 
 def counted_listings(listings: DataFrame, lists: DataFrame) -> DataFrame:

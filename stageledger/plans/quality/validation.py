@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stageledger.functions.client_info import with_client_fields
 from stageledger.functions.membership import first_membership
 from stageledger.functions.times import is_unreadable_time
+from stageledger.operators.filters import where_computed
 from stageledger.operators.joins import splittable_join
 from stageledger.plans.ledger.uploads import VERSION_KEY
 from stageledger.sources.schemas import conform
@@ -27,11 +28,10 @@ class _TableChecks:
     checks: Mapping[str, Column]
 
     def failing_rows(self) -> DataFrame:
-        failed = F.array_compact(F.array(*(F.when(test, name) for name, test in self.checks.items())))
-        # Exploding one list or none keeps the failing rows. A filter would be pushed down, and run every test twice.
-        named = self.enriched.withColumn("failed_checks", failed)
-        if_any = F.expr("explode(if(size(failed_checks) > 0, array(failed_checks), NULL)) AS failed_checks")
-        return named.select(*(f"`{name}`" for name in self.source.columns), if_any)
+        failed = F.concat_ws(",", *(F.when(test, name) for name, test in self.checks.items()))
+        failing = where_computed(self.enriched.withColumn("_failed", failed), "_failed != ''")
+        unchanged = (f"`{name}`" for name in self.source.columns)
+        return failing.selectExpr(*unchanged, "split(_failed, ',') AS failed_checks")
 
     def summary(self, table: str, quarantined: DataFrame) -> DataFrame:
         counts = ", ".join(f"'{name}', count_if(array_contains(failed_checks, '{name}'))" for name in self.checks)

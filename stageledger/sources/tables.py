@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stageledger.functions.csv_fields import csv_field
+from stageledger.functions.csv_fields import with_csv_field
 from stageledger.sources.schemas import conform
 from stageledger.workspace import side_by_side
 
@@ -48,7 +48,7 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 def parse_score_lines(score_lines: DataFrame) -> DataFrame:
     """The `file_id` and `record_id` of every score line, each read by its own header."""
-    return score_lines.select("file_id", csv_field("csv_header", "csv_line", SCORE_KEY).alias("record_id"))
+    return with_csv_field(score_lines, "csv_header", "csv_line", SCORE_KEY, "record_id").select("file_id", "record_id")
 
 
 def read_sources(spark: SparkSession, root: str) -> LedgerSources:

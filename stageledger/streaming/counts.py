@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +12,9 @@ from stageledger.functions.times import week_end
 from stageledger.plans.history.trend import snapshot_trend
 from stageledger.plans.ledger.participants import expected_assessments
 from stageledger.plans.ledger.uploads import typed_uploads
-from stageledger.sources.changelog import ChangeLog
-from stageledger.streaming.job import RunningAggregate, StreamJob
-from stageledger.workspace import cached, scratch_table
+from stageledger.sources.changelog import Fold
+from stageledger.streaming.job import RunningAggregate, UpsertJob
+from stageledger.workspace import cached
 
 _RELEASE_WEEK = ("week_end", "os_name", "app_version")
 
@@ -29,16 +29,11 @@ class SnapshotTrend(RunningAggregate):
         return self._keep_current(snapshot_trend(cells, first_version, cutoff))
 
 
-class WeeklyCompletions(StreamJob):
+class WeeklyCompletions(UpsertJob):
     """Counts the started, completed and declined assessments of each study by week of start."""
 
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None):
-        super().__init__(spark, root, interval)
-        self._tables = ChangeLog(spark, self.batches.root, {"counts": _add_completions})
-
     def start(self, adherence: DataFrame, eligible: DataFrame) -> StreamingQuery:
-        """Start on a stream of `adherence` rows, for the participants who are `eligible` now."""
-        eligible = scratch_table(eligible, "eligible")
+        """Start on a stream of `adherence` rows, for the `eligible` participants."""
 
         def store(rows: DataFrame, batch: int) -> None:
             reports = expected_assessments(rows, eligible).select(
@@ -56,13 +51,12 @@ class WeeklyCompletions(StreamJob):
         """The counts as of the last finished batch. Reports without a readable start belong to no week."""
         return self._tables.read("counts").where("week_end IS NOT NULL")
 
+    def _folds(self) -> dict[str, Fold]:
+        return {"counts": _add_completions}
 
-class VersionUsers(StreamJob):
-    """Counts the uploads and the exact distinct uploaders of each week, operating system and app version."""
 
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None):
-        super().__init__(spark, root, interval)
-        self._tables = ChangeLog(spark, self.batches.root, {"seen": lambda rows: rows, "counts": _add_users})
+class VersionUsers(UpsertJob):
+    """Counts the uploads and the exact distinct uploaders of each week, operating system and app version."""
 
     def start(self, exports: DataFrame) -> StreamingQuery:
         """Start on a stream of `exports` rows."""
@@ -88,6 +82,9 @@ class VersionUsers(StreamJob):
             )
             self._tables.apply(batch, {"seen": new_users, "counts": _add_users(added)})
 
+    def _folds(self) -> dict[str, Fold]:
+        return {"seen": lambda rows: rows, "counts": _add_users}
+
 
 def _add_completions(counts: DataFrame) -> DataFrame:
     sums = (F.expr(f"sum({name}) AS {name}") for name in ("n_started", "n_completed", "n_declined"))

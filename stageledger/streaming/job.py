@@ -1,14 +1,18 @@
 """What all streaming jobs share: how they read, and how they store each batch exactly once."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stageledger.sources.changelog import ChangeLog, Fold
 from stageledger.sources.schemas import TABLES, ddl
 from stageledger.sources.versions import VersionedFolder
 
 FILES_PER_BATCH = 1_000
+COMPACT_EVERY = 32
 
 
 def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -16,7 +20,7 @@ def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: in
     return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A streaming query whose checkpoint and tables are kept together under `root`.
 
     Started again on the same root, a job goes on where it stopped. With an `interval` such as '1 minute' it runs
@@ -29,6 +33,14 @@ class StreamJob:
         self._checkpoint = f"{root}/checkpoint"
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
+    @abstractmethod
+    def start(self, *inputs: DataFrame) -> StreamingQuery:
+        """Start on the job's streams, followed by its static inputs. Those are read for every batch, so store them."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
+
     def _start(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
@@ -58,3 +70,15 @@ class RunningAggregate(StreamJob):
             self.batches.commit(draft)
 
         return self._start(aggregate, store, mode="complete")
+
+
+class UpsertJob(StreamJob):
+    """A job whose state can grow with the data, and so lives in stored tables that each batch adds its changes to."""
+
+    @abstractmethod
+    def _folds(self) -> Mapping[str, Fold]:
+        """The job's tables, each with the function that turns its changes into its current rows."""
+
+    @cached_property
+    def _tables(self) -> ChangeLog:
+        return ChangeLog(self.spark, self.batches.root, self._folds(), COMPACT_EVERY)

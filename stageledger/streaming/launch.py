@@ -1,18 +1,30 @@
 """Starting each streaming job on an inbox, which has a folder of arriving Parquet files per table."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stageledger.plans.ledger.listings import study_lists
 from stageledger.plans.ledger.queries import eligible_participants, study_asset_catalog
-from stageledger.sources.tables import read_table
+from stageledger.plans.ledger.uploads import current_versions, uploaders
+from stageledger.sources.tables import read_table, read_tables
 from stageledger.streaming.counts import SnapshotTrend, VersionUsers, WeeklyCompletions
 from stageledger.streaming.job import FILES_PER_BATCH, StreamJob, read_stream
 from stageledger.streaming.overdue import OverdueUploads
 from stageledger.streaming.presence import StagePresence
 from stageledger.streaming.uploads import LatestUploads, UploadIngest
+from stageledger.workspace import scratch_table, side_by_side
+
+_STATIC_INPUTS = {
+    "eligible": eligible_participants,
+    "versions": lambda spark, folder: current_versions(read_table(spark, folder, "participant_versions")),
+    "uploaders": lambda spark, folder: uploaders(*read_tables(spark, folder, "participant_versions", "studies")),
+    "lists": lambda spark, folder: study_lists(
+        study_asset_catalog(spark, folder), read_table(spark, folder, "parquet_records")
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -28,23 +40,23 @@ class StreamSetup:
     ) -> StreamingQuery:
         """Start `job` on the files in ``inbox/TABLE``, with its static inputs from the tables in `table_dir`."""
         streams = (read_stream(job.spark, f"{inbox}/{name}", name, files_per_batch) for name in self.streamed)
-        return job.start(*streams, *(_static_input(job.spark, table_dir, name) for name in self.static))
+        return job.start(*streams, *self.static_inputs(job.spark, table_dir))
+
+    def static_inputs(self, spark: SparkSession, table_dir: str) -> list[DataFrame]:
+        """The static inputs, stored once so that no batch computes them again or sees them change."""
+
+        def stored(name: str) -> DataFrame:
+            return scratch_table(_STATIC_INPUTS[name](spark, table_dir), name)
+
+        return side_by_side(spark, (partial(stored, name) for name in self.static))
 
 
 STREAMS = {
-    "upload_ingest": StreamSetup(UploadIngest, ("exports",), ("participant_versions", "studies")),
+    "upload_ingest": StreamSetup(UploadIngest, ("exports",), ("uploaders",)),
     "latest_uploads": StreamSetup(LatestUploads, ("exports",)),
     "version_users": StreamSetup(VersionUsers, ("exports",)),
     "weekly_completions": StreamSetup(WeeklyCompletions, ("adherence",), ("eligible",)),
-    "overdue_uploads": StreamSetup(OverdueUploads, ("adherence", "exports"), ("eligible", "participant_versions")),
+    "overdue_uploads": StreamSetup(OverdueUploads, ("adherence", "exports"), ("eligible", "versions")),
     "stage_presence": StreamSetup(StagePresence, ("study_view_records", "parquet_records", "score_lines"), ("lists",)),
     "snapshot_trend": StreamSetup(SnapshotTrend, ("ledger_snapshots",)),
 }
-
-
-def _static_input(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    if name == "eligible":
-        return eligible_participants(spark, table_dir)
-    if name == "lists":
-        return study_lists(study_asset_catalog(spark, table_dir), read_table(spark, table_dir, "parquet_records"))
-    return read_table(spark, table_dir, name)

@@ -2,25 +2,26 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stageledger.functions.times import SECONDS_PER_DAY, epoch_time, utc_day
 from stageledger.operators.joins import splittable_join
+from stageledger.plans.dashboard.cohorts import completed, dated
 from stageledger.plans.ledger.participants import expected_assessments
 from stageledger.plans.ledger.reconcile import PAIR_KEY
-from stageledger.plans.ledger.uploads import VERSION_KEY, current_versions
-from stageledger.sources.changelog import ChangeLog
-from stageledger.streaming.job import StreamJob
-from stageledger.workspace import cached, scratch_table
+from stageledger.plans.ledger.uploads import VERSION_KEY
+from stageledger.sources.changelog import Fold
+from stageledger.streaming.job import UpsertJob
+from stageledger.workspace import cached
 
 # Times are compared as microseconds, because adding an interval of 24 hours would follow daylight saving.
 _DAY_MICROS = SECONDS_PER_DAY * 1_000_000
 _COMPLETION = ("user_id", "instance_guid", "finished_on", "study_id", "external_id")
 
 
-class OverdueUploads(StreamJob):
+class OverdueUploads(UpsertJob):
     """Matches the adherence stream with the export stream, either of which may be any amount late.
 
     Three tables are kept. 'arrivals' has the first and last file of each piece of work per day. 'waiting' has the
@@ -28,21 +29,13 @@ class OverdueUploads(StreamJob):
     arrival, which decides what is overdue by now.
     """
 
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None):
-        super().__init__(spark, root, interval)
-        folds = {"arrivals": _daily_arrivals, "waiting": _still_waiting, "clock": _latest_time}
-        self._tables = ChangeLog(spark, self.batches.root, folds)
-
-    def start(
-        self, adherence: DataFrame, exports: DataFrame, eligible: DataFrame, participant_versions: DataFrame
-    ) -> StreamingQuery:
-        """Start on the two streams, with the participants who are known and `eligible` now."""
-        eligible = scratch_table(eligible, "eligible")
-        owners = scratch_table(current_versions(participant_versions).select(*VERSION_KEY, "external_id"), "owners")
-        files = exports.select(
-            F.struct("instance_guid", *VERSION_KEY, epoch_time("created_on").alias("arrived")).alias("file")
+    def start(self, adherence: DataFrame, exports: DataFrame, eligible: DataFrame, versions: DataFrame) -> StreamingQuery:
+        """Start on the two streams, with the `eligible` participants and their `current_versions`."""
+        owners = versions.select(*VERSION_KEY, "external_id")
+        files = exports.select("instance_guid", *VERSION_KEY, epoch_time("created_on").alias("arrived"))
+        both = adherence.selectExpr("*", "false AS is_file").unionByName(
+            files.selectExpr("*", "true AS is_file"), allowMissingColumns=True
         )
-        both = adherence.selectExpr("struct(*) AS report").unionByName(files, allowMissingColumns=True)
         return self._start(both, partial(self._match, eligible, owners))
 
     def read(self) -> DataFrame:
@@ -52,50 +45,46 @@ class OverdueUploads(StreamJob):
         return self._tables.read("waiting").selectExpr(*_COMPLETION, due_on).where(F.col("due_on") < now)
 
     def _match(self, eligible: DataFrame, owners: DataFrame, rows: DataFrame, batch: int) -> None:
-        with cached(rows) as rows:
-            files = rows.where("file IS NOT NULL").select("file.*")
-            arrivals = _daily_arrivals(
-                splittable_join(files.where("instance_guid IS NOT NULL"), owners, VERSION_KEY).withColumns(
-                    {"day": utc_day("arrived"), "first": F.col("arrived"), "last": F.col("arrived")}
-                )
-            )
-            completions = (
-                expected_assessments(rows.where("report IS NOT NULL").select("report.*"), eligible)
-                .where("was_completed = 1 AND instance_guid IS NOT NULL AND finished_on IS NOT NULL")
-                .select(*_COMPLETION)
-            )
+        files = rows.where("is_file")
+        owned = splittable_join(files.where("instance_guid IS NOT NULL"), owners, VERSION_KEY)
+        spans = owned.withColumns({"day": utc_day("arrived"), "first": F.col("arrived"), "last": F.col("arrived")})
+        reports = expected_assessments(rows.where("NOT is_file AND instance_guid IS NOT NULL"), eligible)
+        finished = dated(completed(reports), by="finished_on").select(*_COMPLETION)
+        with cached(_daily_arrivals(spans)) as arrivals, cached(finished) as completions:
             waiting = self._waiting_changes(completions, arrivals)
             self._tables.apply(batch, {"arrivals": arrivals, "waiting": waiting, "clock": _latest_time(files)})
 
     def _waiting_changes(self, completions: DataFrame, arrivals: DataFrame) -> DataFrame:
         """The new completions that no file so far answers, and the waiting ones that a new file answers."""
-        if self._tables.is_empty():
-            return _with_answered(completions, arrivals).where("NOT answered")
-        # The bound reaches the scan, which then skips the files of earlier days.
-        since = completions.agg(F.date_sub(F.min(utc_day("finished_on")), 1)).scalar()
-        earlier = self._tables.changes("arrivals").drop("batch").where(F.col("day") >= since)
-        opened = _with_answered(completions, arrivals.unionByName(earlier)).where("NOT answered")
-        closed = _with_answered(self._tables.read("waiting"), arrivals).where("answered")
-        return opened.union(closed)
-
-
-def _with_answered(completions: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Add `answered`: whether a file for the same work arrived within 24 hours of the finish, bounds included.
-
-    That span covers the day of the finish, the end of the day before and the start of the day after. So each day's
-    files answer all finishes of that day, the late ones of the day before and the early ones of the day after, and
-    one lookup by day takes the place of comparing every finish with every file.
+        candidates = completions.withColumn("was_waiting", F.lit(False))
+        if not self._tables.is_empty():
+            waiting = self._tables.read("waiting").selectExpr(*_COMPLETION, "true AS was_waiting")
+            candidates = candidates.union(waiting)
+            # The bound reaches the scan, which then skips the files of earlier days.
+            since = completions.agg(F.date_sub(F.min(utc_day("finished_on")), 1)).scalar()
+            earlier = self._tables.changes("arrivals").drop("batch").where(F.col("day") >= since)
+            arrivals = arrivals.unionByName(earlier)
+        return _with_answered(candidates, arrivals).where("answered = was_waiting").drop("was_waiting")
+
+    def _folds(self) -> dict[str, Fold]:
+        return {"arrivals": _daily_arrivals, "waiting": _still_waiting, "clock": _latest_time}
+
+
+def _with_answered(candidates: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each distinct completion with `answered`: whether a file for it arrived within 24 hours, bounds included.
+
+    That span covers the day of the finish, the end of the day before and the start of the day after. So if any file
+    lies in it, the first or last file of one of those days does, and three lookups take the place of comparing
+    every finish with every file.
     """
-    opens, closes = f"unix_micros(first) - {_DAY_MICROS}", f"unix_micros(last) + {_DAY_MICROS}"
-    reach = f"stack(3, day - 1, {opens}, NULL, day, {opens}, NULL, day + 1, NULL, {closes}) AS (day, opens, closes)"
-    coverage = (
-        arrivals.selectExpr(*PAIR_KEY, reach)
-        .groupBy(*PAIR_KEY, "day")
-        .agg(F.expr("min(opens) AS opens"), F.expr("max(closes) AS closes"))
+    around = candidates.withColumn("day", utc_day("finished_on")).withColumn(
+        "day", F.expr("explode(array(day - 1, day, day + 1))")
     )
-    dated = completions.withColumn("day", utc_day("finished_on"))
-    return splittable_join(dated, coverage, [*PAIR_KEY, "day"], "left", ["external_id"]).selectExpr(
-        *_COMPLETION, "(unix_micros(finished_on) >= opens OR unix_micros(finished_on) <= closes) IS TRUE AS answered"
+    is_near = (f"abs(unix_micros({file}) - unix_micros(finished_on)) <= {_DAY_MICROS}" for file in ("first", "last"))
+    return (
+        splittable_join(around, arrivals, [*PAIR_KEY, "day"], "left", ["external_id"])
+        .groupBy(*_COMPLETION)
+        .agg(F.expr(f"any(({' OR '.join(is_near)}) IS TRUE) AS answered"), F.expr("any(was_waiting) AS was_waiting"))
     )
 
 

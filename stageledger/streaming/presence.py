@@ -1,30 +1,24 @@
 """Each record's stage flags, kept current as the study views, datasets and score files grow."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stageledger.functions.flags import skipped_a_stage
 from stageledger.plans.ledger import listings
-from stageledger.sources.changelog import ChangeLog
+from stageledger.sources.changelog import Fold
 from stageledger.sources.tables import parse_score_lines
 from stageledger.stages import STUDY_STAGES
-from stageledger.streaming.job import StreamJob
-from stageledger.workspace import scratch_table
+from stageledger.streaming.job import UpsertJob
 
 
-class StagePresence(StreamJob):
+class StagePresence(UpsertJob):
     """Merges three streams of listings into one row per record. A flag that is set never returns to 0."""
 
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None):
-        super().__init__(spark, root, interval)
-        self._tables = ChangeLog(spark, self.batches.root, {"presence": _merge_flags})
-
     def start(
         self, view_records: DataFrame, parquet_records: DataFrame, score_lines: DataFrame, lists: DataFrame
     ) -> StreamingQuery:
         """Start on the three streams. `lists` settles beforehand which views, datasets and files count."""
-        lists = scratch_table(lists, "lists")
         arriving = (
             listings.view_listings(view_records)
             .union(listings.parquet_listings(parquet_records))
@@ -40,6 +34,9 @@ class StagePresence(StreamJob):
         """The flags as of the last finished batch, and whether the record has `skipped` a stage so far."""
         return self._tables.read("presence").withColumn("skipped", skipped_a_stage(STUDY_STAGES))
 
+    def _folds(self) -> dict[str, Fold]:
+        return {"presence": _merge_flags}
+
 
 def _merge_flags(presence: DataFrame) -> DataFrame:
     return presence.groupBy("record_id").agg(*(F.expr(f"max({stage}) AS {stage}") for stage in STUDY_STAGES))

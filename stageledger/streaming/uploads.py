@@ -2,16 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stageledger.functions.client_info import with_client_fields
 from stageledger.functions.times import epoch_time, iso_time
-from stageledger.plans.ledger.uploads import merge_tallies, upload_tallies, uploaders, with_uploader
-from stageledger.sources.changelog import ChangeLog
+from stageledger.plans.ledger.uploads import merge_tallies, upload_tallies, with_uploader
+from stageledger.sources.changelog import Fold
 from stageledger.sources.schemas import TABLES, ddl
-from stageledger.streaming.job import StreamJob
-from stageledger.workspace import cached, scratch_table, side_by_side
+from stageledger.streaming.job import StreamJob, UpsertJob
+from stageledger.workspace import cached, side_by_side
 
 UPLOAD_LOG = {
     "row_id": "bigint",
@@ -31,9 +31,8 @@ class UploadIngest(StreamJob):
     A batch enters both at once, so every row ends up in exactly one of them.
     """
 
-    def start(self, exports: DataFrame, participant_versions: DataFrame, studies: DataFrame) -> StreamingQuery:
-        """Start on a stream of `exports` rows, with the participants and studies that are known now."""
-        known_uploaders = scratch_table(uploaders(participant_versions, studies), "uploaders")
+    def start(self, exports: DataFrame, known_uploaders: DataFrame) -> StreamingQuery:
+        """Start on a stream of `exports` rows, with the participant versions that `uploaders` gives."""
         return self._start(exports, partial(self._store, known_uploaders))
 
     def read(self) -> DataFrame:
@@ -55,13 +54,9 @@ class UploadIngest(StreamJob):
             self.batches.commit(draft)
 
 
-class LatestUploads(StreamJob):
+class LatestUploads(UpsertJob):
     """Keeps each record's last upload and its number of uploads, whatever the order in which they arrive."""
 
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None):
-        super().__init__(spark, root, interval)
-        self._tables = ChangeLog(spark, self.batches.root, {"uploads": merge_tallies})
-
     def start(self, exports: DataFrame) -> StreamingQuery:
         """Start on a stream of `exports` rows."""
         return self._start(upload_tallies(exports), self._upsert)
@@ -72,3 +67,6 @@ class LatestUploads(StreamJob):
 
     def _upsert(self, tallies: DataFrame, batch: int) -> None:
         self._tables.apply(batch, {"uploads": merge_tallies(tallies)})
+
+    def _folds(self) -> dict[str, Fold]:
+        return {"uploads": merge_tallies}

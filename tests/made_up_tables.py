@@ -2,9 +2,13 @@
 
 import csv
 import io
+import json
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,6 +55,26 @@ def write(rows: dict[str, list[dict]], folder: Path) -> str:
     return str(folder)
 
 
+def land(rows: dict[str, list[dict]], folder: Path) -> None:
+    """Write the feeds, datasets and score files as their systems would deliver them."""
+
+    def file_in(*folders: str) -> Path:
+        parent = folder.joinpath(*(quote(name, safe="= +") for name in folders))
+        parent.mkdir(parents=True, exist_ok=True)
+        return parent / f"file-{len(list(parent.iterdir()))}"
+
+    def grouped(table: str, *columns: str):
+        return groupby(sorted(rows[table], key=itemgetter(*columns)), itemgetter(*columns))
+
+    for feed in ("participants", "participant_details", "adherence"):
+        file_in("feeds", feed).write_text("\n".join(map(json.dumps, rows[feed])))
+    for (study_folder, dataset), records in grouped("parquet_records", "folder_id", "dataset_name"):
+        ids = as_table("parquet_records", list(records)).select(["recordid"])
+        pq.write_table(ids, file_in("datasets", f"folder_id={study_folder}", f"dataset_name={dataset}"))
+    for (file_id, header), lines in grouped("score_lines", "file_id", "csv_header"):
+        file_in("scores", f"file_id={file_id}").write_text("\n".join([header, *(line["csv_line"] for line in lines)]))
+
+
 def as_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()}))
 

@@ -1,0 +1,55 @@
+"""The recovery forecast, on a made-up history whose truth is known and on a version held out of the sample."""
+
+import random
+
+import pytest
+
+from stageledger.plans.history import forecast
+from stageledger.sources.snapshots import load_history, read_cells, stored_versions
+from tests.support import as_pandas, by_sql, ledger_of
+
+VERSIONS = [3, 4, 6, 7, 8, 9]
+
+
+def test_the_forecast_finds_a_known_outcome(spark):
+    draw, rows, scored_in_the_end = random.Random(1), [], {}
+    for study, late_share in (("patient", 0.8), ("broken", 0.0), ("complete", None)):
+        for record in range(900):
+            born = draw.randrange(len(VERSIONS))
+            if late_share is None or draw.random() < 0.5:
+                scored_from = born
+            elif draw.random() < late_share:
+                scored_from = born + 1 + int(draw.expovariate(0.7))
+            else:
+                scored_from = None
+            scored_in_the_end[study] = scored_in_the_end.get(study, 0) + (scored_from is not None)
+            for step in range(born, len(VERSIONS)):
+                scored = int(scored_from is not None and step >= scored_from)
+                rows.append(
+                    {"record_id": f"{study}{record}", "study_id": study, "snapshot_version": VERSIONS[step], "in_scores": scored}
+                )
+
+    spells = forecast.record_spells(ledger_of(spark, rows), VERSIONS)
+    studies = {row.study_id: row for row in forecast.recovery_forecast(spells).collect()}
+    for study, row in studies.items():
+        assert row.pct_scored <= row.pct_low <= 100 * scored_in_the_end[study] / 900 <= row.pct_high <= 100
+    assert studies["patient"].pct_forecast == pytest.approx(scored_in_the_end["patient"] / 9, abs=2)
+    assert studies["broken"].pct_forecast == pytest.approx(studies["broken"].pct_scored, abs=3)
+
+    chances = as_pandas(forecast.late_record_chances(spells)).query("study_id == 'patient'")
+    assert chances["chance"].sum() == pytest.approx(studies["patient"].expected_late)
+    assert chances.groupby("versions_waited")["chance"].mean().is_monotonic_decreasing
+
+
+def test_chances_predict_a_held_out_version(spark, sample_dir):
+    cells = read_cells(spark, sample_dir)
+    *known, held_out = stored_versions(cells)
+    spells = forecast.record_spells(load_history(cells), known)
+    chances = as_pandas(forecast.late_record_chances(spells, horizon=1))
+
+    latest = by_sql("snapshot_load", sample_dir).to_pandas()
+    assert set(latest["snapshot_version"]) == {held_out}
+    outcomes = chances.merge(latest.groupby("record_id")["in_scores"].max(), on="record_id")
+    ranks = outcomes["chance"].rank(pct=True).groupby(outcomes["in_scores"]).mean()
+    area_under_curve = 0.5 + ranks[1] - ranks[0]
+    assert area_under_curve > 0.75
