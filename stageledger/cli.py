@@ -64,7 +64,8 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 def _deny_list(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add new opt-outs to the stored deny list, and show them."""
-    return refresh_deny_list(*read_tables(spark, args.tables, *CONSENT_TABLES), root=args.output).where("origin = 'new'")
+    tables = read_tables(spark, args.tables, *CONSENT_TABLES)
+    return refresh_deny_list(*tables, root=args.output).where("origin = 'new'")
 
 
 def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -74,14 +75,16 @@ def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the adherence report of the latest built ledger."""
-    return publish_report(LedgerStore(spark, args.store).ledger(), read_table(spark, args.tables, "studies"), args.output)
+    ledger = LedgerStore(spark, args.store).ledger()
+    return publish_report(ledger, read_table(spark, args.tables, "studies"), args.output)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish every panel of the dashboard."""
     first_version = 1 if args.store else defaults.FIRST_COMPARABLE_VERSION
     studies = read_table(spark, args.tables, "studies")
-    return refresh_dashboard(_cells(spark, args), studies, args.output, args.code_ref, first_version)
+    cells, version = _stored_ledger(spark, args)
+    return refresh_dashboard(cells, studies, args.output, args.code_ref, first_version, version)
 
 
 def _diagnose(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -105,7 +108,8 @@ def _worklist(spark: SparkSession, args: Arguments) -> DataFrame:
 def _convert_history(spark: SparkSession, args: Arguments) -> DataFrame:
     """Convert the CSV versions of the ledger into one typed table."""
     history = TypedHistory(spark, args.output)
-    history.convert(LedgerStore(spark, args.csv).csv_folders() or find_csv_versions(spark, args.csv), args.first_version)
+    csv_folders = LedgerStore(spark, args.csv).csv_folders() or find_csv_versions(spark, args.csv)
+    history.convert(csv_folders, args.first_version)
     return history_summary(history.read()).orderBy("snapshot_version")
 
 
@@ -123,12 +127,16 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return VersionedFolder(spark, args.output).publish(args.name, rows) if args.output else rows
 
 
-def _cells(spark: SparkSession, args: Arguments) -> DataFrame:
-    return LedgerStore(spark, args.store).cells() if args.store else read_cells(spark, args.tables)
+def _stored_ledger(spark: SparkSession, args: Arguments) -> tuple[DataFrame, int | None]:
+    """The cells of all versions, and the version that is asked for."""
+    if not args.store:
+        return read_cells(spark, args.tables), args.version
+    store = LedgerStore(spark, args.store)
+    return store.cells(), store.get(args.version).number
 
 
 def _ledger(spark: SparkSession, args: Arguments) -> DataFrame:
-    return load_snapshot(_cells(spark, args), args.version)
+    return load_snapshot(*_stored_ledger(spark, args))
 
 
 def _instant(text: str) -> datetime:
@@ -164,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, "--tables", "--output")
     report = command("report", _report, "--tables", "--output")
     report.add_argument("--store", required=True, help="the folder that 'build' published into")
-    command("dashboard", _dashboard, "--tables", "--output", "--store", "--code-ref")
+    command("dashboard", _dashboard, "--tables", "--output", "--store", "--version", "--code-ref")
 
     diagnose = command("diagnose", _diagnose, "--tables", "--output", "--store", "--version")
     diagnose.add_argument("--start", type=_instant, default=defaults.DIAGNOSIS_START, help="ISO time, UTC by default")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageledger.operators.joins import splittable_join
-from stageledger.workspace import checkpoint
+from stageledger.workspace import checkpoint, scratch_table
 
 SMALLEST_DENSITY = 1e-18
 
@@ -57,7 +57,7 @@ def kernel_density(rows: DataFrame, by: Sequence[str], value: str, points: int =
     distinct value contributes only to the points within its reach.
     """
     counts = checkpoint(rows.groupBy(*by, value).agg(F.count(value).alias("_count")).where("_count > 0"))
-    grids = checkpoint(_grids(counts, by, value, points))
+    grids = scratch_table(_grids(counts, by, value, points), "grids")
 
     centre, reach = f"({value} - _start) / _step", f"{_KERNEL_REACH} * bandwidth / _step"
     within_reach = f"sequence(greatest(floor({centre} - {reach}), 0), least(ceil({centre} + {reach}), {points - 1}))"

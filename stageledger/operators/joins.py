@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stageledger.workspace import checkpoint
 
-PAIRS_PER_TASK = 2_000_000
+PAIRS_PER_TASK = 100_000
+SHARD = "shard"
 
 # Bounds the broadcast list of hot keys. A key that misses the list is lighter than this many others, and is joined
 # whole in one task like any ordinary key.
@@ -42,22 +43,26 @@ def salted_full_join(
 
     Rows that a null key keeps from matching are scattered by their content. A count of the keys then finds those
     that would yield more than `pairs_per_task` rows; their larger side is dealt out to shards, and their smaller side
-    is copied to each. Both inputs are read twice, so pass stored ones. They may share no column but the keys.
+    is copied to each. Both inputs are read more than once, so pass stored ones. They may share no column but the keys.
+
+    The result keeps the column `SHARD`. It tells a hot key's identical rows apart, so a later shuffle can spread them.
     """
     unmatchable = " OR ".join(f"{key} IS NULL" for key in on if key not in null_safe) or "false"
     left = left.withColumn("_scatter", F.expr(f"if({unmatchable}, 2L * hash(*), 0)"))
     right = right.withColumn("_scatter", F.expr(f"if({unmatchable}, 2L * hash(*) + 1, 0)"))
     keys = [*on, "_scatter"]
 
-    hot = _hot_keys(left, right, keys, pairs_per_task)
-    if hot is None:
-        return _full_join(left, right, keys, null_safe).drop("_scatter")
+    heaviest = _heaviest_keys(left, right, keys, pairs_per_task)
+    found = heaviest.collect()
+    if not found:
+        return _full_join(left, right, keys, null_safe).drop("_scatter").withColumn(SHARD, F.lit(0))
 
+    hot = left.sparkSession.createDataFrame(found, heaviest.schema)
     left = _sharded(left, hot, keys, is_dealt="_deal_left", copy_mark="_left_copy")
     right = _sharded(right, hot, keys, is_dealt="NOT _deal_left", copy_mark="_right_copy")
-    joined = _full_join(left, right, [*keys, "_shard"], null_safe)
+    joined = _full_join(left, right, [*keys, SHARD], null_safe)
     # A copy that meets nothing in its shard has its partners in another, so it is no unmatched row.
-    return joined.where("NOT _left_copy OR NOT _right_copy").drop("_scatter", "_shard", "_left_copy", "_right_copy")
+    return joined.where("NOT _left_copy OR NOT _right_copy").drop("_scatter", "_left_copy", "_right_copy")
 
 
 def _keys_match(theirs: dict[str, str], null_safe: Collection[str]) -> Column:
@@ -71,9 +76,9 @@ def _full_join(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe
     return joined.withColumns(merged).drop(*theirs.values())
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int) -> DataFrame | None:
-    """The heaviest keys that need more than one task, with their number of shards; None if there are none."""
-    heaviest = (
+def _heaviest_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int) -> DataFrame:
+    """The heaviest of the keys that need more than one task, with their number of shards."""
+    return (
         left.selectExpr(*keys, "true AS _is_left")
         .union(right.selectExpr(*keys, "false AS _is_left"))
         .groupBy(*keys)
@@ -84,19 +89,15 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_
         .limit(_MAX_HOT_KEYS)
         .selectExpr(*keys, f"int(ceil(least(_tasks, {_MAX_SHARDS}))) AS _shards", "_lefts >= _rights AS _deal_left")
     )
-    found = heaviest.collect()
-    return left.sparkSession.createDataFrame(found, heaviest.schema) if found else None
 
 
 def _sharded(side: DataFrame, hot: DataFrame, keys: Sequence[str], is_dealt: str, copy_mark: str) -> DataFrame:
-    # Rows are dealt by position, since exact repeats hash alike. The checkpoint fixes positions against retries.
-    numbered = checkpoint(side.withColumn("_position", F.monotonically_increasing_id()))
+    """One side with its `SHARD`: a dealt row in one shard, a copied row in all of them, and any other in shard 0."""
     theirs = {key: f"_hot_{key}" for key in keys}
-    shards = (
-        f"CASE WHEN _shards IS NULL THEN array(0) WHEN {is_dealt} THEN array(pmod(hash(_position), _shards))"
-        " ELSE sequence(0, _shards - 1) END"
-    )
-    tagged = numbered.join(F.broadcast(hot.withColumnsRenamed(theirs)), _keys_match(theirs, keys), "left")
-    return tagged.selectExpr(
-        *side.columns, f"coalesce(NOT ({is_dealt}), false) AS {copy_mark}", f"explode({shards}) AS _shard"
-    )
+    tagged = side.join(F.broadcast(hot.withColumnsRenamed(theirs)), _keys_match(theirs, keys), "left")
+    # Rows are dealt by position, since exact repeats hash alike. The checkpoint fixes positions against retries.
+    by_position = f"pmod(hash(monotonically_increasing_id()), _shards) AS {SHARD}"
+    dealt = checkpoint(tagged.where(is_dealt).selectExpr(*side.columns, f"false AS {copy_mark}", by_position))
+    every_shard = "explode(sequence(0, coalesce(_shards - 1, 0)))"
+    others = tagged.where(f"({is_dealt}) IS NOT TRUE").selectExpr(*side.columns, "_shards IS NOT NULL", every_shard)
+    return dealt.union(others)

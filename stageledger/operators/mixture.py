@@ -1,5 +1,7 @@
 """A mixture of log-normal distributions, fitted to positive whole numbers by expectation-maximisation."""
 
+from operator import itemgetter
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ SMALLEST_DEVIATION = 0.01
 
 # Bins are a twentieth of the narrowest component wide. All positive 64-bit values fall into fewer than 88,000.
 _BIN_WIDTH = SMALLEST_DEVIATION / 20
-_SMALLEST_GAIN = 1e-8
+_SMALLEST_GAIN = 1e-7
 _MAX_STEPS = 2_000
 
 _SCHEMA = "component int, share double, log_mean double, log_sd double"
@@ -44,18 +46,29 @@ def fit_log_normal_mixture(rows: DataFrame, value: str, components: int, min_dis
         return small_table(rows.sparkSession, [], _SCHEMA)
 
     size, mean, mean_square = (bins[name].to_numpy() for name in ("size", "mean", "mean_square"))
-    fitted = _maximise_likelihood(size / size.sum(), mean, np.maximum(mean_square - mean**2, 0), components)
+    mass, variance = size / size.sum(), np.maximum(mean_square - mean**2, 0)
+    fits = (_maximise_likelihood(mass, mean, variance, cuts) for cuts in _starting_cuts(components))
+    _, *fitted = max(fits, key=itemgetter(0))
     by_mean = sorted(np.column_stack(fitted).tolist(), key=lambda component: component[1])
     numbered = [(number, *component) for number, component in enumerate(by_mean, start=1)]
     return small_table(rows.sparkSession, numbered, _SCHEMA)
 
 
+def _starting_cuts(components: int) -> list[np.ndarray]:
+    """Ways to cut the sorted values into first guesses: evenly, and into parts that shrink towards either tail.
+
+    From the even cut alone, the fit tends to split a dominant mode in two and to merge the small ones.
+    """
+    steps = np.arange(1, components)
+    return [steps / components, 1 - 0.25**steps, 0.25 ** steps[::-1]]
+
+
 def _maximise_likelihood(
-    mass: np.ndarray, mean: np.ndarray, variance: np.ndarray, components: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shares, means and deviations for ordered bins, starting from equal parts of the sorted values."""
+    mass: np.ndarray, mean: np.ndarray, variance: np.ndarray, cuts: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """The log-likelihood, shares, means and deviations reached from ordered bins cut at the cumulative mass `cuts`."""
     through = np.cumsum(mass)
-    edges = np.linspace(0, 1, components + 1)[:, None]
+    edges = np.array([0, *cuts, 1])[:, None]
     assigned = np.maximum(np.minimum(through, edges[1:]) - np.maximum(through - mass, edges[:-1]), 0)
     previous = -np.inf
     for _ in range(_MAX_STEPS):
@@ -73,4 +86,4 @@ def _maximise_likelihood(
             break
         previous = likelihood
         assigned = joint * (mass / density)
-    return share, centre, deviation
+    return likelihood, share, centre, deviation

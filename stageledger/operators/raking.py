@@ -15,7 +15,7 @@ MAX_CELLS_IN_MEMORY = 200_000
 def rake(
     cells: DataFrame, margins: Sequence[str], sweeps: int, max_cells_in_memory: int = MAX_CELLS_IN_MEMORY
 ) -> DataFrame:
-    """The `weight` of a sampled row in each cell that has one.
+    """The `weight` of a sampled row in each cell that has one, as a stored table.
 
     `cells` has one row per combination of the non-null `margins`, with the counts `population` and `sampled`. No
     weight can stand for a value that the sample lacks, so its cells leave the population. A sweep rescales the
@@ -29,7 +29,8 @@ def rake(
     covered = cells
     for margin in margins:
         covered = splittable_join(covered, cells.where("sampled > 0").select(margin).distinct(), [margin], "left_semi")
-    return fit(covered, list(margins) * sweeps).where("sampled > 0").select(*margins, "weight")
+    weighted = fit(covered, list(margins) * sweeps).where("sampled > 0")
+    return scratch_table(weighted.select(*margins, "weight"), "weights")
 
 
 def _rake_in_memory(cells: DataFrame, steps: Sequence[str]) -> DataFrame:

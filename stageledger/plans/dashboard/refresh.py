@@ -11,7 +11,7 @@ from stageledger.plans.dashboard import availability, delays, funnels, usage
 from stageledger.plans.dashboard.studies import last_scored_by_study, participant_session_matrix, presence_timeline
 from stageledger.plans.diagnostics import missingness
 from stageledger.plans.history.trend import snapshot_trend
-from stageledger.sources.snapshots import load_snapshot, resolve_version
+from stageledger.sources.snapshots import load_version, resolve_version
 from stageledger.sources.tables import read_tables
 from stageledger.sources.versions import VersionedFolder
 from stageledger.workspace import scratch_table, side_by_side
@@ -32,16 +32,18 @@ def refresh_dashboard(
     output_dir: str,
     code_ref: str = CODE_REF,
     first_trend_version: int = FIRST_COMPARABLE_VERSION,
+    version: int | None = None,
 ) -> DataFrame:
     """Publish one table per panel, in place of those of the previous refresh, and return the manifest.
 
-    The manifest has each `panel` with its `snapshot_version`, `row_count` and `code_ref`. Readers go through
-    `read_panel`, and see the previous refresh until this one is whole.
+    All panels but the trend describe one `version`, the latest by default. The manifest has each `panel` with its
+    `snapshot_version`, `row_count` and `code_ref`. Readers go through `read_panel`, and see the previous refresh until
+    this one is whole.
     """
     spark = cells.sparkSession
-    version = resolve_version(cells)
+    version = resolve_version(cells, version)
     # The text cells are typed once, not once per panel.
-    ledger = scratch_table(load_snapshot(cells, version).drop(*_UNUSED_COLUMNS), "typed-ledger")
+    ledger = scratch_table(load_version(cells, version).drop(*_UNUSED_COLUMNS), "typed-ledger")
     panels = {
         "completion_funnel": lambda: funnels.completion_funnel(ledger),
         "recent_week_funnels": lambda: funnels.recent_week_funnels(ledger),
@@ -62,9 +64,7 @@ def refresh_dashboard(
     draft = output.draft()
 
     def publish(name: str, panel: Callable[[], DataFrame]) -> DataFrame:
-        rows = panel()
-        draft.write(name, rows)
-        return output.read(name, [draft], rows.schema).selectExpr(f"'{name}' AS panel", "count(*) AS row_count")
+        return output.store(draft, name, panel()).selectExpr(f"'{name}' AS panel", "count(*) AS row_count")
 
     sizes = reduce(DataFrame.union, side_by_side(spark, (partial(publish, *panel) for panel in panels.items())))
     manifest = sizes.select(

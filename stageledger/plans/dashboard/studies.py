@@ -12,7 +12,7 @@ from stageledger.operators.reshape import pivot_wide
 from stageledger.plans.dashboard.cohorts import completed
 from stageledger.plans.dashboard.delays import with_delays
 from stageledger.stages import COUNT_COLUMN, DELIVERY_STAGES, STAGES
-from stageledger.workspace import checkpoint
+from stageledger.workspace import checkpoint, scratch_table
 
 _MATRIX_KEY = ("study_id", "external_id", "session_guid")
 
@@ -39,7 +39,7 @@ def presence_timeline(ledger: DataFrame, studies: DataFrame) -> DataFrame:
     ranked = number_rows(ledger.selectExpr("line_id", "study_id", "started_on", *STAGES), order, "overall_rank")
     # A study's rows are consecutive, so the rank within it needs no window, however large the study is.
     starts = ranked.groupBy("study_id").agg(F.expr("min(overall_rank) AS first_rank"))
-    labelled = starts.join(study_labels(studies), "study_id", "left")
+    labelled = scratch_table(starts.join(study_labels(studies), "study_id", "left"), "study-starts")
     return (
         splittable_join(ranked, labelled, ["study_id"], null_safe=["study_id"])
         .withColumns({"study_rank": F.expr("overall_rank - first_rank + 1"), "started_day": utc_day("started_on")})

@@ -50,7 +50,8 @@ def version_share_table(matrix: DataFrame) -> DataFrame:
 def current_version_mix(shares: DataFrame, systems: Sequence[str] = RELEASED_SYSTEMS) -> DataFrame:
     """The versions used on `systems`, in whole percent, in the latest week in which any system was used."""
     used = checkpoint(shares.where("share > 0"))
-    latest = used.where((F.col("week_end") == used.selectExpr("max(week_end)").scalar()) & F.col("os_name").isin(*systems))
+    last_week = used.selectExpr("max(week_end)").scalar()
+    latest = used.where((F.col("week_end") == last_week) & F.col("os_name").isin(*systems))
     pct = "int(bround(100D * users / sum(users) OVER (PARTITION BY os_name))) AS pct"
     return latest.selectExpr(*_RELEASE, "week_end", "users", pct)
 

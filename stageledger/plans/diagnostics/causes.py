@@ -10,7 +10,9 @@ from stageledger.operators.categories import category_totals
 from stageledger.plans.diagnostics.profiles import score_profiles
 from stageledger.workspace import small_table
 
-_SCHEMA = "round_no int, variable string, category string, n_rows bigint, n_lost bigint, rows_left bigint, excess double"
+_SCHEMA = (
+    "round_no int, variable string, category string, n_rows bigint, n_lost bigint, rows_left bigint, excess double"
+)
 
 
 def peel_loss_causes(ledger: DataFrame, max_causes: int = 10, variables: Sequence[str] = CONDITIONS) -> DataFrame:

@@ -19,7 +19,6 @@ from stageledger.functions.flags import first_missing_stage, percent
 from stageledger.functions.times import SECONDS_PER_DAY, elapsed_seconds
 from stageledger.operators.joins import splittable_join
 from stageledger.plans.history.changes import version_array
-from stageledger.stages import DELIVERY_STAGES
 from stageledger.workspace import checkpoint, scratch_table
 
 # Records are recovered in batches rather than one by one, so no group's history counts for more than this many
@@ -43,8 +42,10 @@ def record_spells(history: DataFrame, versions: Sequence[int]) -> DataFrame:
     `waited` through unscored, and whether it was then `recovered`. `now` describes one that is unscored in the last
     of the ordered `versions`. `current` tells whether that version holds the record at all.
     """
-    sightings = history.where(F.isnotnull("record_id") & F.col("snapshot_version").isin(*versions)).withColumns(
-        {"step": F.expr(f"array_position({version_array(versions)}, snapshot_version)"), "stuck_at": first_missing_stage()}
+    sightings = (
+        history.where(F.isnotnull("record_id") & F.col("snapshot_version").isin(*versions))
+        .withColumn("step", F.expr(f"array_position({version_array(versions)}, snapshot_version)"))
+        .withColumn("stuck_at", first_missing_stage())
     )
     lives = scratch_table(
         sightings.groupBy("record_id").agg(
@@ -141,9 +142,8 @@ def _outlook(spells: DataFrame, horizon: int | None) -> DataFrame:
     )
     still_late = "late * pow(1 - pace, waited)"
     in_time = "1" if horizon is None else f"(1 - pow(1 - pace, {horizon}))"
-    return splittable_join(life_table.where("waiting > 0"), _posterior(life_table), _GROUP, null_safe=_GROUP).withColumn(
-        "chance", F.expr(f"{in_time} * {still_late} / ({still_late} + 1 - late)")
-    )
+    outlook = splittable_join(life_table.where("waiting > 0"), _posterior(life_table), _GROUP, null_safe=_GROUP)
+    return outlook.withColumn("chance", F.expr(f"{in_time} * {still_late} / ({still_late} + 1 - late)"))
 
 
 def _posterior(life_table: DataFrame) -> DataFrame:

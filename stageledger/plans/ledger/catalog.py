@@ -13,7 +13,7 @@ STUDY_ASSETS = {
     "score_folder_id": ("scores", "Folder"),
 }
 
-_LISTING_PLACE = "struct(list_order, asset_id)"
+_LISTING_PLACE = "struct(list_order, asset_id, asset_name)"
 
 
 def with_tracked_flag(rows: DataFrame, studies: DataFrame) -> DataFrame:
@@ -34,10 +34,13 @@ def study_asset_catalog(studies: DataFrame, assets: DataFrame) -> DataFrame:
     ]
     by_project = assets.where(F.col("asset_name").isin(names)).groupBy(F.expr("parent_id AS project_id")).agg(*firsts)
     located = studies.select("project_id", "study_id").join(by_project, "project_id", "left")
+    is_score_file = "parent_id = score_folder_id AND contains(asset_name, study_id)"
+    return first_listed(located, assets, is_score_file).selectExpr(*located.columns, "first.asset_id AS score_file_id")
 
-    children = assets.select("parent_id", "list_order", "asset_id", "asset_name")
-    return (
-        located.join(children, F.expr("parent_id = score_folder_id AND contains(asset_name, study_id)"), "left")
-        .groupBy(*located.columns)
-        .agg(F.expr(f"min({_LISTING_PLACE}).asset_id AS score_file_id"))
-    )
+
+def first_listed(wanted: DataFrame, assets: DataFrame, condition: str) -> DataFrame:
+    """Each distinct row of `wanted` with the `first` listed asset that meets `condition`, as a struct, or null."""
+    # In an inner join, unlike a left one, Spark may broadcast `wanted` or split a folder with very many children.
+    matches = wanted.join(assets, F.expr(condition)).selectExpr(*wanted.columns, f"{_LISTING_PLACE} AS first")
+    candidates = matches.unionByName(wanted, allowMissingColumns=True)
+    return candidates.groupBy(*wanted.columns).agg(F.min("first").alias("first"))

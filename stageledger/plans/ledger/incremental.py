@@ -15,30 +15,31 @@ from stageledger.plans.ledger.listings import all_listings, counted_listings, st
 from stageledger.plans.ledger.participants import eligible_participants, expected_assessments
 from stageledger.plans.ledger.reconcile import accounts_of, found_records, lists_of, reconcile
 from stageledger.plans.ledger.uploads import DELIVERED_COLUMNS, labelled_uploads, last_per_record, uploaders
-from stageledger.sources.changelog import ChangeLog
+from stageledger.sources.changelog import COMPACT_EVERY, ChangeLog, Store
 from stageledger.sources.schemas import LEDGER, TABLES
 from stageledger.sources.tables import LedgerSources
 from stageledger.workspace import scratch_table, side_by_side
 
 # Ledger rows are replaced in units: all rows of a pair key, or the one row of a record that cannot pair. An expected
 # row that cannot pair is in no unit, as no arrival can ever change it.
-_RECORD_UNIT = "to_json(struct(record_id))"
-_UNIT = (
-    "CASE WHEN instance_guid IS NOT NULL THEN to_json(struct(instance_guid, external_id))"
-    f" WHEN record_id IS NOT NULL THEN {_RECORD_UNIT} END"
-)
+_PAIR_UNIT = "concat(octet_length(instance_guid), ':', instance_guid, coalesce('=' || external_id, ''))"
+_RECORD_UNIT = "'record ' || record_id"
 
 
 class IncrementalLedger:
     """A ledger stored with the two sides that it was paired from.
 
-    A merge pairs again only the units that its arrivals touch. It stores their new rows, and a mark that withdraws
-    their old ones, so what it shuffles and writes grows with the arrivals and not with the ledger. The outcome is
-    that of a full build, provided that the other sources are as they were when the ledger was created.
+    A merge scans the stored sides for the units that its arrivals touch, and pairs only those again. It stores their
+    new rows and a mark that withdraws their old ones, so what it writes grows with the arrivals, not with the ledger.
+    The outcome is that of a full build, provided that the other sources are as they were at the creation.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, consent_cutoff: datetime | None = CONSENT_CUTOFF, compact_every: int = 32
+        self,
+        spark: SparkSession,
+        root: str,
+        consent_cutoff: datetime | None = CONSENT_CUTOFF,
+        compact_every: int = COMPACT_EVERY,
     ):
         folds = {"expected": lambda rows: rows, "uploads": last_per_record, "ledger": _standing_rows}
         self._spark = spark
@@ -57,9 +58,10 @@ class IncrementalLedger:
         """Store the ledger of everything that has arrived so far."""
         if self.exists():
             raise VersionConflictError(f"{self._tables.batches.root} already holds a ledger")
-        expected, uploads, listings = self._prepare(sources)
-        records = scratch_table(found_records(_usable(uploads), stage_presence(listings)), "records")
-        self._tables.apply(0, {"expected": expected, "uploads": uploads, "ledger": _new_rows(expected, records)})
+        with self._tables.batch(0) as store:
+            expected, uploads, listings = self._store_sides(store, sources)
+            records = scratch_table(found_records(_usable(uploads), stage_presence(listings)), "records")
+            store("ledger", _new_rows(expected, records))
 
     def merge(self, arrivals: LedgerSources, delivery: str | None = None) -> bool:
         """Merge in `arrivals`, whose `exports` and `adherence` hold only new rows. False if they were merged before.
@@ -71,23 +73,21 @@ class IncrementalLedger:
         if any(tag in batch.tags for batch in self._tables.batches.newest_first()):
             return False
 
-        batch = self._tables.batches.get().number + 1
-        expected, uploads, listings = self._prepare(arrivals)
-        changes = self._ledger_changes(expected, uploads, listings)
-        self._tables.apply(batch, {"expected": expected, "uploads": uploads, "ledger": changes}, [tag])
+        with self._tables.batch(self._tables.batches.get().number + 1, [tag]) as store:
+            store("ledger", self._ledger_changes(*self._store_sides(store, arrivals)))
         return True
 
-    def _prepare(self, sources: LedgerSources) -> list[DataFrame]:
-        """The expected rows, the last upload of each record even if unusable, and the listings that count."""
+    def _store_sides(self, store: Store, sources: LedgerSources) -> list[DataFrame]:
+        """Store the expected rows and each record's last upload, usable or not; return them and the listings."""
 
         def expected() -> DataFrame:
             eligible = eligible_participants(accounts_of(sources, self._consent_cutoff))
-            return scratch_table(expected_assessments(sources.adherence, eligible), "expected")
+            return store("expected", expected_assessments(sources.adherence, eligible))
 
         def uploads() -> DataFrame:
             labelled = labelled_uploads(sources.exports, uploaders(sources.participant_versions, sources.studies))
             last = last_per_record(labelled).selectExpr(*DELIVERED_COLUMNS, "upload_rank", "rejection")
-            return scratch_table(last, "uploads")
+            return store("uploads", last)
 
         def listings() -> DataFrame:
             return counted_listings(all_listings(sources), lists_of(sources))
@@ -128,9 +128,8 @@ def _usable(uploads: DataFrame) -> DataFrame:
 
 
 def _with_unit(rows: DataFrame) -> DataFrame:
-    if "record_id" in rows.columns:
-        return rows.withColumn("unit", F.expr(_UNIT))
-    return _with_unit(rows.withColumn("record_id", F.expr("string(NULL)"))).drop("record_id")
+    unit = f"coalesce({_PAIR_UNIT}, {_RECORD_UNIT})" if "record_id" in rows.columns else _PAIR_UNIT
+    return rows.withColumn("unit", F.expr(unit))
 
 
 def _new_rows(expected: DataFrame, records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from stageledger.operators.joins import splittable_join
 from stageledger.sources.landed import METADATA_DATASETS
 from stageledger.sources.tables import LedgerSources
 from stageledger.stages import STUDY_STAGES
+from stageledger.workspace import scratch_table
 
 # The catalog column that names where a study keeps each stage.
 STAGE_ASSET = {"in_study_project": "view_id", "in_parquet": "parquet_folder_id", "in_scores": "score_file_id"}
@@ -47,21 +48,16 @@ def study_lists(catalog: DataFrame, parquet_records: DataFrame | None = None) ->
     """The lists that count, as `study_id` and `LIST_KEY`.
 
     A folder counts with its current dataset if that has any row, else with its legacy one. With neither, or when
-    `parquet_records` is not given, its `dataset_name` is null and matches no rows.
+    `parquet_records` is not given, its `dataset_name` is null and matches no rows. The lists are stored, so that
+    Spark knows their size and need not shuffle the listings to meet them.
     """
     assets = ", ".join(f"'{stage}', {column}" for stage, column in STAGE_ASSET.items())
     lists = catalog.selectExpr("study_id", f"stack(3, {assets}) AS (stage, asset_id)").where("asset_id IS NOT NULL")
     if parquet_records is None:
-        return lists.withColumn("dataset_name", F.expr("string(NULL)"))
-
-    preferred = ", ".join(f"if(any(dataset_name = '{name}'), '{name}', NULL)" for name in METADATA_DATASETS)
-    picked = (
-        parquet_listings(parquet_records)
-        .where(F.col("dataset_name").isin(*METADATA_DATASETS))
-        .groupBy("stage", "asset_id")
-        .agg(F.expr(f"coalesce({preferred}) AS dataset_name"))
-    )
-    return lists.join(picked, ["stage", "asset_id"], "left")
+        lists = lists.withColumn("dataset_name", F.expr("string(NULL)"))
+    else:
+        lists = lists.join(_picked_datasets(parquet_records), ["stage", "asset_id"], "left")
+    return scratch_table(lists, "lists")
 
 
 def named(listings: DataFrame) -> DataFrame:
@@ -85,6 +81,16 @@ def stage_presence(counted: DataFrame) -> DataFrame:
     return counted.groupBy("record_id").agg(*(F.expr(f"max(int(stage = '{name}')) AS {name}") for name in STUDY_STAGES))
 
 
+def _picked_datasets(parquet_records: DataFrame) -> DataFrame:
+    preferred = ", ".join(f"if(any(dataset_name = '{name}'), '{name}', NULL)" for name in METADATA_DATASETS)
+    return (
+        parquet_listings(parquet_records)
+        .where(F.col("dataset_name").isin(*METADATA_DATASETS))
+        .groupBy("stage", "asset_id")
+        .agg(F.expr(f"coalesce({preferred}) AS dataset_name"))
+    )
+
+
 def _listings(
     rows: DataFrame, stage: str, asset: str, dataset: str = "string(NULL)", record: str = "record_id"
 ) -> DataFrame:

@@ -36,13 +36,13 @@ def publish_ledger(
     The three become visible together. A run that stops earlier shows readers nothing, and the next run takes the
     same number.
     """
-    build = build_ledger(sources, consent_cutoff=consent_cutoff)
+    build = build_ledger(sources, consent_cutoff=consent_cutoff, ordered=True)
     draft = store.draft()
     written = Observation()
     *_, counts = side_by_side(
         sources.spark,
         [
-            partial(store.write_ledger, draft, in_stored_order(build.ledger).observe(written, *ledger_counts())),
+            partial(store.write_ledger, draft, build.ledger.observe(written, *ledger_counts())),
             lambda: write_lineage(draft, build_inputs(sources, build.lists), code_ref),
             lambda: checkpoint(source_counts(build)),
         ],
@@ -55,12 +55,6 @@ def publish_ledger(
     return draft.number
 
 
-def in_stored_order(ledger: DataFrame) -> DataFrame:
-    """Order by study, then start, with nulls last. A hash spreads the rows that tie in both over several tasks."""
-    spread = F.expr("hash(record_id, user_id, instance_guid)")
-    return ledger.orderBy(F.asc_nulls_last("study_id"), F.asc_nulls_last("started_on"), spread)
-
-
 def version_counts(store: LedgerStore) -> DataFrame:
     """Per finished version, its stored rows and how many of them have each flag."""
     counted = store.history().groupBy("ledger_version").agg(F.count("*").alias("row_count"), *stage_counts())

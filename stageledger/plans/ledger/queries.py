@@ -69,7 +69,8 @@ def membership_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_info_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload's client description, JSON or legacy text, as app, device and system columns."""
-    return with_client_fields(read_table(spark, data_dir, "exports")).selectExpr("row_id", "client_form", *CLIENT_FIELDS)
+    described = with_client_fields(read_table(spark, data_dir, "exports"))
+    return described.selectExpr("row_id", "client_form", *CLIENT_FIELDS)
 
 
 def latest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stageledger.defaults import CONSENT_CUTOFF
-from stageledger.operators.joins import PAIRS_PER_TASK, salted_full_join
+from stageledger.operators.joins import PAIRS_PER_TASK, SHARD, salted_full_join
 from stageledger.plans.ledger.catalog import study_asset_catalog
 from stageledger.plans.ledger.listings import all_listings, counted_listings, stage_presence, study_lists
 from stageledger.plans.ledger.participants import account_status, eligible_participants, expected_assessments
@@ -43,9 +44,8 @@ def accounts_of(sources: LedgerSources, consent_cutoff: datetime | None = CONSEN
 
 
 def lists_of(sources: LedgerSources) -> DataFrame:
-    """The `study_lists` of a build. They are stored, so that Spark knows their size before it shuffles listings."""
-    catalog = study_asset_catalog(sources.studies, sources.assets)
-    return scratch_table(study_lists(catalog, sources.parquet_records), "lists")
+    """The `study_lists` of a build."""
+    return study_lists(study_asset_catalog(sources.studies, sources.assets), sources.parquet_records)
 
 
 def found_records(delivered: DataFrame, presence: DataFrame) -> DataFrame:
@@ -57,12 +57,14 @@ def found_records(delivered: DataFrame, presence: DataFrame) -> DataFrame:
     return delivered.selectExpr("*", "1 AS in_parent").join(presence, "record_id", "full")
 
 
-def reconcile(expected: DataFrame, records: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+def reconcile(
+    expected: DataFrame, records: DataFrame, ordered: bool = False, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """One ledger row per pair of an expected row and a record, and one per unpaired row of either side.
 
     Null external ids pair with each other, while a null instance pairs with nothing. `was_completed` stays null
     without an expected row, since nothing is known about it then. The result has the ledger columns that the two
-    sides supply. Both are read twice, so pass stored ones.
+    sides supply. Both are read twice, so pass stored ones. `ordered` sorts by study, then start, with nulls last.
     """
     shared = [name for name in expected.columns if name in records.columns and name not in PAIR_KEY]
     uploads = records.withColumnsRenamed({name: f"upload_{name}" for name in shared})
@@ -76,11 +78,19 @@ def reconcile(expected: DataFrame, records: DataFrame, pairs_per_task: int = PAI
         return f"coalesce({name}, upload_{name})" if name in EXPECTED_SIDE_WINS else f"coalesce(upload_{name}, {name})"
 
     names = in_ledger_order(name for name in paired.columns if name in LEDGER)
-    return paired.selectExpr(*(f"{resolved(name)} AS {name}" for name in names))
+    ledger = paired.selectExpr(*(f"{resolved(name)} AS {name}" for name in names), SHARD)
+    if ordered:
+        # The hash spreads rows that tie, such as orphans or the copies of one report, over several tasks.
+        spread = F.hash("record_id", "user_id", "instance_guid", "finished_on", SHARD)
+        ledger = ledger.orderBy(F.asc_nulls_last("study_id"), F.asc_nulls_last("started_on"), spread)
+    return ledger.drop(SHARD)
 
 
 def build_ledger(
-    sources: LedgerSources, columns: Sequence[str] = tuple(LEDGER), consent_cutoff: datetime | None = CONSENT_CUTOFF
+    sources: LedgerSources,
+    columns: Sequence[str] = tuple(LEDGER),
+    consent_cutoff: datetime | None = CONSENT_CUTOFF,
+    ordered: bool = False,
 ) -> LedgerBuild:
     """Reconcile the sources into the completion ledger.
 
@@ -103,4 +113,4 @@ def build_ledger(
         return lists, stored(found_records(delivered, presence), "records")
 
     (accounts, expected), (lists, records) = side_by_side(sources.spark, [expected_side, delivered_side])
-    return LedgerBuild(accounts, lists, expected, records, reconcile(expected, records).selectExpr(*columns))
+    return LedgerBuild(accounts, lists, expected, records, reconcile(expected, records, ordered).selectExpr(*columns))

@@ -50,7 +50,8 @@ def typed_uploads(exports: DataFrame) -> DataFrame:
 
 def upload_tallies(exports: DataFrame) -> DataFrame:
     """Each export row that has a record id as a tally of one upload, for `merge_tallies`."""
-    return typed_uploads(exports).where("record_id IS NOT NULL").selectExpr("record_id", *_KEPT_COLUMNS, "1L AS uploads")
+    identified = typed_uploads(exports).where("record_id IS NOT NULL")
+    return identified.selectExpr("record_id", *_KEPT_COLUMNS, "1L AS uploads")
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:

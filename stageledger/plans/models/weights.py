@@ -16,4 +16,5 @@ def nonresponse_weights(ledger: DataFrame, margins: Sequence[str] = MARGINS, swe
     """Every scored row with an uncapped `weight`, raked to the completed work of each value of the `margins`."""
     work = completed(ledger).dropna(subset=list(margins))
     cells = work.groupBy(*margins).agg(F.expr("count(*) AS population"), F.expr("count_if(in_scores = 1) AS sampled"))
-    return splittable_join(work.where("in_scores = 1").select("line_id", *margins), rake(cells, margins, sweeps), margins)
+    scored = work.where("in_scores = 1").select("line_id", *margins)
+    return splittable_join(scored, rake(cells, margins, sweeps), margins)

@@ -1,10 +1,10 @@
 """Checks of the file store's tree of projects, folders and files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stageledger.operators.trees import walk_forest
-from stageledger.plans.ledger.catalog import STUDY_ASSETS, study_asset_catalog
+from stageledger.plans.ledger.catalog import STUDY_ASSETS, first_listed, study_asset_catalog
+from stageledger.workspace import scratch_table
 
 
 def asset_tree_paths(assets: DataFrame) -> DataFrame:
@@ -31,14 +31,11 @@ def study_setup_gaps(studies: DataFrame, assets: DataFrame) -> DataFrame:
         .selectExpr("*", f"stack({len(wanted)}, {', '.join(wanted)}) AS (lacks, found, folder_id, wanted_name)")
         .where("found IS NULL")
     )
-    resembles = F.expr(
+    resembles = (
         "parent_id = folder_id AND if(lacks = 'score_file_id', contains(lower(asset_name), lower(wanted_name)),"
         " lower(trim(asset_name)) = lower(wanted_name))"
     )
-    problem = "CASE WHEN asset_id IS NULL THEN 'absent' WHEN asset_name = wanted_name THEN 'wrong_type' ELSE 'wrong_name' END"
-    return (
-        gaps.join(assets, resembles, "left")
-        .groupBy("project_id", "study_id", "lacks")
-        .agg(F.expr(f"min(struct(list_order, asset_id, asset_name, {problem} AS problem)) AS first"))
-        .selectExpr("* EXCEPT (first)", "first.problem", "first.asset_id AS near_miss", "first.asset_name AS near_name")
+    problem = "if(first IS NULL, 'absent', if(first.asset_name = wanted_name, 'wrong_type', 'wrong_name')) AS problem"
+    return first_listed(scratch_table(gaps, "gaps"), assets, resembles).selectExpr(
+        "project_id", "study_id", "lacks", problem, "first.asset_id AS near_miss", "first.asset_name AS near_name"
     )

@@ -7,7 +7,9 @@ WITH needs AS (
     FROM study_asset_catalog
 )
 SELECT DISTINCT ON (project_id, study_id, lacks) project_id, study_id, lacks,
-    CASE WHEN asset_id IS NULL THEN 'absent' WHEN asset_name = wanted THEN 'wrong_type' ELSE 'wrong_name' END AS problem,
+    CASE WHEN asset_id IS NULL THEN 'absent'
+        WHEN asset_name = wanted THEN 'wrong_type'
+        ELSE 'wrong_name' END AS problem,
     asset_id AS near_miss, asset_name AS near_name
 FROM needs
 LEFT JOIN assets ON parent_id = folder_id AND (

@@ -13,7 +13,7 @@ from stageledger.functions.times import is_unreadable_time
 from stageledger.operators.filters import where_computed
 from stageledger.operators.joins import splittable_join
 from stageledger.plans.ledger.uploads import VERSION_KEY
-from stageledger.sources.schemas import conform
+from stageledger.sources.schemas import checked
 from stageledger.sources.versions import VersionedFolder
 
 VALIDATED_TABLES = ("adherence", "exports", "participants", "participant_versions")
@@ -48,7 +48,7 @@ def validate_sources(
     Wrong columns or types raise `SchemaError`. Failing rows go unchanged to the quarantine, a table per source, with
     the names of all checks that they fail in `failed_checks`.
     """
-    tables = _all_checks(*map(conform, (adherence, exports, participants, versions), VALIDATED_TABLES))
+    tables = _all_checks(*map(checked, (adherence, exports, participants, versions), VALIDATED_TABLES))
     quarantine = VersionedFolder(adherence.sparkSession, quarantine_dir)
     version = quarantine.publish_parts({name: checks.failing_rows for name, checks in tables.items()})
     read_reasons = partial(quarantine.read, versions=[version], schema="failed_checks array<string>")

@@ -1,74 +1,74 @@
 """Tables that are kept current by small batches of changes, without being rewritten for each."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stageledger.errors import UnknownVersionError
 from stageledger.sources.versions import Version, VersionedFolder
-from stageledger.workspace import side_by_side
 
-Fold = Callable[[DataFrame], DataFrame]
+COMPACT_EVERY = 32
 
-_WHOLE = "whole"
+Fold = Callable[[DataFrame], DataFrame]
+Store = Callable[[str, DataFrame], DataFrame]
 
 
 class ChangeLog:
     """Named tables whose changes are stored batch by batch, all tables of a batch at once.
 
     A table's fold turns its stored changes, which carry their `batch` number, into its current rows. Every
-    `compact_every` batches the folded rows are stored in place of the changes. So a batch usually costs only its own
-    size, a reader never opens more than that many folders, and older folders may be expired.
+    `compact_every` batches the folded rows are stored as a new starting point. So a batch usually costs only its own
+    size, a reader opens only a few folders, and all that lies before the starting point may be expired.
     """
 
-    def __init__(self, spark: SparkSession, root: str, folds: Mapping[str, Fold], compact_every: int = 32):
-        self.batches = VersionedFolder(spark, root, label="batch")
+    def __init__(self, spark: SparkSession, root: str, folds: Mapping[str, Fold], compact_every: int = COMPACT_EVERY):
+        self.batches = VersionedFolder(spark, f"{root}/batches", label="batch")
+        self._compacted = VersionedFolder(spark, f"{root}/compacted", label="batch")
         self._folds = folds
         self._compact_every = compact_every
 
-    def has(self, batch: int) -> bool:
-        """Whether a batch has been applied."""
-        return self.batches.find(batch) is not None
-
     def is_empty(self) -> bool:
         """Whether no batch has been applied yet."""
         return self.batches.latest() is None
 
     def changes(self, table: str) -> DataFrame:
         """The stored rows that a table is folded from, for callers that can narrow them down first."""
-        live = self._live()
-        if not live:
+        start, later = self._live()
+        scans = [
+            folder.spark.read.option("basePath", folder.root).parquet(*(version.part(table) for version in versions))
+            for folder, versions in ((self._compacted, start), (self.batches, later))
+            if versions
+        ]
+        if not scans:
             raise UnknownVersionError(f"{self.batches.root} holds no finished batch")
-        reader = self.batches.spark.read.option("basePath", self.batches.root)
-        return reader.parquet(*(version.part(table) for version in live)).drop("run", "part")
+        return reduce(DataFrame.unionByName, scans).drop("run", "part")
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
         return self._folds[table](self.changes(table)).drop("batch")
 
-    def apply(self, batch: int, changes: Mapping[str, DataFrame], tags: Sequence[str] = ()) -> None:
-        """Store one batch of changes for every table. A batch that was applied before has no effect."""
-        if self.has(batch):
-            return
-        stored = len(self._live())
-        if stored >= self._compact_every:
-            changes = {table: self._folded_with(table, rows, batch) for table, rows in changes.items()}
-        draft = self.batches.draft(batch)
-        side_by_side(self.batches.spark, (partial(draft.write, table, changes[table]) for table in self._folds))
-        is_whole = stored == 0 or stored >= self._compact_every
-        self.batches.commit(draft, [*tags, _WHOLE] if is_whole else tags)
-
-    def _folded_with(self, table: str, rows: DataFrame, batch: int) -> DataFrame:
-        everything = rows.withColumn("batch", F.lit(batch)).unionByName(self.changes(table))
-        return self._folds[table](everything).drop("batch")
-
-    def _live(self) -> list[Version]:
-        """The batches back to the latest one that holds the whole tables."""
-        live = []
-        for version in self.batches.newest_first():
-            live.append(version)
-            if _WHOLE in version.tags:
-                break
-        return live
+    @contextmanager
+    def batch(self, number: int, tags: Sequence[str] = ()) -> Iterator[Store]:
+        """Open a batch, which becomes visible when the block ends without an error.
+
+        The block gets a function that stores a table's changes and returns them as stored. Call it for every table.
+        """
+        draft = self.batches.draft(number)
+        yield partial(self.batches.store, draft)
+        self.batches.commit(draft, tags)
+        self._compact_if_due()
+
+    def _compact_if_due(self) -> None:
+        _, later = self._live()
+        if len(later) >= self._compact_every:
+            self._compacted.publish_parts({table: partial(self.read, table) for table in self._folds}, later[0].number)
+
+    def _live(self) -> tuple[list[Version], list[Version]]:
+        """The latest starting point, if there is one, and the batches after it, newest first."""
+        start = self._compacted.latest()
+        if start is None:
+            return [], list(self.batches.newest_first())
+        return [start], list(takewhile(lambda batch: batch.number > start.number, self.batches.newest_first()))

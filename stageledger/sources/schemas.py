@@ -112,18 +112,19 @@ def require_columns(source: str, found: Iterable[str], required: Iterable[str])
         raise SchemaError(f"{source} lacks the required column(s): {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Check the columns and types of an input, and widen narrower integers. Other columns pass through."""
-    declared, found = TABLES[table], dict(rows.dtypes)
-    require_columns(table, found, declared)
-    differing = {name: wanted for name, wanted in declared.items() if found[name] != wanted}
+def check_schema(table: str, found: Columns) -> None:
+    """Raise `SchemaError` unless `found` has every declared column of `table`, in its type or a narrower one."""
+    require_columns(table, found, TABLES[table])
     wrong = [
         f"{name} is {found[name]}, not {wanted}"
-        for name, wanted in differing.items()
-        if found[name] != "void" and found[name] not in _NARROWER.get(wanted, ())
+        for name, wanted in TABLES[table].items()
+        if found[name] not in (wanted, *_NARROWER.get(wanted, ()))
     ]
     if wrong:
         raise SchemaError(f"{table} has column(s) of the wrong type: {'; '.join(wrong)}")
-    if not differing:
-        return rows
-    return rows.withColumns({name: rows[name].cast(wanted) for name, wanted in differing.items()})
+
+
+def checked(rows: DataFrame, table: str) -> DataFrame:
+    """`rows`, once they have passed `check_schema`."""
+    check_schema(table, dict(rows.dtypes))
+    return rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stageledger.defaults import FIRST_COMPARABLE_VERSION, UNSCORED_ASSESSMENTS
 from stageledger.errors import UnknownVersionError
 from stageledger.functions.times import iso_time
-from stageledger.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_TIMES, conform
+from stageledger.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_TIMES, checked
 from stageledger.sources.tables import read_table
 from stageledger.stages import DELIVERY_STAGES
 
@@ -28,7 +28,7 @@ def type_cells(cells: DataFrame) -> DataFrame:
     )
     typed |= {name: iso_time(name) for name in SNAPSHOT_TIMES}
     return (
-        conform(cells, "ledger_snapshots")
+        checked(cells, "ledger_snapshots")
         .withColumn("event_timestamp", F.expr("coalesce(event_timestamp_x, event_timestamp)"))
         .withColumns(typed)
         .selectExpr("line_id", "snapshot_version", *SNAPSHOT_COLUMNS)
@@ -50,12 +50,16 @@ def resolve_version(cells: DataFrame, version: int | None = None) -> int | None:
     return version
 
 
+def load_version(cells: DataFrame, version: int | None, unscored: Sequence[str] = UNSCORED_ASSESSMENTS) -> DataFrame:
+    """The rows of a version that `resolve_version` gave, typed and without the assessments that are never scored."""
+    return type_cells(cells).where((F.col("snapshot_version") == version) & is_scorable(unscored))
+
+
 def load_snapshot(
     cells: DataFrame, version: int | None = None, unscored: Sequence[str] = UNSCORED_ASSESSMENTS
 ) -> DataFrame:
-    """One ledger version, the latest by default, typed and without the assessments that are never scored."""
-    typed = type_cells(cells)
-    return typed.where((F.col("snapshot_version") == resolve_version(cells, version)) & is_scorable(unscored))
+    """One ledger version, the latest by default. An unknown version or a missing column is an error."""
+    return load_version(cells, resolve_version(checked(cells, "ledger_snapshots"), version), unscored)
 
 
 def load_history(

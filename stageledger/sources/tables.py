@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.functions.csv_fields import with_csv_field
-from stageledger.sources.schemas import conform
+from stageledger.sources.schemas import TABLES, check_schema, ddl
 from stageledger.workspace import side_by_side
 
 SCORE_KEY = "recordid"
@@ -34,11 +34,14 @@ class LedgerSources:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Open one table, and check it against its declared schema.
+    """Read one table with its declared schema. Further columns pass through.
 
-    The stored schema is checked rather than overridden, because Spark reads an absent column as nulls.
+    The stored schema is checked first, because Spark would read an absent column as nulls.
     """
-    return conform(spark.read.parquet(f"{root}/{name}.parquet"), name)
+    path = f"{root}/{name}.parquet"
+    stored = dict(spark.read.parquet(path).dtypes)
+    check_schema(name, stored)
+    return spark.read.schema(ddl({**stored, **TABLES[name]})).parquet(path)
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

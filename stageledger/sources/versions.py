@@ -88,15 +88,21 @@ class VersionedFolder:
         self._files.touch(f"{draft.path}/{'.'.join((_MARKER, *tags))}")
         return replace(draft, tags=tuple(tags))
 
+    def store(self, draft: Version, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write `rows` as a part of a draft, and return them as stored."""
+        draft.write(name, rows, partition_by)
+        return self.read(name, [draft], rows.schema)
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `rows` as the only part of the next version, and return them as stored."""
         draft = self.draft()
-        draft.write(name, rows, partition_by)
-        return self.read(name, [self.commit(draft)], rows.schema)
+        stored = self.store(draft, name, rows, partition_by)
+        self.commit(draft)
+        return stored
 
-    def publish_parts(self, parts: Mapping[str, Callable[[], DataFrame]]) -> Version:
-        """Compute and store several tables side by side, as the parts of the next version."""
-        draft = self.draft()
+    def publish_parts(self, parts: Mapping[str, Callable[[], DataFrame]], number: int | None = None) -> Version:
+        """Compute and store several tables side by side, as the parts of one version, by default the next."""
+        draft = self.draft(number)
 
         def write(name: str) -> None:
             draft.write(name, parts[name]())

@@ -14,9 +14,9 @@ from stageledger.plans.ledger.participants import expected_assessments
 from stageledger.plans.ledger.uploads import typed_uploads
 from stageledger.sources.changelog import Fold
 from stageledger.streaming.job import RunningAggregate, UpsertJob
-from stageledger.workspace import cached
 
 _RELEASE_WEEK = ("week_end", "os_name", "app_version")
+_USER_WEEK = (*_RELEASE_WEEK, "health_code")
 
 
 class SnapshotTrend(RunningAggregate):
@@ -35,7 +35,7 @@ class WeeklyCompletions(UpsertJob):
     def start(self, adherence: DataFrame, eligible: DataFrame) -> StreamingQuery:
         """Start on a stream of `adherence` rows, for the `eligible` participants."""
 
-        def store(rows: DataFrame, batch: int) -> None:
+        def add(rows: DataFrame, batch: int) -> None:
             reports = expected_assessments(rows, eligible).select(
                 "study_id",
                 week_end("started_on").alias("week_end"),
@@ -43,9 +43,10 @@ class WeeklyCompletions(UpsertJob):
                 F.expr("was_completed AS n_completed"),
                 F.expr("int(declined IS TRUE) AS n_declined"),
             )
-            self._tables.apply(batch, {"counts": _add_completions(reports)})
+            with self._tables.batch(batch) as store:
+                store("counts", _add_completions(reports))
 
-        return self._start(adherence, store)
+        return self._start(adherence, add)
 
     def read(self) -> DataFrame:
         """The counts as of the last finished batch. Reports without a readable start belong to no week."""
@@ -61,29 +62,26 @@ class VersionUsers(UpsertJob):
     def start(self, exports: DataFrame) -> StreamingQuery:
         """Start on a stream of `exports` rows."""
         uploads = with_client_fields(typed_uploads(exports)).withColumn("week_end", week_end("uploaded_on"))
-        return self._start(uploads.select(*_RELEASE_WEEK, "health_code"), self._store)
+        return self._start(uploads.select(*_USER_WEEK), self._count)
 
     def read(self) -> DataFrame:
         """The counts as of the last finished batch."""
         return self._tables.read("counts")
 
-    def _store(self, uploads: DataFrame, batch: int) -> None:
-        user_week = [*_RELEASE_WEEK, "health_code"]
-        with cached(uploads.groupBy(*user_week).agg(F.count("*").alias("uploads"))) as grouped:
-            users = grouped.dropna()
-            new_users = users.select(*user_week)
+    def _count(self, uploads: DataFrame, batch: int) -> None:
+        with self._tables.batch(batch) as store:
+            users = store("seen", uploads.groupBy(*_USER_WEEK).agg(F.count("*").alias("uploads"))).dropna()
+            new_users = users
             if not self._tables.is_empty():
                 # The bound reaches the scan, which then skips the files of earlier weeks.
                 since = users.selectExpr("min(week_end)").scalar()
-                seen = self._tables.read("seen").where(F.col("week_end") >= since)
-                new_users = new_users.join(seen, user_week, "left_anti")
-            added = new_users.selectExpr(*_RELEASE_WEEK, "1L AS users", "0L AS uploads").union(
-                users.selectExpr(*_RELEASE_WEEK, "0L", "uploads")
-            )
-            self._tables.apply(batch, {"seen": new_users, "counts": _add_users(added)})
+                earlier = self._tables.changes("seen").where(F.col("week_end") >= since)
+                new_users = users.join(earlier, list(_USER_WEEK), "left_anti")
+            added_users = new_users.selectExpr(*_RELEASE_WEEK, "1L AS users", "0L AS uploads")
+            store("counts", _add_users(added_users.union(users.selectExpr(*_RELEASE_WEEK, "0L", "uploads"))))
 
     def _folds(self) -> dict[str, Fold]:
-        return {"seen": lambda rows: rows, "counts": _add_users}
+        return {"seen": _add_uploads, "counts": _add_users}
 
 
 def _add_completions(counts: DataFrame) -> DataFrame:
@@ -91,5 +89,9 @@ def _add_completions(counts: DataFrame) -> DataFrame:
     return counts.groupBy("study_id", "week_end").agg(*sums)
 
 
+def _add_uploads(seen: DataFrame) -> DataFrame:
+    return seen.groupBy(*_USER_WEEK).agg(F.expr("sum(uploads) AS uploads")).sortWithinPartitions("week_end")
+
+
 def _add_users(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_RELEASE_WEEK).agg(F.expr("sum(users) AS users"), F.expr("sum(uploads) AS uploads"))

@@ -7,12 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stageledger.sources.changelog import ChangeLog, Fold
+from stageledger.sources.changelog import COMPACT_EVERY, ChangeLog, Fold
 from stageledger.sources.schemas import TABLES, ddl
 from stageledger.sources.versions import VersionedFolder
 
 FILES_PER_BATCH = 1_000
-COMPACT_EVERY = 32
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS = 2
 
 
 def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -29,8 +31,8 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None):
         self.spark = spark
-        self.batches = VersionedFolder(spark, f"{root}/tables", label="batch")
-        self._checkpoint = f"{root}/checkpoint"
+        self.root = root
+        self.batches = VersionedFolder(spark, f"{root}/batches", label="batch")
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     @abstractmethod
@@ -52,7 +54,7 @@ class StreamJob(ABC):
                 # since that is what saves the state of an aggregate.
                 rows.write.format("noop").mode("append").save()
 
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self._checkpoint)
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.root}/checkpoint")
         return writer.foreachBatch(store_once).trigger(**self._trigger).start()
 
 
@@ -65,11 +67,15 @@ class RunningAggregate(StreamJob):
 
     def _keep_current(self, aggregate: DataFrame) -> StreamingQuery:
         def store(rows: DataFrame, batch: int) -> None:
-            draft = self.batches.draft(batch)
-            draft.write("rows", rows)
-            self.batches.commit(draft)
+            self.batches.publish_parts({"rows": lambda: rows}, batch)
 
-        return self._start(aggregate, store, mode="complete")
+        # A stream keeps the settings that it starts with, and saves a state file per shuffle partition and batch.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, _STATE_PARTITIONS)
+        try:
+            return self._start(aggregate, store, mode="complete")
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 class UpsertJob(StreamJob):
@@ -81,4 +87,4 @@ class UpsertJob(StreamJob):
 
     @cached_property
     def _tables(self) -> ChangeLog:
-        return ChangeLog(self.spark, self.batches.root, self._folds(), COMPACT_EVERY)
+        return ChangeLog(self.spark, self.root, self._folds(), COMPACT_EVERY)

@@ -1,5 +1,6 @@
 """Starting each streaming job on an inbox, which has a folder of arriving Parquet files per table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,15 +18,6 @@ from stageledger.streaming.presence import StagePresence
 from stageledger.streaming.uploads import LatestUploads, UploadIngest
 from stageledger.workspace import scratch_table, side_by_side
 
-_STATIC_INPUTS = {
-    "eligible": eligible_participants,
-    "versions": lambda spark, folder: current_versions(read_table(spark, folder, "participant_versions")),
-    "uploaders": lambda spark, folder: uploaders(*read_tables(spark, folder, "participant_versions", "studies")),
-    "lists": lambda spark, folder: study_lists(
-        study_asset_catalog(spark, folder), read_table(spark, folder, "parquet_records")
-    ),
-}
-
 
 @dataclass(frozen=True)
 class StreamSetup:
@@ -33,7 +25,7 @@ class StreamSetup:
 
     job: type[StreamJob]
     streamed: tuple[str, ...]
-    static: tuple[str, ...] = ()
+    static: tuple[Callable[[SparkSession, str], DataFrame], ...] = ()
 
     def start(
         self, job: StreamJob, inbox: str, table_dir: str, files_per_batch: int = FILES_PER_BATCH
@@ -44,19 +36,31 @@ class StreamSetup:
 
     def static_inputs(self, spark: SparkSession, table_dir: str) -> list[DataFrame]:
         """The static inputs, stored once so that no batch computes them again or sees them change."""
+        return side_by_side(spark, (partial(prepare, spark, table_dir) for prepare in self.static))
+
+
+def _eligible(spark: SparkSession, table_dir: str) -> DataFrame:
+    return scratch_table(eligible_participants(spark, table_dir), "eligible")
+
+
+def _versions(spark: SparkSession, table_dir: str) -> DataFrame:
+    return scratch_table(current_versions(read_table(spark, table_dir, "participant_versions")), "versions")
+
+
+def _uploaders(spark: SparkSession, table_dir: str) -> DataFrame:
+    return scratch_table(uploaders(*read_tables(spark, table_dir, "participant_versions", "studies")), "uploaders")
 
-        def stored(name: str) -> DataFrame:
-            return scratch_table(_STATIC_INPUTS[name](spark, table_dir), name)
 
-        return side_by_side(spark, (partial(stored, name) for name in self.static))
+def _lists(spark: SparkSession, table_dir: str) -> DataFrame:
+    return study_lists(study_asset_catalog(spark, table_dir), read_table(spark, table_dir, "parquet_records"))
 
 
 STREAMS = {
-    "upload_ingest": StreamSetup(UploadIngest, ("exports",), ("uploaders",)),
+    "upload_ingest": StreamSetup(UploadIngest, ("exports",), (_uploaders,)),
     "latest_uploads": StreamSetup(LatestUploads, ("exports",)),
     "version_users": StreamSetup(VersionUsers, ("exports",)),
-    "weekly_completions": StreamSetup(WeeklyCompletions, ("adherence",), ("eligible",)),
-    "overdue_uploads": StreamSetup(OverdueUploads, ("adherence", "exports"), ("eligible", "versions")),
-    "stage_presence": StreamSetup(StagePresence, ("study_view_records", "parquet_records", "score_lines"), ("lists",)),
+    "weekly_completions": StreamSetup(WeeklyCompletions, ("adherence",), (_eligible,)),
+    "overdue_uploads": StreamSetup(OverdueUploads, ("adherence", "exports"), (_eligible, _versions)),
+    "stage_presence": StreamSetup(StagePresence, ("study_view_records", "parquet_records", "score_lines"), (_lists,)),
     "snapshot_trend": StreamSetup(SnapshotTrend, ("ledger_snapshots",)),
 }

@@ -29,7 +29,9 @@ class OverdueUploads(UpsertJob):
     arrival, which decides what is overdue by now.
     """
 
-    def start(self, adherence: DataFrame, exports: DataFrame, eligible: DataFrame, versions: DataFrame) -> StreamingQuery:
+    def start(
+        self, adherence: DataFrame, exports: DataFrame, eligible: DataFrame, versions: DataFrame
+    ) -> StreamingQuery:
         """Start on the two streams, with the `eligible` participants and their `current_versions`."""
         owners = versions.select(*VERSION_KEY, "external_id")
         files = exports.select("instance_guid", *VERSION_KEY, epoch_time("created_on").alias("arrived"))
@@ -49,10 +51,11 @@ class OverdueUploads(UpsertJob):
         owned = splittable_join(files.where("instance_guid IS NOT NULL"), owners, VERSION_KEY)
         spans = owned.withColumns({"day": utc_day("arrived"), "first": F.col("arrived"), "last": F.col("arrived")})
         reports = expected_assessments(rows.where("NOT is_file AND instance_guid IS NOT NULL"), eligible)
-        finished = dated(completed(reports), by="finished_on").select(*_COMPLETION)
-        with cached(_daily_arrivals(spans)) as arrivals, cached(finished) as completions:
-            waiting = self._waiting_changes(completions, arrivals)
-            self._tables.apply(batch, {"arrivals": arrivals, "waiting": waiting, "clock": _latest_time(files)})
+        completions = dated(completed(reports), by="finished_on").select(*_COMPLETION)
+        with self._tables.batch(batch) as store, cached(completions):
+            store("clock", _latest_time(files))
+            arrivals = store("arrivals", _daily_arrivals(spans))
+            store("waiting", self._waiting_changes(completions, arrivals))
 
     def _waiting_changes(self, completions: DataFrame, arrivals: DataFrame) -> DataFrame:
         """The new completions that no file so far answers, and the waiting ones that a new file answers."""
@@ -89,7 +92,8 @@ def _with_answered(candidates: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def _daily_arrivals(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy(*PAIR_KEY, "day").agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
+    daily = arrivals.groupBy(*PAIR_KEY, "day").agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
+    return daily.sortWithinPartitions("day")
 
 
 def _still_waiting(changes: DataFrame) -> DataFrame:

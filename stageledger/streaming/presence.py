@@ -26,7 +26,8 @@ class StagePresence(UpsertJob):
         )
 
         def merge(rows: DataFrame, batch: int) -> None:
-            self._tables.apply(batch, {"presence": listings.stage_presence(listings.counted_listings(rows, lists))})
+            with self._tables.batch(batch) as store:
+                store("presence", listings.stage_presence(listings.counted_listings(rows, lists)))
 
         return self._start(arriving, merge)
 

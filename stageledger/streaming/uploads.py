@@ -66,7 +66,8 @@ class LatestUploads(UpsertJob):
         return self._tables.read("uploads").drop("upload_rank")
 
     def _upsert(self, tallies: DataFrame, batch: int) -> None:
-        self._tables.apply(batch, {"uploads": merge_tallies(tallies)})
+        with self._tables.batch(batch) as store:
+            store("uploads", merge_tallies(tallies))
 
     def _folds(self) -> dict[str, Fold]:
         return {"uploads": merge_tallies}

@@ -24,8 +24,16 @@ _ARROW_TYPES = {
 }
 
 STUDIES = ["alpha", "beta", "Beta", "007", "ünï/=%+ x", "nofiles"]
-ODD_TEXTS = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "#x", "null", "😀", "～"]
+ODD_TEXTS = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "#x", "null"]
+# These two sort one way by code point and the other way in UTF-16.
+ODD_TEXTS += ["😀", "～"]
 BAD_TIMES = [None, "", "unknown", "now", "14/03/2023 09:12", "2023-02-30T10:00:00Z", "2023-03-01T24:00:00Z", "10:11:12"]
+SCORE_HEADERS = [
+    ["recordid", "score"],
+    ["a,recordid,b", "note", "recordid"],
+    ["note", "recordid", "recordid"],
+    ["RecordId"],
+]
 CLIENTS = [
     '{"appName":"Demo","appVersion":12,"osName":"Android","osVersion":null,"type":"ClientInfo"}',
     ' {"osName": "android", "appVersion": "12", "deviceName": "N\\u00f6rd \\"X\\"\\n"} ',
@@ -111,7 +119,10 @@ class _Maker(random.Random):
         return self.choice([self.key("r", 300)] * 12 + ["", " r1", "r,2", 'r"3'])
 
     def studies(self) -> list[dict]:
-        rows = [{"project_id": f"p{n}", "study_id": study, "study_name": self.choice(ODD_TEXTS)} for n, study in enumerate(STUDIES)]
+        rows = [
+            {"project_id": f"p{n}", "study_id": study, "study_name": self.choice(ODD_TEXTS)}
+            for n, study in enumerate(STUDIES)
+        ]
         return [*rows, rows[0], {"project_id": "p1", "study_id": "alpha", "study_name": "Second home"}]
 
     def assets(self) -> list[dict]:
@@ -137,10 +148,11 @@ class _Maker(random.Random):
 
     def participants(self) -> list[dict]:
         created = ["2023-05-09T18:03:39.567Z", "2023-05-09T13:03:39.568-05:00", "2022-01-01 00:00:00", "unknown"]
+        untracked = [None, [], [None, "alpha"], ["test"]]
         return [
             {
                 "user_id": f"u{n}",
-                "study_ids": [STUDIES[n % 6], "alpha"] if n < 24 else self.choice([None, [], [None, "alpha"], ["test"]]),
+                "study_ids": [STUDIES[n % 6], "alpha"] if n < 24 else self.choice(untracked),
                 "external_id": None if n % 7 == 3 else f"x{n % 18}",
                 "created_on": created[n % 4],
             }
@@ -219,17 +231,18 @@ class _Maker(random.Random):
 
     def score_lines(self) -> list[dict]:
         def as_line(fields: list) -> str:
-            line = io.StringIO()
-            csv.writer(line, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow(fields)
+            line, quoting = io.StringIO(), self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
             return line.getvalue()
 
+        def field(name: str) -> str | None:
+            return self.listed_record() if name.lower() == "recordid" else self.choice(['x, "y"', "", "1"])
+
         def score_line() -> dict:
-            header = self.choice(
-                [["recordid", "score"], ["a,recordid,b", "note", "recordid"], ["note", "recordid", "recordid"], ["RecordId"]]
-            )
-            fields = [self.listed_record() if name.lower() == "recordid" else self.choice(['x, "y"', "", "1"]) for name in header]
-            kept = self.choice([len(fields)] * 8 + [0, 1])
-            return {"file_id": self.key("file:", 11, nulls=0), "csv_header": as_line(header), "csv_line": as_line(fields[:kept])}
+            header = self.choice(SCORE_HEADERS)
+            fields = [field(name) for name in header][: self.choice([len(header)] * 8 + [0, 1])]
+            file_id = self.key("file:", 11, nulls=0)
+            return {"file_id": file_id, "csv_header": as_line(header), "csv_line": as_line(fields)}
 
         return [score_line() for _ in range(500)]
 
@@ -241,7 +254,8 @@ class _Maker(random.Random):
             study, device = self.choice([*STUDIES[:5], "alpha", "alpha", "test", "", None]), self.key("phone", 3)
             started = self.instant()
             finished = started + timedelta(seconds=self.choice([-0.5, 30, 90_000]))
-            later = [finished + timedelta(seconds=self.lognormvariate(4, 3) - 60 * (device == "phone1")) for _ in range(3)]
+            clock_lead = 60 if device == "phone1" else 0
+            later = [finished + timedelta(seconds=self.lognormvariate(4, 3) - clock_lead) for _ in range(3)]
             return {
                 "snapshot_version": version,
                 "record_id": self.key("r", 500),

@@ -60,7 +60,8 @@ def test_the_week_before_appears_even_when_empty_but_not_before_the_data(spark):
 
 
 def test_exact_halves_of_a_percent_go_to_the_even_number(spark):
-    uses = [{"started_on": MONDAY, "os_name": "Android", "app_version": str(min(n, 1)), "health_code": str(n)} for n in range(8)]
+    android = {"started_on": MONDAY, "os_name": "Android"}
+    uses = [{**android, "app_version": str(min(n, 1)), "health_code": str(n)} for n in range(8)]
     mix = usage.current_version_mix(usage.weekly_version_share(ledger_of(spark, uses)))
     assert sorted(tuples(mix.select("app_version", "pct"))) == [("0", 12), ("1", 88)]
 

@@ -96,6 +96,6 @@ def test_the_sample_fills_every_stratum_and_ignores_row_order(spark, data_dir):
 
 def test_every_record_has_the_same_chance(spark):
     records = ["r0"] * 20 + [f"r{n}" for n in range(1, 10)]
-    ledger = ledger_of(spark, [{"study_id": str(study), "record_id": record} for study in range(500) for record in records])
+    ledger = ledger_of(spark, [{"study_id": str(n), "record_id": record} for n in range(500) for record in records])
     times_drawn = as_pandas(sampling.audit_sample(ledger, per_stratum=4))["record_id"].value_counts()
     assert times_drawn.tolist() == pytest.approx([200] * 10, abs=45)

@@ -23,11 +23,10 @@ def test_the_forecast_finds_a_known_outcome(spark):
             else:
                 scored_from = None
             scored_in_the_end[study] = scored_in_the_end.get(study, 0) + (scored_from is not None)
+            identity = {"record_id": f"{study}{record}", "study_id": study}
             for step in range(born, len(VERSIONS)):
                 scored = int(scored_from is not None and step >= scored_from)
-                rows.append(
-                    {"record_id": f"{study}{record}", "study_id": study, "snapshot_version": VERSIONS[step], "in_scores": scored}
-                )
+                rows.append({**identity, "snapshot_version": VERSIONS[step], "in_scores": scored})
 
     spells = forecast.record_spells(ledger_of(spark, rows), VERSIONS)
     studies = {row.study_id: row for row in forecast.recovery_forecast(spells).collect()}

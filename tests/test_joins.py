@@ -26,7 +26,7 @@ def test_salted_full_join_equals_a_plain_one(spark, monkeypatch, pairs_per_task,
     left, right = skewed_side(spark, 1, ("a", None), "l"), skewed_side(spark, 2, ("b", "x"), "r")
     plain = left.alias("x").join(right.alias("y"), F.expr("x.k = y.k AND x.e <=> y.e"), "full")
     expected = plain.selectExpr("coalesce(x.k, y.k) AS k", "coalesce(x.e, y.e) AS e", "l", "r")
-    assert_same_rows(salted_full_join(left, right, ["k", "e"], ["e"], pairs_per_task), expected)
+    assert_same_rows(salted_full_join(left, right, ["k", "e"], ["e"], pairs_per_task).drop(joins.SHARD), expected)
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])

@@ -158,8 +158,15 @@ def test_regimes_are_a_good_local_optimum(spark, data_dir):
     mean = logs @ assigned / assigned.sum(axis=0)
     deviation = np.sqrt((assigned * (logs[:, None] - mean) ** 2).sum(axis=0) / assigned.sum(axis=0))
     assert likelihood(assigned.mean(axis=0), mean, np.maximum(deviation, 0.01)) - likelihood(*fitted) < 1e-5
-    thirds = np.array_split(logs, 3)
-    assert likelihood(*fitted) >= likelihood(1 / 3, *(np.array([f(third) for third in thirds]) for f in (np.mean, np.std)))
+    thirds = np.array([(third.mean(), third.std()) for third in np.array_split(logs, 3)])
+    assert likelihood(*fitted) >= likelihood(1 / 3, *thirds.T)
+
+
+def test_small_modes_are_found_beside_a_dominant_one(spark):
+    draw, modes = np.random.default_rng(1), [(0.8, 4.3, 0.4), (0.15, 9.0, 1.0), (0.05, 13.0, 0.6)]
+    values = [(round(v),) for share, mean, sd in modes for v in draw.lognormal(mean, sd, round(share * 8_000))]
+    fitted = tuples(fit_log_normal_mixture(small_table(spark, values, "v bigint"), "v", 3, 30))
+    np.testing.assert_allclose([row[1:] for row in fitted], modes, atol=0.08)
 
 
 def test_a_mixture_needs_enough_distinct_values_and_survives_a_spike(spark):

@@ -4,7 +4,6 @@ import itertools
 import math
 import random
 import statistics
-from collections import defaultdict
 from datetime import date
 
 import numpy as np
@@ -50,7 +49,8 @@ def test_runs_are_joined_up_across_ranges(spark, many_tasks):
     for key, values in series.items():
         runs = [(value, [at for at, _ in run]) for value, run in itertools.groupby(enumerate(values), lambda x: x[1])]
         around = [None, *(value for value, _ in runs), None]
-        expected += [(key, at[0], at[-1], len(at), value, around[n], around[n + 2]) for n, (value, at) in enumerate(runs)]
+        for (value, at), before, after in zip(runs, around, around[2:]):
+            expected.append((key, at[0], at[-1], len(at), value, before, after))
 
     found = value_runs(spread(spark, rows, "k string, at int, v string"), ["k"], ["at"], "v")
     described = found.select("k", "first.at", "last.at", "length", "v", "previous_value", "next_value")
@@ -148,7 +148,7 @@ def test_a_forest_with_a_long_branch_and_cycles(spark):
     others = [("a", "b", "x", 1), ("b", "a", "x", 1), ("under", "a", "x", 1), ("cut", "gone", "y", None)]
     nodes = small_table(spark, branch + others, "id string, parent string, name string, weight bigint")
     assert {row[0]: row[1:] for row in tuples(walk_forest(nodes))} == {
-        **{f"n{depth}": ("n0", False, depth, "/".join("x" * (depth + 1)), 64 - depth, 65 - depth) for depth in range(65)},
+        **{f"n{n}": ("n0", False, n, "/".join("x" * (n + 1)), 64 - n, 65 - n) for n in range(65)},
         **dict.fromkeys(["a", "b", "under"], (None, True, None, None, None, None)),
         "cut": ("cut", True, 0, "y", 0, 0),
     }

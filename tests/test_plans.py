@@ -23,12 +23,16 @@ def test_a_panel_reads_only_its_columns_of_one_version(plan):
     assert "EqualTo(snapshot_version," in text
 
 
-@pytest.mark.parametrize("name", ["weekly_funnel", "delay_medians", "weekly_delay_medians", "audit_sample", "funnel_cube"])
+@pytest.mark.parametrize(
+    "name", ["weekly_funnel", "delay_medians", "weekly_delay_medians", "audit_sample", "funnel_cube"]
+)
 def test_the_ledger_is_scanned_once(plan, name):
     assert len(scanned_columns(plan(name))) == 1
 
 
-@pytest.mark.parametrize("name", ["weekly_availability", "weekly_version_share", "outage_runs", "loss_waterfall", "score_keys"])
+@pytest.mark.parametrize(
+    "name", ["weekly_availability", "weekly_version_share", "outage_runs", "loss_waterfall", "score_keys"]
+)
 def test_no_filter_parses_text_again(plan, name):
     filters = [line for line in plan(name).splitlines() if " Filter " in line]
     assert filters and not any(re.search("RLIKE|regexp_", line) for line in filters)
@@ -41,7 +45,8 @@ def test_every_rank_limit_is_applied_before_its_shuffle(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["participant_session_matrix", "version_share_matrix", "delay_density", "source_conflicts", "dropped_uploads"]
+    "name",
+    ["participant_session_matrix", "version_share_matrix", "delay_density", "source_conflicts", "dropped_uploads"],
 )
 def test_joins_are_on_keys_and_stay_in_the_jvm(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan(name))

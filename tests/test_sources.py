@@ -15,7 +15,7 @@ from stageledger.plans.ledger.landed import read_landing_zone
 from stageledger.plans.ledger.reconcile import build_ledger
 from stageledger.sources.landed import METADATA_DATASETS, read_json_feed, read_score_files, read_study_datasets
 from stageledger.sources.ledger_csv import find_csv_versions
-from stageledger.sources.schemas import conform
+from stageledger.sources.schemas import checked
 from stageledger.sources.snapshots import load_snapshot, read_cells
 from stageledger.sources.tables import read_table
 from stageledger.workspace import small_table
@@ -36,10 +36,15 @@ def put(path: Path, content: str | pa.Table) -> None:
 def test_missing_and_mistyped_columns_are_named(spark, empty_dir):
     exports = read_table(spark, empty_dir, "exports")
     with pytest.raises(SchemaError, match="exports lacks .*record_id, row_id"):
-        conform(exports.drop("row_id", "record_id"), "exports")
+        checked(exports.drop("row_id", "record_id"), "exports")
     with pytest.raises(SchemaError, match="created_on is string, not bigint"):
-        conform(exports.withColumn("created_on", exports.created_on.cast("string")), "exports")
-    assert conform(exports.withColumn("row_id", exports.row_id.cast("int")), "exports").dtypes == exports.dtypes
+        checked(exports.withColumn("created_on", exports.created_on.cast("string")), "exports")
+
+
+def test_narrower_integers_are_read_in_the_declared_type(spark, awkward_dir, tmp_path):
+    exports = read_table(spark, awkward_dir, "exports")
+    exports.withColumn("row_id", exports.row_id.cast("int")).write.parquet(str(tmp_path / "exports.parquet"))
+    assert_same_rows(read_table(spark, str(tmp_path), "exports"), exports)
 
 
 def test_a_feed_may_omit_nulls_but_not_a_whole_column(spark, tmp_path):
@@ -57,7 +62,8 @@ def test_datasets_fall_back_per_study_and_read_errors_stop_the_job(spark, tmp_pa
         for name in datasets:
             path = tmp_path / f"folder_id={folder}" / f"dataset_name={name}" / f"{folder}=1" / "rows.parquet"
             put(path, pa.table({"recordid": ["r"]}))
-    catalog = small_table(spark, [(name,) for name in ("both", "old", "neither", "absent", None)], "parquet_folder_id string")
+    tracked = ("both", "old", "neither", "absent", None)
+    catalog = small_table(spark, [(name,) for name in tracked], "parquet_folder_id string")
     records = read_study_datasets(spark, str(tmp_path), catalog)
     assert sorted(tuples(records)) == [("both", CURRENT, "r"), ("old", LEGACY, "r")]
 
@@ -68,7 +74,7 @@ def test_datasets_fall_back_per_study_and_read_errors_stop_the_job(spark, tmp_pa
 
 def test_each_score_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
-        "first": "﻿recordid,score\nr1,5\n",
+        "first": "\ufeffrecordid,score\nr1,5\n",
         "last": '"note","recordid"\r\n"a, ""b""\nc",r2\r\nshort\r\n',
         "keyless": "id,score\nr3,5\n",
         "untracked": "recordid\nr4\n",
@@ -100,8 +106,9 @@ def test_history_converts_across_headers_and_resumes(spark, sample_dir, tmp_path
     for number in cells["snapshot_version"].unique().to_pylist():
         rows = cells.filter(pc.field("snapshot_version") == number).drop_columns(["line_id", "snapshot_version"])
         filled = [name for name in rows.column_names if rows[name].null_count < rows.num_rows]
-        (tmp_path / "csv" / f"version={number}").mkdir(parents=True)
-        pyarrow.csv.write_csv(rows.select(sorted(filled, reverse=number % 2)), tmp_path / f"csv/version={number}/all.csv")
+        folder = tmp_path / "csv" / f"version={number}"
+        folder.mkdir(parents=True)
+        pyarrow.csv.write_csv(rows.select(sorted(filled, reverse=number % 2)), folder / "all.csv")
     folders = find_csv_versions(spark, str(tmp_path / "csv"))
     history = TypedHistory(spark, str(tmp_path / "typed"))
 

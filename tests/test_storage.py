@@ -30,17 +30,21 @@ def test_readers_see_only_committed_versions(spark, tmp_path):
         folder.commit(abandoned)
 
 
-def test_a_change_log_folds_compacts_and_ignores_repeats(spark, tmp_path):
+def test_a_change_log_folds_compacts_and_refuses_repeats(spark, tmp_path):
     log = ChangeLog(spark, str(tmp_path), {"sums": lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))}, 2)
-    for batch in (0, 1, 1, 2, 3, 0):
-        log.apply(batch, {"sums": spark.range(batch + 1).withColumn("n", F.expr("1L"))})
-    assert sorted(tuples(log.read("sums"))) == [(0, 4), (1, 3), (2, 2), (3, 1)]
-    assert {row.batch for row in log.changes("sums").collect()} == {2, 3}
+    for batch in range(5):
+        with log.batch(batch) as store:
+            store("sums", spark.range(batch + 1).withColumn("n", F.expr("1L")))
+    with pytest.raises(VersionConflictError), log.batch(4) as store:
+        store("sums", spark.range(1).withColumn("n", F.expr("1L")))
+    assert sorted(tuples(log.read("sums"))) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
+    assert {row.batch for row in log.changes("sums").collect()} == {3, 4}
 
 
 def test_any_text_and_time_survives_the_csv_form(spark, tmp_path):
     # Texts made up to trip a CSV writer or reader.
-    texts = [*ODD_TEXTS, '"', '""', "\r", "\n", " ", "\t", "\\N", '\\"', "a\x00b", "\x00", "﻿x", "record_id", "é" * 9_000]
+    texts = [*ODD_TEXTS, '"', '""', "\r", "\n", " ", "\t", "\\N", '\\"', "a\x00b", "\x00"]
+    texts += ["\ufeffx", "record_id", "é" * 9_000]
     instants = [utc("0001-01-01"), utc("1582-10-10"), utc("2023-11-05 08:30:00.000001"), utc("9999-12-31 23:59:59")]
     rows = [{"record_id": text, "languages": text, "user_id": text, "in_parent": 0} for text in texts]
     rows += [{"started_on": instant, "declined": True, "assessment_revision": -(2**63)} for instant in instants]

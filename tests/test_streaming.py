@@ -14,8 +14,9 @@ from tests.support import assert_same_rows, by_sql, tuples, utc
 
 
 def deliver(inbox, table, rows):
-    (inbox / table).mkdir(parents=True, exist_ok=True)
-    pq.write_table(made_up_tables.as_table(table, rows), inbox / table / f"{len(list((inbox / table).iterdir()))}.parquet")
+    folder = inbox / table
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(made_up_tables.as_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -55,24 +56,24 @@ def test_stops_around_a_commit_lose_and_double_nothing(spark, awkward_dir, tmp_p
 
 def test_a_late_file_takes_its_completion_off_the_overdue_list(spark, tmp_path):
     finish, day, instant = utc("2023-03-11 20:00"), timedelta(hours=24), timedelta(milliseconds=1)
+    owner = {"health_code": "h", "participant_version": 1}
     tables = {
         "studies": [{"project_id": "p", "study_id": "s"}],
         "participants": [{"user_id": "u", "study_ids": ["s"], "created_on": "2022-01-01 00:00:00"}],
-        "participant_versions": [{"row_id": 1, "health_code": "h", "participant_version": 1, "study_memberships": "|s|"}],
+        "participant_versions": [{**owner, "row_id": 1, "study_memberships": "|s|"}],
     }
     table_dir, inbox = made_up_tables.write(tables, tmp_path / "tables"), tmp_path / "inbox"
     setup = STREAMS["overdue_uploads"]
 
     def overdue_after(**arrivals):
-        owner = {"health_code": "h", "participant_version": 1}
-        files = [{**owner, "instance_guid": name, "created_on": round(at.timestamp() * 1000)} for name, at in arrivals.items()]
-        deliver(inbox, "exports", files)
+        millis = {name: round(at.timestamp() * 1000) for name, at in arrivals.items()}
+        deliver(inbox, "exports", [{**owner, "instance_guid": name, "created_on": at} for name, at in millis.items()])
         job = setup.job(spark, str(tmp_path / "job"))
         setup.start(job, str(inbox), table_dir).awaitTermination()
         return sorted(tuples(job.read().select("instance_guid", "due_on")))
 
-    reports = [{"user_id": "u", "study_id": "s", "instance_guid": name, "finished_on": finish.isoformat()} for name in "abc"]
-    deliver(inbox, "adherence", reports)
+    report = {"user_id": "u", "study_id": "s", "finished_on": finish.isoformat()}
+    deliver(inbox, "adherence", [{**report, "instance_guid": name} for name in "abc"])
     assert overdue_after(a=finish + day) == []
     assert overdue_after(b=finish + day + instant) == [("b", finish + day), ("c", finish + day)]
     assert overdue_after(b=finish - day - instant, c=finish - day) == [("b", finish + day)]
