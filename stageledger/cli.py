@@ -209,7 +209,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("stageledger").setLevel(logging.INFO)
     spark = spark or build_session(f"stageledger {args.command}")
     try:
-        with scratch_scope(spark):
+        with scratch_scope():
             result = args.run(spark, args)
             if result is not None:
                 result.show(_SHOWN_ROWS, truncate=False)

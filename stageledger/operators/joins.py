@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageledger.workspace import checkpoint
+from stageledger.workspace import checkpoint, small_table
 
 PAIRS_PER_TASK = 100_000
 SHARD = "shard"
@@ -57,7 +57,7 @@ def salted_full_join(
     if not found:
         return _full_join(left, right, keys, null_safe).drop("_scatter").withColumn(SHARD, F.lit(0))
 
-    hot = left.sparkSession.createDataFrame(found, heaviest.schema)
+    hot = small_table(left.sparkSession, found, heaviest.schema)
     left = _sharded(left, hot, keys, is_dealt="_deal_left", copy_mark="_left_copy")
     right = _sharded(right, hot, keys, is_dealt="NOT _deal_left", copy_mark="_right_copy")
     joined = _full_join(left, right, [*keys, SHARD], null_safe)

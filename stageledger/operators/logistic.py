@@ -1,6 +1,5 @@
 """Ridge logistic regression on 0/1 indicators of categories."""
 
-import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -10,9 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stageledger.workspace import small_table
+
 # Newton's method holds a square matrix of this side in each task: 32 MB.
 MAX_NEWTON_INDICATORS = 2_000
 
@@ -29,13 +30,15 @@ class LogisticModel:
     intercept: float
     coefficients: Mapping[str, Mapping[str, float]]
 
-    def probability(self) -> Column:
-        """The predicted probability for a row that holds the variables as columns."""
-        log_odds = F.lit(self.intercept)
+    def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the predicted probability to rows that hold the variables as columns."""
+        scored = rows.withColumn(name, F.lit(self.intercept))
         for variable, effects in self.coefficients.items():
-            table = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
-            log_odds += F.coalesce(F.try_element_at(table, F.expr(f"string({variable})")), F.lit(0.0))
-        return 1 / (1 + F.exp(-log_odds))
+            lookup = small_table(rows.sparkSession, list(effects.items()), "_category string, _effect double")
+            # The model is in memory already, so its size is settled.
+            matched = scored.join(F.broadcast(lookup), F.expr(f"string({variable}) = _category"), "left")
+            scored = matched.withColumn(name, F.expr(f"{name} + coalesce(_effect, 0)")).drop("_category", "_effect")
+        return scored.withColumn(name, F.expr(f"1 / (1 + exp(-{name}))"))
 
 
 def fit_logistic(

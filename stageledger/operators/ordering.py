@@ -43,16 +43,20 @@ def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
     """
     sliced = _range_sliced(rows.select(*keys, *order, value), [*keys, *order])
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    single_rows = sliced.withColumns(
+    neighboured = sliced.withColumns(
         {
             "previous_value": F.lag(value).over(in_slice),
             "next_value": F.lead(value).over(in_slice),
-            "first": F.struct(*order),
-            "last": F.struct(*order),
-            "length": F.lit(1),
+            "_place": F.row_number().over(in_slice),
         }
     )
-    pieces = _join_up(single_rows, [*keys, "_slice"], order, value)
+    # Only the rows at the ends of a run go on. Their shares of `length` add up to the distance between them.
+    opens, closes = (f"{side}_value IS DISTINCT FROM {value}" for side in ("previous", "next"))
+    length = F.expr(f"if({closes}, _place, 0) - if({opens}, _place - 1, 0)")
+    ends = neighboured.where(f"{opens} OR {closes}").withColumns(
+        {"first": F.struct(*order), "last": F.struct(*order), "length": length}
+    )
+    pieces = _join_up(ends, [*keys, "_slice"], order, value)
 
     apart = pieces.withColumn("_apart", F.expr("if(previous_value IS NULL OR next_value IS NULL, NULL, first)"))
     among_edges = Window.partitionBy(*keys, "_apart").orderBy("first")

@@ -9,7 +9,7 @@ from stageledger.functions.flags import flag_pattern
 from stageledger.functions.times import week_end
 from stageledger.operators.categories import by_category
 from stageledger.operators.periods import fill_periods
-from stageledger.plans.dashboard.cohorts import completed
+from stageledger.plans.cohorts import completed
 from stageledger.stages import DELIVERY_STAGES, PERCENT_COLUMN, STAGES
 
 DIMENSIONS = ("assessment_id", "study_id", "os_name")

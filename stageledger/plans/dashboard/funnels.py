@@ -13,7 +13,7 @@ from stageledger.functions.flags import percent, stage_counts
 from stageledger.functions.labels import funnel_caption, week_title
 from stageledger.functions.times import month_end, week_end
 from stageledger.operators.periods import fill_periods
-from stageledger.plans.dashboard.cohorts import reported
+from stageledger.plans.cohorts import reported
 from stageledger.stages import COUNT_COLUMN, STAGES
 
 CUBE_DIMENSIONS = ("study_id", "assessment_id", "os_name", "month_end")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageledger.functions.times import week_end
+from stageledger.plans.cohorts import dated_by_upload
 from stageledger.plans.dashboard.availability import DIMENSIONS, availability_by_dimension, stage_intersections
-from stageledger.plans.dashboard.cohorts import dated_by_upload
 from stageledger.plans.dashboard.delays import delay_density, delay_medians, weekly_delay_medians
 from stageledger.plans.dashboard.studies import presence_timeline
 from stageledger.sources.snapshots import is_scorable

@@ -9,7 +9,7 @@ from stageledger.operators.distributions import exact_medians
 from stageledger.operators.joins import splittable_join
 from stageledger.operators.ordering import number_rows
 from stageledger.operators.reshape import pivot_wide
-from stageledger.plans.dashboard.cohorts import completed
+from stageledger.plans.cohorts import completed
 from stageledger.plans.dashboard.delays import with_delays
 from stageledger.stages import COUNT_COLUMN, DELIVERY_STAGES, STAGES
 from stageledger.workspace import checkpoint, scratch_table

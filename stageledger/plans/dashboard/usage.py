@@ -10,7 +10,7 @@ from stageledger.functions.times import month_end, week_end
 from stageledger.operators.ordering import value_runs
 from stageledger.operators.periods import fill_periods
 from stageledger.operators.reshape import pivot_wide
-from stageledger.plans.dashboard.cohorts import dated, reported
+from stageledger.plans.cohorts import dated, reported
 from stageledger.workspace import checkpoint
 
 _RELEASE = ("os_name", "app_version")

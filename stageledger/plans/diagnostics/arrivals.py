@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stageledger.functions.flags import percent
 from stageledger.functions.times import SECONDS_PER_DAY, elapsed_seconds, week_end
-from stageledger.plans.dashboard.cohorts import completed
+from stageledger.plans.cohorts import completed
 from stageledger.plans.dashboard.delays import with_delays
 
 HORIZONS = {

@@ -9,7 +9,7 @@ from stageledger.defaults import RARE_CATEGORY_ROWS
 from stageledger.functions.times import utc_day, week_end
 from stageledger.operators.ordering import value_runs
 from stageledger.operators.periods import fill_periods
-from stageledger.plans.dashboard.cohorts import completed, dated
+from stageledger.plans.cohorts import completed, dated
 from stageledger.stages import DELIVERY_STAGES, PREVIOUS_STAGE, STUDY_STAGES
 from stageledger.workspace import checkpoint
 

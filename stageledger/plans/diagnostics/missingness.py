@@ -11,7 +11,7 @@ from stageledger.defaults import CONDITIONS, DIAGNOSIS_START, P_CUTOFF, RARE_CAT
 from stageledger.functions.flags import percent
 from stageledger.functions.labels import odds_text, p_value_text
 from stageledger.operators.categories import by_category, chi_square_tests
-from stageledger.plans.dashboard.cohorts import completed, started_between
+from stageledger.plans.cohorts import completed, started_between
 from stageledger.sources.versions import VersionedFolder
 from stageledger.stages import STUDY_STAGES
 from stageledger.workspace import checkpoint

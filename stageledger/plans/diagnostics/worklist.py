@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stageledger.functions.flags import first_missing_stage, skipped_a_stage
 from stageledger.functions.times import elapsed_seconds
-from stageledger.plans.dashboard.cohorts import completed
+from stageledger.plans.cohorts import completed
 from stageledger.sources.versions import VersionedFolder
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageledger.functions.times import month_end
-from stageledger.plans.dashboard.cohorts import completed, dated
+from stageledger.plans.cohorts import completed, dated
 from stageledger.plans.dashboard.delays import DELAYS, with_delays
 from stageledger.stages import DELIVERY_STAGES
 

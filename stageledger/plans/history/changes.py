@@ -1,13 +1,19 @@
 """Following single records from one stored ledger version to the next."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageledger.functions.flags import percent
 from stageledger.stages import DELIVERY_STAGES
 
+# A state is a set bit followed by the delivery flags, which leaves 0 for a version that lacks the record.
+_STATE_BITS = 1 + len(DELIVERY_STAGES)
+_STATES_PER_WORD = 63 // _STATE_BITS
+
 
 def version_array(versions: Sequence[int]) -> str:
     """Version numbers as a SQL array."""
@@ -19,36 +25,49 @@ def snapshot_changes(history: DataFrame, versions: Sequence[int]) -> DataFrame:
 
     A state has a character per delivery stage, like '1110', and is null where the record is absent.
     """
-    width = len(DELIVERY_STAGES)
-    bits = " + ".join(f"shiftleft({stage}, {width - place})" for place, stage in enumerate(DELIVERY_STAGES, start=1))
-    # A record's map has one entry per version, however many rows the record has.
-    records = (
-        history.where("record_id IS NOT NULL")
-        .groupBy("record_id", "snapshot_version")
-        .agg(F.expr(f"bit_or({bits}) AS state"))
-        .groupBy("record_id")
-        .agg(F.expr("map_from_entries(collect_list((snapshot_version, state))) AS states"))
-    )
-    steps = f"inline(arrays_zip({version_array(versions[:-1])}, {version_array(versions[1:])}))"
+    steps = ", ".join(f"({slot}, {old}, {new})" for slot, (old, new) in enumerate(pairwise(versions)))
+    step_type = "array<struct<slot: int, previous_version: bigint, snapshot_version: bigint>>"
     kind = (
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'"
+        "CASE WHEN old = 0 THEN 'added' WHEN new = 0 THEN 'removed'"
         " WHEN (old & ~new) != 0 THEN 'regressed' ELSE 'advanced' END"
     )
     return (
-        records.selectExpr("*", f"{steps} AS (previous_version, snapshot_version)")
-        .withColumns({"old": F.expr("states[previous_version]"), "new": F.expr("states[snapshot_version]")})
-        .where("old IS DISTINCT FROM new")
+        _packed_states(history, versions)
+        .selectExpr("*", f"inline(cast(array({steps}) AS {step_type}))")
+        .withColumns({"old": _state_in("slot"), "new": _state_in("(slot + 1)")})
+        .where("old != new")
         .selectExpr(
             "snapshot_version",
             "record_id",
             "previous_version",
-            f"lpad(bin(old), {width}, '0') AS old_state",
-            f"lpad(bin(new), {width}, '0') AS new_state",
+            "substr(bin(nullif(old, 0)), 2) AS old_state",
+            "substr(bin(nullif(new, 0)), 2) AS new_state",
             f"{kind} AS change_kind",
         )
     )
 
 
+def _packed_states(history: DataFrame, versions: Sequence[int]) -> DataFrame:
+    """Each record with its states in all versions, packed into a few `words` so that one aggregate collects them."""
+    state = reduce(lambda bits, stage: f"({bits} * 2 + {stage})", DELIVERY_STAGES, "1L")
+    placed = f"shiftleft({state}, int(slot % {_STATES_PER_WORD}) * {_STATE_BITS})"
+    words = (
+        f"bit_or(if(slot DIV {_STATES_PER_WORD} = {word}, {placed}, 0))"
+        for word in range(len(versions) // _STATES_PER_WORD + 1)
+    )
+    return (
+        history.where(F.isnotnull("record_id") & F.col("snapshot_version").isin(*versions))
+        .withColumn("slot", F.expr(f"array_position({version_array(versions)}, snapshot_version) - 1"))
+        .groupBy("record_id")
+        .agg(F.expr(f"array({', '.join(words)}) AS words"))
+    )
+
+
+def _state_in(slot: str) -> Column:
+    word, shift = f"words[int({slot} DIV {_STATES_PER_WORD})]", f"{slot} % {_STATES_PER_WORD} * {_STATE_BITS}"
+    return F.expr(f"shiftright({word}, {shift}) & {2**_STATE_BITS - 1}")
+
+
 def record_recovery(history: DataFrame, versions: Sequence[int]) -> DataFrame:
     """Of the records that were unscored in the version that first held them, how many were scored by each later one."""
     outcomes = (

@@ -50,7 +50,7 @@ def train_risk_model(training: DataFrame, model_dir: str, variables: Sequence[st
 def score_risk(ledger: DataFrame, model_dir: str) -> DataFrame:
     """The rows that are due for scoring, with `is_missing` and the `risk` that the latest stored model gives them."""
     model = model_of(VersionedFolder(ledger.sparkSession, model_dir).read(_PART))
-    return due_for_scoring(ledger).withColumns({"is_missing": F.expr("1 - in_scores"), "risk": model.probability()})
+    return model.with_probability(due_for_scoring(ledger).withColumn("is_missing", F.expr("1 - in_scores")), "risk")
 
 
 def missing_score_risk(ledger: DataFrame, model_dir: str) -> DataFrame:

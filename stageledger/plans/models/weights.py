@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stageledger.operators.joins import splittable_join
 from stageledger.operators.raking import rake
-from stageledger.plans.dashboard.cohorts import completed
+from stageledger.plans.cohorts import completed
 
 MARGINS = ("study_id", "assessment_id", "os_name")
 

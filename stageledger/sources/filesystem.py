@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any store that Spark can reach."""
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,14 @@ class FileSystem:
         """Create an empty file, which appears at once or not at all. Fails if it exists."""
         self._files.create(self._path(file), False).close()
 
-    def remove(self, folder: str) -> None:
-        """Remove a scratch folder that this run made."""
-        self._files.delete(self._path(folder), True)
+
+class ScratchFolder(FileSystem):
+    """A folder with a new, random name in `parent`. It is the only thing that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.location = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that this run has put into it."""
+        self._files.delete(self._path(self.location), True)

@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageledger.sources.filesystem import FileSystem
@@ -87,7 +87,7 @@ def _catalogued(listing: Mapping[str, str], catalog: DataFrame, column: str) ->
     return sorted(listing[row[column]] for row in named.collect())
 
 
-def _folder_value(column: str):
+def _folder_value(column: str) -> Column:
     """The value in a file's innermost ``column=value`` folder, which is escaped once as a name and once as a URI."""
     escaped = f"regexp_extract(_metadata.file_path, '.*/{column}=([^/]*)/', 1)"
     return F.expr(f"url_decode(url_decode(replace({escaped}, '+', '%252B'))) AS {column}")

@@ -16,9 +16,9 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
     "timeZone": "UTC",
 }
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 
 # A file whose fields may hold line breaks is read by one task, so files are kept to about half a gigabyte.
 _ROWS_PER_FILE = 1_000_000
@@ -29,7 +29,7 @@ _EVENT_TIME_NAMES = ("event_timestamp", "event_timestamp_x")
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
     """Write rows in their present order, with a header in every file. Null is an empty cell, and '' is quoted."""
-    ledger.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    ledger.write.options(**_DIALECT, timestampFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_ledger_csv(spark: SparkSession, path: str, columns: Columns = LEDGER) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stageledger.functions.times import SECONDS_PER_DAY, epoch_time, utc_day
 from stageledger.operators.joins import splittable_join
-from stageledger.plans.dashboard.cohorts import completed, dated
+from stageledger.plans.cohorts import completed, dated
 from stageledger.plans.ledger.participants import expected_assessments
 from stageledger.plans.ledger.reconcile import PAIR_KEY
 from stageledger.plans.ledger.uploads import VERSION_KEY

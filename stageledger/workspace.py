@@ -4,7 +4,6 @@ Everything is kept under the shared folder that the cluster names in ``spark.che
 """
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,16 +12,15 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stageledger.sources.filesystem import FileSystem
+from stageledger.sources.filesystem import ScratchFolder
 
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
 
-_scratch_folders: list[str] = []
+_scratch_folders: list[ScratchFolder] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,21 +38,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique location in the shared folder."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = ScratchFolder(spark, shared_folder(spark), purpose)
     _scratch_folders.append(folder)
-    return folder
+    return folder.location
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove, on exit, the scratch folders that this process made inside the block, and nothing else."""
     made_before = len(_scratch_folders)
     try:
         yield
     finally:
         while len(_scratch_folders) > made_before:
-            folder = _scratch_folders.pop()
-            FileSystem(spark, folder).remove(folder)
+            _scratch_folders.pop().remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -79,11 +76,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows held in Python, such as a fitted model, as a table of known size that needs no Python task."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

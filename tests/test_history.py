@@ -1,16 +1,34 @@
-"""The recovery forecast, on a made-up history whose truth is known and on a version held out of the sample."""
+"""Changes and forecasts, on made-up histories whose truth is known and on a version held out of the sample."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
-from stageledger.plans.history import forecast
+from stageledger.plans.history import changes, forecast
 from stageledger.sources.snapshots import load_history, read_cells, stored_versions
-from tests.support import as_pandas, by_sql, ledger_of
+from stageledger.stages import DELIVERY_STAGES
+from tests.support import as_pandas, by_sql, ledger_of, tuples
 
 VERSIONS = [3, 4, 6, 7, 8, 9]
 
 
+def test_changes_over_a_long_history(spark):
+    draw, versions, records = random.Random(1), list(range(7, 90, 2)), ["a", "b", "c"]
+    states = {(v, record): draw.choice([None, "0000", "1011", "1111", "1111"]) for v in versions for record in records}
+    rows = [
+        {"snapshot_version": version, "record_id": record, **dict(zip(DELIVERY_STAGES, map(int, state)))}
+        for (version, record), state in states.items()
+        if state
+    ]
+    assert sorted(tuples(changes.snapshot_changes(ledger_of(spark, rows), versions).drop("change_kind"))) == [
+        (new, record, old, states[old, record], states[new, record])
+        for old, new in pairwise(versions)
+        for record in records
+        if states[old, record] != states[new, record]
+    ]
+
+
 def test_the_forecast_finds_a_known_outcome(spark):
     draw, rows, scored_in_the_end = random.Random(1), [], {}
     for study, late_share in (("patient", 0.8), ("broken", 0.0), ("complete", None)):

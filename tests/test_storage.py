@@ -57,7 +57,7 @@ def test_a_scope_removes_only_its_own_scratch(spark, tmp_path):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("stageledger.workspace.shared_folder", lambda _: str(tmp_path))
         scratch_table(spark.range(1), "earlier")
-        with scratch_scope(spark):
+        with scratch_scope():
             scratch_table(spark.range(1), "inside")
             assert len(list(tmp_path.iterdir())) == 2
     assert [path.name.partition("-")[0] for path in tmp_path.iterdir()] == ["earlier"]
