@@ -29,7 +29,7 @@ from stageledger.session import build_session
 from stageledger.sources.ledger_csv import find_csv_versions
 from stageledger.sources.ledger_store import LedgerStore
 from stageledger.sources.snapshots import load_snapshot, read_cells
-from stageledger.sources.tables import read_sources, read_table, read_tables
+from stageledger.sources.tables import LedgerSources, read_table, read_tables
 from stageledger.sources.versions import VersionedFolder
 from stageledger.stages import STAGES, STUDY_STAGES
 from stageledger.streaming.launch import STREAMS
@@ -42,7 +42,10 @@ _SHOWN_ROWS = 40
 
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the ledger, and publish it as the next version."""
-    sources = read_landing_zone(spark, args.tables, args.landing) if args.landing else read_sources(spark, args.tables)
+    if args.landing:
+        sources = read_landing_zone(spark, args.tables, args.landing)
+    else:
+        sources = LedgerSources.read(spark, args.tables)
     cutoff = defaults.CONSENT_CUTOFF
     if args.deny_list:
         stored, cutoff = read_deny_list(VersionedFolder(spark, args.deny_list))
@@ -54,7 +57,7 @@ def _build(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge late exports and adherence rows into a stored ledger, which the first run creates from the tables."""
-    ledger, sources = IncrementalLedger(spark, args.output), read_sources(spark, args.tables)
+    ledger, sources = IncrementalLedger(spark, args.output), LedgerSources.read(spark, args.tables)
     if not ledger.exists():
         ledger.create(sources)
     exports, adherence = read_tables(spark, args.arrivals, "exports", "adherence")

@@ -2,7 +2,7 @@
 
 
 class SchemaError(ValueError):
-    """A source lacks a required column, or holds it with the wrong type."""
+    """A source is absent, lacks a required column, or holds one with the wrong type."""
 
 
 class UnknownVersionError(LookupError):

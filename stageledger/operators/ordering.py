@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageledger.operators.joins import splittable_join
-from stageledger.workspace import checkpoint
+from stageledger.workspace import scratch_table
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -20,9 +20,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in `order`: a range sort, then one offset per partition."""
-    placed = checkpoint(
-        rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = scratch_table(rows.orderBy(*order).withColumns(places), "ordered")
     slices = placed.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect()
     shifts, next_number = {}, 1
     for index, first_id, size in sorted(slices):
@@ -82,14 +81,14 @@ def greatest_below(asked: DataFrame, held: DataFrame, keys: Sequence[str], value
         .dropna(subset=columns)
         .distinct()
     )
-    sliced = checkpoint(_range_sliced(merged, columns))
+    sliced = scratch_table(_range_sliced(merged, columns), "sliced")
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.max("_held").alias("_held"))
         .select(*keys, "_slice", F.max("_held").over(earlier.partitionBy(*keys).orderBy("_slice")).alias("_carried"))
     )
-    # An asked value sorts before the same value held, whose null mark comes first.
+    # An asked value sorts before the same value held, so that only smaller ones precede it.
     in_slice = earlier.partitionBy(*keys, "_slice").orderBy(value, F.asc_nulls_first("_held"))
     near = sliced.withColumn("_near", F.max("_held").over(in_slice)).where("_held IS NULL")
     answered = splittable_join(near, carried, [*keys, "_slice"])

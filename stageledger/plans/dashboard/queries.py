@@ -9,7 +9,7 @@ from stageledger.plans.ledger.publish import publish_ledger
 from stageledger.plans.ledger.reconcile import build_ledger
 from stageledger.sources.ledger_store import LedgerStore
 from stageledger.sources.snapshots import is_scorable, read_latest_ledger
-from stageledger.sources.tables import read_sources, read_table
+from stageledger.sources.tables import LedgerSources, read_table
 from stageledger.sources.versions import VersionedFolder
 from stageledger.workspace import scratch_folder
 
@@ -21,7 +21,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adherence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ledger, and report its stage intersections, availability and delays."""
-    sources = read_sources(spark, data_dir)
+    sources = LedgerSources.read(spark, data_dir)
     ledger = build_ledger(sources, REPORT_COLUMNS).ledger
     return publish_report(ledger, sources.studies, scratch_folder(spark, "report"))
 
@@ -29,7 +29,7 @@ def adherence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sources_to_funnel(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Both jobs end to end: build and store the ledger, load its latest version back, and give the funnel."""
     store = LedgerStore(spark, store_dir or scratch_folder(spark, "ledger"))
-    publish_ledger(read_sources(spark, data_dir), store)
+    publish_ledger(LedgerSources.read(spark, data_dir), store)
     return funnels.completion_funnel(store.ledger().where(is_scorable())).drop("caption")
 
 

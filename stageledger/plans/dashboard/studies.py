@@ -49,12 +49,12 @@ def presence_timeline(ledger: DataFrame, studies: DataFrame) -> DataFrame:
 
 def participant_session_matrix(ledger: DataFrame) -> DataFrame:
     """The stage counts of each participant in each session of their study, 0 for sessions that they have not done."""
-    cells = checkpoint(_session_counts(ledger))
+    cells = scratch_table(_session_counts(ledger), "session-counts")
     participants = cells.selectExpr(
         "study_id", "external_id", f"pmod(hash(external_id), {_PARTICIPANT_SHARDS}) AS shard"
     ).distinct()
     sessions = cells.select("study_id", "session_guid").distinct()
-    in_every_shard = sessions.withColumn("shard", F.expr(f"explode(sequence(0, {_PARTICIPANT_SHARDS - 1}))"))
+    in_every_shard = splittable_join(sessions, participants.select("study_id", "shard").distinct(), ["study_id"])
     grid = splittable_join(participants, in_every_shard, ["study_id", "shard"]).drop("shard")
     return splittable_join(grid, cells, _MATRIX_KEY, "left").fillna(0)
 

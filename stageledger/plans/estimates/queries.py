@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.plans.estimates import sampling, sketches
-from stageledger.plans.ledger.listings import all_listings, counted_listings
-from stageledger.plans.ledger.reconcile import lists_of
+from stageledger.plans.ledger.listings import counted_listings_of
 from stageledger.sources.snapshots import read_latest_ledger
-from stageledger.sources.tables import read_sources
+from stageledger.sources.tables import StudySources, read_table
 from stageledger.sources.versions import VersionedFolder
 from stageledger.workspace import scratch_folder
 
@@ -25,8 +24,8 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stage_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many record ids the raw stages share: a quick health check that needs no ledger build."""
-    sources = read_sources(spark, data_dir)
-    return sketches.stage_overlap(sources.exports, counted_listings(all_listings(sources), lists_of(sources)))
+    counted = counted_listings_of(StudySources.read(spark, data_dir))
+    return sketches.stage_overlap(read_table(spark, data_dir, "exports"), counted)
 
 
 def approx_loss_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

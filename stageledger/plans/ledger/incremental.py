@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from stageledger.defaults import CONSENT_CUTOFF
 from stageledger.errors import VersionConflictError
 from stageledger.operators.joins import splittable_join
-from stageledger.plans.ledger.listings import all_listings, counted_listings, stage_presence
+from stageledger.plans.ledger.listings import counted_listings_of, stage_presence
 from stageledger.plans.ledger.participants import eligible_participants, expected_assessments
-from stageledger.plans.ledger.reconcile import accounts_of, found_records, lists_of, reconcile
-from stageledger.plans.ledger.uploads import DELIVERED_COLUMNS, labelled_uploads, last_per_record, uploaders
+from stageledger.plans.ledger.reconcile import accounts_of, found_records, reconcile
+from stageledger.plans.ledger.uploads import last_per_record, last_uploads, usable
 from stageledger.sources.changelog import COMPACT_EVERY, ChangeLog, Store
 from stageledger.sources.schemas import LEDGER, TABLES
 from stageledger.sources.tables import LedgerSources
@@ -60,7 +60,7 @@ class IncrementalLedger:
             raise VersionConflictError(f"{self._tables.batches.root} already holds a ledger")
         with self._tables.batch(0) as store:
             expected, uploads, listings = self._store_sides(store, sources)
-            records = scratch_table(found_records(_usable(uploads), stage_presence(listings)), "records")
+            records = scratch_table(found_records(usable(uploads), stage_presence(listings)), "records")
             store("ledger", _new_rows(expected, records))
 
     def merge(self, arrivals: LedgerSources, delivery: str | None = None) -> bool:
@@ -85,14 +85,9 @@ class IncrementalLedger:
             return store("expected", expected_assessments(sources.adherence, eligible))
 
         def uploads() -> DataFrame:
-            labelled = labelled_uploads(sources.exports, uploaders(sources.participant_versions, sources.studies))
-            last = last_per_record(labelled).selectExpr(*DELIVERED_COLUMNS, "upload_rank", "rejection")
-            return store("uploads", last)
+            return store("uploads", last_uploads(sources.exports, sources.participant_versions, sources.studies))
 
-        def listings() -> DataFrame:
-            return counted_listings(all_listings(sources), lists_of(sources))
-
-        return side_by_side(self._spark, [expected, uploads, listings])
+        return side_by_side(self._spark, [expected, uploads, partial(counted_listings_of, sources)])
 
     def _ledger_changes(self, new_expected: DataFrame, new_uploads: DataFrame, listings: DataFrame) -> DataFrame:
         """The marks that withdraw the touched units, and the rows that take their place."""
@@ -101,7 +96,7 @@ class IncrementalLedger:
 
         # An upload touches every unit that its record is or was in, and the record's own, where it may be an orphan.
         units = scratch_table(
-            _with_unit(_usable(all_uploads.join(new_ids, "record_id", "left_semi")))
+            _with_unit(usable(all_uploads.join(new_ids, "record_id", "left_semi")))
             .select("unit")
             .union(new_ids.selectExpr(_RECORD_UNIT))
             .union(_with_unit(new_expected).select("unit").dropna())
@@ -114,7 +109,7 @@ class IncrementalLedger:
 
         def records() -> DataFrame:
             ids = scratch_table(in_units(all_uploads).select("record_id").union(new_ids).distinct(), "ids")
-            delivered = _usable(last_per_record(all_uploads.join(ids, "record_id", "left_semi")))
+            delivered = usable(last_per_record(all_uploads.join(ids, "record_id", "left_semi")))
             presence = stage_presence(splittable_join(listings, ids, ["record_id"], "left_semi"))
             return scratch_table(in_units(found_records(delivered, presence)), "records")
 
@@ -123,10 +118,6 @@ class IncrementalLedger:
         return _new_rows(*sides).unionByName(units.withColumn("withdraws", F.lit(True)), allowMissingColumns=True)
 
 
-def _usable(uploads: DataFrame) -> DataFrame:
-    return uploads.where("rejection IS NULL").selectExpr(*DELIVERED_COLUMNS)
-
-
 def _with_unit(rows: DataFrame) -> DataFrame:
     unit = f"coalesce({_PAIR_UNIT}, {_RECORD_UNIT})" if "record_id" in rows.columns else _PAIR_UNIT
     return rows.withColumn("unit", F.expr(unit))

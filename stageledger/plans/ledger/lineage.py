@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from stageledger.defaults import CODE_REF
 from stageledger.operators.joins import splittable_join
 from stageledger.plans.ledger.listings import LIST_KEY, all_listings
-from stageledger.sources.tables import LedgerSources
+from stageledger.sources.tables import StudySources
 from stageledger.sources.versions import Version, VersionedFolder
 
 _PART = "lineage"
 _INPUT_KINDS = {"in_study_project": "view", "in_parquet": "parquet_folder", "in_scores": "score_file"}
 
 
-def build_inputs(sources: LedgerSources, lists: DataFrame) -> DataFrame:
+def build_inputs(sources: StudySources, lists: DataFrame, exports: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per input of a build, with its raw `row_count`. An input without rows is listed too."""
     sizes = all_listings(sources).groupBy(*LIST_KEY).count()
     kind = "CASE stage " + " ".join(f"WHEN '{stage}' THEN '{name}'" for stage, name in _INPUT_KINDS.items()) + " END"
     inputs = splittable_join(lists.select(*LIST_KEY).distinct(), sizes, LIST_KEY, "left", ["dataset_name"]).selectExpr(
         f"{kind} AS input_kind", "asset_id AS input_id", "dataset_name", "coalesce(`count`, 0) AS row_count"
     )
-    for name in ("exports", "participant_versions"):
-        inputs = inputs.union(getattr(sources, name).selectExpr("'table'", f"'{name}'", "NULL", "count(*)"))
+    for name, table in (("exports", exports), ("participant_versions", versions)):
+        inputs = inputs.union(table.selectExpr("'table'", f"'{name}'", "NULL", "count(*)"))
     return inputs
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stageledger.operators.filters import where_computed
 from stageledger.operators.joins import splittable_join
+from stageledger.plans.ledger.catalog import study_asset_catalog
 from stageledger.sources.landed import METADATA_DATASETS
-from stageledger.sources.tables import LedgerSources
+from stageledger.sources.tables import StudySources
 from stageledger.stages import STUDY_STAGES
 from stageledger.workspace import scratch_table
 
@@ -34,7 +35,7 @@ def score_listings(score_records: DataFrame) -> DataFrame:
     return _listings(score_records, "in_scores", "file_id")
 
 
-def all_listings(sources: LedgerSources) -> DataFrame:
+def all_listings(sources: StudySources) -> DataFrame:
     """The rows of all three stages."""
     stages = (
         view_listings(sources.study_view_records),
@@ -60,6 +61,11 @@ def study_lists(catalog: DataFrame, parquet_records: DataFrame | None = None) ->
     return scratch_table(lists, "lists")
 
 
+def lists_of(sources: StudySources) -> DataFrame:
+    """The `study_lists` of all three stages."""
+    return study_lists(study_asset_catalog(sources.studies, sources.assets), sources.parquet_records)
+
+
 def named(listings: DataFrame) -> DataFrame:
     """The listings that name a record. A null or empty id names none."""
     return where_computed(listings, "record_id != ''")
@@ -70,6 +76,11 @@ def counted_listings(listings: DataFrame, lists: DataFrame) -> DataFrame:
     return splittable_join(named(listings), lists.select(*LIST_KEY), LIST_KEY, "left_semi", null_safe=["dataset_name"])
 
 
+def counted_listings_of(sources: StudySources) -> DataFrame:
+    """The `counted_listings` of all three stages."""
+    return counted_listings(all_listings(sources), lists_of(sources))
+
+
 def stage_keys(counted: DataFrame, stage: str) -> DataFrame:
     """Each record that one stage lists, with that stage's flag and its number of `listings`."""
     in_stage = counted.where(F.col("stage") == stage)

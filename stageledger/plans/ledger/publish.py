@@ -2,7 +2,6 @@
 
 import logging
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from stageledger.plans.ledger.audit import ledger_counts, source_counts
 from stageledger.plans.ledger.lineage import build_inputs, write_lineage
 from stageledger.plans.ledger.reconcile import build_ledger
 from stageledger.sources.ledger_store import LedgerStore
-from stageledger.sources.tables import LedgerSources, read_sources
+from stageledger.sources.tables import LedgerSources
 from stageledger.workspace import checkpoint, side_by_side
 
 _log = logging.getLogger(__name__)
@@ -22,7 +21,7 @@ _log = logging.getLogger(__name__)
 def run_ledger_build(spark: SparkSession, source_dir: str, store_dir: str, code_ref: str = CODE_REF) -> DataFrame:
     """Check the tables in `source_dir`, publish their ledger in `store_dir`, and return its rows as stored."""
     store = LedgerStore(spark, store_dir)
-    return store.ledger(publish_ledger(read_sources(spark, source_dir), store, code_ref))
+    return store.ledger(publish_ledger(LedgerSources.read(spark, source_dir), store, code_ref))
 
 
 def publish_ledger(
@@ -39,14 +38,15 @@ def publish_ledger(
     build = build_ledger(sources, consent_cutoff=consent_cutoff, ordered=True)
     draft = store.draft()
     written = Observation()
-    *_, counts = side_by_side(
-        sources.spark,
-        [
-            partial(store.write_ledger, draft, build.ledger.observe(written, *ledger_counts())),
-            lambda: write_lineage(draft, build_inputs(sources, build.lists), code_ref),
-            lambda: checkpoint(source_counts(build)),
-        ],
-    )
+
+    def write_rows() -> None:
+        store.write_ledger(draft, build.ledger.observe(written, *ledger_counts()))
+
+    def write_inputs() -> None:
+        inputs = build_inputs(sources, build.lists, sources.exports, sources.participant_versions)
+        write_lineage(draft, inputs, code_ref)
+
+    *_, counts = side_by_side(sources.spark, [write_rows, write_inputs, lambda: checkpoint(source_counts(build))])
     counts = counts.withColumns({name: F.expr(f"{rows}L") for name, rows in written.get.items()})
     draft.write("audit", counts)
     store.commit(draft)

@@ -7,8 +7,8 @@ from stageledger.functions.membership import first_membership, membership_count
 from stageledger.plans.ledger import audit, catalog, lineage, listings, participants, uploads
 from stageledger.plans.ledger.deny_list import refresh_deny_list
 from stageledger.plans.ledger.publish import run_ledger_build
-from stageledger.plans.ledger.reconcile import build_ledger, lists_of
-from stageledger.sources.tables import parse_score_lines, read_sources, read_table, read_tables
+from stageledger.plans.ledger.reconcile import build_ledger
+from stageledger.sources.tables import LedgerSources, StudySources, parse_score_lines, read_table, read_tables
 from stageledger.sources.versions import VersionedFolder
 from stageledger.stages import STAGES
 from stageledger.workspace import scratch_folder
@@ -21,14 +21,16 @@ def ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control counts of a ledger build, from participants through each source to the ledger."""
-    return audit.control_counts(build_ledger(read_sources(spark, data_dir), STAGES))
+    return audit.control_counts(build_ledger(LedgerSources.read(spark, data_dir), STAGES))
 
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables, views, folders and files that a ledger build reads, as recorded in a lineage table."""
-    sources = read_sources(spark, data_dir)
+    sources = StudySources.read(spark, data_dir)
+    exports, versions = read_tables(spark, data_dir, "exports", "participant_versions")
+    inputs = lineage.build_inputs(sources, listings.lists_of(sources), exports, versions)
     table = VersionedFolder(spark, scratch_folder(spark, "lineage"))
-    lineage.record_lineage(table, lineage.build_inputs(sources, lists_of(sources)), ledger_version=1)
+    lineage.record_lineage(table, inputs, ledger_version=1)
     return lineage.read_lineage(table).drop("ledger_version", "code_ref")
 
 
@@ -106,5 +108,4 @@ def score_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that a study's view, dataset or score file lists, with a flag for each of the three."""
-    sources = read_sources(spark, data_dir)
-    return listings.stage_presence(listings.counted_listings(listings.all_listings(sources), lists_of(sources)))
+    return listings.stage_presence(listings.counted_listings_of(StudySources.read(spark, data_dir)))

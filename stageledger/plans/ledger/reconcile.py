@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from stageledger.defaults import CONSENT_CUTOFF
 from stageledger.operators.joins import PAIRS_PER_TASK, SHARD, salted_full_join
-from stageledger.plans.ledger.catalog import study_asset_catalog
-from stageledger.plans.ledger.listings import all_listings, counted_listings, stage_presence, study_lists
+from stageledger.plans.ledger.listings import all_listings, counted_listings, lists_of, stage_presence
 from stageledger.plans.ledger.participants import account_status, eligible_participants, expected_assessments
 from stageledger.plans.ledger.uploads import delivered_uploads
 from stageledger.sources.schemas import LEDGER, in_ledger_order
@@ -43,11 +42,6 @@ def accounts_of(sources: LedgerSources, consent_cutoff: datetime | None = CONSEN
     )
 
 
-def lists_of(sources: LedgerSources) -> DataFrame:
-    """The `study_lists` of a build."""
-    return study_lists(study_asset_catalog(sources.studies, sources.assets), sources.parquet_records)
-
-
 def found_records(delivered: DataFrame, presence: DataFrame) -> DataFrame:
     """Every record that some stage holds: its upload, if it has one, and its flags, null for a stage without it.
 

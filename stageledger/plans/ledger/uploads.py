@@ -78,18 +78,11 @@ def uploaders(participant_versions: DataFrame, studies: DataFrame) -> DataFrame:
     return with_tracked_flag(current_versions(participant_versions), studies)
 
 
-def labelled_uploads(exports: DataFrame, known_uploaders: DataFrame) -> DataFrame:
-    """Every export row, typed, with its client's and participant's attributes.
+def with_uploader(uploads: DataFrame, known_uploaders: DataFrame) -> DataFrame:
+    """Add the columns of `uploaders` to export rows, and the `rejection` that keeps a row from being used.
 
-    `rejection` is null for a usable row, and otherwise 'no_record', 'unknown_version' or 'untracked_study'.
+    That is 'no_record', 'unknown_version' or 'untracked_study', and null for a usable row.
     """
-    # The client's description is reduced to its fields before any shuffle, as it can be kilobytes long.
-    described = with_client_fields(typed_uploads(exports)).drop("client_info")
-    return with_uploader(described.withColumnRenamed("event_timestamp", "export_event_timestamp"), known_uploaders)
-
-
-def with_uploader(uploads: DataFrame, known_uploaders: DataFrame) -> DataFrame:
-    """Add the columns of `uploaders` to export rows, and the `rejection` that keeps a row from being used."""
     rejection = (
         "CASE WHEN record_id IS NULL THEN 'no_record' WHEN tracked IS NULL THEN 'unknown_version'"
         " WHEN NOT tracked THEN 'untracked_study' END"
@@ -98,9 +91,24 @@ def with_uploader(uploads: DataFrame, known_uploaders: DataFrame) -> DataFrame:
     return joined.withColumn("rejection", F.expr(rejection)).drop("tracked")
 
 
-def last_per_record(labelled: DataFrame) -> DataFrame:
-    """The last of each record's labelled uploads, usable or not."""
-    return latest_per_key(labelled.where("record_id IS NOT NULL"), ["record_id"], UPLOAD_ORDER)
+def last_per_record(uploads: DataFrame) -> DataFrame:
+    """The last of each record's typed uploads."""
+    return latest_per_key(uploads.where("record_id IS NOT NULL"), ["record_id"], UPLOAD_ORDER)
+
+
+def last_uploads(exports: DataFrame, participant_versions: DataFrame, studies: DataFrame) -> DataFrame:
+    """Each record's last upload, usable or not: the `DELIVERED_COLUMNS`, its `upload_rank` and its `rejection`."""
+    typed = typed_uploads(exports).withColumnRenamed("event_timestamp", "export_event_timestamp")
+    # The client's description is reduced to its fields before any shuffle, as it can be kilobytes long.
+    described = with_client_fields(typed)
+    # Choosing the last upload after the join leaves the result partitioned by record, as the next join needs it.
+    last = last_per_record(with_uploader(described, uploaders(participant_versions, studies)))
+    return last.selectExpr(*DELIVERED_COLUMNS, "upload_rank", "rejection")
+
+
+def usable(uploads: DataFrame) -> DataFrame:
+    """The rows of `last_uploads` that belong to a tracked study."""
+    return uploads.where("rejection IS NULL").selectExpr(*DELIVERED_COLUMNS)
 
 
 def delivered_uploads(exports: DataFrame, participant_versions: DataFrame, studies: DataFrame) -> DataFrame:
@@ -108,5 +116,4 @@ def delivered_uploads(exports: DataFrame, participant_versions: DataFrame, studi
 
     An earlier upload never stands in for a last one that is unusable. Uploads of opt-outs are not removed.
     """
-    labelled = labelled_uploads(exports, uploaders(participant_versions, studies))
-    return last_per_record(labelled).where("rejection IS NULL").selectExpr(*DELIVERED_COLUMNS)
+    return usable(last_uploads(exports, participant_versions, studies))

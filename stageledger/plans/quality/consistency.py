@@ -8,7 +8,7 @@ from stageledger.operators.joins import splittable_join
 from stageledger.plans.ledger.listings import LIST_KEY, named
 from stageledger.plans.ledger.reconcile import EXPECTED_SIDE_WINS, PAIR_KEY
 from stageledger.stages import STUDY_STAGES
-from stageledger.workspace import checkpoint
+from stageledger.workspace import scratch_table
 
 SHARED_FIELDS = ("study_id", "assessment_guid", "client_time_zone")
 PAIRING_COLUMNS = ("record_id", "was_completed", "in_parent", "user_id", "study_id", "study_memberships", *PAIR_KEY)
@@ -41,7 +41,8 @@ def pairing_repairs(ledger: DataFrame) -> DataFrame:
     Both have the same instance, and some membership of the upload names the work's study and external id. The
     `cause` is 'stray_space' if that is the first membership, and 'later_membership' if the build never looks at it.
     """
-    unpaired = checkpoint(ledger.where("instance_guid IS NOT NULL AND (was_completed IS NULL OR in_parent = 0)"))
+    is_unpaired = "instance_guid IS NOT NULL AND (was_completed IS NULL OR in_parent = 0)"
+    unpaired = scratch_table(ledger.where(is_unpaired), "unpaired")
     claims = (
         unpaired.where("in_parent = 1")
         .selectExpr("*", r"posexplode(split(btrim(study_memberships, '|'), r'\|')) AS (place, pair)")

@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.plans.ledger import queries as ledger_queries
-from stageledger.plans.ledger.listings import all_listings, counted_listings, stage_presence
-from stageledger.plans.ledger.reconcile import accounts_of, build_ledger, lists_of
-from stageledger.plans.ledger.uploads import (
-    UPLOAD_TABLES,
-    delivered_uploads,
-    labelled_uploads,
-    last_per_record,
-    uploaders,
-)
+from stageledger.plans.ledger.listings import all_listings, counted_listings_of, lists_of, stage_presence
+from stageledger.plans.ledger.participants import CONSENT_TABLES, account_status
+from stageledger.plans.ledger.reconcile import build_ledger
+from stageledger.plans.ledger.uploads import UPLOAD_TABLES, last_uploads
 from stageledger.plans.quality import assets, consistency, identities, uploads, validation
-from stageledger.sources.tables import read_sources, read_table, read_tables
+from stageledger.sources.tables import LedgerSources, StudySources, read_table, read_tables
 from stageledger.workspace import scratch_folder
 
 
@@ -45,7 +40,8 @@ def client_info_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairing_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work that only looks lost, because its upload's membership text keeps the two from pairing."""
-    return consistency.pairing_repairs(build_ledger(read_sources(spark, data_dir), consistency.PAIRING_COLUMNS).ledger)
+    build = build_ledger(LedgerSources.read(spark, data_dir), consistency.PAIRING_COLUMNS)
+    return consistency.pairing_repairs(build.ledger)
 
 
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +52,16 @@ def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stray_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in a study's view, dataset or score file that the export does not give to that study."""
-    sources = read_sources(spark, data_dir)
-    labelled = labelled_uploads(sources.exports, uploaders(sources.participant_versions, sources.studies))
-    return consistency.stray_records(all_listings(sources), lists_of(sources), last_per_record(labelled))
+    sources = StudySources.read(spark, data_dir)
+    exported = last_uploads(*read_tables(spark, data_dir, *UPLOAD_TABLES))
+    return consistency.stray_records(all_listings(sources), lists_of(sources), exported)
 
 
 def opt_out_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported records of participants who do not share data, and how far each has travelled."""
-    sources = read_sources(spark, data_dir)
-    delivered = delivered_uploads(sources.exports, sources.participant_versions, sources.studies)
-    presence = stage_presence(counted_listings(all_listings(sources), lists_of(sources)))
-    return consistency.opt_out_exposure(accounts_of(sources), delivered, presence)
+    accounts = account_status(*read_tables(spark, data_dir, *CONSENT_TABLES))
+    presence = stage_presence(counted_listings_of(StudySources.read(spark, data_dir)))
+    return consistency.opt_out_exposure(accounts, ledger_queries.delivered_uploads(spark, data_dir), presence)
 
 
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from stageledger.functions.client_info import values_by_path, with_client_fields
 from stageledger.operators.joins import splittable_join
 from stageledger.operators.ordering import greatest_below
 from stageledger.plans.ledger.uploads import UPLOAD_ORDER, VERSION_KEY, typed_uploads, uploaders, with_uploader
-from stageledger.workspace import checkpoint
+from stageledger.workspace import scratch_table
 
 
 def dropped_uploads(exports: DataFrame, participant_versions: DataFrame, studies: DataFrame) -> DataFrame:
@@ -26,11 +26,9 @@ def dropped_uploads(exports: DataFrame, participant_versions: DataFrame, studies
     judged = with_uploader(
         splittable_join(uploads, contested, ["record_id"], "left"), uploaders(participant_versions, studies)
     )
-    dropped = checkpoint(
-        judged.selectExpr(
-            "row_id", "record_id", *VERSION_KEY, "if(row_id != kept_row, 'superseded', rejection) AS reason"
-        ).where("reason IS NOT NULL")
-    )
+    reason = "if(row_id != kept_row, 'superseded', rejection) AS reason"
+    explained = judged.selectExpr("row_id", "record_id", *VERSION_KEY, reason)
+    dropped = scratch_table(explained.where("reason IS NOT NULL"), "dropped")
     fallbacks = greatest_below(
         dropped.where("reason = 'unknown_version'"),
         participant_versions,

@@ -2,9 +2,12 @@
 
 from dataclasses import dataclass, fields
 from functools import partial
+from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from stageledger.errors import SchemaError
 from stageledger.functions.csv_fields import with_csv_field
 from stageledger.sources.schemas import TABLES, check_schema, ddl
 from stageledger.workspace import side_by_side
@@ -13,17 +16,11 @@ SCORE_KEY = "recordid"
 
 
 @dataclass(frozen=True)
-class LedgerSources:
-    """Everything that a ledger build reads. `score_records` has a `file_id` and a `record_id` per score line."""
+class StudySources:
+    """The tracked studies and their own three stages. `score_records` has a `file_id` and `record_id` per line."""
 
     studies: DataFrame
     assets: DataFrame
-    participants: DataFrame
-    participant_details: DataFrame
-    deny_list: DataFrame
-    adherence: DataFrame
-    exports: DataFrame
-    participant_versions: DataFrame
     study_view_records: DataFrame
     parquet_records: DataFrame
     score_records: DataFrame
@@ -32,6 +29,25 @@ class LedgerSources:
     def spark(self) -> SparkSession:
         return self.studies.sparkSession
 
+    @classmethod
+    def read(cls, spark: SparkSession, root: str) -> Self:
+        """Open and check all of these inputs in a folder of tables."""
+        names = [field.name for field in fields(cls) if field.name != "score_records"]
+        *tables, score_lines = read_tables(spark, root, *names, "score_lines")
+        return cls(**dict(zip(names, tables)), score_records=parse_score_lines(score_lines))
+
+
+@dataclass(frozen=True)
+class LedgerSources(StudySources):
+    """Everything that a ledger build reads."""
+
+    participants: DataFrame
+    participant_details: DataFrame
+    deny_list: DataFrame
+    adherence: DataFrame
+    exports: DataFrame
+    participant_versions: DataFrame
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema. Further columns pass through.
@@ -39,7 +55,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     The stored schema is checked first, because Spark would read an absent column as nulls.
     """
     path = f"{root}/{name}.parquet"
-    stored = dict(spark.read.parquet(path).dtypes)
+    try:
+        stored = dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SchemaError(f"There is no {name} table at {path}") from error
     check_schema(name, stored)
     return spark.read.schema(ddl({**stored, **TABLES[name]})).parquet(path)
 
@@ -52,10 +73,3 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 def parse_score_lines(score_lines: DataFrame) -> DataFrame:
     """The `file_id` and `record_id` of every score line, each read by its own header."""
     return with_csv_field(score_lines, "csv_header", "csv_line", SCORE_KEY, "record_id").select("file_id", "record_id")
-
-
-def read_sources(spark: SparkSession, root: str) -> LedgerSources:
-    """Open and check all inputs of a ledger build."""
-    names = [field.name for field in fields(LedgerSources) if field.name != "score_records"]
-    *tables, score_lines = read_tables(spark, root, *names, "score_lines")
-    return LedgerSources(**dict(zip(names, tables)), score_records=parse_score_lines(score_lines))

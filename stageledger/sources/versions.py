@@ -121,9 +121,11 @@ class VersionedFolder:
         paths = [version.part(name) for version in ([self.get()] if versions is None else versions)]
         if not paths:
             raise UnknownVersionError(f"{self.root} holds no finished version")
+        if schema is None and len(paths) == 1:
+            return self.spark.read.parquet(*paths)
         reader = self.spark.read.option("basePath", self.root)
         if schema is None:
             return reader.parquet(*paths).drop(self.label, "run", "part")
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        quoted = (f"`{name.replace('`', '``')}`" for name in struct.names)
+        quoted = (f"`{column.replace('`', '``')}`" for column in struct.names)
         return reader.schema(struct).parquet(*paths).selectExpr(*quoted)

@@ -19,7 +19,9 @@ _STATE_PARTITIONS = 2
 
 def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in `inbox`, as a stream with the declared schema of `table`."""
-    return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    # By default Spark passes over a file that is dated more than a week before the newest.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(inbox)
 
 
 class StreamJob(ABC):

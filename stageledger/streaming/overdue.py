@@ -61,12 +61,13 @@ class OverdueUploads(UpsertJob):
         """The new completions that no file so far answers, and the waiting ones that a new file answers."""
         candidates = completions.withColumn("was_waiting", F.lit(False))
         if not self._tables.is_empty():
-            waiting = self._tables.read("waiting").selectExpr(*_COMPLETION, "true AS was_waiting")
-            candidates = candidates.union(waiting)
-            # The bound reaches the scan, which then skips the files of earlier days.
-            since = completions.agg(F.date_sub(F.min(utc_day("finished_on")), 1)).scalar()
-            earlier = self._tables.changes("arrivals").drop("batch").where(F.col("day") >= since)
-            arrivals = arrivals.unionByName(earlier)
+            # Stored rows from well before this batch cannot meet it. The bounds reach the scans, which skip them.
+            first_file = arrivals.selectExpr(f"timestamp_micros(unix_micros(min(first)) - {_DAY_MICROS})").scalar()
+            waiting = self._tables.read("waiting").where(F.col("finished_on") >= first_file)
+            candidates = candidates.union(waiting.selectExpr(*_COMPLETION, "true"))
+            first_finish = completions.agg(F.date_sub(F.min(utc_day("finished_on")), 1)).scalar()
+            earlier = self._tables.changes("arrivals").where(F.col("day") >= first_finish)
+            arrivals = arrivals.unionByName(earlier.drop("batch"))
         return _with_answered(candidates, arrivals).where("answered = was_waiting").drop("was_waiting")
 
     def _folds(self) -> dict[str, Fold]:

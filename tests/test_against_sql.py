@@ -1,35 +1,47 @@
 """Every query whose result SQL can state, compared with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stageledger.registry import QUERIES
-from tests.support import DEFINITIONS, MANY_TASKS, assert_same_rows, by_sql, settings
+from tests.support import DEFINITIONS, MANY_TASKS, assert_same_rows, by_sql, settings, tuples
+
+# The awkward tables are joined and spread over tasks as large ones would be.
+SETTINGS = {
+    "sample_dir": {},
+    "awkward_dir": MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "empty_dir": {},
+}
+
 
-WITH_SQL = [name for name in QUERIES if name in DEFINITIONS]
-WITHOUT_SQL = [name for name in QUERIES if name not in DEFINITIONS]
+@pytest.fixture(scope="module", params=list(SETTINGS))
+def runs(request, spark):
+    """A folder of tables, and the outcome of each selected query on it. Small jobs mostly wait, so they overlap."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "runs" in item.fixturenames}
 
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), by_sql(name, sample_dir))
+    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(run, name) for name in QUERIES if name in selected}
+    return folder, outcomes
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_spread_over_many_tasks(spark, awkward_dir, name):
-    expected = by_sql(name, awkward_dir)
-    assert expected.num_rows > 0
-    with settings(spark, MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS])
+def test_query_matches_its_sql(runs, name):
+    folder, outcomes = runs
+    assert_same_rows(outcomes[name].result(), by_sql(name, folder))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), by_sql(name, empty_dir))
+def test_the_awkward_tables_leave_no_result_empty(awkward_dir):
+    assert [name for name in QUERIES if name in DEFINITIONS and by_sql(name, awkward_dir).num_rows == 0] == []
 
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
 def test_estimates_and_models_of_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
+    rows = tuples(QUERIES[name](spark, empty_dir))
     if name == "approx_stage_overlap":
         assert [row[2:] for row in rows] == [(0, 0, 0, 0)] * 6
     else:

@@ -18,7 +18,7 @@ from stageledger.plans.ledger.reconcile import build_ledger, reconcile
 from stageledger.plans.quality.validation import VALIDATED_TABLES, validate_sources
 from stageledger.sources.ledger_store import LedgerStore
 from stageledger.sources.schemas import LEADING_COLUMNS, TABLES
-from stageledger.sources.tables import read_sources, read_tables
+from stageledger.sources.tables import LedgerSources, read_tables
 from stageledger.sources.versions import VersionedFolder
 from tests import made_up_tables
 from tests.support import MANY_TASKS, assert_same_rows, by_sql, file_contents, frame, settings, tuples
@@ -51,7 +51,7 @@ def test_a_version_is_stored_in_order_with_its_lineage_and_counts(spark, awkward
 
 
 def test_a_stopped_run_shows_nothing_and_can_be_started_again(spark, awkward_dir, tmp_path):
-    sources, store = read_sources(spark, awkward_dir), LedgerStore(spark, str(tmp_path))
+    sources, store = LedgerSources.read(spark, awkward_dir), LedgerStore(spark, str(tmp_path))
     publish_ledger(replace(sources, exports=sources.exports.where("row_id < 500")), store)
     first_version = file_contents(tmp_path / "version=1")
 
@@ -76,12 +76,12 @@ def test_a_missing_column_stops_the_build_before_any_write(spark, tmp_path, monk
 
 
 def test_salting_hot_pairs_changes_no_ledger_row(spark, awkward_dir):
-    build = build_ledger(read_sources(spark, awkward_dir))
+    build = build_ledger(LedgerSources.read(spark, awkward_dir))
     assert_same_rows(reconcile(build.expected, build.records, pairs_per_task=3), by_sql("ledger_build", awkward_dir))
 
 
 def test_merging_deliveries_equals_a_full_build(spark, awkward_dir, tmp_path):
-    sources, rows = read_sources(spark, awkward_dir), made_up_tables.awkward_rows(seed=1)
+    sources, rows = LedgerSources.read(spark, awkward_dir), made_up_tables.awkward_rows(seed=1)
     shuffled = {name: random.Random(1).sample(rows[name], len(rows[name])) for name in ("exports", "adherence")}
     early, *deliveries = (
         replace(sources, **{name: frame(spark, TABLES[name], table[share]) for name, table in shuffled.items()})

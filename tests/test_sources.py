@@ -34,6 +34,8 @@ def put(path: Path, content: str | pa.Table) -> None:
 
 
 def test_missing_and_mistyped_columns_are_named(spark, empty_dir):
+    with pytest.raises(SchemaError, match="no exports table"):
+        read_table(spark, f"{empty_dir}/elsewhere", "exports")
     exports = read_table(spark, empty_dir, "exports")
     with pytest.raises(SchemaError, match="exports lacks .*record_id, row_id"):
         checked(exports.drop("row_id", "record_id"), "exports")

@@ -1,5 +1,6 @@
 """The streaming jobs give the batch result, whatever the batches, their order and the restarts in between."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -16,7 +17,9 @@ from tests.support import assert_same_rows, by_sql, tuples, utc
 def deliver(inbox, table, rows):
     folder = inbox / table
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(made_up_tables.as_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(made_up_tables.as_table(table, rows), file)
+    return file
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -54,6 +57,16 @@ def test_stops_around_a_commit_lose_and_double_nothing(spark, awkward_dir, tmp_p
         assert sorted(tuples(ended)) == sorted((row["row_id"],) for row in rows["exports"])
 
 
+def test_an_older_upload_in_a_file_dated_long_ago_counts_but_replaces_nothing(spark, empty_dir, tmp_path):
+    setup, inbox = STREAMS["latest_uploads"], tmp_path / "inbox"
+    job = setup.job(spark, str(tmp_path / "job"))
+    deliver(inbox, "exports", [{"row_id": 1, "record_id": "r", "uploaded_on": "2023-06-01 00:00:00"}])
+    setup.start(job, str(inbox), empty_dir).awaitTermination()
+    os.utime(deliver(inbox, "exports", [{"row_id": 2, "record_id": "r", "uploaded_on": "2023-01-01 00:00:00"}]), (1, 1))
+    setup.start(job, str(inbox), empty_dir).awaitTermination()
+    assert tuples(job.read().select("row_id", "uploads")) == [(1, 2)]
+
+
 def test_a_late_file_takes_its_completion_off_the_overdue_list(spark, tmp_path):
     finish, day, instant = utc("2023-03-11 20:00"), timedelta(hours=24), timedelta(milliseconds=1)
     owner = {"health_code": "h", "participant_version": 1}
