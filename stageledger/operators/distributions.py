@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup, splittable_join
 from stageledger.workspace import checkpoint, scratch_table
 
 SMALLEST_DENSITY = 1e-18
@@ -62,7 +62,7 @@ def kernel_density(rows: DataFrame, by: Sequence[str], value: str, points: int =
     centre, reach = f"({value} - _start) / _step", f"{_KERNEL_REACH} * bandwidth / _step"
     within_reach = f"sequence(greatest(floor({centre} - {reach}), 0), least(ceil({centre} + {reach}), {points - 1}))"
     kernel_sums = (
-        splittable_join(counts, grids, by, null_safe=by)
+        salted_lookup(counts, grids, by, spread_by=value, null_safe=by)
         .withColumn("point", F.expr(f"explode(cast({within_reach} AS array<int>))"))
         .withColumn("_z", F.expr(f"(_start + point * _step - {value}) / bandwidth"))
         .groupBy(*by, "point")

@@ -1,20 +1,26 @@
 """Equi-joins that keep a hot key from landing in one task."""
 
+import re
 from collections.abc import Collection, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stageledger.sources.filesystem import FileSystem
 from stageledger.workspace import checkpoint, small_table
 
+ROWS_PER_SHARD = 1_000
 PAIRS_PER_TASK = 100_000
-SHARD = "shard"
+SHARD = "_shard"
 
 # Bounds the broadcast list of hot keys. A key that misses the list is lighter than this many others, and is joined
 # whole in one task like any ordinary key.
 _MAX_HOT_KEYS = 20_000
 _MAX_SHARDS = 100_000
 
+_EVERY_SHARD = "explode(sequence(0, coalesce(_shards - 1, 0)))"
+
 
 def splittable_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", null_safe: Collection[str] = ()
@@ -32,6 +38,33 @@ def splittable_join(
     return joined.drop(*theirs.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    null_safe: Collection[str] = (),
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> DataFrame:
+    """An inner, left or semi join of many `rows` to a `lookup` that has one row, or a few, per key.
+
+    A lookup whose files are small enough to broadcast needs nothing more. Beyond that, the keys of `rows` are counted
+    first. The rows of a hot key are dealt out to shards by their input partition and the column `spread_by`, and its
+    lookup row is copied to each. Adaptive execution alone judges by compressed size, and so misses repeated rows.
+    """
+    hot = None
+    if not _fits_broadcast(lookup):
+        hot = _hot_keys(rows.groupBy(*on).agg(F.expr(f"count(*) / {rows_per_shard} AS _tasks")))
+    if hot is None:
+        return splittable_join(rows, lookup, on, how, null_safe)
+
+    by_origin = F.expr(f"coalesce(pmod(hash(spark_partition_id(), {spread_by}), _shards), 0)")
+    dealt = _with_hot_key(rows, hot, on).withColumn(SHARD, by_origin).drop("_shards")
+    copied = _with_hot_key(lookup, hot, on).withColumn(SHARD, F.expr(_EVERY_SHARD)).drop("_shards")
+    return splittable_join(dealt, copied, [*on, SHARD], how, null_safe).drop(SHARD)
+
+
 def salted_full_join(
     left: DataFrame,
     right: DataFrame,
@@ -52,12 +85,10 @@ def salted_full_join(
     right = right.withColumn("_scatter", F.expr(f"if({unmatchable}, 2L * hash(*) + 1, 0)"))
     keys = [*on, "_scatter"]
 
-    heaviest = _heaviest_keys(left, right, keys, pairs_per_task)
-    found = heaviest.collect()
-    if not found:
+    hot = _hot_keys(_pair_loads(left, right, keys, pairs_per_task))
+    if hot is None:
         return _full_join(left, right, keys, null_safe).drop("_scatter").withColumn(SHARD, F.lit(0))
 
-    hot = small_table(left.sparkSession, found, heaviest.schema)
     left = _sharded(left, hot, keys, is_dealt="_deal_left", copy_mark="_left_copy")
     right = _sharded(right, hot, keys, is_dealt="NOT _deal_left", copy_mark="_right_copy")
     joined = _full_join(left, right, [*keys, SHARD], null_safe)
@@ -76,28 +107,48 @@ def _full_join(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe
     return joined.withColumns(merged).drop(*theirs.values())
 
 
-def _heaviest_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int) -> DataFrame:
-    """The heaviest of the keys that need more than one task, with their number of shards."""
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether `table` is read from files that together stay within the session's broadcast threshold."""
+    spark, files = table.sparkSession, table.inputFiles()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgt]?)", threshold.strip().lower()).groups()
+    most_bytes = int(number) * 1024 ** "bkmgt".index(unit or "b")
+    running_totals = accumulate(FileSystem(spark, file).size(file) for file in files)
+    return bool(files) and all(total <= most_bytes for total in running_totals)
+
+
+def _pair_loads(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int) -> DataFrame:
+    """Each key with the `_tasks` that its rows would fill, and whether its left side is the larger."""
+    tasks = f"greatest(_lefts, 1D) * greatest(_rights, 1D) / {pairs_per_task}"
     return (
         left.selectExpr(*keys, "true AS _is_left")
         .union(right.selectExpr(*keys, "false AS _is_left"))
         .groupBy(*keys)
         .agg(F.expr("count_if(_is_left) AS _lefts"), F.expr("count_if(NOT _is_left) AS _rights"))
-        .withColumn("_tasks", F.expr(f"greatest(_lefts, 1D) * greatest(_rights, 1D) / {pairs_per_task}"))
-        .where("_tasks > 1")
-        .orderBy(F.desc("_tasks"))
-        .limit(_MAX_HOT_KEYS)
-        .selectExpr(*keys, f"int(ceil(least(_tasks, {_MAX_SHARDS}))) AS _shards", "_lefts >= _rights AS _deal_left")
+        .selectExpr(*keys, f"{tasks} AS _tasks", "_lefts >= _rights AS _deal_left")
     )
 
 
+def _hot_keys(loads: DataFrame) -> DataFrame | None:
+    """The heaviest of the keys that have `_tasks` above 1, with their number of `_shards`; None if there are none."""
+    heaviest = loads.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(_MAX_HOT_KEYS)
+    sharded = heaviest.withColumn("_shards", F.expr(f"int(ceil(least(_tasks, {_MAX_SHARDS})))")).drop("_tasks")
+    found = sharded.collect()
+    return small_table(loads.sparkSession, found, sharded.schema) if found else None
+
+
+def _with_hot_key(side: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the other columns of `hot`, null for an ordinary key."""
+    theirs = {key: f"_hot_{key}" for key in keys}
+    tagged = side.join(F.broadcast(hot.withColumnsRenamed(theirs)), _keys_match(theirs, null_safe=keys), "left")
+    return tagged.drop(*theirs.values())
+
+
 def _sharded(side: DataFrame, hot: DataFrame, keys: Sequence[str], is_dealt: str, copy_mark: str) -> DataFrame:
     """One side with its `SHARD`: a dealt row in one shard, a copied row in all of them, and any other in shard 0."""
-    theirs = {key: f"_hot_{key}" for key in keys}
-    tagged = side.join(F.broadcast(hot.withColumnsRenamed(theirs)), _keys_match(theirs, keys), "left")
+    tagged = _with_hot_key(side, hot, keys)
     # Rows are dealt by position, since exact repeats hash alike. The checkpoint fixes positions against retries.
     by_position = f"pmod(hash(monotonically_increasing_id()), _shards) AS {SHARD}"
     dealt = checkpoint(tagged.where(is_dealt).selectExpr(*side.columns, f"false AS {copy_mark}", by_position))
-    every_shard = "explode(sequence(0, coalesce(_shards - 1, 0)))"
-    others = tagged.where(f"({is_dealt}) IS NOT TRUE").selectExpr(*side.columns, "_shards IS NOT NULL", every_shard)
+    others = tagged.where(f"({is_dealt}) IS NOT TRUE").selectExpr(*side.columns, "_shards IS NOT NULL", _EVERY_SHARD)
     return dealt.union(others)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stageledger.functions.flags import first_missing_stage, percent, stage_counts
 from stageledger.functions.times import utc_day
 from stageledger.operators.distributions import exact_medians
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup, splittable_join
 from stageledger.operators.ordering import number_rows
 from stageledger.operators.reshape import pivot_wide
 from stageledger.plans.cohorts import completed
@@ -41,7 +41,7 @@ def presence_timeline(ledger: DataFrame, studies: DataFrame) -> DataFrame:
     starts = ranked.groupBy("study_id").agg(F.expr("min(overall_rank) AS first_rank"))
     labelled = scratch_table(starts.join(study_labels(studies), "study_id", "left"), "study-starts")
     return (
-        splittable_join(ranked, labelled, ["study_id"], null_safe=["study_id"])
+        salted_lookup(ranked, labelled, ["study_id"], spread_by="line_id", null_safe=["study_id"])
         .withColumns({"study_rank": F.expr("overall_rank - first_rank + 1"), "started_day": utc_day("started_on")})
         .selectExpr("line_id", "study_id", "study_label", "overall_rank", "study_rank", "started_day", *STAGES)
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stageledger.functions.flags import first_missing_stage, percent
 from stageledger.functions.times import SECONDS_PER_DAY, elapsed_seconds
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup, splittable_join
 from stageledger.plans.history.changes import version_array
 from stageledger.workspace import checkpoint, scratch_table
 
@@ -58,12 +58,11 @@ def record_spells(history: DataFrame, versions: Sequence[int]) -> DataFrame:
         ),
         "record-lives",
     )
-    # A version was built about when its newest record was stored.
+    # One row per version, which was built about when its newest record was stored.
     built = lives.groupBy("first_seen").agg(F.expr("max(first.created_on) AS built_on"))
     is_fresh = elapsed_seconds("first.created_on", "built_on") < SECONDS_PER_DAY
-    situated = splittable_join(lives, scratch_table(built, "build-times"), ["first_seen"]).withColumn(
-        "situation", F.when(is_fresh, "fresh").otherwise(F.col("first.stuck_at"))
-    )
+    situation = F.when(is_fresh, "fresh").otherwise(F.col("first.stuck_at"))
+    situated = lives.join(F.broadcast(checkpoint(built)), "first_seen").withColumn("situation", situation)
 
     past = (
         "struct(situation, coalesce(first_scored - 1, last_seen) - first_seen AS waited,"
@@ -89,7 +88,8 @@ def late_record_chances(spells: DataFrame, horizon: int | None = None) -> DataFr
     key = [*_GROUP, "waited"]
     chances = _outlook(spells, horizon).groupBy(*key).agg(F.expr("sum(weight * chance) AS chance"))
     waiting = spells.where("now IS NOT NULL").select("record_id", "study_id", "now.*")
-    return splittable_join(waiting, chances, key, null_safe=["study_id"]).withColumnRenamed("waited", "versions_waited")
+    rated = salted_lookup(waiting, scratch_table(chances, "chances"), key, spread_by="record_id", null_safe=_GROUP)
+    return rated.withColumnRenamed("waited", "versions_waited")
 
 
 def recovery_forecast(spells: DataFrame, horizon: int | None = None, level: float = 0.9) -> DataFrame:

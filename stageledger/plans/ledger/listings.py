@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageledger.operators.filters import where_computed
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup
 from stageledger.plans.ledger.catalog import study_asset_catalog
 from stageledger.sources.landed import METADATA_DATASETS
 from stageledger.sources.tables import StudySources
@@ -73,7 +73,9 @@ def named(listings: DataFrame) -> DataFrame:
 
 def counted_listings(listings: DataFrame, lists: DataFrame) -> DataFrame:
     """The listings that have a record id and stand in a list that counts. Repeats stay."""
-    return splittable_join(named(listings), lists.select(*LIST_KEY), LIST_KEY, "left_semi", null_safe=["dataset_name"])
+    return salted_lookup(
+        named(listings), lists, LIST_KEY, spread_by="record_id", how="left_semi", null_safe=["dataset_name"]
+    )
 
 
 def counted_listings_of(sources: StudySources) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stageledger.defaults import CONSENT_CUTOFF
 from stageledger.functions.times import iso_time
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup
 from stageledger.plans.ledger.catalog import with_tracked_flag
 
 CONSENT_TABLES = ("studies", "participants", "participant_details", "deny_list")
@@ -57,7 +57,7 @@ def expected_assessments(adherence: DataFrame, eligible: DataFrame) -> DataFrame
 
     Work counts as completed when it has a finish time, even an unreadable one, and was not declined.
     """
-    return splittable_join(adherence, eligible, ["user_id", "study_id"]).select(
+    return salted_lookup(adherence, eligible, ["user_id", "study_id"], spread_by="started_on").select(
         "user_id",
         "study_id",
         "external_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stageledger.functions.client_info import CLIENT_FIELDS, with_client_fields
 from stageledger.functions.membership import first_membership
 from stageledger.functions.times import epoch_time, iso_time
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup
 from stageledger.operators.ordering import latest_per_key
 from stageledger.plans.ledger.catalog import with_tracked_flag
 from stageledger.sources.schemas import TABLES
@@ -87,7 +87,7 @@ def with_uploader(uploads: DataFrame, known_uploaders: DataFrame) -> DataFrame:
         "CASE WHEN record_id IS NULL THEN 'no_record' WHEN tracked IS NULL THEN 'unknown_version'"
         " WHEN NOT tracked THEN 'untracked_study' END"
     )
-    joined = splittable_join(uploads, known_uploaders, VERSION_KEY, "left")
+    joined = salted_lookup(uploads, known_uploaders, VERSION_KEY, spread_by="row_id", how="left")
     return joined.withColumn("rejection", F.expr(rejection)).drop("tracked")
 
 

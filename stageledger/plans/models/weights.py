@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup
 from stageledger.operators.raking import rake
 from stageledger.plans.cohorts import completed
 
@@ -17,4 +17,4 @@ def nonresponse_weights(ledger: DataFrame, margins: Sequence[str] = MARGINS, swe
     work = completed(ledger).dropna(subset=list(margins))
     cells = work.groupBy(*margins).agg(F.expr("count(*) AS population"), F.expr("count_if(in_scores = 1) AS sampled"))
     scored = work.where("in_scores = 1").select("line_id", *margins)
-    return splittable_join(scored, rake(cells, margins, sweeps), margins)
+    return salted_lookup(scored, rake(cells, margins, sweeps), margins, spread_by="line_id")

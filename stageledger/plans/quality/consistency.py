@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageledger.operators.categories import by_category
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup, splittable_join
 from stageledger.plans.ledger.listings import LIST_KEY, named
 from stageledger.plans.ledger.reconcile import EXPECTED_SIDE_WINS, PAIR_KEY
 from stageledger.stages import STUDY_STAGES
@@ -66,7 +66,7 @@ def stray_records(listings: DataFrame, lists: DataFrame, last_uploads: DataFrame
     the `home_study`, or 'dropped_upload' or 'never_exported'.
     """
     owners = lists.withColumnRenamed("study_id", "listed_study")
-    owned = splittable_join(named(listings), owners, LIST_KEY, null_safe=["dataset_name"])
+    owned = salted_lookup(named(listings), owners, LIST_KEY, spread_by="record_id", null_safe=["dataset_name"])
     listed = owned.select("stage", "listed_study", "record_id")
     homes = last_uploads.selectExpr(
         "record_id",

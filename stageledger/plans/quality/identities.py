@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stageledger.functions.membership import first_membership
 from stageledger.operators.components import connected_components
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup
 
 _IDENTITY = ("study_id", "external_id")
 
@@ -26,10 +26,11 @@ def identity_groups(participant_versions: DataFrame) -> DataFrame:
         .agg(F.expr("min(health_code) AS least"), F.expr("max(health_code) AS greatest"))
         .where("least != greatest")
     )
-    links = splittable_join(claims, least_holders, _IDENTITY).select("health_code", "least").distinct()
+    shared = salted_lookup(claims, least_holders, _IDENTITY, spread_by="health_code")
+    links = shared.select("health_code", "least").distinct()
     members = connected_components(links).toDF("health_code", "group_id")
 
     codes = participant_versions.select("health_code").distinct().join(members, "health_code", "left")
     grouped = codes.withColumn("group_id", F.coalesce("group_id", "health_code"))
     sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    return splittable_join(grouped, sizes, ["group_id"], "left").fillna({"group_size": 1})
+    return salted_lookup(grouped, sizes, ["group_id"], spread_by="health_code", how="left").fillna({"group_size": 1})

@@ -23,9 +23,8 @@ def dropped_uploads(exports: DataFrame, participant_versions: DataFrame, studies
         .agg(F.expr(f"max(struct({', '.join(UPLOAD_ORDER)})).row_id AS kept_row"), F.expr("count(*) AS uploads"))
         .where("uploads > 1")
     )
-    judged = with_uploader(
-        splittable_join(uploads, contested, ["record_id"], "left"), uploaders(participant_versions, studies)
-    )
+    labelled = with_uploader(uploads, uploaders(participant_versions, studies))
+    judged = splittable_join(labelled, contested, ["record_id"], "left")
     reason = "if(row_id != kept_row, 'superseded', rejection) AS reason"
     explained = judged.selectExpr("row_id", "record_id", *VERSION_KEY, reason)
     dropped = scratch_table(explained.where("reason IS NOT NULL"), "dropped")

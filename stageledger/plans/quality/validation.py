@@ -11,7 +11,7 @@ from stageledger.functions.client_info import with_client_fields
 from stageledger.functions.membership import first_membership
 from stageledger.functions.times import is_unreadable_time
 from stageledger.operators.filters import where_computed
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup
 from stageledger.plans.ledger.uploads import VERSION_KEY
 from stageledger.sources.schemas import checked
 from stageledger.sources.versions import VersionedFolder
@@ -64,7 +64,7 @@ def _all_checks(
     return {
         "adherence": _TableChecks(
             adherence,
-            splittable_join(adherence, accounts, ["user_id"], "left"),
+            salted_lookup(adherence, accounts, ["user_id"], spread_by="started_on", how="left"),
             {
                 "no_instance": F.isnull("instance_guid"),
                 "no_declined": F.isnull("declined"),
@@ -74,7 +74,7 @@ def _all_checks(
         ),
         "exports": _TableChecks(
             exports,
-            with_client_fields(splittable_join(exports, last_written, VERSION_KEY, "left")),
+            with_client_fields(salted_lookup(exports, last_written, VERSION_KEY, spread_by="row_id", how="left")),
             {
                 "no_record": F.isnull("record_id"),
                 "bad_time": is_unreadable_time("uploaded_on"),
@@ -85,7 +85,7 @@ def _all_checks(
         "participants": _TableChecks(participants, participants, {"no_study": F.expr("get(study_ids, 0) IS NULL")}),
         "participant_versions": _TableChecks(
             versions,
-            splittable_join(versions, last_written, VERSION_KEY, "left"),
+            salted_lookup(versions, last_written, VERSION_KEY, spread_by="row_id", how="left"),
             {
                 "no_membership": F.isnull(first_membership("study_memberships")["study_id"]),
                 "repeated_version": F.expr("row_id < _last_row_id"),

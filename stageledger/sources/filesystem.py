@@ -39,6 +39,10 @@ class FileSystem:
                 found += self.data_files(f"{folder}/{name}") if status.isDirectory() else [f"{folder}/{name}"]
         return sorted(found)
 
+    def size(self, uri: str) -> int:
+        """The bytes in a file, given by its escaped URI as in `DataFrame.inputFiles`."""
+        return self._files.getFileStatus(self._path(self._jvm.java.net.URI(uri))).getLen()
+
     def first_line(self, file: str) -> str:
         """The first line of a UTF-8 file, without a byte order mark; empty for an empty file."""
         io = self._jvm.java.io

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stageledger.functions.times import SECONDS_PER_DAY, epoch_time, utc_day
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup, splittable_join
 from stageledger.plans.cohorts import completed, dated
 from stageledger.plans.ledger.participants import expected_assessments
 from stageledger.plans.ledger.reconcile import PAIR_KEY
@@ -48,7 +48,7 @@ class OverdueUploads(UpsertJob):
 
     def _match(self, eligible: DataFrame, owners: DataFrame, rows: DataFrame, batch: int) -> None:
         files = rows.where("is_file")
-        owned = splittable_join(files.where("instance_guid IS NOT NULL"), owners, VERSION_KEY)
+        owned = salted_lookup(files.where("instance_guid IS NOT NULL"), owners, VERSION_KEY, spread_by="arrived")
         spans = owned.withColumns({"day": utc_day("arrived"), "first": F.col("arrived"), "last": F.col("arrived")})
         reports = expected_assessments(rows.where("NOT is_file AND instance_guid IS NOT NULL"), eligible)
         completions = dated(completed(reports), by="finished_on").select(*_COMPLETION)

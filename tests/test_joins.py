@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stageledger.operators import joins
-from stageledger.operators.joins import salted_full_join, splittable_join
+from stageledger.operators.joins import salted_full_join, salted_lookup, splittable_join
 from stageledger.workspace import small_table
 from tests.support import MANY_TASKS, assert_same_rows, final_plan, settings
 
@@ -20,6 +20,11 @@ def skewed_side(spark, seed, hot_key, value):
     return small_table(spark, rows, f"k string, e string, {value} int")
 
 
+def largest_task_share(rows):
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.mark.parametrize(("pairs_per_task", "listed_keys"), [(10**6, 100), (10, 100), (10, 2)])
 def test_salted_full_join_equals_a_plain_one(spark, monkeypatch, pairs_per_task, listed_keys):
     monkeypatch.setattr(joins, "_MAX_HOT_KEYS", listed_keys)
@@ -35,8 +40,25 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, hot_key):
     right = spark.range(100).selectExpr("id AS k", "id AS r")
     with settings(spark, MANY_TASKS):
         joined = salted_full_join(left, right, ["k"], pairs_per_task=200)
-        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 0.25 * sum(sizes)
+        assert largest_task_share(joined) < 0.25
+
+
+@pytest.mark.parametrize(("hot_key", "how"), [("0", "inner"), ("NULL", "left"), ("-1", "left")])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, hot_key, how):
+    rows = spark.range(0, 30_000, numPartitions=60).selectExpr(f"if(id % 3 > 0, {hot_key}, id) AS k", "'same' AS v")
+    lookup = spark.range(20_000).selectExpr("id AS k", "id AS found")
+    with settings(spark, MANY_TASKS | NO_BROADCAST):
+        joined = salted_lookup(rows, lookup, ["k"], "v", how, rows_per_shard=100)
+        assert largest_task_share(joined) < 0.33 < largest_task_share(rows.join(lookup, "k", how))
+        assert_same_rows(joined, rows.join(lookup, "k", how))
+
+
+@pytest.mark.parametrize(("threshold", "is_salted"), [("10MB", False), ("20k", False), ("100", True), ("-1", True)])
+def test_the_size_of_a_lookup_decides_whether_it_is_salted(spark, tmp_path, capsys, threshold, is_salted):
+    spark.range(10).write.parquet(str(tmp_path / "a b%20+c"))
+    rows, lookup = spark.range(5_000).selectExpr("0L AS id", "id AS v"), spark.read.parquet(str(tmp_path / "a b%20+c"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert (joins.SHARD in final_plan(salted_lookup(rows, lookup, ["id"], "v"), capsys)) == is_salted
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
