@@ -28,8 +28,8 @@ from stageledger.registry import QUERIES
 from stageledger.session import build_session
 from stageledger.sources.ledger_csv import find_csv_versions
 from stageledger.sources.ledger_store import LedgerStore
-from stageledger.sources.snapshots import load_snapshot, read_cells
-from stageledger.sources.tables import LedgerSources, read_table, read_tables
+from stageledger.sources.snapshots import load_snapshot, read_cells, resolve_version
+from stageledger.sources.tables import LedgerSources, has_table, read_table, read_tables
 from stageledger.sources.versions import VersionedFolder
 from stageledger.stages import STAGES, STUDY_STAGES
 from stageledger.streaming.launch import STREAMS
@@ -50,7 +50,8 @@ def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.deny_list:
         stored, cutoff = read_deny_list(VersionedFolder(spark, args.deny_list))
         sources = replace(sources, deny_list=sources.deny_list.select("user_id").union(stored.select("user_id")))
-    store = LedgerStore(spark, args.output)
+    latest_earlier = resolve_version(read_cells(spark, args.tables)) if _has_earlier_versions(spark, args) else None
+    store = LedgerStore(spark, args.output, first=(latest_earlier or 0) + 1)
     publish_ledger(sources, store, args.code_ref, cutoff)
     return store.read("audit")
 
@@ -84,7 +85,7 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish every panel of the dashboard."""
-    first_version = 1 if args.store else defaults.FIRST_COMPARABLE_VERSION
+    first_version = defaults.FIRST_COMPARABLE_VERSION if _has_earlier_versions(spark, args) else 1
     studies = read_table(spark, args.tables, "studies")
     cells, version = _stored_ledger(spark, args)
     return refresh_dashboard(cells, studies, args.output, args.code_ref, first_version, version)
@@ -130,12 +131,21 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return VersionedFolder(spark, args.output).publish(args.name, rows) if args.output else rows
 
 
+def _has_earlier_versions(spark: SparkSession, args: Arguments) -> bool:
+    """Whether the tables hold a history of the ledger, which the versions that 'build' publishes then continue."""
+    return has_table(spark, args.tables, "ledger_snapshots")
+
+
 def _stored_ledger(spark: SparkSession, args: Arguments) -> tuple[DataFrame, int | None]:
-    """The cells of all versions, and the version that is asked for."""
+    """The cells of all versions, earlier and published, and the version that is asked for."""
     if not args.store:
         return read_cells(spark, args.tables), args.version
     store = LedgerStore(spark, args.store)
-    return store.cells(), store.get(args.version).number
+    cells = store.cells()
+    if _has_earlier_versions(spark, args):
+        earlier = read_cells(spark, args.tables).where(f"snapshot_version < {min(store.csv_folders())}")
+        cells = cells.union(earlier.select(*cells.columns))
+    return cells, store.get().number if args.version is None else args.version
 
 
 def _ledger(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -154,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = {
         "--tables": {"required": True, "help": "folder with the input tables, NAME.parquet each"},
         "--output": {"required": True, "help": "folder that keeps the versions of the result"},
-        "--store": {"help": "read the ledger that 'build' published here, not the ledger_snapshots table"},
+        "--store": {"help": "also read the ledger versions that 'build' published here"},
         "--version": {"type": int, "help": "ledger version (default: the latest)"},
         "--code-ref": {"default": defaults.CODE_REF, "help": "the code's revision, to store with the result"},
     }

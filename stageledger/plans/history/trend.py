@@ -14,15 +14,21 @@ from stageledger.sources.snapshots import is_scorable, type_cells
 def snapshot_trend(
     cells: DataFrame, first_version: int = FIRST_COMPARABLE_VERSION, cutoff: datetime = TREND_CUTOFF
 ) -> DataFrame:
-    """The funnel of every stored version, for all time and for work started after `cutoff`, in batch or as a stream.
+    """The `version_trend` of stored text cells, in their old schema or the current one, in batch or as a stream."""
+    return version_trend(type_cells(cells), first_version, cutoff)
+
+
+def version_trend(
+    history: DataFrame, first_version: int = FIRST_COMPARABLE_VERSION, cutoff: datetime = TREND_CUTOFF
+) -> DataFrame:
+    """The funnel of every version in a typed history, for all time and for work started after `cutoff`.
 
     The two values of `time_frame` are 'beginning' and the year of the cutoff. `as_of` dates a version by its latest
     start. A version without reported rows keeps its place in the trend, with zeros.
     """
     counted = is_scorable() & F.isnotnull("was_completed")
     per_version = (
-        type_cells(cells)
-        .where(F.col("snapshot_version") >= first_version)
+        history.where(F.col("snapshot_version") >= first_version)
         .withColumns({"counted": counted, "recent": F.col("started_on") > cutoff})
         .groupBy("snapshot_version")
         .agg(

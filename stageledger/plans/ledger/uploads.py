@@ -99,11 +99,9 @@ def last_per_record(uploads: DataFrame) -> DataFrame:
 def last_uploads(exports: DataFrame, participant_versions: DataFrame, studies: DataFrame) -> DataFrame:
     """Each record's last upload, usable or not: the `DELIVERED_COLUMNS`, its `upload_rank` and its `rejection`."""
     typed = typed_uploads(exports).withColumnRenamed("event_timestamp", "export_event_timestamp")
-    # The client's description is reduced to its fields before any shuffle, as it can be kilobytes long.
-    described = with_client_fields(typed)
     # Choosing the last upload after the join leaves the result partitioned by record, as the next join needs it.
-    last = last_per_record(with_uploader(described, uploaders(participant_versions, studies)))
-    return last.selectExpr(*DELIVERED_COLUMNS, "upload_rank", "rejection")
+    last = last_per_record(with_uploader(typed, uploaders(participant_versions, studies)))
+    return with_client_fields(last).selectExpr(*DELIVERED_COLUMNS, "upload_rank", "rejection")
 
 
 def usable(uploads: DataFrame) -> DataFrame:

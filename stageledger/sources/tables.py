@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.errors import SchemaError
 from stageledger.functions.csv_fields import with_csv_field
+from stageledger.sources.filesystem import FileSystem
 from stageledger.sources.schemas import TABLES, check_schema, ddl
 from stageledger.workspace import side_by_side
 
@@ -49,6 +50,11 @@ class LedgerSources(StudySources):
     participant_versions: DataFrame
 
 
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether a folder of tables holds this one."""
+    return f"{name}.parquet" in FileSystem(spark, root).names(root)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema. Further columns pass through.
 

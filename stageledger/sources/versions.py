@@ -40,12 +40,13 @@ class Version:
 
 
 class VersionedFolder:
-    """The versions stored under `root`. `label` names the folder level that holds the number."""
+    """The versions stored under `root`. `label` names the folder level that holds the number, from `first` up."""
 
-    def __init__(self, spark: SparkSession, root: str, label: str = "version"):
+    def __init__(self, spark: SparkSession, root: str, label: str = "version", first: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.label = label
+        self._first = first
         self._files = FileSystem(spark, self.root)
 
     def find(self, number: int) -> Version | None:
@@ -78,7 +79,7 @@ class VersionedFolder:
         """A place to write a version, by default the one after the latest. It stays unseen until `commit`."""
         if number is None:
             latest = self.latest()
-            number = latest.number + 1 if latest else 1
+            number = latest.number + 1 if latest else self._first
         return Version(number, f"{self.root}/{self.label}={number}/run={uuid.uuid4()}")
 
     def commit(self, draft: Version, tags: Sequence[str] = ()) -> Version:

@@ -1,5 +1,7 @@
 """The command line, from raw tables through a published ledger to the dashboard."""
 
+import shutil
+
 import pytest
 
 from stageledger.cli import main
@@ -27,9 +29,11 @@ def test_from_sources_to_dashboard(spark, run, awkward_dir, tmp_path):
     run("dashboard", "--store", store, "--output", dashboard)
     funnel = read_panel(spark, dashboard, "completion_funnel").drop("caption")
     assert_same_rows(funnel, by_sql("sources_to_funnel", awkward_dir))
+    trend = read_panel(spark, dashboard, "snapshot_trend")
+    assert {row.snapshot_version for row in trend.collect()} == {7, 9, 10, 12, 13}
     run("report", "--store", store, "--output", report)
     assert_same_rows(read_panel(spark, report, "report"), by_sql("adherence_report", awkward_dir))
-    run("convert-history", "--csv", store, "--output", history, "--first-version", 1)
+    run("convert-history", "--csv", store, "--output", history)
     assert TypedHistory(spark, history).read().count() == read_panel(spark, dashboard, "presence_timeline").count()
 
 
@@ -41,6 +45,15 @@ def test_drill_downs(run, tmp_path):
     assert "was_completed" in run("query", "completion_funnel", "--output", tmp_path / "d")
 
 
+def test_merging_and_streaming(run, empty_dir, awkward_dir, tmp_path):
+    merge = ("merge", "--arrivals", empty_dir, "--output", tmp_path / "ledger")
+    assert "Merged" in run(*merge)
+    assert "nothing changed" in run(*merge)
+    (tmp_path / "inbox" / "exports").mkdir(parents=True)
+    shutil.copy(f"{awkward_dir}/exports.parquet", tmp_path / "inbox" / "exports")
+    assert "Android" in run("stream", "version_users", "--inbox", tmp_path / "inbox", "--output", tmp_path / "users")
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     lines = run("list").splitlines()
     assert [line.split()[0] for line in lines] == list(QUERIES)

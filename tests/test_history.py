@@ -58,7 +58,7 @@ def test_the_forecast_finds_a_known_outcome(spark):
     assert chances.groupby("versions_waited")["chance"].mean().is_monotonic_decreasing
 
 
-def test_chances_predict_a_held_out_version(spark, sample_dir):
+def test_chances_and_ranges_predict_a_held_out_version(spark, sample_dir):
     cells = read_cells(spark, sample_dir)
     *known, held_out = stored_versions(cells)
     spells = forecast.record_spells(load_history(cells), known)
@@ -70,3 +70,9 @@ def test_chances_predict_a_held_out_version(spark, sample_dir):
     ranks = outcomes["chance"].rank(pct=True).groupby(outcomes["in_scores"]).mean()
     area_under_curve = 0.5 + ranks[1] - ranks[0]
     assert area_under_curve > 0.75
+
+    studies = as_pandas(forecast.recovery_forecast(spells, horizon=1))
+    recovered = studies["study_id"].map(outcomes.groupby("study_id")["in_scores"].sum()).fillna(0)
+    actual = 100 * (studies["scored"] + recovered) / studies["records"]
+    assert actual.between(studies["pct_low"], studies["pct_high"]).mean() >= 0.8
+    assert (actual - studies["pct_forecast"]).abs().mean() < (actual - studies["pct_scored"]).abs().mean()
