@@ -80,9 +80,11 @@ def _newton(profiles: DataFrame, coding: Coding, weights: np.ndarray, tolerance:
             step /= 2
             continue
         weights, best_loss = trial, loss
-        step = -np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * weights)
+        slope = gradient + penalty * weights
+        step = -np.linalg.solve(hessian + np.diag(penalty), slope)
         longest = np.abs(step).max()
-        if longest < tolerance:
+        # With very many rows, the gain left falls below the precision of the loss before the step gets that short.
+        if longest < tolerance or -slope @ step < loss * np.finfo(float).eps:
             return weights + step
         step *= min(1.0, _MAX_NEWTON_STEP / longest)
     raise ArithmeticError(f"The logistic fit did not converge in {_MAX_NEWTON_PASSES} passes")

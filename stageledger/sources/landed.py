@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stageledger.sources.filesystem import FileSystem
 from stageledger.sources.schemas import TABLES, ddl, require_columns
 from stageledger.sources.tables import SCORE_KEY
-from stageledger.workspace import side_by_side
+from stageledger.workspace import side_by_side, small_table
 
 # The datasets that list a study's records, the current layout before the legacy one.
 METADATA_DATASETS = ("dataset_archivemetadata_v1", "dataset_metadata")
@@ -45,9 +45,13 @@ def read_study_datasets(spark: SparkSession, root: str, catalog: DataFrame) -> D
     for folder in _catalogued(files.partitions(root, "folder_id"), catalog, "parquet_folder_id"):
         datasets = files.partitions(folder, "dataset_name")
         chosen += [datasets[name] for name in METADATA_DATASETS if name in datasets][:1]
-    schema = ddl(TABLES["parquet_records"])
     if not chosen:
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], ddl(TABLES["parquet_records"]))
+
+    def check(path: str) -> None:
+        require_columns(path, spark.read.parquet(path, recursiveFileLookup=True).columns, ["recordid"])
+
+    side_by_side(spark, (partial(check, path) for path in chosen))
     # Datasets are partitioned in ways of their own, so the two outer folders are read from each file's path.
     rows = spark.read.schema("recordid string").parquet(
         *chosen, recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False
@@ -77,7 +81,7 @@ def read_score_files(spark: SparkSession, root: str, catalog: DataFrame, multi_l
         key = "string(NULL)" if place is None else f"field_{place}"
         scans.append(lines.select(_folder_value("file_id"), F.expr(f"{key} AS record_id")))
     if not scans:
-        return spark.createDataFrame([], "file_id string, record_id string")
+        return small_table(spark, [], "file_id string, record_id string")
     return reduce(DataFrame.union, scans)
 
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep results current as source rows arrive.
 
-Rows of this pipeline can be weeks late and must still count, so no job has a watermark. Results with few keys live
-in Spark's state store. Results with a row per record or participant would grow there without end, so they live in
-stored tables, to which each batch adds its own partial aggregate.
+Rows of this pipeline can be weeks late and must still count, so no job has a watermark. Counts have few rows, and
+every batch stores them whole. What has a row per record or participant would grow without end in Spark's state
+store, so it lives in stored tables, to which each batch adds only its changes.
 """

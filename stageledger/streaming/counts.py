@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from stageledger.defaults import FIRST_COMPARABLE_VERSION, TREND_CUTOFF
 from stageledger.functions.client_info import with_client_fields
 from stageledger.functions.times import week_end
+from stageledger.plans.cohorts import dated
 from stageledger.plans.history.trend import snapshot_trend
 from stageledger.plans.ledger.participants import expected_assessments
 from stageledger.plans.ledger.uploads import typed_uploads
 from stageledger.sources.changelog import Fold
-from stageledger.streaming.job import RunningAggregate, UpsertJob
+from stageledger.streaming.job import RunningAggregate, StreamJob, UpsertJob
 
 _RELEASE_WEEK = ("week_end", "os_name", "app_version")
 _USER_WEEK = (*_RELEASE_WEEK, "health_code")
@@ -29,31 +30,29 @@ class SnapshotTrend(RunningAggregate):
         return self._keep_current(snapshot_trend(cells, first_version, cutoff))
 
 
-class WeeklyCompletions(UpsertJob):
+class WeeklyCompletions(StreamJob):
     """Counts the started, completed and declined assessments of each study by week of start."""
 
     def start(self, adherence: DataFrame, eligible: DataFrame) -> StreamingQuery:
         """Start on a stream of `adherence` rows, for the `eligible` participants."""
 
         def add(rows: DataFrame, batch: int) -> None:
-            reports = expected_assessments(rows, eligible).select(
+            counts = dated(expected_assessments(rows, eligible)).select(
                 "study_id",
                 week_end("started_on").alias("week_end"),
                 F.expr("1 AS n_started"),
                 F.expr("was_completed AS n_completed"),
                 F.expr("int(declined IS TRUE) AS n_declined"),
             )
-            with self._tables.batch(batch) as store:
-                store("counts", _add_completions(reports))
+            if self.batches.latest():
+                counts = counts.union(self.read())
+            self.batches.publish_parts({"counts": lambda: _add_completions(counts)}, batch)
 
         return self._start(adherence, add)
 
     def read(self) -> DataFrame:
-        """The counts as of the last finished batch. Reports without a readable start belong to no week."""
-        return self._tables.read("counts").where("week_end IS NOT NULL")
-
-    def _folds(self) -> dict[str, Fold]:
-        return {"counts": _add_completions}
+        """The counts as of the last finished batch, which stores all of them."""
+        return self.batches.read("counts")
 
 
 class VersionUsers(UpsertJob):
@@ -65,23 +64,23 @@ class VersionUsers(UpsertJob):
         return self._start(uploads.select(*_USER_WEEK), self._count)
 
     def read(self) -> DataFrame:
-        """The counts as of the last finished batch."""
-        return self._tables.read("counts")
+        """The counts as of the last finished batch, which stores all of them."""
+        return self.batches.read("counts")
 
     def _count(self, uploads: DataFrame, batch: int) -> None:
         with self._tables.batch(batch) as store:
             users = store("seen", uploads.groupBy(*_USER_WEEK).agg(F.count("*").alias("uploads"))).dropna()
-            new_users = users
+            counts = users.selectExpr(*_RELEASE_WEEK, "0L AS users", "uploads")
             if not self._tables.is_empty():
+                counts = counts.union(self.read())
                 # The bound reaches the scan, which then skips the files of earlier weeks.
                 since = users.selectExpr("min(week_end)").scalar()
-                earlier = self._tables.changes("seen").where(F.col("week_end") >= since)
-                new_users = users.join(earlier, list(_USER_WEEK), "left_anti")
-            added_users = new_users.selectExpr(*_RELEASE_WEEK, "1L AS users", "0L AS uploads")
-            store("counts", _add_users(added_users.union(users.selectExpr(*_RELEASE_WEEK, "0L", "uploads"))))
+                seen_before = self._tables.changes("seen").where(F.col("week_end") >= since)
+                users = users.join(seen_before, list(_USER_WEEK), "left_anti")
+            store("counts", _add_users(counts.union(users.selectExpr(*_RELEASE_WEEK, "1L", "0L"))))
 
     def _folds(self) -> dict[str, Fold]:
-        return {"seen": _add_uploads, "counts": _add_users}
+        return {"seen": _add_uploads}
 
 
 def _add_completions(counts: DataFrame) -> DataFrame:

@@ -96,6 +96,14 @@ def test_a_model_too_wide_for_newton_is_fitted_alike(spark):
     assert wide.coefficients == {name: pytest.approx(fit, abs=1e-4) for name, fit in newton.coefficients.items()}
 
 
+def test_the_fit_converges_on_a_trillion_rows_with_a_category_that_is_always_missing(spark):
+    counts = [("a", "x", 40, 30), ("a", "y", 50, 5), ("b", "x", 20, 20)]
+    rows = [(p, q, size * 10**10, missing * 10**10) for p, q, size, missing in counts]
+    profiles = small_table(spark, rows, "p string, q string, n_rows bigint, n_missing bigint")
+    model = fit_logistic(profiles, {"p": ["a", "b"], "q": ["x", "y"]}, 0.5)
+    assert [row.chance for row in model.with_probability(profiles, "chance").collect()] == pytest.approx([0.75, 0.1, 1])
+
+
 def test_models_of_a_ledger_without_losses(spark, tmp_path):
     ledger = ledger_of(spark, [{"study_id": "s"}] * 18)
     assert odds.adjusted_missingness_odds(ledger).isEmpty()

@@ -69,7 +69,11 @@ def test_datasets_fall_back_per_study_and_read_errors_stop_the_job(spark, tmp_pa
     records = read_study_datasets(spark, str(tmp_path), catalog)
     assert sorted(tuples(records)) == [("both", CURRENT, "r"), ("old", LEGACY, "r")]
 
-    put(tmp_path / "folder_id=old" / f"dataset_name={CURRENT}" / "rows.parquet", "corrupted on purpose")
+    upgraded = tmp_path / "folder_id=old" / f"dataset_name={CURRENT}" / "rows.parquet"
+    put(upgraded, pa.table({"id": ["r"]}))
+    with pytest.raises(SchemaError, match="recordid"):
+        read_study_datasets(spark, str(tmp_path), catalog)
+    put(upgraded, "corrupted on purpose")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_study_datasets(spark, str(tmp_path), catalog).collect()
 
