@@ -12,7 +12,7 @@ from stageledger.defaults import CONSENT_CUTOFF
 from stageledger.errors import VersionConflictError
 from stageledger.operators.joins import splittable_join
 from stageledger.plans.ledger.listings import counted_listings_of, stage_presence
-from stageledger.plans.ledger.participants import eligible_participants, expected_assessments
+from stageledger.plans.ledger.participants import expected_of_accounts
 from stageledger.plans.ledger.reconcile import accounts_of, found_records, reconcile
 from stageledger.plans.ledger.uploads import last_per_record, last_uploads, usable
 from stageledger.sources.changelog import COMPACT_EVERY, ChangeLog, Store
@@ -81,8 +81,8 @@ class IncrementalLedger:
         """Store the expected rows and each record's last upload, usable or not; return them and the listings."""
 
         def expected() -> DataFrame:
-            eligible = eligible_participants(accounts_of(sources, self._consent_cutoff))
-            return store("expected", expected_assessments(sources.adherence, eligible))
+            accounts = accounts_of(sources, self._consent_cutoff)
+            return store("expected", expected_of_accounts(sources.adherence, accounts))
 
         def uploads() -> DataFrame:
             return store("uploads", last_uploads(sources.exports, sources.participant_versions, sources.studies))

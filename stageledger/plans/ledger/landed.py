@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.plans.ledger.catalog import study_asset_catalog
 from stageledger.plans.ledger.listings import named, parquet_listings, score_listings, stage_keys
-from stageledger.plans.ledger.participants import account_status, eligible_participants, expected_assessments
+from stageledger.plans.ledger.participants import account_status, expected_of_accounts
 from stageledger.sources.landed import read_json_feed, read_score_files, read_study_datasets
 from stageledger.sources.tables import LedgerSources, read_tables
 from stageledger.workspace import checkpoint, side_by_side
@@ -36,8 +36,7 @@ def read_landing_zone(spark: SparkSession, table_dir: str, landing_dir: str) ->
 def expected_from_feeds(feed_dir: str, studies: DataFrame, deny_list: DataFrame) -> DataFrame:
     """The work expected from consenting participants, from the JSON feeds."""
     participants, details, adherence = read_feeds(studies.sparkSession, feed_dir)
-    eligible = eligible_participants(account_status(studies, participants, details, deny_list))
-    return expected_assessments(adherence, eligible)
+    return expected_of_accounts(adherence, account_status(studies, participants, details, deny_list))
 
 
 def keys_from_datasets(dataset_dir: str, studies: DataFrame, assets: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from stageledger.defaults import CONSENT_CUTOFF
 from stageledger.functions.times import iso_time
 from stageledger.operators.joins import salted_lookup
 from stageledger.plans.ledger.catalog import with_tracked_flag
+from stageledger.workspace import scratch_table
 
 CONSENT_TABLES = ("studies", "participants", "participant_details", "deny_list")
 
@@ -68,3 +69,9 @@ def expected_assessments(adherence: DataFrame, eligible: DataFrame) -> DataFrame
         "declined",
         *(iso_time(name).alias(name) for name in _REPORTED_TIMES),
     )
+
+
+def expected_of_accounts(adherence: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The `expected_assessments` of the eligible ones among `accounts`."""
+    # Stored, the participants have a known size. Spark overrates a join's, and might broadcast the reports instead.
+    return expected_assessments(adherence, scratch_table(eligible_participants(accounts), "eligible"))

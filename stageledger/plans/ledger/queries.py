@@ -53,8 +53,8 @@ def eligible_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work that consenting participants reported, flagged as completed or not."""
-    adherence = read_table(spark, data_dir, "adherence")
-    return participants.expected_assessments(adherence, eligible_participants(spark, data_dir))
+    adherence, *tables = read_tables(spark, data_dir, "adherence", *participants.CONSENT_TABLES)
+    return participants.expected_of_accounts(adherence, participants.account_status(*tables))
 
 
 def export_times(spark: SparkSession, data_dir: str) -> DataFrame:

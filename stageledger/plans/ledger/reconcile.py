@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stageledger.defaults import CONSENT_CUTOFF
 from stageledger.operators.joins import PAIRS_PER_TASK, SHARD, salted_full_join
 from stageledger.plans.ledger.listings import all_listings, counted_listings, lists_of, stage_presence
-from stageledger.plans.ledger.participants import account_status, eligible_participants, expected_assessments
+from stageledger.plans.ledger.participants import account_status, expected_of_accounts
 from stageledger.plans.ledger.uploads import delivered_uploads
 from stageledger.sources.schemas import LEDGER, in_ledger_order
 from stageledger.sources.tables import LedgerSources
@@ -98,7 +98,7 @@ def build_ledger(
 
     def expected_side() -> tuple[DataFrame, DataFrame]:
         accounts = accounts_of(sources, consent_cutoff)
-        return accounts, stored(expected_assessments(sources.adherence, eligible_participants(accounts)), "expected")
+        return accounts, stored(expected_of_accounts(sources.adherence, accounts), "expected")
 
     def delivered_side() -> tuple[DataFrame, DataFrame]:
         lists = lists_of(sources)

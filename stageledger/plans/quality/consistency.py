@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stageledger.operators.categories import by_category
 from stageledger.operators.joins import salted_lookup, splittable_join
-from stageledger.plans.ledger.listings import LIST_KEY, named
+from stageledger.plans.ledger.listings import LIST_KEY, named, stage_presence
 from stageledger.plans.ledger.reconcile import EXPECTED_SIDE_WINS, PAIR_KEY
 from stageledger.stages import STUDY_STAGES
 from stageledger.workspace import scratch_table
@@ -77,13 +77,15 @@ def stray_records(listings: DataFrame, lists: DataFrame, last_uploads: DataFrame
     return strays.fillna({"reason": "never_exported"}).distinct()
 
 
-def opt_out_exposure(accounts: DataFrame, delivered: DataFrame, presence: DataFrame) -> DataFrame:
-    """The exported records of participants who do not share data, and the stages that each has reached.
+def opt_out_exposure(accounts: DataFrame, delivered: DataFrame, counted: DataFrame) -> DataFrame:
+    """The exported records of participants who do not share data, and the stages whose `counted` listings have them.
 
     `still_eligible` marks the accounts that the build keeps anyway: old ones that the deny list has missed.
     """
     non_sharers = accounts.where("denied OR no_sharing").select("user_id", "study_id", "external_id", "eligible")
-    exposed = splittable_join(delivered, non_sharers, ["study_id", "external_id"])
+    uploads = delivered.select("record_id", "study_id", "external_id")
+    exposed = scratch_table(splittable_join(uploads, non_sharers, ["study_id", "external_id"]), "exposed")
+    presence = stage_presence(splittable_join(counted, exposed.select("record_id"), ["record_id"], "left_semi"))
     return splittable_join(exposed, presence, ["record_id"], "left").selectExpr(
         *("user_id", "record_id", "study_id", "eligible AS still_eligible"),
         *(f"coalesce({stage}, 0) AS {stage}" for stage in STUDY_STAGES),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.plans.ledger import queries as ledger_queries
-from stageledger.plans.ledger.listings import all_listings, counted_listings_of, lists_of, stage_presence
+from stageledger.plans.ledger.listings import all_listings, counted_listings_of, lists_of
 from stageledger.plans.ledger.participants import CONSENT_TABLES, account_status
 from stageledger.plans.ledger.reconcile import build_ledger
 from stageledger.plans.ledger.uploads import UPLOAD_TABLES, last_uploads
@@ -60,8 +60,8 @@ def stray_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def opt_out_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported records of participants who do not share data, and how far each has travelled."""
     accounts = account_status(*read_tables(spark, data_dir, *CONSENT_TABLES))
-    presence = stage_presence(counted_listings_of(StudySources.read(spark, data_dir)))
-    return consistency.opt_out_exposure(accounts, ledger_queries.delivered_uploads(spark, data_dir), presence)
+    counted = counted_listings_of(StudySources.read(spark, data_dir))
+    return consistency.opt_out_exposure(accounts, ledger_queries.delivered_uploads(spark, data_dir), counted)
 
 
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
