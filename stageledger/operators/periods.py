@@ -1,6 +1,7 @@
-"""Completing a time series that has been aggregated to days, weeks or months."""
+"""Where a time series ends, and completing one that has been aggregated to days, weeks or months."""
 
 from collections.abc import Collection, Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,14 @@ _GRAINS = {
     "month": ("int(months_between({end}, {start}))", "last_day(add_months({start}, {steps}))"),
 }
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def latest_instant(rows: DataFrame, instant: str) -> datetime | None:
+    """A column's latest instant in UTC. Collecting the timestamp itself would give it in this machine's zone."""
+    micros = rows.selectExpr(f"unix_micros(max({instant}))").collect()[0][0]
+    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+
 
 def fill_periods(
     series: DataFrame,

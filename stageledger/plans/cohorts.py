@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageledger.operators.filters import where_computed
@@ -23,9 +23,7 @@ def dated(ledger: DataFrame, by: str = "started_on") -> DataFrame:
     return where_computed(ledger, f"{by} IS NOT NULL")
 
 
-def started_between(
-    ledger: DataFrame, start: datetime | Column | None = None, end: datetime | Column | None = None
-) -> DataFrame:
+def started_between(ledger: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """The rows started strictly after `start` and strictly before `end`. An omitted bound is no bound."""
     started = F.col("started_on")
     is_after = F.lit(True) if start is None else started > start

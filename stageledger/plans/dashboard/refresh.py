@@ -44,14 +44,15 @@ def refresh_dashboard(
     version = resolve_version(cells, version)
     # The text cells are typed once, not once per panel.
     ledger = scratch_table(load_version(cells, version).drop(*_UNUSED_COLUMNS), "typed-ledger")
+    scope = missingness.Scope().ended(ledger)
     panels = {
         "completion_funnel": lambda: funnels.completion_funnel(ledger),
         "recent_week_funnels": lambda: funnels.recent_week_funnels(ledger),
         "last_scored_by_study": lambda: last_scored_by_study(ledger, studies),
         "weekly_availability": lambda: availability.weekly_availability(ledger),
         "snapshot_trend": lambda: snapshot_trend(cells, first_trend_version),
-        "loss_waterfall": lambda: missingness.loss_waterfall(ledger),
-        "missingness_diagnosis": lambda: missingness.missingness_diagnosis(ledger),
+        "loss_waterfall": lambda: missingness.loss_waterfall(ledger, scope),
+        "missingness_diagnosis": lambda: missingness.missingness_diagnosis(ledger, scope),
         "presence_timeline": lambda: presence_timeline(ledger, studies),
         "participant_session_matrix": lambda: participant_session_matrix(ledger),
         "weekly_delay_medians": lambda: delays.weekly_delay_medians(ledger),

@@ -1,8 +1,9 @@
 """Which collection conditions go with completed work that is lost at each stage."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from stageledger.defaults import CONDITIONS, DIAGNOSIS_START, P_CUTOFF, RARE_CAT
 from stageledger.functions.flags import percent
 from stageledger.functions.labels import odds_text, p_value_text
 from stageledger.operators.categories import by_category, chi_square_tests
+from stageledger.operators.periods import latest_instant
 from stageledger.plans.cohorts import completed, started_between
 from stageledger.sources.versions import VersionedFolder
 from stageledger.stages import STUDY_STAGES
@@ -38,10 +40,16 @@ class Scope:
         if not self.stages or not set(self.stages) <= set(_EXAMINED):
             raise ValueError(f"stages must be some of {', '.join(_EXAMINED)}")
 
+    def ended(self, ledger: DataFrame) -> Self:
+        """This scope with its end filled in. Finding that takes a pass, so share the result among analyses."""
+        if self.end:
+            return self
+        latest = latest_instant(ledger, "started_on")
+        return replace(self, end=latest and latest.replace(microsecond=0))
+
     def cohort(self, ledger: DataFrame) -> DataFrame:
         """The completed rows in the time range."""
-        end = self.end or ledger.selectExpr("timestamp_seconds(unix_seconds(max(started_on)))").scalar()
-        return started_between(completed(ledger), self.start, end)
+        return started_between(completed(ledger), self.start, self.ended(ledger).end)
 
 
 def loss_waterfall(ledger: DataFrame, scope: Scope = Scope()) -> DataFrame:
@@ -102,6 +110,7 @@ def publish_diagnosis(
     ledger: DataFrame, output_dir: str, scope: Scope = Scope(), p_cutoff: float = P_CUTOFF
 ) -> DataFrame:
     """Publish the 'diagnosis' with its display text and the 'losses' of the same range; return the diagnosis."""
+    scope = scope.ended(ledger)
     output = VersionedFolder(ledger.sparkSession, output_dir)
     version = output.publish_parts(
         {

@@ -1,19 +1,18 @@
 """Keeping the deny list current, so that each run has to look only at the accounts created since the last."""
 
 import logging
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stageledger.defaults import CONSENT_CUTOFF
+from stageledger.operators.periods import latest_instant
 from stageledger.plans.ledger.participants import account_status
 from stageledger.sources.versions import VersionedFolder
 
 _log = logging.getLogger(__name__)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
 
 def refresh_deny_list(
     studies: DataFrame,
@@ -37,7 +36,7 @@ def refresh_deny_list(
         known = known.union(stored.select("user_id"))
 
     accounts = account_status(studies, participants, details, known, cutoff)
-    next_cutoff = max(cutoff, _latest(accounts.where("tracked"), "created_on") or cutoff)
+    next_cutoff = max(cutoff, latest_instant(accounts.where("tracked"), "created_on") or cutoff)
     refreshed = (
         known.withColumn("is_known", F.lit(True))
         .union(accounts.where("new_opt_out").selectExpr("user_id", "false AS is_known"))
@@ -57,10 +56,4 @@ def refresh_deny_list(
 def read_deny_list(store: VersionedFolder) -> tuple[DataFrame, datetime]:
     """The latest stored deny list, and the cutoff up to which it covers new accounts."""
     latest = [store.get()]
-    return store.read("deny_list", latest), _latest(store.read("cutoff", latest), "cutoff")
-
-
-def _latest(rows: DataFrame, instant: str) -> datetime | None:
-    """A column's latest instant in UTC. Collecting the timestamp itself would give it in this machine's zone."""
-    micros = rows.selectExpr(f"unix_micros(max({instant}))").collect()[0][0]
-    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+    return store.read("deny_list", latest), latest_instant(store.read("cutoff", latest), "cutoff")
