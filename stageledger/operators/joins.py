@@ -45,7 +45,6 @@ def salted_lookup(
     spread_by: str,
     how: str = "inner",
     null_safe: Collection[str] = (),
-    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """An inner, left or semi join of many `rows` to a `lookup` that has one row, or a few, per key.
 
@@ -55,7 +54,7 @@ def salted_lookup(
     """
     hot = None
     if not _fits_broadcast(lookup):
-        hot = _hot_keys(rows.groupBy(*on).agg(F.expr(f"count(*) / {rows_per_shard} AS _tasks")))
+        hot = _hot_keys(rows.groupBy(*on).agg(F.expr(f"count(*) / {ROWS_PER_SHARD} AS _tasks")))
     if hot is None:
         return splittable_join(rows, lookup, on, how, null_safe)
 

@@ -7,7 +7,7 @@ import pytest
 from stageledger.registry import QUERIES
 from tests.support import DEFINITIONS, MANY_TASKS, assert_same_rows, by_sql, settings, tuples
 
-# The awkward tables are joined and spread over tasks as large ones would be.
+# The awkward tables are joined, salted and spread over tasks as large ones would be.
 SETTINGS = {
     "sample_dir": {},
     "awkward_dir": MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"},
@@ -24,7 +24,8 @@ def runs(request, spark):
     def run(name):
         return QUERIES[name](spark, folder).toArrow()
 
-    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
+    with settings(spark, SETTINGS[request.param]), pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr("stageledger.operators.joins.ROWS_PER_SHARD", 5)
         outcomes = {name: pool.submit(run, name) for name in QUERIES if name in selected}
     return folder, outcomes
 

@@ -44,11 +44,12 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, hot_key):
 
 
 @pytest.mark.parametrize(("hot_key", "how"), [("0", "inner"), ("NULL", "left"), ("-1", "left")])
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, hot_key, how):
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, hot_key, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 100)
     rows = spark.range(0, 30_000, numPartitions=60).selectExpr(f"if(id % 3 > 0, {hot_key}, id) AS k", "'same' AS v")
     lookup = spark.range(20_000).selectExpr("id AS k", "id AS found")
     with settings(spark, MANY_TASKS | NO_BROADCAST):
-        joined = salted_lookup(rows, lookup, ["k"], "v", how, rows_per_shard=100)
+        joined = salted_lookup(rows, lookup, ["k"], "v", how)
         assert largest_task_share(joined) < 0.33 < largest_task_share(rows.join(lookup, "k", how))
         assert_same_rows(joined, rows.join(lookup, "k", how))
 
