@@ -14,6 +14,10 @@ class FileSystem:
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self, location: str) -> str:
+        """The escaped URI of a location, with the scheme that Spark would assume for it."""
+        return self._files.makeQualified(self._path(location)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         path = self._path(folder)
@@ -52,6 +56,14 @@ class FileSystem:
         finally:
             reader.close()
 
+    def write(self, file: str, content: bytes) -> None:
+        """Create a small file. Fails if it exists."""
+        stream = self._files.create(self._path(file), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def touch(self, file: str) -> None:
         """Create an empty file, which appears at once or not at all. Fails if it exists."""
         self._files.create(self._path(file), False).close()
