@@ -5,7 +5,7 @@ misleads little, and one by its stem, so that unseen forms of a word are underst
 over all words of a text, each keeps its greatest response, and a logistic unit weighs those.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -97,18 +97,29 @@ class TextCnn:
         """Start the first dimension at each row's evidence for label 1, and let every filter listen to it.
 
         Pooling passes a gradient to a few words only. From a random start, those of a long text would rarely be the
-        telling ones. The evidence is the log ratio of the row's frequencies, less its standard error.
+        telling ones. The evidence is the log ratio of the row's frequencies, less its standard error. It is counted
+        again with only the strongest words of each text of label 1, since these explain it and the rest are chance.
         """
-        counts = np.zeros((2, _PADDING + 1))
-        for text, label in zip(texts, labels):
-            counts[label, text.ravel()] += 1
+        negatives, positives = ([texts[row] for row in np.flatnonzero(labels == label)] for label in (0, 1))
+        counts = np.stack([_count_rows(negatives), _count_rows(positives)])
         shares = counts.sum(axis=1, keepdims=True) / counts.sum()
-        smoothed = counts + 2 * shares
-        evidence = np.diff(np.log(smoothed / shares), axis=0)[0] - np.sqrt((1 / smoothed).sum(axis=0))
-        self.table[:_PADDING, 0] = np.maximum(evidence[:_PADDING], 0)
+        for _ in range(4):
+            smoothed = counts + 4 * shares
+            evidence = np.diff(np.log(smoothed / shares), axis=0)[0] - np.sqrt((1 / smoothed).sum(axis=0))
+            self.table[:_PADDING, 0] = np.maximum(evidence[:_PADDING], 0)
+            strengths = (self.table[text, 0].sum(axis=0) for text in positives)
+            counts[1] = _count_rows(text[:, own >= 0.75 * own.max()] for text, own in zip(positives, strengths))
         self.filters[:, 0] += 1
         self.weights += 1 / len(self.weights)
 
 
+def _count_rows(texts: Iterable[np.ndarray]) -> np.ndarray:
+    """How many of the texts use each row of the table."""
+    counts = np.zeros(_PADDING + 1)
+    for text in texts:
+        counts[text.ravel()] += 1
+    return counts
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values.astype(np.float64)))
