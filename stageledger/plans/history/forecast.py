@@ -5,11 +5,15 @@ the end, each with the chance `pace` per ledger version; the rest never will. Bo
 and situation: the stage where a record is stuck, or 'fresh' if it was stored within a day of the ledger being built.
 The longer a record has waited, the less likely it is to be merely late.
 
+Records tend to be recovered in batches. How strongly the records of one group go together within a version is
+estimated from the history. The more they do, the less their number counts as evidence, and the wider the range.
+
 The posterior is evaluated on a fixed grid over a life table, so the history is aggregated once and never revisited.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
@@ -21,26 +25,32 @@ from stageledger.operators.joins import salted_lookup, splittable_join
 from stageledger.plans.history.changes import version_array
 from stageledger.workspace import checkpoint, scratch_table
 
-# Records are recovered in batches rather than one by one, so no group's history counts for more than this many
-# independent records. Without that, the range would shrink to nothing on large data.
-MAX_EVIDENCE = 100
+_GRID_STEPS = 24
+_GROUP = ("study_id", "situation")
+
+# The chance that a record which has `waited` is merely late.
+_STILL_LATE = "(late * pow(1 - pace, waited) / (late * pow(1 - pace, waited) + 1 - late))"
 
-# What all studies show about a situation counts for this many records, which carries the small and the new studies.
-POOLED_EVIDENCE = 10
 
-# A late record waits at most ten versions on average. No history could tell a slower one from one that is lost.
-SLOWEST_PACE = 0.1
+@dataclass(frozen=True)
+class Prior:
+    """What is assumed of a group before its own history is seen.
 
-_GRID_STEPS = 24
-_GROUP = ("study_id", "situation")
+    What all studies show about its situation counts as `pooled_records` records, which carries small and new studies.
+    A late record is scored with a chance of at least `slowest_pace` per version; by default it waits at most ten
+    versions on average, since a short history cannot tell a slower one from one that is lost.
+    """
+
+    pooled_records: float = 10
+    slowest_pace: float = 0.1
 
 
 def record_spells(history: DataFrame, versions: Sequence[int]) -> DataFrame:
     """One row per record, with what the model learns from and what it predicts for.
 
-    `past` describes a record that was unscored when first seen: its `situation` then, the later versions that it
-    `waited` through unscored, and whether it was then `recovered`. `now` describes one that is unscored in the last
-    of the ordered `versions`. `current` tells whether that version holds the record at all.
+    `past` describes a record that was unscored when first seen: the step `first_seen`, its `situation` then, the later
+    versions that it `waited` through unscored, and whether it was then `recovered`. `now` describes one that is
+    unscored in the last of the ordered `versions`. `current` tells whether that version holds the record at all.
     """
     sightings = (
         history.where(F.isnotnull("record_id") & F.col("snapshot_version").isin(*versions))
@@ -65,7 +75,7 @@ def record_spells(history: DataFrame, versions: Sequence[int]) -> DataFrame:
     situated = lives.join(F.broadcast(checkpoint(built)), "first_seen").withColumn("situation", situation)
 
     past = (
-        "struct(situation, coalesce(first_scored - 1, last_seen) - first_seen AS waited,"
+        "struct(first_seen, situation, coalesce(first_scored - 1, last_seen) - first_seen AS waited,"
         " first_scored IS NOT NULL AS recovered)"
     )
     # A record that has lost its score starts to wait anew, at the stage where it is stuck now.
@@ -83,25 +93,32 @@ def record_spells(history: DataFrame, versions: Sequence[int]) -> DataFrame:
     )
 
 
-def late_record_chances(spells: DataFrame, horizon: int | None = None) -> DataFrame:
+def late_record_chances(spells: DataFrame, horizon: int | None = None, prior: Prior = Prior()) -> DataFrame:
     """Every unscored record with its `chance` of being scored in the end, or within `horizon` further versions."""
     key = [*_GROUP, "waited"]
-    chances = _outlook(spells, horizon).groupBy(*key).agg(F.expr("sum(weight * chance) AS chance"))
+    chances = _outlook(spells, horizon, prior).groupBy(*key).agg(F.expr("sum(weight * chance) AS chance"))
     waiting = spells.where("now IS NOT NULL").select("record_id", "study_id", "now.*")
     rated = salted_lookup(waiting, scratch_table(chances, "chances"), key, spread_by="record_id", null_safe=_GROUP)
     return rated.withColumnRenamed("waited", "versions_waited")
 
 
-def recovery_forecast(spells: DataFrame, horizon: int | None = None, level: float = 0.9) -> DataFrame:
+def recovery_forecast(
+    spells: DataFrame, horizon: int | None = None, level: float = 0.9, prior: Prior = Prior()
+) -> DataFrame:
     """Per study, the share of its records that is scored now, and that will be in the end or within `horizon` versions.
 
     `pct_low` and `pct_high` bound a range with the probability `level`. It allows for what is unknown about `late`
-    and `pace`, whose errors are taken to go together within a study, and for the luck of single records.
+    and `pace`, whose errors are taken to go together within a study, and for the luck of records and batches.
     """
+    alone = "sum(waiting * chance * (1 - chance))"
+    together = "pow(sum(waiting * sqrt(chance * (1 - chance))), 2)"
     at_grid_points = (
-        _outlook(spells, horizon)
-        .groupBy(*_GROUP, "late", "pace", "weight")
-        .agg(F.expr("sum(waiting * chance) AS mean"), F.expr("sum(waiting * chance * (1 - chance)) AS luck"))
+        _outlook(spells, horizon, prior)
+        .groupBy(*_GROUP, "late", "pace", "weight", "correlation")
+        .agg(
+            F.expr("sum(waiting * chance) AS mean"),
+            F.expr(f"(1 - correlation) * {alone} + correlation * {together} AS luck"),
+        )
     )
     per_group = at_grid_points.groupBy(*_GROUP).agg(
         F.expr("sum(weight * mean) AS expected"),
@@ -127,27 +144,29 @@ def recovery_forecast(spells: DataFrame, horizon: int | None = None, level: floa
     return forecast.withColumns({name: percent(part, "records") for name, part in shares.items()}).drop("margin")
 
 
-def _outlook(spells: DataFrame, horizon: int | None) -> DataFrame:
+def _outlook(spells: DataFrame, horizon: int | None, prior: Prior) -> DataFrame:
     """Per group, `waited` and grid point: the records `waiting`, their `chance` there, and the point's `weight`."""
     past = spells.where("past IS NOT NULL").selectExpr("study_id", "past.*")
-    waiting = spells.where("now IS NOT NULL").selectExpr("study_id", "now.*", "NULL AS recovered")
-    life_table = checkpoint(
+    waiting = spells.where("now IS NOT NULL").selectExpr("study_id", "NULL", "now.*", "NULL")
+    life_table = scratch_table(
         past.union(waiting)
-        .groupBy(*_GROUP, "waited")
+        .groupBy(*_GROUP, "first_seen", "waited")
         .agg(
             F.expr("count_if(recovered) AS recovered"),
             F.expr("count_if(NOT recovered) AS unrecovered"),
             F.expr("count_if(recovered IS NULL) AS waiting"),
-        )
+        ),
+        "life-table",
     )
-    still_late = "late * pow(1 - pace, waited)"
+    fits = scratch_table(_grid_fits(life_table, prior), "grid-fits")
+    posterior = _posterior(fits, _batching(life_table, fits), prior)
     in_time = "1" if horizon is None else f"(1 - pow(1 - pace, {horizon}))"
-    outlook = splittable_join(life_table.where("waiting > 0"), _posterior(life_table), _GROUP, null_safe=_GROUP)
-    return outlook.withColumn("chance", F.expr(f"{in_time} * {still_late} / ({still_late} + 1 - late)"))
+    outlook = splittable_join(life_table.where("waiting > 0"), posterior, _GROUP, null_safe=_GROUP)
+    return outlook.withColumn("chance", F.expr(f"{in_time} * {_STILL_LATE}"))
 
 
-def _posterior(life_table: DataFrame) -> DataFrame:
-    """Per group and grid point (`late`, `pace`), its posterior `weight`."""
+def _grid_fits(life_table: DataFrame, prior: Prior) -> DataFrame:
+    """Per group and grid point (`late`, `pace`), the log-likelihood `fit` of its `evidence` records, if independent."""
     # Equal weights on this grid are Jeffreys' prior, and its points lie closest together near 0 and 1.
     points = (math.sin(math.pi / 2 * (step + 0.5) / _GRID_STEPS) ** 2 for step in range(_GRID_STEPS))
     axis = f"explode(array({', '.join(f'{point}D' for point in points)}))"
@@ -155,24 +174,65 @@ def _posterior(life_table: DataFrame) -> DataFrame:
         "recovered * (ln(late * pace) + waited * ln(1 - pace))"
         " + unrecovered * ln(1 - late + late * pow(1 - pace, waited))"
     )
-    fits = (
+    return (
         life_table.withColumn("late", F.expr(axis))
         .withColumn("pace", F.expr(axis))
-        .withColumn("pace", SLOWEST_PACE + (1 - SLOWEST_PACE) * F.col("pace"))
+        .withColumn("pace", prior.slowest_pace + (1 - prior.slowest_pace) * F.col("pace"))
         .groupBy(*_GROUP, "late", "pace")
         .agg(
             F.expr(f"sum({log_likelihood}) AS fit"),
             F.expr("sum(recovered + if(waited > 0, unrecovered, 0)) AS evidence"),
         )
     )
+
+
+def _batching(life_table: DataFrame, fits: DataFrame) -> DataFrame:
+    """Per group, the `correlation` between records that wait in the same version, and the size of such a `batch`.
+
+    The correlation is a moment estimate, shared by all groups of a situation: how much more each version's recoveries
+    scatter around the best fit than those of independent records would. The fit takes two degrees of freedom.
+    """
+    best = fits.groupBy(*_GROUP).agg(F.expr("max(struct(fit, late, pace)) AS best")).select(*_GROUP, "best.*")
+    trials = life_table.selectExpr("*", "explode(sequence(0L, waited)) AS so_far").selectExpr(
+        *_GROUP,
+        "first_seen + so_far AS step",
+        "so_far AS waited",
+        "recovered + if(so_far < waited, unrecovered, 0) AS at_risk",
+        "if(so_far = waited, recovered, 0) AS recovered",
+    )
+    per_version = (
+        splittable_join(trials, best, _GROUP, null_safe=_GROUP)
+        .withColumn("hazard", F.expr(f"pace * {_STILL_LATE}"))
+        .groupBy(*_GROUP, "step")
+        .agg(
+            F.expr("double(sum(at_risk)) AS size"),
+            F.expr("pow(sum(recovered - at_risk * hazard), 2) AS scatter"),
+            F.expr("sum(at_risk * hazard * (1 - hazard)) AS alone"),
+            F.expr("pow(sum(at_risk * sqrt(hazard * (1 - hazard))), 2) AS together"),
+        )
+    )
+    versions = "count_if(size > 0)"
+    per_group = per_version.groupBy(*_GROUP).agg(
+        F.expr(f"sum(scatter) * {versions} / greatest({versions} - 2, 1) - sum(alone) AS excess"),
+        F.expr("sum(if(size > 1, together - alone, 0)) AS room"),
+        F.expr("coalesce(try_divide(sum(size * size), sum(size)), 1) AS batch"),
+    )
+    excess, room = (F.sum(name).over(Window.partitionBy("situation")) for name in ("excess", "room"))
+    correlation = F.least(F.greatest(F.try_divide(excess, room), F.lit(0.0)), F.lit(1.0))
+    return per_group.select(*_GROUP, "batch", correlation.alias("correlation"))
+
+
+def _posterior(fits: DataFrame, batching: DataFrame, prior: Prior) -> DataFrame:
+    """Per group and grid point, its posterior `weight`. A group's own fit is divided by its design effect."""
     all_studies, group = Window.partitionBy("situation", "late", "pace"), Window.partitionBy(*_GROUP)
     score = (
-        f"fit * {MAX_EVIDENCE} / greatest(evidence, {MAX_EVIDENCE})"
-        f" + pooled_fit * {POOLED_EVIDENCE} / greatest(pooled_evidence, {POOLED_EVIDENCE})"
+        "fit / (1 + (batch - 1) * correlation)"
+        f" + pooled_fit * {prior.pooled_records} / greatest(pooled_evidence, {prior.pooled_records}, 1)"
     )
+    pooled = fits.withColumns({f"pooled_{name}": F.sum(name).over(all_studies) for name in ("fit", "evidence")})
     return (
-        fits.withColumns({f"pooled_{name}": F.sum(name).over(all_studies) for name in ("fit", "evidence")})
+        splittable_join(pooled, batching, _GROUP, null_safe=_GROUP)
         .withColumn("score", F.expr(score))
         .withColumn("odds", F.exp(F.col("score") - F.max("score").over(group)))
-        .select(*_GROUP, "late", "pace", (F.col("odds") / F.sum("odds").over(group)).alias("weight"))
+        .select(*_GROUP, "late", "pace", "correlation", (F.col("odds") / F.sum("odds").over(group)).alias("weight"))
     )

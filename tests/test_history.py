@@ -76,3 +76,36 @@ def test_chances_and_ranges_predict_a_held_out_version(spark, sample_dir):
     actual = 100 * (studies["scored"] + recovered) / studies["records"]
     assert actual.between(studies["pct_low"], studies["pct_high"]).mean() >= 0.8
     assert (actual - studies["pct_forecast"]).abs().mean() < (actual - studies["pct_scored"]).abs().mean()
+
+
+def simulated(spark, studies: int, records: int, in_batches: bool):
+    """Spells in which half of the unscored records are late, and each study's share of scored records in the end.
+
+    A late record is scored with a chance of a half per version: by itself, or together with all others of its study.
+    """
+    draw, rows, outcomes = random.Random(3), [], {}
+    for study in map(str, range(studies)):
+        runs = [draw.random() < 0.5 for _ in VERSIONS]
+        is_late = [draw.random() < 0.5 for _ in range(records)]
+        outcomes[study] = 100 * sum(is_late) / records
+        for record in range(records):
+            born, scored = draw.randrange(len(VERSIONS)), False
+            for step in range(born, len(VERSIONS)):
+                scored |= is_late[record] and step > born and (runs[step] if in_batches else draw.random() < 0.5)
+                identity = {"record_id": f"{study} {record}", "study_id": study, "snapshot_version": VERSIONS[step]}
+                rows.append({**identity, "in_scores": int(scored)})
+    return forecast.record_spells(ledger_of(spark, rows), VERSIONS), outcomes
+
+
+def test_the_range_holds_when_records_are_recovered_in_batches(spark):
+    spells, outcomes = simulated(spark, studies=40, records=300, in_batches=True)
+    studies = as_pandas(forecast.recovery_forecast(spells))
+    assert studies["study_id"].map(outcomes).between(studies["pct_low"], studies["pct_high"]).mean() >= 0.85
+
+
+def test_more_independent_records_narrow_the_range(spark):
+    def width(records):
+        studies = as_pandas(forecast.recovery_forecast(simulated(spark, 3, records, in_batches=False)[0]))
+        return (studies["pct_high"] - studies["pct_low"]).mean()
+
+    assert width(4_000) < width(250) / 2
