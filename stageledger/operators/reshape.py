@@ -1,28 +1,49 @@
 """Long tables in wide form, for people to read."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+COLUMNS_PER_BLOCK = 1_000
+
 
 def pivot_wide(cells: DataFrame, index: str, columns: Sequence[str], value: str) -> DataFrame:
     """A row per `index`, with the sum of `value` for each combination of the text `columns`, 0 where there is none.
 
     A new column is named by its values, joined with spaces. Names that Spark could not tell apart, such as 'Android'
-    and 'android', get a running number. Like any pivot, this fails beyond `spark.sql.pivotMaxValues` columns.
+    and 'android', get a running number. Where the data may ask for very many columns, use `pivot_blocks`.
     """
-    most = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    keyed = cells.withColumn("_key", F.to_json(F.array(*columns)))
-    headings = sorted(keyed.select(*columns, "_key").distinct().take(most + 1))
-    if len(headings) > most:
-        raise ValueError(f"More than {most} columns: use the long form, or raise spark.sql.pivotMaxValues.")
-    if not headings:
-        return cells.select(index)
+    keyed = _keyed(cells, columns)
+    return _widen(keyed, index, _headings(keyed, columns).collect(), value)
+
+
+def pivot_blocks(
+    cells: DataFrame, index: str, columns: Sequence[str], value: str, columns_per_block: int = COLUMNS_PER_BLOCK
+) -> Iterator[DataFrame]:
+    """The table of `pivot_wide` cut into one or more blocks of columns, each with all rows and the `index`."""
+    keyed = _keyed(cells, columns)
+    blocks = batched(_headings(keyed, columns).toLocalIterator(), columns_per_block)
+    yield _widen(keyed, index, next(blocks, ()), value)
+    yield from (_widen(keyed, index, headings, value) for headings in blocks)
+
 
+def _keyed(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return cells.withColumn("_key", F.to_json(F.array(*columns)))
+
+
+def _headings(keyed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return keyed.select(*columns, "_key").distinct().orderBy(*columns)
+
+
+def _widen(keyed: DataFrame, index: str, headings: Sequence[Row], value: str) -> DataFrame:
+    if not headings:
+        return keyed.select(index)
     wide = keyed.groupBy(index).pivot("_key", [heading[-1] for heading in headings]).sum(value)
-    numbered = wide.toDF(index, *(f"_{place}" for place in range(len(headings)))).fillna(0)
-    return numbered.toDF(*_distinct_names([index, *(" ".join(heading[:-1]) for heading in headings)]))
+    places = [f"_{place}" for place in range(len(headings))]
+    filled = wide.toDF(index, *places).selectExpr(index, *(f"coalesce({place}, 0)" for place in places))
+    return filled.toDF(*_distinct_names([index, *(" ".join(heading[:-1]) for heading in headings)]))
 
 
 def _distinct_names(wanted: Iterable[str]) -> list[str]:

@@ -10,7 +10,6 @@ from stageledger.plans.ledger.reconcile import build_ledger
 from stageledger.sources.ledger_store import LedgerStore
 from stageledger.sources.snapshots import is_scorable, read_latest_ledger
 from stageledger.sources.tables import LedgerSources, read_table
-from stageledger.sources.versions import VersionedFolder
 from stageledger.workspace import scratch_folder
 
 
@@ -101,8 +100,7 @@ def weekly_version_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_share_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The full week by app version matrix of shares, which is also stored in wide form."""
     matrix = usage.version_share_matrix(weekly_version_share(spark, data_dir))
-    output = VersionedFolder(spark, output_dir or scratch_folder(spark, "version-shares"))
-    output.publish("version_share_table", usage.version_share_table(matrix))
+    usage.publish_version_share_table(matrix, output_dir or scratch_folder(spark, "version-shares"))
     return matrix
 
 

@@ -9,8 +9,9 @@ from stageledger.defaults import RELEASED_SYSTEMS
 from stageledger.functions.times import month_end, week_end
 from stageledger.operators.ordering import value_runs
 from stageledger.operators.periods import fill_periods
-from stageledger.operators.reshape import pivot_wide
+from stageledger.operators.reshape import pivot_blocks
 from stageledger.plans.cohorts import dated, reported
+from stageledger.sources.versions import VersionedFolder
 from stageledger.workspace import checkpoint
 
 _RELEASE = ("os_name", "app_version")
@@ -42,9 +43,19 @@ def version_share_matrix(shares: DataFrame) -> DataFrame:
     )
 
 
-def version_share_table(matrix: DataFrame) -> DataFrame:
-    """The matrix in wide form: a row per week, and a column such as 'Android 97' per system and version."""
-    return pivot_wide(matrix, "week_end", _RELEASE, "share")
+def publish_version_share_table(matrix: DataFrame, output_dir: str) -> list[str]:
+    """Publish the matrix in wide form: a row per week, and a column such as 'Android 97' per system and version.
+
+    Clients name their own versions, so there may be any number. Columns that do not fit into the part
+    'version_share_table' go on in 'version_share_table_2' and so on. Returns the names of the parts.
+    """
+    output = VersionedFolder(matrix.sparkSession, output_dir)
+    draft, parts = output.draft(), []
+    for number, block in enumerate(pivot_blocks(matrix, "week_end", _RELEASE, "share"), start=1):
+        parts.append("version_share_table" + (f"_{number}" if parts else ""))
+        draft.write(parts[-1], block)
+    output.commit(draft)
+    return parts
 
 
 def current_version_mix(shares: DataFrame, systems: Sequence[str] = RELEASED_SYSTEMS) -> DataFrame:

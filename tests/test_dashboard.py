@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stageledger.plans.dashboard import availability, funnels, queries, studies, usage
@@ -72,6 +73,17 @@ def test_the_share_matrix_is_stored_in_wide_form(spark, awkward_dir, tmp_path):
     assert [(week, share) for week, *shares in wide for share in shares] == [(row[0], row[-1]) for row in matrix]
 
 
+def test_more_than_ten_thousand_versions_are_stored_in_blocks_of_columns(spark, tmp_path):
+    shares = spark.range(10_050).selectExpr(
+        "date'2023-08-06' AS week_end", "'Android' AS os_name", "string(id) AS app_version", "1 / 10050 AS share"
+    )
+    parts = usage.publish_version_share_table(usage.version_share_matrix(shares), str(tmp_path))
+    version = VersionedFolder(spark, str(tmp_path)).get()
+    blocks = [pq.read_table(version.part(part), partitioning=None).to_pylist()[0] for part in parts]
+    stored = {name: share for block in blocks for name, share in block.items() if name != "week_end"}
+    assert stored == {f"Android {number}": 1 / 10_050 for number in range(10_050)}
+
+
 def test_one_study_and_stage_as_a_wide_table(spark):
     cells = [("s", "ann", "one", 1), ("s", "ann", "one", 0), ("s", "bo", "two", 1), ("other", "cy", "three", 1)]
     ledger = ledger_of(spark, [dict(zip(("study_id", "external_id", "session_guid", "in_scores"), c)) for c in cells])

@@ -15,7 +15,7 @@ from stageledger.operators.components import connected_components
 from stageledger.operators.distributions import exact_medians, kernel_density
 from stageledger.operators.ordering import greatest_below, number_rows, value_runs
 from stageledger.operators.periods import fill_periods
-from stageledger.operators.reshape import pivot_wide
+from stageledger.operators.reshape import pivot_blocks, pivot_wide
 from stageledger.operators.trees import walk_forest
 from stageledger.workspace import small_table
 from tests.support import MANY_TASKS, settings, tuples
@@ -160,5 +160,6 @@ def test_wide_columns_stay_distinct(spark):
     wide = pivot_wide(cells, "week", ["os", "version"], "n")
     assert wide.columns == ["week", "Android 9", "a b c.`", "a b c.` #2", "android 9 #2"]
     assert sorted(tuples(wide)) == [(1, 1, 0, 0, 2), (2, 0, 4, 3, 0)]
-    with settings(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(ValueError, match="long form"):
-        pivot_wide(cells, "week", ["os", "version"], "n")
+    with settings(spark, {"spark.sql.pivotMaxValues": "2"}):
+        blocks = [sorted(tuples(block)) for block in pivot_blocks(cells, "week", ["os", "version"], "n", 3)]
+    assert blocks == [[(1, 1, 0, 0), (2, 0, 4, 3)], [(1, 2), (2, 0)]]
