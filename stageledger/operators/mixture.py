@@ -1,5 +1,6 @@
 """A mixture of log-normal distributions, fitted to positive whole numbers by expectation-maximisation."""
 
+from collections.abc import Sequence
 from operator import itemgetter
 
 import numpy as np
@@ -14,15 +15,17 @@ SMALLEST_DEVIATION = 0.01
 # Bins are a twentieth of the narrowest component wide. All positive 64-bit values fall into fewer than 88,000.
 _BIN_WIDTH = SMALLEST_DEVIATION / 20
 _SMALLEST_GAIN = 1e-7
-_MAX_STEPS = 2_000
 
 _SCHEMA = "component int, share double, log_mean double, log_sd double"
 
 
-def fit_log_normal_mixture(rows: DataFrame, value: str, components: int, min_distinct: int) -> DataFrame:
+def fit_log_normal_mixture(
+    rows: DataFrame, value: str, components: int, min_distinct: int, borders: Sequence[int] = ()
+) -> DataFrame:
     """The `share`, `log_mean` and `log_sd` of each `component`, numbered from 1 by rising mean.
 
-    Values that are not positive are ignored, and fewer than `min_distinct` distinct ones give no rows.
+    Values that are not positive are ignored, and fewer than `min_distinct` distinct ones give no rows. The best of
+    several starts is kept. `borders`, the greatest value expected of each component but the last, adds one more.
 
     One pass reduces all values to the count, mean and variance of their logarithms in fine bins. The steps of the
     fit need only those, so the data is not read again for each.
@@ -47,7 +50,11 @@ def fit_log_normal_mixture(rows: DataFrame, value: str, components: int, min_dis
 
     size, mean, mean_square = (bins[name].to_numpy() for name in ("size", "mean", "mean_square"))
     mass, variance = size / size.sum(), np.maximum(mean_square - mean**2, 0)
-    fits = (_maximise_likelihood(mass, mean, variance, cuts) for cuts in _starting_cuts(components))
+    starts = _starting_cuts(components)
+    sizes = np.bincount(np.searchsorted(np.log(borders), mean), mass, components)
+    if len(borders) == components - 1 and sizes.all():
+        starts.append(np.cumsum(sizes)[:-1])
+    fits = (_maximise_likelihood(mass, mean, variance, cuts) for cuts in starts)
     _, *fitted = max(fits, key=itemgetter(0))
     by_mean = sorted(np.column_stack(fitted).tolist(), key=lambda component: component[1])
     numbered = [(number, *component) for number, component in enumerate(by_mean, start=1)]
@@ -71,7 +78,8 @@ def _maximise_likelihood(
     edges = np.array([0, *cuts, 1])[:, None]
     assigned = np.maximum(np.minimum(through, edges[1:]) - np.maximum(through - mass, edges[:-1]), 0)
     previous = -np.inf
-    for _ in range(_MAX_STEPS):
+    # The likelihood is bounded, since no deviation can shrink to nothing, so the gains must die away.
+    while True:
         share = np.maximum(assigned.sum(axis=1), np.finfo(float).tiny)
         centre = (assigned * mean).sum(axis=1) / share
         squared_gap = variance + (mean - centre[:, None]) ** 2
@@ -82,8 +90,9 @@ def _maximise_likelihood(
         joint = np.exp(log_joint - likeliest)
         density = joint.sum(axis=0)
         likelihood = (mass * (likeliest + np.log(density))).sum()
+        if not np.isfinite(likelihood):
+            raise ArithmeticError("The mixture fit broke down")
         if likelihood - previous < _SMALLEST_GAIN:
-            break
+            return likelihood, share, centre, deviation
         previous = likelihood
         assigned = joint * (mass / density)
-    return likelihood, share, centre, deviation

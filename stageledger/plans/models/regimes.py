@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stageledger.functions.times import SECONDS_PER_DAY
 from stageledger.operators.mixture import fit_log_normal_mixture
 from stageledger.plans.dashboard.delays import with_delays
 
+# A first guess at three regimes: within an hour, within a day, and later.
+USUAL_BORDERS = (3_600, SECONDS_PER_DAY)
+
 
 def delay_regimes(ledger: DataFrame, metric: str = "store", regimes: int = 3) -> DataFrame:
     """A log-normal mixture of a delay's positive values: each `regime` with its `share` and `typical_s`.
 
     With fewer than ten distinct values per regime there are no rows.
     """
-    mixture = fit_log_normal_mixture(with_delays(ledger), f"{metric}_s", regimes, min_distinct=10 * regimes)
+    mixture = fit_log_normal_mixture(with_delays(ledger), f"{metric}_s", regimes, 10 * regimes, USUAL_BORDERS)
     return mixture.withColumnRenamed("component", "regime").withColumn("typical_s", F.exp("log_mean"))
