@@ -1,150 +1,132 @@
-"""Ridge logistic regression on 0/1 indicators of categories."""
+"""Ridge logistic regression on 0/1 indicators of categories, with the coding and the model kept as tables.
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+A model has a `coefficient` per `variable` and `category`, and its intercept in the row where both are null.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stageledger.workspace import small_table
+from stageledger.operators.joins import salted_lookup, splittable_join
+from stageledger.operators.ordering import number_rows
+from stageledger.workspace import scratch_table, small_table
 
-# Newton's method holds a square matrix of this side in each task: 32 MB.
-MAX_NEWTON_INDICATORS = 2_000
+_TOLERANCE = 1e-12
 
-_MAX_NEWTON_PASSES = 100
-_MAX_NEWTON_STEP = 4.0
 
-Coding = Mapping[str, Sequence[str]]
+def constant_model(spark: SparkSession, intercept: float) -> DataFrame:
+    """A model without indicators."""
+    return small_table(spark, [(None, None, intercept)], "variable string, category string, coefficient double")
 
 
-@dataclass(frozen=True)
-class LogisticModel:
-    """An intercept, and a coefficient per variable and category. Null and unseen categories add nothing."""
+def fit_logistic(
+    profiles: DataFrame, indicators: DataFrame, variables: Sequence[str], max_passes: int = 10_000
+) -> DataFrame:
+    """The model that minimises the summed log loss plus half the summed squared coefficients; the intercept is free.
+
+    `profiles` is a stored table with the `variables`, `n_rows` and `n_missing`, in which both outcomes occur.
+    `indicators` has each `variable` and `category` that gets a coefficient, however many there are. MLlib's L-BFGS
+    runs until the loss hardly falls, and one Newton step adds the last digits. Neither holds more than a few vectors
+    of coefficients in memory. Raises `ArithmeticError` if the optimum is not reached in `max_passes`.
+    """
+    spark, key = profiles.sparkSession, ["variable", "category"]
+    # Slots are numbered from 1, and slot 0 is the intercept's.
+    coding = number_rows(indicators.select(*key), key, "slot")
+    size = coding.count() + 1
+    patterns = scratch_table(_patterns(profiles, coding, variables), "patterns")
+    total_rows = patterns.agg(F.sum("n_rows")).first()[0]
+
+    examples = patterns.selectExpr("slots", "stack(2, 1D, n_missing, 0D, n_rows - n_missing) AS (label, weight)")
+    # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
+    solver = LogisticRegression(weightCol="weight", regParam=1 / total_rows, standardization=False)
+    rough = _converged(solver, _with_features(examples.where("weight > 0"), size), max_passes)
+    values = np.append(rough.intercept, rough.coefficients.toArray()[1:])
+    values += _newton_step(patterns, values, max_passes)
+    coefficients = coding.join(_by_slot(spark, values), "slot").drop("slot")
+    return scratch_table(coefficients.union(constant_model(spark, float(values[0]))), "model")
+
+
+def with_probability(rows: DataFrame, model: DataFrame, name: str) -> DataFrame:
+    """Add the probability that a stored `model` predicts. Null and unseen categories add nothing to the log odds."""
+    by_variable = dict(model.groupBy("variable").agg(F.max("coefficient")).collect())
+    intercept = by_variable.pop(None)
+    effects = _look_up(rows, model, sorted(by_variable), "coefficient")
+    log_odds = F.aggregate("_found", F.lit(intercept), lambda total, effect: total + effect)
+    return effects.withColumn(name, 1 / (1 + F.exp(-log_odds))).drop("_found")
+
+
+def _look_up(rows: DataFrame, table: DataFrame, variables: Sequence[str], value: str) -> DataFrame:
+    """Add `_found`: the `value` that a stored `table` has for each of a row's categories, where it has one."""
+    rows = rows.withColumn("_found", F.array().cast(f"array<{dict(table.dtypes)[value]}>"))
+    for variable in variables:
+        own = table.where(F.col("variable") == variable).selectExpr("category AS _category", f"{value} AS _value")
+        asking = rows.withColumn("_category", F.col(variable).cast("string"))
+        matched = salted_lookup(asking, own, ["_category"], spread_by=", ".join(variables), how="left")
+        rows = matched.withColumn("_found", F.array_append("_found", F.col("_value"))).drop("_category", "_value")
+    return rows.withColumn("_found", F.array_compact("_found"))
+
+
+def _patterns(profiles: DataFrame, coding: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """`n_rows` and `n_missing` per set of indicator `slots`, in an order that makes sums over them repeatable."""
+    return (
+        _look_up(profiles, coding, variables, "slot")
+        .groupBy(F.sort_array("_found").alias("slots"))
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_missing) AS n_missing"))
+        .sortWithinPartitions("slots")
+    )
 
-    intercept: float
-    coefficients: Mapping[str, Mapping[str, float]]
 
-    def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted probability to rows that hold the variables as columns."""
-        scored = rows.withColumn(name, F.lit(self.intercept))
-        for variable, effects in self.coefficients.items():
-            lookup = small_table(rows.sparkSession, list(effects.items()), "_category string, _effect double")
-            # The model is in memory already, so its size is settled.
-            matched = scored.join(F.broadcast(lookup), F.expr(f"string({variable}) = _category"), "left")
-            scored = matched.withColumn(name, F.expr(f"{name} + coalesce(_effect, 0)")).drop("_category", "_effect")
-        return scored.withColumn(name, F.expr(f"1 / (1 + exp(-{name}))"))
+def _by_slot(spark: SparkSession, values: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"slot": np.arange(len(values)), "coefficient": values}))
 
 
-def fit_logistic(
-    profiles: DataFrame,
-    coding: Coding,
-    base_rate: float,
-    tolerance: float = 1e-5,
-    max_newton_indicators: int = MAX_NEWTON_INDICATORS,
-) -> LogisticModel:
-    """Minimise the summed log loss plus half the summed squares of the coefficients; the intercept is free.
-
-    `profiles` is a stored table with the variables as text, `n_rows` and `n_missing`. `coding` lists the categories
-    that get an indicator. `base_rate`, the overall share of missing rows, must lie strictly between 0 and 1.
-
-    Newton's method needs about ten passes over the table, and stops after a step below `tolerance`. A model with
-    too many indicators for it is fitted by MLlib's L-BFGS, which needs more passes but no square matrix.
+def _with_features(examples: DataFrame, size: int) -> DataFrame:
+    """Add the `slots` as a sparse vector. SQL cannot build one, but it can read one from its JSON form."""
+    vector = f"0 AS type, {size} AS size, slots AS indices, array_repeat(1D, size(slots)) AS values"
+    text = F.expr(f"to_json(struct(struct({vector}) AS vector))")
+    return examples.withColumn("features", F.from_json(text, StructType().add("vector", VectorUDT()))["vector"])
+
+
+def _newton_step(patterns: DataFrame, values: np.ndarray, max_passes: int) -> np.ndarray:
+    """The Newton step from `values`, found as a least-squares fit so that no square matrix is formed.
+
+    Near the optimum the loss changes by less than its rounding error, while its slopes are still exact. Here each
+    pattern is a row weighted by its curvature, and each indicator a row for its penalty. The labels carry the slopes.
     """
-    indicators = sum(map(len, coding.values()))
-    if indicators <= max_newton_indicators:
-        start = np.zeros(1 + indicators)
-        start[0] = math.log(base_rate / (1 - base_rate))
-        weights = _newton(profiles, coding, start, tolerance)
-    else:
-        weights = _lbfgs(profiles, coding)
-    remaining = iter(weights.tolist())
-    intercept = next(remaining)
-    return LogisticModel(intercept, {name: dict(zip(categories, remaining)) for name, categories in coding.items()})
-
-
-def _newton(profiles: DataFrame, coding: Coding, weights: np.ndarray, tolerance: float) -> np.ndarray:
-    penalty = np.ones_like(weights)
-    penalty[0] = 0.0
-    best_loss, step = math.inf, np.zeros_like(weights)
-    for _ in range(_MAX_NEWTON_PASSES):
-        trial = weights + step
-        loss, gradient, hessian = _derivatives(profiles, coding, trial)
-        loss += penalty @ trial**2 / 2
-        if loss > best_loss * (1 + 1e-12):
-            step /= 2
-            continue
-        weights, best_loss = trial, loss
-        slope = gradient + penalty * weights
-        step = -np.linalg.solve(hessian + np.diag(penalty), slope)
-        longest = np.abs(step).max()
-        # With very many rows, the gain left falls below the precision of the loss before the step gets that short.
-        if longest < tolerance or -slope @ step < loss * np.finfo(float).eps:
-            return weights + step
-        step *= min(1.0, _MAX_NEWTON_STEP / longest)
-    raise ArithmeticError(f"The logistic fit did not converge in {_MAX_NEWTON_PASSES} passes")
-
-
-def _derivatives(profiles: DataFrame, coding: Coding, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log loss with its gradient and Hessian, summed in each task and then across tasks."""
-    # Rows without an indicator for a variable point at a spare last slot, whose weight is 0.
-    spare, slots = len(weights), len(weights) + 1
-    padded = np.append(weights, 0.0)
-    starts = np.cumsum([1, *map(len, coding.values())]).tolist()
-    lookups = [(name, list(categories), start) for (name, categories), start in zip(coding.items(), starts)]
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + slots + slots * slots)
-        gradient, hessian = sums[1 : 1 + slots], sums[1 + slots :]
-        for batch in batches:
-            active = [np.zeros(batch.num_rows, dtype=np.int64)]
-            for name, categories, start in lookups:
-                place = pc.index_in(batch[name], pa.array(categories, batch[name].type))
-                active.append(place.fill_null(spare - start).to_numpy() + start)
-            rows, missing = batch["n_rows"].to_numpy(), batch["n_missing"].to_numpy()
-            log_odds = sum(padded[slot] for slot in active)
-            softplus = np.logaddexp(0, log_odds)
-            chance = np.exp(log_odds - softplus)
-            residual, curvature = rows * chance - missing, rows * chance * (1 - chance)
-            sums[0] += (rows * softplus - missing * log_odds).sum()
-            for index, slot in enumerate(active):
-                np.add.at(gradient, slot, residual)
-                for later_slot in active[index:]:
-                    np.add.at(hessian, slot * slots + later_slot, curvature)
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"entry": filled, "amount": sums[filled]})
-
-    partials = profiles.select(*coding, "n_rows", "n_missing").mapInArrow(partial_sums, "entry bigint, amount double")
-    totals = partials.groupBy("entry").agg(F.sum("amount").alias("amount")).toArrow()
-    sums = np.zeros(1 + slots + slots * slots)
-    sums[totals["entry"].to_numpy()] = totals["amount"].to_numpy()
-    upper = sums[1 + slots :].reshape(slots, slots)[:spare, :spare]
-    return sums[0], sums[1:slots], upper + np.triu(upper, 1).T
-
-
-def _lbfgs(profiles: DataFrame, coding: Coding) -> np.ndarray:
-    places, vectors = [f"{name}_place" for name in coding], [f"{name}_vector" for name in coding]
-    # The encoder refuses an empty label, hence the prefix. Other categories get the last index, which it leaves out.
-    indexed = profiles.withColumns({name: F.expr(f"'=' || {name}") for name in coding})
-    for (name, categories), place in zip(coding.items(), places):
-        labels = [f"={category}" for category in categories]
-        indexed = StringIndexerModel.from_labels(labels, name, place, handleInvalid="keep").transform(indexed)
-    encoded = OneHotEncoder(inputCols=places, outputCols=vectors).fit(indexed).transform(indexed)
-    examples = (
-        VectorAssembler(inputCols=vectors, outputCol="features")
-        .transform(encoded)
-        .selectExpr("features", "stack(2, 1D, n_missing, 0D, n_rows - n_missing) AS (label, weight)")
-        .where("weight > 0")
+    by_slot = _by_slot(patterns.sparkSession, values)
+    members = patterns.withColumn("slots", F.expr("array(0L) || slots")).withColumn("slot", F.explode("slots"))
+    curved = scratch_table(
+        splittable_join(members, by_slot, ["slot"])
+        .groupBy("slots", "n_rows", "n_missing")
+        .agg(F.expr("1 / (1 + exp(-sum(coefficient))) AS chance"))
+        .selectExpr("slots", "n_rows * chance - n_missing AS slope", "n_rows * chance * (1 - chance) AS weight")
+        .sortWithinPartitions("slots"),
+        "curvatures",
     )
-    # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
-    total_rows = profiles.agg(F.sum("n_rows")).first()[0]
-    regression = LogisticRegression(
-        weightCol="weight", regParam=1 / total_rows, standardization=False, maxIter=2_000, tol=1e-12
+    shift = curved.agg(F.expr("-sum(slope) / sum(weight)")).first()[0]
+    penalties = (
+        curved.withColumn("slot", F.explode("slots"))
+        .groupBy("slot")
+        .agg(F.expr(f"sum(slope + {shift}D * weight) AS slope"))
+        .join(by_slot.where("slot > 0"), "slot")
+        .selectExpr("array(slot)", "-slope - coefficient", "1D")
     )
-    fitted = regression.fit(examples)
-    return np.append(fitted.intercept, fitted.coefficients.toArray())
+    rows = curved.selectExpr("slots", f"{shift}D AS label", "weight").union(penalties)
+    rows = scratch_table(rows.hint("rebalance").sortWithinPartitions("slots"), "newton-rows")
+    solver = LinearRegression(weightCol="weight", fitIntercept=False, solver="l-bfgs")
+    return _converged(solver, _with_features(rows, len(values)), max_passes).coefficients.toArray()
+
+
+def _converged(solver: LogisticRegression | LinearRegression, examples: DataFrame, max_passes: int) -> Model:
+    fitted = solver.setMaxIter(max_passes).setTol(_TOLERANCE).fit(examples)
+    if fitted.summary.totalIterations >= max_passes or not np.isfinite(fitted.coefficients.toArray()).all():
+        raise ArithmeticError(f"The logistic fit did not converge in {max_passes} passes")
+    return fitted

@@ -1,53 +1,38 @@
 """Raking, or iterative proportional fitting: weights that make a sample match a population's margins."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageledger.operators.joins import splittable_join
-from stageledger.workspace import checkpoint, scratch_table
+from stageledger.workspace import scratch_table
 
-MAX_CELLS_IN_MEMORY = 200_000
 
-
-def rake(
-    cells: DataFrame, margins: Sequence[str], sweeps: int, max_cells_in_memory: int = MAX_CELLS_IN_MEMORY
-) -> DataFrame:
+def rake(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
     """The `weight` of a sampled row in each cell that has one, as a stored table.
 
     `cells` has one row per combination of the non-null `margins`, with the counts `population` and `sampled`. No
     weight can stand for a value that the sample lacks, so its cells leave the population. A sweep rescales the
     weights to each margin in turn.
 
-    A cross table is small next to the rows that it counts. Up to `max_cells_in_memory` cells, one task makes all
-    sweeps. A larger table takes one aggregate and one join per margin and sweep, with the same result.
+    A weight is the product of one factor per margin. The cells are stored once, and each step is one aggregate over
+    them that replaces the small table of one margin's factors.
     """
-    cells = checkpoint(cells.withColumn("weight", F.lit(1.0)))
-    fit = _rake_in_memory if cells.count() <= max_cells_in_memory else _rake_by_joins
-    covered = cells
+    covered = cells = scratch_table(cells, "cells")
     for margin in margins:
         covered = splittable_join(covered, cells.where("sampled > 0").select(margin).distinct(), [margin], "left_semi")
-    weighted = fit(covered, list(margins) * sweeps).where("sampled > 0")
-    return scratch_table(weighted.select(*margins, "weight"), "weights")
-
-
-def _rake_in_memory(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
-    def fit(table: pd.DataFrame) -> pd.DataFrame:
-        values = {margin: pd.factorize(table[margin])[0] for margin in set(steps)}
-        wanted = {margin: table["population"].groupby(codes).transform("sum") for margin, codes in values.items()}
-        weight = table["weight"]
-        for margin in steps:
-            weight = weight * wanted[margin] / (weight * table["sampled"]).groupby(values[margin]).transform("sum")
-        return table.assign(weight=weight)
+    covered = scratch_table(covered, "covered-cells")
 
-    return cells.groupBy().applyInPandas(fit, cells.schema)
+    factors: dict[str, DataFrame] = {}
+    for margin in list(margins) * sweeps:
+        factors.pop(margin, None)
+        fitting = F.expr(f"sum(population) / sum(weight * sampled) AS {margin}_factor")
+        factors[margin] = scratch_table(_with_weight(covered, factors).groupBy(margin).agg(fitting), "factors")
+    return scratch_table(_with_weight(covered.where("sampled > 0"), factors).select(*margins, "weight"), "weights")
 
 
-def _rake_by_joins(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
-    for margin in steps:
-        factors = cells.groupBy(margin).agg(F.expr("sum(population) / sum(weight * sampled) AS factor"))
-        rescaled = splittable_join(cells, factors, [margin]).withColumn("weight", F.expr("weight * factor"))
-        cells = scratch_table(rescaled.drop("factor"), "raking")
-    return cells
+def _with_weight(cells: DataFrame, factors: Mapping[str, DataFrame]) -> DataFrame:
+    joined = reduce(lambda rows, margin: splittable_join(rows, factors[margin], [margin]), factors, cells)
+    return joined.withColumn("weight", F.expr(" * ".join(["1D", *(f"{margin}_factor" for margin in factors)])))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stageledger.defaults import CONDITIONS, RARE_CATEGORY_ROWS
 from stageledger.operators.categories import category_totals
 from stageledger.plans.diagnostics.profiles import score_profiles
-from stageledger.workspace import small_table
+from stageledger.workspace import scratch_table, small_table
 
 _SCHEMA = (
     "round_no int, variable string, category string, n_rows bigint, n_lost bigint, rows_left bigint, excess double"
@@ -18,19 +18,20 @@ _SCHEMA = (
 def peel_loss_causes(ledger: DataFrame, max_causes: int = 10, variables: Sequence[str] = CONDITIONS) -> DataFrame:
     """Rank distinct causes by taking out, again and again, the category that explains the most excess loss.
 
-    A category's `excess` is its lost rows minus those to expect at the loss rate of all rows left. Each choice is
-    one aggregate over the condition profiles, of which only the winning row is collected.
+    A category's `excess` is its lost rows minus those to expect at the loss rate of all rows left. All categories
+    are counted once. After each choice, only the rows that it takes out are counted again, and subtracted.
     """
     profiles = score_profiles(ledger, variables)
     left, rows_left, lost_left = profiles.table, profiles.n_rows, profiles.n_missing
+    totals = category_totals(left, variables)
     causes = []
     while len(causes) < max_causes and 0 < lost_left < rows_left:
+        totals = scratch_table(totals.where(f"n_rows > {RARE_CATEGORY_ROWS}"), "category-totals")
         # The excess times the rows left: a whole number, so that ties are exact.
         scaled = f"cast(n_missing AS decimal(18)) * {rows_left} - cast(n_rows AS decimal(18)) * {lost_left}"
         best = (
-            category_totals(left, variables)
-            .withColumn("scaled_excess", F.expr(scaled))
-            .where(f"n_rows > {RARE_CATEGORY_ROWS} AND scaled_excess > 0")
+            totals.withColumn("scaled_excess", F.expr(scaled))
+            .where("scaled_excess > 0")
             .orderBy(F.desc("scaled_excess"), "variable", "category")
             .first()
         )
@@ -38,7 +39,13 @@ def peel_loss_causes(ledger: DataFrame, max_causes: int = 10, variables: Sequenc
             break
         excess = int(best.scaled_excess) / rows_left
         causes.append((len(causes) + 1, best.variable, best.category, best.n_rows, best.n_missing, rows_left, excess))
+        totals = _less(totals, category_totals(left.where(F.col(best.variable) == best.category), variables))
         left = left.where(~F.col(best.variable).eqNullSafe(best.category))
         rows_left -= best.n_rows
         lost_left -= best.n_missing
     return small_table(ledger.sparkSession, causes, _SCHEMA)
+
+
+def _less(totals: DataFrame, removed: DataFrame) -> DataFrame:
+    signed = totals.union(removed.selectExpr("variable", "category", "-n_rows", "-n_missing"))
+    return signed.groupBy("variable", "category").agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_missing")))

@@ -1,4 +1,4 @@
-"""The scoring hop, reduced to counts per combination of conditions, for the analyses that pass over it often."""
+"""The scoring hop, reduced to its conditions and outcomes, for the analyses that pass over it often."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stageledger.workspace import checkpoint
+from stageledger.workspace import scratch_table
 
 
 @dataclass(frozen=True)
@@ -17,20 +17,27 @@ class Profiles:
     n_rows: int
     n_missing: int
 
+    @property
+    def has_both_outcomes(self) -> bool:
+        return 0 < self.n_missing < self.n_rows
+
 
 def due_for_scoring(ledger: DataFrame) -> DataFrame:
     """The completed work that has reached Parquet, from where it is scored."""
     return ledger.where("was_completed = 1 AND in_parquet = 1")
 
 
-def score_profiles(ledger: DataFrame, variables: Sequence[str]) -> Profiles:
-    """Count the work that is due for scoring, and the unscored part of it, per combination of `variables`."""
-    totals = Observation()
-    table = checkpoint(
-        due_for_scoring(ledger)
-        .selectExpr(*(f"string({name}) AS {name}" for name in variables), "in_scores")
-        .groupBy(*variables)
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(in_scores = 0) AS n_missing"))
-        .observe(totals, F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_missing) AS n_missing"))
+def score_profiles(ledger: DataFrame, variables: Sequence[str], merged: bool = False) -> Profiles:
+    """Store the `variables` of the work that is due for scoring, and whether it is unscored.
+
+    `merged` adds up equal rows first. That takes a shuffle, which pays only for a few variables.
+    """
+    table = due_for_scoring(ledger).selectExpr(
+        *(f"string({name}) AS {name}" for name in variables), "1L AS n_rows", "bigint(in_scores = 0) AS n_missing"
     )
+    sums = (F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_missing) AS n_missing"))
+    if merged:
+        table = table.groupBy(*variables).agg(*sums)
+    totals = Observation()
+    table = scratch_table(table.observe(totals, *sums), "profiles")
     return Profiles(table, totals.get.get("n_rows") or 0, totals.get.get("n_missing") or 0)

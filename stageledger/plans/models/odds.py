@@ -1,58 +1,30 @@
 """Each condition's effect on missing scores while the others are held fixed."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageledger.defaults import RARE_CATEGORY_ROWS
 from stageledger.operators.categories import category_totals
-from stageledger.operators.logistic import Coding, LogisticModel, fit_logistic
+from stageledger.operators.logistic import constant_model, fit_logistic
 from stageledger.plans.diagnostics.profiles import score_profiles
-from stageledger.workspace import checkpoint, small_table
+from stageledger.workspace import scratch_table
 
 ADJUSTED_FOR = ("study_id", "assessment_id", "app_version", "os_version", "device_name")
 
-# Every task holds all coefficients, so a model must stay below this size.
-MAX_INDICATORS = 1_000_000
-
 
 def adjusted_missingness_odds(ledger: DataFrame, variables: Sequence[str] = ADJUSTED_FOR) -> DataFrame:
     """The `odds_ratio` of every category that is not rare, from one ridge logistic model of all `variables`.
 
     There are no rows unless some work is scored and some is not.
     """
-    profiles = score_profiles(ledger, variables)
-    common = checkpoint(category_totals(profiles.table, variables).where(f"n_rows > {RARE_CATEGORY_ROWS}"))
-    model = LogisticModel(0.0, {})
-    if 0 < profiles.n_missing < profiles.n_rows:
-        indicators = common.select("variable", "category").take(MAX_INDICATORS + 1)
-        if len(indicators) > MAX_INDICATORS:
-            raise ValueError(f"More than {MAX_INDICATORS} indicators: leave out the variable with the most categories.")
-        model = fit_logistic(profiles.table, coding_of(indicators), profiles.n_missing / profiles.n_rows)
-    fitted = common.join(coefficient_table(ledger.sparkSession, model), ["variable", "category"])
+    profiles = score_profiles(ledger, variables, merged=True)
+    totals = category_totals(profiles.table, variables)
+    common = scratch_table(totals.where(f"n_rows > {RARE_CATEGORY_ROWS}"), "common-categories")
+    if profiles.has_both_outcomes:
+        model = fit_logistic(profiles.table, common, variables)
+    else:
+        model = constant_model(ledger.sparkSession, 0.0)
+    fitted = common.join(model, ["variable", "category"])
     return fitted.withColumn("odds_ratio", F.exp("coefficient")).drop("coefficient")
-
-
-def coding_of(indicators: Sequence[Row]) -> Coding:
-    """The categories of each variable in a fixed order, from rows of `variable` and `category`."""
-    coding = defaultdict(list)
-    for variable, category in sorted(indicators):
-        coding[variable].append(category)
-    return dict(coding)
-
-
-def coefficient_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
-    """A model with its category coding as a table. The intercept has a null `variable` and `category`."""
-    rows = [(None, None, model.intercept)]
-    rows += [(name, *effect) for name, effects in model.coefficients.items() for effect in effects.items()]
-    return small_table(spark, rows, "variable string, category string, coefficient double")
-
-
-def model_of(coefficients: DataFrame) -> LogisticModel:
-    """The model that a `coefficient_table` holds."""
-    effects = defaultdict(dict)
-    for row in coefficients.collect():
-        effects[row.variable][row.category] = row.coefficient
-    return LogisticModel(effects.pop(None)[None], dict(sorted(effects.items())))

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from stageledger.defaults import CONDITIONS, RARE_CATEGORY_ROWS
 from stageledger.operators.categories import category_totals
-from stageledger.operators.logistic import LogisticModel, fit_logistic
+from stageledger.operators.logistic import constant_model, fit_logistic, with_probability
 from stageledger.plans.diagnostics.profiles import due_for_scoring, score_profiles
-from stageledger.plans.models.odds import coding_of, coefficient_table, model_of
 from stageledger.sources.versions import VersionedFolder
 
-# The model's size, and the standard errors by which a category's loss must stand out to be given a coefficient.
-# Thousands of session instances would otherwise add little but noise.
-MAX_FEATURES = 500
+# The standard errors by which a category's loss must stand out for it to get a coefficient. Thousands of session
+# instances would otherwise add little but noise. Every study gets one, and there is no limit to their number.
 MIN_STANDARD_ERRORS = 3
 
 _PART = "risk_model"
@@ -26,31 +24,30 @@ def with_hold_out(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("held_out", F.expr("coalesce(pmod(unix_seconds(started_on), 60) < 12, false)"))
 
 
-def train_risk_model(training: DataFrame, model_dir: str, variables: Sequence[str] = CONDITIONS) -> None:
+def train_risk_model(
+    training: DataFrame,
+    model_dir: str,
+    variables: Sequence[str] = CONDITIONS,
+    min_standard_errors: float = MIN_STANDARD_ERRORS,
+) -> None:
     """Fit a ridge logistic model to the `training` rows of a ledger, and store it with its category coding."""
     profiles = score_profiles(training, variables)
     rate = (profiles.n_missing + 1) / (profiles.n_rows + 2)
-    model = LogisticModel(math.log(rate / (1 - rate)), {})
-    if 0 < profiles.n_missing < profiles.n_rows:
-        standing_out = F.expr(f"abs(n_missing - n_rows * {rate}D) / sqrt(n_rows * {rate * (1 - rate)}D)")
-        features = (
-            category_totals(profiles.table, variables)
-            .withColumn("standard_errors", standing_out)
-            .where(f"n_rows > {RARE_CATEGORY_ROWS}")
-            .where(f"variable = 'study_id' OR standard_errors > {MIN_STANDARD_ERRORS}")
-            .orderBy(F.desc("standard_errors"), "variable", "category")
-            .select("variable", "category")
-            .take(MAX_FEATURES)
+    if profiles.has_both_outcomes:
+        standing_out = f"abs(n_missing - n_rows * {rate}D) / sqrt(n_rows * {rate * (1 - rate)}D)"
+        indicators = category_totals(profiles.table, variables).where(
+            f"variable = 'study_id' OR n_rows > {RARE_CATEGORY_ROWS} AND {standing_out} > {min_standard_errors}"
         )
-        model = fit_logistic(profiles.table, coding_of(features), rate, tolerance=0.1)
-    spark = training.sparkSession
-    VersionedFolder(spark, model_dir).publish(_PART, coefficient_table(spark, model))
+        model = fit_logistic(profiles.table, indicators, variables)
+    else:
+        model = constant_model(training.sparkSession, math.log(rate / (1 - rate)))
+    VersionedFolder(training.sparkSession, model_dir).publish(_PART, model)
 
 
 def score_risk(ledger: DataFrame, model_dir: str) -> DataFrame:
     """The rows that are due for scoring, with `is_missing` and the `risk` that the latest stored model gives them."""
-    model = model_of(VersionedFolder(ledger.sparkSession, model_dir).read(_PART))
-    return model.with_probability(due_for_scoring(ledger).withColumn("is_missing", F.expr("1 - in_scores")), "risk")
+    model = VersionedFolder(ledger.sparkSession, model_dir).read(_PART)
+    return with_probability(due_for_scoring(ledger).withColumn("is_missing", F.expr("1 - in_scores")), model, "risk")
 
 
 def missing_score_risk(ledger: DataFrame, model_dir: str) -> DataFrame:

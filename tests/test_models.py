@@ -5,19 +5,21 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stageledger.defaults import CONDITIONS
-from stageledger.operators.logistic import fit_logistic
+from stageledger.operators.logistic import fit_logistic, with_probability
 from stageledger.operators.mixture import fit_log_normal_mixture
 from stageledger.operators.raking import rake
 from stageledger.plans.diagnostics.causes import peel_loss_causes
 from stageledger.plans.diagnostics.queries import loss_cause_peeling
 from stageledger.plans.models import odds, queries, risk, rules, weights
 from stageledger.sources.snapshots import read_latest_ledger
+from stageledger.sources.versions import VersionedFolder
 from stageledger.workspace import small_table
-from tests.support import as_pandas, assert_same_rows, by_sql, ledger_of, tuples
+from tests.support import as_pandas, assert_same_rows, by_sql, ledger_of, settings, tuples
 
 
 @pytest.fixture
@@ -69,10 +71,13 @@ def test_weights_equal_raking_row_by_row(spark, data_dir):
     assert sum(found.values()) == pytest.approx(len(population))
 
 
-def test_a_cross_table_beyond_memory_is_raked_alike(spark):
-    rows = [("a", "x", 10, 2), ("a", "y", 5, 5), ("b", "x", 7, 0), ("b", "y", 9, 1), ("unsampled", "x", 4, 0)]
+def test_raking_needs_no_broadcast(spark):
+    rows = [("a", "x", 10, 2), ("a", "y", 4, 5), ("b", "x", 7, 0), ("b", "y", 9, 1), ("unsampled", "x", 4, 0)]
     cells = small_table(spark, rows, "p string, q string, population bigint, sampled bigint")
-    assert_same_rows(rake(cells, ["p", "q"], 2, max_cells_in_memory=0), rake(cells, ["p", "q"], 2))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        raked = {(p, q): weight for p, q, weight in tuples(rake(cells, ["p", "q"], 1))}
+    # By p the weights become 2, 2 and 16. Then x is scaled from 4 to 17, and y from 26 to 13.
+    assert raked == pytest.approx({("a", "x"): 8.5, ("a", "y"): 1, ("b", "y"): 8})
 
 
 def test_adjusted_odds_are_the_penalised_optimum(spark, data_dir, due):
@@ -87,21 +92,51 @@ def test_adjusted_odds_are_the_penalised_optimum(spark, data_dir, due):
     np.testing.assert_allclose(indicators.T @ (chance - due["missing"]) + coefficients, 0, atol=1e-6)
 
 
-def test_a_model_too_wide_for_newton_is_fitted_alike(spark):
-    rows = [("a", "x", 40, 30), ("a", "y", 50, 5), ("b", "x", 20, 20), ("rare", None, 30, 3), (None, "y", 9, 0)]
+def indicators_of(spark, **categories):
+    rows = [(variable, category) for variable, own in categories.items() for category in own]
+    return small_table(spark, rows, "variable string, category string")
+
+
+def test_thousands_of_indicators_reach_the_optimum_and_a_fit_cut_short_is_an_error(spark):
+    draw, names = np.random.default_rng(1), [str(number) for number in range(2_500)]
+    p, q = draw.integers(2_500, size=12_000), draw.integers(20, size=12_000)
+    missing = draw.binomial(8, 1 / (1 + np.exp(1 - draw.normal(size=2_500)[p] - q / 20)))
+    rows = [(names[a], names[b], 8, int(lost)) for a, b, lost in zip(p, q, missing)]
     profiles = small_table(spark, rows, "p string, q string, n_rows bigint, n_missing bigint")
-    coding = {"p": ["a", "b"], "q": ["x"]}
-    newton, wide = fit_logistic(profiles, coding, 0.4), fit_logistic(profiles, coding, 0.4, max_newton_indicators=0)
-    assert wide.intercept == pytest.approx(newton.intercept, abs=1e-4)
-    assert wide.coefficients == {name: pytest.approx(fit, abs=1e-4) for name, fit in newton.coefficients.items()}
+    indicators = indicators_of(spark, p=names, q=names[:19])
+
+    model = {(variable, name): value for variable, name, value in tuples(fit_logistic(profiles, indicators, "pq"))}
+    by_p, by_q = (np.array([model.get((variable, name), 0) for name in names]) for variable in "pq")
+    residuals = 8 / (1 + np.exp(-model[None, None] - by_p[p] - by_q[q])) - missing
+    slopes = [residuals.sum(), *(np.bincount(p, residuals) + by_p), *(np.bincount(q, residuals) + by_q[:20])[:19]]
+    assert len(model) == 2_520
+    np.testing.assert_allclose(slopes, 0, atol=1e-6)
+    with pytest.raises(ArithmeticError, match="converge"):
+        fit_logistic(profiles, indicators, "pq", max_passes=2)
 
 
 def test_the_fit_converges_on_a_trillion_rows_with_a_category_that_is_always_missing(spark):
     counts = [("a", "x", 40, 30), ("a", "y", 50, 5), ("b", "x", 20, 20)]
     rows = [(p, q, size * 10**10, missing * 10**10) for p, q, size, missing in counts]
     profiles = small_table(spark, rows, "p string, q string, n_rows bigint, n_missing bigint")
-    model = fit_logistic(profiles, {"p": ["a", "b"], "q": ["x", "y"]}, 0.5)
-    assert [row.chance for row in model.with_probability(profiles, "chance").collect()] == pytest.approx([0.75, 0.1, 1])
+    model = fit_logistic(profiles, indicators_of(spark, p="ab", q="xy"), "pq")
+    chances = [row.chance for row in with_probability(profiles, model, "chance").orderBy("p", "q").collect()]
+    assert chances == pytest.approx([0.75, 0.1, 1])
+
+
+def test_every_one_of_a_thousand_studies_keeps_its_risk(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    study = draw.integers(1_000, size=100_000)
+    rows = pd.DataFrame({"line_id": range(100_000), "study_id": study.astype(str), "was_completed": 1, "in_parquet": 1})
+    rows["in_scores"] = (draw.random(100_000) > draw.beta(1, 3, 1_000)[study]).astype(int)
+    ledger, is_held = spark.createDataFrame(pa.Table.from_pandas(rows)), rows["line_id"] % 5 == 0
+    risk.train_risk_model(ledger.where("line_id % 5 > 0"), str(tmp_path), ["study_id"])
+    assert VersionedFolder(spark, str(tmp_path)).read("risk_model").count() == 1_001
+
+    held = as_pandas(risk.score_risk(ledger.where("line_id % 5 = 0"), str(tmp_path)))
+    training = (1 - rows["in_scores"][~is_held]).groupby(rows["study_id"])
+    baseline = held["study_id"].map((training.sum() + 1) / (training.size() + 2))
+    assert log_loss(held["is_missing"], held["risk"]) <= 1.005 * log_loss(held["is_missing"], baseline)
 
 
 def test_models_of_a_ledger_without_losses(spark, tmp_path):
