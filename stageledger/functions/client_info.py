@@ -1,6 +1,7 @@
 """The client description sent with an upload: a JSON object, or legacy text ``ClientInfo [k=v, k=v]``."""
 
 import json
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ CLIENT_FIELDS = {
 
 _LEGACY_OPENING = "ClientInfo ["
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_IS_JSON = "_json.closed AND _json.broken IS NULL AND size(_json.sent) = 1"
 
 
 def with_client_fields(rows: DataFrame, text: str = "client_info", fields: dict[str, str] = CLIENT_FIELDS) -> DataFrame:
@@ -25,27 +27,14 @@ def with_client_fields(rows: DataFrame, text: str = "client_info", fields: dict[
 
     Keys are top-level and case-sensitive, and a repeated key keeps its last value.
     """
-    keys = ", ".join(f"`{key}`: string" for key in fields.values())
-    # from_json stops after the first value. Inside an envelope, text that trails the object breaks the parse.
-    envelope = F.expr(f"""concat('{{"sent":[', {text}, '],"closed":true}}')""")
-    parsed = F.from_json(envelope, f"sent array<struct<{keys}>>, closed boolean, broken string", _STRICT_JSON)
-    is_legacy = f"startswith({text}, '{_LEGACY_OPENING}') AND endswith({text}, ']')"
-    skip = len(_LEGACY_OPENING) + 1
-    opened = rows.withColumns(
-        {
-            "_json": F.when(F.expr(rf"{text} RLIKE r'^\s*\{{'"), parsed),
-            "_pairs": F.expr(f"if({is_legacy}, ', ' || substr({text}, {skip}, length({text}) - {skip}), NULL)"),
-        }
-    )
-
-    is_json = "_json.closed AND _json.broken IS NULL AND size(_json.sent) = 1"
+    opened = rows.withColumns({"_json": _parsed_object(text, fields.values()), "_pairs": _legacy_pairs(text)})
     form = (
-        f"CASE WHEN {text} IS NULL THEN 'missing' WHEN {is_json} THEN 'json'"
+        f"CASE WHEN {text} IS NULL THEN 'missing' WHEN {_IS_JSON} THEN 'json'"
         " WHEN _pairs IS NOT NULL THEN 'legacy' ELSE 'unreadable' END"
     )
     values = {
         column: F.expr(
-            f"CASE WHEN {is_json} THEN _json.sent[0].`{key}` WHEN contains(_pairs, ', {key}=')"
+            f"CASE WHEN {_IS_JSON} THEN _json.sent[0].`{key}` WHEN contains(_pairs, ', {key}=')"
             f" THEN substring_index(substring_index(_pairs, ', {key}=', -1), ', ', 1) END"
         )
         for column, key in fields.items()
@@ -53,40 +42,81 @@ def with_client_fields(rows: DataFrame, text: str = "client_info", fields: dict[
     return opened.withColumns({"client_form": F.expr(form), **values}).drop("_json", "_pairs")
 
 
-def values_by_path(text: str, form: str) -> Column:
-    """A map from each dotted key path in a description to its value as text. Arrays are values, and are not entered.
+def with_client_values(rows: DataFrame, text: str = "client_info") -> DataFrame:
+    """Add `client_values`: a map from each dotted key path to its value as text, empty unless the text is readable.
 
-    Spark's expressions cannot recurse to any depth, so this one runs in Python, once per distinct text of a batch.
+    Arrays are values and are not entered, and a repeated path keeps its last value. Legacy text and flat objects are
+    read by Spark. Its expressions cannot recurse to any depth, so only text with inner brackets goes through Python.
     """
+    may_nest = F.expr(rf"({text} RLIKE r'^\s*\{{[^{{\[]*+[{{\[]') IS TRUE")
+    forms = with_client_fields(rows, text, {"_unused": "type"}).drop("_unused")
+    as_json = F.when(F.col("client_form") == "json", F.col(text))
+
+    pairs = F.filter(F.split(_legacy_pairs(text), ", "), lambda pair: pair.contains("="))
+    legacy = F.transform(pairs, _split_pair)
+    entries = F.coalesce(F.map_entries(F.from_json(as_json, "map<string, string>")), legacy, F.array())
+    last_of_each = "transform(array_distinct(_sent.key), key -> _sent[array_position(_sent.key, key) - 1])"
+    flat = (
+        forms.where(~may_nest)
+        .withColumn("_sent", F.reverse(entries))
+        .withColumn("client_values", F.map_from_entries(F.expr(last_of_each)))
+        .drop("_sent")
+    )
+    nested = forms.where(may_nest).withColumn("client_values", _nested_values(as_json))
+    return flat.union(nested).drop("client_form")
+
+
+def _parsed_object(text: str, keys: Iterable[str]) -> Column:
+    """`text` parsed so that `_IS_JSON` holds exactly when all of it is one JSON object.
+
+    `from_json` stops after the first value, so the text goes into an array inside an envelope, where anything that
+    trails the object breaks the parse. If the text closes that array itself, an element put after it is not counted.
+    """
+    fields = ", ".join(f"`{key}`: string" for key in keys)
+    envelope = F.expr(f"""concat('{{"sent":[', {text}, '],"closed":true}}')""")
+    lengths = (f"json_array_length('[' || {text} || '{ending}')" for ending in ("]", ",0]"))
+    stays_inside = f"NOT contains({text}, ']') OR {' < '.join(lengths)}"
+    parsed = F.from_json(envelope, f"sent array<struct<{fields}>>, closed boolean, broken string", _STRICT_JSON)
+    return F.when(F.expr(rf"{text} RLIKE r'^\s*\{{' AND ({stays_inside})"), parsed)
+
+
+def _legacy_pairs(text: str) -> Column:
+    """The pairs of legacy text, each after a comma and a space; null for any other text."""
+    is_legacy = f"startswith({text}, '{_LEGACY_OPENING}') AND endswith({text}, ']')"
+    skip = len(_LEGACY_OPENING) + 1
+    return F.expr(f"if({is_legacy}, ', ' || substr({text}, {skip}, length({text}) - {skip}), NULL)")
+
+
+def _split_pair(pair: Column) -> Column:
+    halves = F.split(pair, "=", 2)
+    return F.struct(halves[0].alias("key"), halves[1].alias("value"))
+
+
+def _nested_values(objects: Column) -> Column:
+    """The map of paths of JSON objects. Each distinct text of a batch is parsed once."""
 
     def printable(sent: str) -> str:
         # An escape may spell half of a surrogate pair, which has no UTF-8 form.
         return sent.encode(errors="replace").decode()
 
-    def json_values(description: str) -> dict[str, str | None]:
+    def paths(description: str | None) -> dict[str, str | None]:
         found: dict[str, str | None] = {}
-        pending = list(json.loads(description).items())
+        try:
+            pending = list(json.loads(description or "{}").items())[::-1]
+        except (ValueError, RecursionError):
+            return found
         while pending:
             path, value = pending.pop()
             if isinstance(value, dict):
-                pending.extend((f"{path}.{key}", inner) for key, inner in value.items())
-            elif value is None:
-                found.setdefault(printable(path), None)
+                pending.extend((f"{path}.{key}", inner) for key, inner in reversed(value.items()))
             else:
                 as_text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=",:")
-                found[printable(path)] = printable(as_text)
+                found[printable(path)] = None if value is None else printable(as_text)
         return found
 
-    def legacy_values(description: str) -> dict[str, str]:
-        pairs = description[len(_LEGACY_OPENING) : -1].split(", ")
-        return dict(pair.split("=", 1) for pair in pairs if "=" in pair)
-
-    readers = {"json": json_values, "legacy": legacy_values}
-
     @F.pandas_udf("map<string, string>")
-    def read_values(texts: pd.Series, forms: pd.Series) -> pd.Series:
-        distinct = dict(zip(texts, forms))
-        values = {sent: readers[kind](sent) if kind in readers else {} for sent, kind in distinct.items()}
+    def read_values(texts: pd.Series) -> pd.Series:
+        values = {sent: paths(sent) for sent in set(texts)}
         return pd.Series([values[sent] for sent in texts])
 
-    return read_values(text, form)
+    return read_values(objects)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup
 from stageledger.workspace import scratch_table
 
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = scratch_table(_collapse_batches(links), "links")
         if _is_settled(links):
             return links
-        links = _small_star(_large_star(links))
+        links = _small_star(scratch_table(_large_star(links), "links"))
 
 
 def _least_root(links: DataFrame, key: str) -> DataFrame:
@@ -35,13 +35,13 @@ def _least_root(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on to the least node that its lower end points at."""
-    onward = splittable_join(links, _least_root(links, "root"), ["root"], "left")
+    onward = salted_lookup(links, _least_root(links, "root"), ["root"], spread_by="node", how="left")
     return onward.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Where a node points at several, keep the least, and point the others at it."""
-    compared = splittable_join(links, _least_root(links, "node"), ["node"])
+    compared = salted_lookup(links, _least_root(links, "node"), ["node"], spread_by="root")
     return compared.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 

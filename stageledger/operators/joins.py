@@ -80,8 +80,8 @@ def salted_full_join(
     The result keeps the column `SHARD`. It tells a hot key's identical rows apart, so a later shuffle can spread them.
     """
     unmatchable = " OR ".join(f"{key} IS NULL" for key in on if key not in null_safe) or "false"
-    left = left.withColumn("_scatter", F.expr(f"if({unmatchable}, 2L * hash(*), 0)"))
-    right = right.withColumn("_scatter", F.expr(f"if({unmatchable}, 2L * hash(*) + 1, 0)"))
+    left = left.withColumn("_scatter", F.expr(f"if({unmatchable}, 2L * {_row_hash(left)}, 0)"))
+    right = right.withColumn("_scatter", F.expr(f"if({unmatchable}, 2L * {_row_hash(right)} + 1, 0)"))
     keys = [*on, "_scatter"]
 
     hot = _hot_keys(_pair_loads(left, right, keys, pairs_per_task))
@@ -95,6 +95,10 @@ def salted_full_join(
     return joined.where("NOT _left_copy OR NOT _right_copy").drop("_scatter", "_left_copy", "_right_copy")
 
 
+def _row_hash(rows: DataFrame) -> str:
+    return f"hash({', '.join(name for name, data_type in rows.dtypes if 'map<' not in data_type)})"
+
+
 def _keys_match(theirs: dict[str, str], null_safe: Collection[str]) -> Column:
     return F.expr(" AND ".join(f"{key} {'<=>' if key in null_safe else '='} {twin}" for key, twin in theirs.items()))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup
 from stageledger.workspace import scratch_table
 
 
@@ -57,7 +57,10 @@ def _look_twice_as_far(reached: DataFrame) -> DataFrame:
         .groupBy(F.col("next_up").alias("id"))
         .agg(F.expr("sum(members) AS members_below"), F.expr("sum(total_weight) AS weight_below"))
     )
-    return splittable_join(reached.join(below, "id", "left"), above, ["next_up"], "left").selectExpr(
+    # Finished nodes stay out of the lookup, and the children of one large folder are spread over tasks.
+    climbed = salted_lookup(reached.where("next_up IS NOT NULL"), above, ["next_up"], spread_by="id", how="left")
+    everyone = climbed.unionByName(reached.where("next_up IS NULL"), allowMissingColumns=True)
+    return everyone.join(below, "id", "left").selectExpr(
         "id",
         "above.next_up AS next_up",
         "coalesce(above.root, root) AS root",

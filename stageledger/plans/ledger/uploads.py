@@ -10,6 +10,7 @@ from stageledger.operators.joins import salted_lookup
 from stageledger.operators.ordering import latest_per_key
 from stageledger.plans.ledger.catalog import with_tracked_flag
 from stageledger.sources.schemas import TABLES
+from stageledger.workspace import scratch_table
 
 UPLOAD_TABLES = ("exports", "participant_versions", "studies")
 
@@ -74,8 +75,8 @@ def current_versions(participant_versions: DataFrame) -> DataFrame:
 
 
 def uploaders(participant_versions: DataFrame, studies: DataFrame) -> DataFrame:
-    """The `current_versions`, with whether their study is `tracked`."""
-    return with_tracked_flag(current_versions(participant_versions), studies)
+    """The `current_versions`, with whether their study is `tracked`. They are stored, so that their size is known."""
+    return scratch_table(with_tracked_flag(current_versions(participant_versions), studies), "uploaders")
 
 
 def with_uploader(uploads: DataFrame, known_uploaders: DataFrame) -> DataFrame:

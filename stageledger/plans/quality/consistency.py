@@ -23,10 +23,11 @@ def source_conflicts(expected: DataFrame, delivered: DataFrame) -> DataFrame:
         .groupBy(*key, F.expr("category AS expected_value"))
         .agg(F.expr("count(*) AS pairs"))
     )
-    uploaded = by_category(delivered, SHARED_FIELDS, [*PAIR_KEY, "record_id"])
+    delivered = scratch_table(delivered.select("record_id", *PAIR_KEY, *SHARED_FIELDS), "delivered")
+    uploaded = by_category(delivered.dropna(subset="instance_guid"), SHARED_FIELDS, [*PAIR_KEY, "record_id"])
     expected_wins = F.col("variable").isin(*EXPECTED_SIDE_WINS)
     return (
-        splittable_join(uploaded, reported, key, null_safe=["external_id"])
+        salted_lookup(uploaded, reported, key, spread_by="record_id", null_safe=["external_id"])
         .where("expected_value != category")
         .withColumn("kept_value", F.when(expected_wins, F.col("expected_value")).otherwise(F.col("category")))
         .selectExpr(
@@ -67,14 +68,14 @@ def stray_records(listings: DataFrame, lists: DataFrame, last_uploads: DataFrame
     """
     owners = lists.withColumnRenamed("study_id", "listed_study")
     owned = salted_lookup(named(listings), owners, LIST_KEY, spread_by="record_id", null_safe=["dataset_name"])
-    listed = owned.select("stage", "listed_study", "record_id")
+    listed = owned.select("stage", "listed_study", "record_id").distinct()
     homes = last_uploads.selectExpr(
         "record_id",
         "if(rejection IS NULL, 'other_study', 'dropped_upload') AS reason",
         "if(rejection IS NULL, study_id, NULL) AS home_study",
     )
     strays = splittable_join(listed, homes, ["record_id"], "left").where("home_study IS DISTINCT FROM listed_study")
-    return strays.fillna({"reason": "never_exported"}).distinct()
+    return strays.fillna({"reason": "never_exported"})
 
 
 def opt_out_exposure(accounts: DataFrame, delivered: DataFrame, counted: DataFrame) -> DataFrame:
@@ -83,10 +84,11 @@ def opt_out_exposure(accounts: DataFrame, delivered: DataFrame, counted: DataFra
     `still_eligible` marks the accounts that the build keeps anyway: old ones that the deny list has missed.
     """
     non_sharers = accounts.where("denied OR no_sharing").select("user_id", "study_id", "external_id", "eligible")
-    uploads = delivered.select("record_id", "study_id", "external_id")
-    exposed = scratch_table(splittable_join(uploads, non_sharers, ["study_id", "external_id"]), "exposed")
-    presence = stage_presence(splittable_join(counted, exposed.select("record_id"), ["record_id"], "left_semi"))
-    return splittable_join(exposed, presence, ["record_id"], "left").selectExpr(
+    owner = ["study_id", "external_id"]
+    uploads = scratch_table(delivered.select("record_id", *owner).dropna(), "uploads")
+    exposed = salted_lookup(uploads, scratch_table(non_sharers, "non-sharers"), owner, spread_by="record_id")
+    # The listings are reduced to a row per record before they are joined, however often a record is listed.
+    return splittable_join(exposed, stage_presence(counted), ["record_id"], "left").selectExpr(
         *("user_id", "record_id", "study_id", "eligible AS still_eligible"),
         *(f"coalesce({stage}, 0) AS {stage}" for stage in STUDY_STAGES),
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageledger.functions.client_info import values_by_path, with_client_fields
-from stageledger.operators.joins import splittable_join
+from stageledger.functions.client_info import with_client_values
+from stageledger.operators.joins import salted_lookup
 from stageledger.operators.ordering import greatest_below
 from stageledger.plans.ledger.uploads import UPLOAD_ORDER, VERSION_KEY, typed_uploads, uploaders, with_uploader
 from stageledger.workspace import scratch_table
@@ -19,13 +19,16 @@ def dropped_uploads(exports: DataFrame, participant_versions: DataFrame, studies
     uploads = typed_uploads(exports).selectExpr("record_id", *UPLOAD_ORDER, *VERSION_KEY)
     # Only the few records with several uploads can have a superseded one.
     contested = (
-        uploads.groupBy("record_id")
+        uploads.where("record_id IS NOT NULL")
+        .groupBy("record_id")
         .agg(F.expr(f"max(struct({', '.join(UPLOAD_ORDER)})).row_id AS kept_row"), F.expr("count(*) AS uploads"))
         .where("uploads > 1")
     )
+    rivals = salted_lookup(uploads.dropna(subset="record_id"), contested, ["record_id"], spread_by="row_id")
+    superseded = scratch_table(rivals.where("row_id != kept_row").select("row_id"), "superseded")
     labelled = with_uploader(uploads, uploaders(participant_versions, studies))
-    judged = splittable_join(labelled, contested, ["record_id"], "left")
-    reason = "if(row_id != kept_row, 'superseded', rejection) AS reason"
+    judged = labelled.join(superseded.selectExpr("row_id", "'superseded' AS lost_as"), "row_id", "left")
+    reason = "coalesce(lost_as, rejection) AS reason"
     explained = judged.selectExpr("row_id", "record_id", *VERSION_KEY, reason)
     dropped = scratch_table(explained.where("reason IS NOT NULL"), "dropped")
     fallbacks = greatest_below(
@@ -35,7 +38,7 @@ def dropped_uploads(exports: DataFrame, participant_versions: DataFrame, studies
         "participant_version",
         "fallback_version",
     ).withColumn("reason", F.lit("unknown_version"))
-    return splittable_join(dropped, fallbacks, [*VERSION_KEY, "reason"], "left").drop(*VERSION_KEY)
+    return salted_lookup(dropped, fallbacks, [*VERSION_KEY, "reason"], "row_id", "left").drop(*VERSION_KEY)
 
 
 def repeated_uploads(exports: DataFrame) -> DataFrame:
@@ -85,5 +88,5 @@ def client_info_values(exports: DataFrame) -> DataFrame:
 
 def _by_key_path(rows: DataFrame) -> DataFrame:
     """A row per key of `client_info`, without the constant 'type'. An inner explode would parse every text twice."""
-    values = F.explode_outer(values_by_path("client_info", "client_form")).alias("key_path", "value")
-    return with_client_fields(rows).select("*", values).where("key_path != 'type'")
+    values = F.explode_outer("client_values").alias("key_path", "value")
+    return with_client_values(rows).select("*", values).where("key_path != 'type'")

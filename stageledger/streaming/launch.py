@@ -48,7 +48,7 @@ def _versions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _uploaders(spark: SparkSession, table_dir: str) -> DataFrame:
-    return scratch_table(uploaders(*read_tables(spark, table_dir, "participant_versions", "studies")), "uploaders")
+    return uploaders(*read_tables(spark, table_dir, "participant_versions", "studies"))
 
 
 def _lists(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from stageledger.functions import labels, times
-from stageledger.functions.client_info import values_by_path, with_client_fields
+from stageledger.functions.client_info import with_client_fields, with_client_values
 from stageledger.functions.csv_fields import with_csv_field
 from stageledger.functions.membership import first_membership, membership_count
 from stageledger.workspace import small_table
@@ -82,6 +82,11 @@ def test_both_client_forms_give_the_same_fields(spark):
         "ClientInfo [deviceName=a=b], myappVersion=3]": ("legacy", None, "a=b]"),
         '{"appVersion":12,"deviceName":"Ph': ("unreadable", None, None),
         '{"appVersion":12},{"appVersion":13}': ("unreadable", None, None),
+        '{"appVersion":12}],"x":[{}': ("unreadable", None, None),
+        '{"appVersion":12}],"closed":true}': ("unreadable", None, None),
+        '{"appVersion":1}],"sent":[{"appVersion":2}': ("unreadable", None, None),
+        '{"appVersion":1},0],"sent":[{"appVersion":2}': ("unreadable", None, None),
+        '{"appVersion":12,"deviceName":"a],[b"}': ("json", "12", "a],[b"),
         None: ("missing", None, None),
     }
     flat = with_client_fields(texts(spark, cases), "text")
@@ -91,12 +96,15 @@ def test_both_client_forms_give_the_same_fields(spark):
 def test_key_paths_reach_any_depth(spark):
     deep = '{"k":' * 200 + "1" + "}" * 200
     mixed = '{"a":{"b":null,"c":{},"d":[{"e":1}]},"f":"{\\"g\\":1}","\\ud800":true}'
-    rows = with_client_fields(texts(spark, [deep, mixed, "junk"]), "text")
-    assert [dict(found) for found in column(rows, values_by_path("text", "client_form"))] == [
-        {".".join("k" * 200): "1"},
-        {"a.b": None, "a.d": '[{"e":1}]', "f": '{"g":1}', "?": "true"},
-        {},
-    ]
+    cases = {
+        deep: {".".join("k" * 200): "1"},
+        mixed: {"a.b": None, "a.d": '[{"e":1}]', "f": '{"g":1}', "?": "true"},
+        '{"a.b":1,"a":{"b":2}}': {"a.b": "2"},
+        '{"a":1,"b":false,"a":"\\u00e9","c":null}': {"a": "é", "b": "false", "c": None},
+        "ClientInfo [a=1, loose, b=x=y, a=]": {"a": "", "b": "x=y"},
+        **dict.fromkeys(["junk", None, '{"a":1', '{"a":1}],"x":[{}'], {}),
+    }
+    assert {text: dict(found) for text, found in tuples(with_client_values(texts(spark, cases), "text"))} == cases
 
 
 def test_csv_field_agrees_with_a_csv_reader(spark):
