@@ -1,14 +1,15 @@
 """Tables that are kept current by small batches of changes, without being rewritten for each."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.errors import UnknownVersionError
 from stageledger.sources.versions import Version, VersionedFolder
+from stageledger.workspace import side_by_side
 
 COMPACT_EVERY = 32
 
@@ -17,7 +18,7 @@ Store = Callable[[str, DataFrame], DataFrame]
 
 
 class ChangeLog:
-    """Named tables whose changes are stored batch by batch, all tables of a batch at once.
+    """Named tables whose changes are stored batch by batch, all tables of a batch at once. Numbers have no gaps.
 
     A table's fold turns its stored changes, which carry their `batch` number, into its current rows. Every
     `compact_every` batches the folded rows are stored as a new starting point. So a batch usually costs only its own
@@ -32,7 +33,7 @@ class ChangeLog:
 
     def is_empty(self) -> bool:
         """Whether no batch has been applied yet."""
-        return self.batches.latest() is None
+        return self._compacted.latest() is None and self.batches.latest() is None
 
     def changes(self, table: str) -> DataFrame:
         """The stored rows that a table is folded from, for callers that can narrow them down first."""
@@ -71,4 +72,60 @@ class ChangeLog:
         start = self._compacted.latest()
         if start is None:
             return [], list(self.batches.newest_first())
-        return [start], list(takewhile(lambda batch: batch.number > start.number, self.batches.newest_first()))
+        return [start], list(self.batches.following(start.number))[::-1]
+
+
+class AppendLog:
+    """Named tables that only grow, batch by batch from 0. `tables` has each one's schema and partition columns.
+
+    Every `compact_every` batches are merged into a segment, as many segments into a larger one, and so on. A reader
+    therefore opens a logarithmic number of folders, and a row is written again a logarithmic number of times.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        tables: Mapping[str, tuple[str, Sequence[str]]],
+        compact_every: int = COMPACT_EVERY,
+    ):
+        self.batches = VersionedFolder(spark, f"{root}/batches", label="batch")
+        self._segments = VersionedFolder(spark, f"{root}/compacted", label="batch")
+        self._tables = tables
+        self._compact_every = compact_every
+
+    def read(self, table: str) -> DataFrame:
+        """All rows of a table."""
+        segment = self._segments.latest()
+        last = [segment, *self.batches.following(segment.number)][-1] if segment else self.batches.get()
+        return self._read_range(table, 0, last.number)
+
+    def append(self, number: int, rows: Mapping[str, DataFrame]) -> None:
+        """Add a batch, with `rows` for every table."""
+        self._publish(self.batches, number, rows)
+        if (span := self._span(number)) > 1:
+            merged = {table: self._read_range(table, number - span + 1, number) for table in self._tables}
+            self._publish(self._segments, number, merged)
+
+    def _span(self, number: int) -> int:
+        """How many batches the segment that ends with this one holds."""
+        span = 1
+        while (number + 1) % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        return span
+
+    def _read_range(self, table: str, first: int, last: int) -> DataFrame:
+        """The rows of some batches, from segments where they exist. A stop may have kept one from being written."""
+        sources: dict[VersionedFolder, list[Version]] = defaultdict(list)
+        while last >= first:
+            segment = self._segments.find(last)
+            sources[self._segments if segment else self.batches].append(segment or self.batches.get(last))
+            last -= self._span(last) if segment else 1
+        schema, _ = self._tables[table]
+        return reduce(DataFrame.union, (folder.read(table, versions, schema) for folder, versions in sources.items()))
+
+    def _publish(self, folder: VersionedFolder, number: int, rows: Mapping[str, DataFrame]) -> None:
+        draft = folder.draft(number)
+        writes = (partial(draft.write, table, rows[table], columns) for table, (_, columns) in self._tables.items())
+        side_by_side(folder.spark, writes)
+        folder.commit(draft)

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -63,6 +64,14 @@ class VersionedFolder:
         numbers = sorted(map(int, self._files.partitions(self.root, self.label)), reverse=True)
         return filter(None, map(self.find, numbers))
 
+    def following(self, number: int) -> Iterator[Version]:
+        """The finished versions that follow `number` without a gap. The root folder is not listed for this."""
+        return takewhile(bool, map(self.find, count(number + 1)))
+
+    def has_part(self, version: Version, name: str) -> bool:
+        """Whether a version was stored with a part of that name."""
+        return f"part={name}" in self._files.names(version.path)
+
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
         return next(self.newest_first(), None)

@@ -1,13 +1,13 @@
 """What all streaming jobs share: how they read, and how they store each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stageledger.sources.changelog import COMPACT_EVERY, ChangeLog, Fold
+from stageledger.sources.changelog import COMPACT_EVERY, AppendLog, ChangeLog, Fold
 from stageledger.sources.schemas import TABLES, ddl
 from stageledger.sources.versions import VersionedFolder
 
@@ -63,6 +63,15 @@ class StreamJob(ABC):
 class RunningAggregate(StreamJob):
     """A job whose result has so few rows that Spark holds it as state, and each batch stores all of it."""
 
+    def __init__(self, spark: SparkSession, root: str, interval: str | None = None):
+        # Spark saves a state file per shuffle partition and batch. The job gets a session of its own with few of
+        # them, so that no other job is affected. Open its stream with `self.spark`.
+        own = spark.newSession()
+        for key, value in (spark.conf.getAll | {_SHUFFLE_PARTITIONS: _STATE_PARTITIONS}).items():
+            if own.conf.get(key, None) != value:
+                own.conf.set(key, value)
+        super().__init__(own, root, interval)
+
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
         return self.batches.read("rows")
@@ -71,13 +80,19 @@ class RunningAggregate(StreamJob):
         def store(rows: DataFrame, batch: int) -> None:
             self.batches.publish_parts({"rows": lambda: rows}, batch)
 
-        # A stream keeps the settings that it starts with, and saves a state file per shuffle partition and batch.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, _STATE_PARTITIONS)
-        try:
-            return self._start(aggregate, store, mode="complete")
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        return self._start(aggregate, store, mode="complete")
+
+
+class AppendJob(StreamJob):
+    """A job that only adds rows to its tables."""
+
+    @abstractmethod
+    def _layouts(self) -> Mapping[str, tuple[str, Sequence[str]]]:
+        """The job's tables, each with its schema and partition columns."""
+
+    @cached_property
+    def _tables(self) -> AppendLog:
+        return AppendLog(self.spark, self.root, self._layouts(), COMPACT_EVERY)
 
 
 class UpsertJob(StreamJob):

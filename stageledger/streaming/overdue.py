@@ -2,17 +2,18 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stageledger.functions.times import SECONDS_PER_DAY, epoch_time, utc_day
-from stageledger.operators.joins import salted_lookup, splittable_join
+from stageledger.operators.joins import salted_lookup
 from stageledger.plans.cohorts import completed, dated
 from stageledger.plans.ledger.participants import expected_assessments
 from stageledger.plans.ledger.reconcile import PAIR_KEY
 from stageledger.plans.ledger.uploads import VERSION_KEY
 from stageledger.sources.changelog import Fold
+from stageledger.sources.pruning import clustered, only, values_of
 from stageledger.streaming.job import UpsertJob
 from stageledger.workspace import cached
 
@@ -26,7 +27,8 @@ class OverdueUploads(UpsertJob):
 
     Three tables are kept. 'arrivals' has the first and last file of each piece of work per day. 'waiting' has the
     completions that found no file when they came, and marks them once one has answered. 'clock' has the latest
-    arrival, which decides what is overdue by now.
+    arrival, which decides what is overdue by now. The first two are clustered by day, and a batch reads only the days
+    next to its own rows, however late these are.
     """
 
     def start(
@@ -49,29 +51,39 @@ class OverdueUploads(UpsertJob):
     def _match(self, eligible: DataFrame, owners: DataFrame, rows: DataFrame, batch: int) -> None:
         files = rows.where("is_file")
         owned = salted_lookup(files.where("instance_guid IS NOT NULL"), owners, VERSION_KEY, spread_by="arrived")
-        spans = owned.withColumns({"day": utc_day("arrived"), "first": F.col("arrived"), "last": F.col("arrived")})
+        spans = owned.withColumns({"day": _day("arrived"), "first": F.col("arrived"), "last": F.col("arrived")})
         reports = expected_assessments(rows.where("NOT is_file AND instance_guid IS NOT NULL"), eligible)
-        completions = dated(completed(reports), by="finished_on").select(*_COMPLETION)
+        completions = dated(completed(reports), by="finished_on").select(*_COMPLETION).distinct()
         with self._tables.batch(batch) as store, cached(completions):
             store("clock", _latest_time(files))
             arrivals = store("arrivals", _daily_arrivals(spans))
-            store("waiting", self._waiting_changes(completions, arrivals))
+            changes = self._waiting_changes(completions, arrivals).withColumn("day", _day("finished_on"))
+            store("waiting", clustered(changes, "day"))
 
     def _waiting_changes(self, completions: DataFrame, arrivals: DataFrame) -> DataFrame:
         """The new completions that no file so far answers, and the waiting ones that a new file answers."""
         candidates = completions.withColumn("was_waiting", F.lit(False))
         if not self._tables.is_empty():
-            # Stored rows from well before this batch cannot meet it. The bounds reach the scans, which skip them.
-            first_file = arrivals.selectExpr(f"timestamp_micros(unix_micros(min(first)) - {_DAY_MICROS})").scalar()
-            waiting = self._tables.read("waiting").where(F.col("finished_on") >= first_file)
+            waiting = _still_waiting(self._around("waiting", values_of(arrivals, F.col("day"))))
             candidates = candidates.union(waiting.selectExpr(*_COMPLETION, "true"))
-            first_finish = completions.agg(F.date_sub(F.min(utc_day("finished_on")), 1)).scalar()
-            earlier = self._tables.changes("arrivals").where(F.col("day") >= first_finish)
-            arrivals = arrivals.unionByName(earlier.drop("batch"))
+            arrivals = arrivals.unionByName(self._around("arrivals", values_of(completions, _day("finished_on"))))
         return _with_answered(candidates, arrivals).where("answered = was_waiting").drop("was_waiting")
 
+    def _around(self, table: str, days: list[int]) -> DataFrame:
+        """The stored changes of a table on `days` and on the days next to them."""
+        near = sorted({day + shift for day in days for shift in (-1, 0, 1)})
+        return only(self._tables.changes(table), "day", near).drop("batch")
+
     def _folds(self) -> dict[str, Fold]:
-        return {"arrivals": _daily_arrivals, "waiting": _still_waiting, "clock": _latest_time}
+        return {
+            "arrivals": _daily_arrivals,
+            "waiting": lambda changes: clustered(_still_waiting(changes), "day"),
+            "clock": _latest_time,
+        }
+
+
+def _day(instant: str) -> Column:
+    return F.unix_date(utc_day(instant))
 
 
 def _with_answered(candidates: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -81,12 +93,12 @@ def _with_answered(candidates: DataFrame, arrivals: DataFrame) -> DataFrame:
     lies in it, the first or last file of one of those days does, and three lookups take the place of comparing
     every finish with every file.
     """
-    around = candidates.withColumn("day", utc_day("finished_on")).withColumn(
+    around = candidates.withColumn("day", _day("finished_on")).withColumn(
         "day", F.expr("explode(array(day - 1, day, day + 1))")
     )
     is_near = (f"abs(unix_micros({file}) - unix_micros(finished_on)) <= {_DAY_MICROS}" for file in ("first", "last"))
     return (
-        splittable_join(around, arrivals, [*PAIR_KEY, "day"], "left", ["external_id"])
+        salted_lookup(around, arrivals, [*PAIR_KEY, "day"], "user_id, finished_on", "left", ["external_id"])
         .groupBy(*_COMPLETION)
         .agg(F.expr(f"any(({' OR '.join(is_near)}) IS TRUE) AS answered"), F.expr("any(was_waiting) AS was_waiting"))
     )
@@ -94,11 +106,11 @@ def _with_answered(candidates: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def _daily_arrivals(arrivals: DataFrame) -> DataFrame:
     daily = arrivals.groupBy(*PAIR_KEY, "day").agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
-    return daily.sortWithinPartitions("day")
+    return clustered(daily, "day")
 
 
 def _still_waiting(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_COMPLETION).agg(F.expr("any(answered) AS answered")).where("NOT answered")
+    return changes.groupBy(*_COMPLETION, "day").agg(F.expr("any(answered) AS answered")).where("NOT answered")
 
 
 def _latest_time(files: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from stageledger.functions.times import epoch_time, iso_time
 from stageledger.plans.ledger.uploads import merge_tallies, upload_tallies, with_uploader
 from stageledger.sources.changelog import Fold
 from stageledger.sources.schemas import TABLES, ddl
-from stageledger.streaming.job import StreamJob, UpsertJob
-from stageledger.workspace import cached, side_by_side
+from stageledger.streaming.job import AppendJob, UpsertJob
+from stageledger.workspace import cached
 
 UPLOAD_LOG = {
     "row_id": "bigint",
@@ -25,7 +25,7 @@ UPLOAD_LOG = {
 }
 
 
-class UploadIngest(StreamJob):
+class UploadIngest(AppendJob):
     """Appends usable export rows to a typed log, partitioned by study, and all others to a quarantine.
 
     A batch enters both at once, so every row ends up in exactly one of them.
@@ -37,21 +37,22 @@ class UploadIngest(StreamJob):
 
     def read(self) -> DataFrame:
         """The log of accepted uploads."""
-        return self.batches.read("log", self.batches.newest_first(), ddl(UPLOAD_LOG))
+        return self._tables.read("log")
 
     def quarantined(self) -> DataFrame:
         """The other rows, unchanged, with the `reason` for setting them aside."""
-        return self.batches.read("quarantine", self.batches.newest_first())
+        return self._tables.read("quarantine")
 
     def _store(self, known_uploaders: DataFrame, exports: DataFrame, batch: int) -> None:
         with cached(with_uploader(exports, known_uploaders)) as judged:
             times = {"uploaded_on": iso_time("uploaded_on"), "created_on": epoch_time("created_on")}
             accepted = with_client_fields(judged.where("rejection IS NULL")).withColumns(times).selectExpr(*UPLOAD_LOG)
             rejected = judged.where("rejection IS NOT NULL").selectExpr(*TABLES["exports"], "rejection AS reason")
-            draft = self.batches.draft(batch)
-            writes = [partial(draft.write, "log", accepted, ["study_id"]), partial(draft.write, "quarantine", rejected)]
-            side_by_side(self.spark, writes)
-            self.batches.commit(draft)
+            self._tables.append(batch, {"log": accepted, "quarantine": rejected})
+
+    def _layouts(self) -> dict[str, tuple[str, list[str]]]:
+        set_aside = ddl({**TABLES["exports"], "reason": "string"})
+        return {"log": (ddl(UPLOAD_LOG), ["study_id"]), "quarantine": (set_aside, [])}
 
 
 class LatestUploads(UpsertJob):

@@ -1,13 +1,15 @@
 """Versioned folders, change logs, the ledger's CSV form and the shared scratch folder."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from stageledger.errors import UnknownVersionError, VersionConflictError
-from stageledger.sources.changelog import ChangeLog
+from stageledger.sources.changelog import AppendLog, ChangeLog
 from stageledger.sources.ledger_csv import read_ledger_csv, write_ledger_csv
+from stageledger.sources.pruning import clustered, only
 from stageledger.sources.schemas import LEDGER
 from stageledger.sources.versions import VersionedFolder
 from stageledger.workspace import scratch_scope, scratch_table, shared_folder
@@ -41,6 +43,25 @@ def test_a_change_log_folds_compacts_and_refuses_repeats(spark, tmp_path):
     assert {row.batch for row in log.changes("sums").collect()} == {3, 4}
 
 
+def test_an_append_log_merges_its_batches_in_tiers(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), {"rows": ("id bigint, odd int", ["odd"])}, compact_every=2)
+    for batch in range(7):
+        log.append(batch, {"rows": spark.range(batch, batch + 1).withColumn("odd", F.lit(batch % 2))})
+    rows = log.read("rows")
+    assert sorted(tuples(rows)) == [(batch, batch % 2) for batch in range(7)]
+    folders = {re.search(r"\w+/batch=\d+", file)[0] for file in rows.inputFiles()}
+    assert folders == {"compacted/batch=3", "compacted/batch=5", "batches/batch=6"}
+
+
+def test_a_scan_of_clustered_rows_skips_the_other_values(spark, tmp_path):
+    rows = clustered(spark.range(200_000).withColumn("shard", F.expr("int(id % 1000)")), "shard")
+    rows.write.option("parquet.block.size", 16_384).parquet(str(tmp_path / "rows"))
+    wanted = only(spark.read.parquet(str(tmp_path / "rows")), "shard", [*range(10), *range(990, 1_000)])
+    assert len(wanted.collect()) == 4_000
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 10_000
+
+
 def test_any_text_and_time_survives_the_csv_form(spark, tmp_path):
     # Texts made up to trip a CSV writer or reader.
     texts = [*ODD_TEXTS, '"', '""', "\r", "\n", " ", "\t", "\\N", '\\"', "a\x00b", "\x00"]

@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stageledger.sources.pruning import only
 from stageledger.sources.versions import VersionedFolder
+from stageledger.streaming import overdue
 from stageledger.streaming.launch import STREAMS
 from tests import made_up_tables
-from tests.support import assert_same_rows, by_sql, tuples, utc
+from tests.support import assert_same_rows, by_sql, settings, tuples, utc
 
 
 def deliver(inbox, table, rows):
@@ -51,7 +53,11 @@ def test_stops_around_a_commit_lose_and_double_nothing(spark, awkward_dir, tmp_p
             run()
     job = run()
 
-    assert_same_rows(job.read().drop("skipped"), by_sql(name, awkward_dir))
+    expected = by_sql(name, awkward_dir)
+    if name == "stage_presence":
+        skipped = ["01" in "".join(map(str, flags)) for _, *flags in tuples(expected)]
+        expected = expected.append_column("skipped", [skipped])
+    assert_same_rows(job.read(), expected)
     if name == "upload_ingest":
         ended = job.read().select("row_id").union(job.quarantined().where("reason IS NOT NULL").select("row_id"))
         assert sorted(tuples(ended)) == sorted((row["row_id"],) for row in rows["exports"])
@@ -67,7 +73,7 @@ def test_an_older_upload_in_a_file_dated_long_ago_counts_but_replaces_nothing(sp
     assert tuples(job.read().select("row_id", "uploads")) == [(1, 2)]
 
 
-def test_a_late_file_takes_its_completion_off_the_overdue_list(spark, tmp_path):
+def test_a_late_file_takes_its_completion_off_the_overdue_list(spark, tmp_path, monkeypatch):
     finish, day, instant = utc("2023-03-11 20:00"), timedelta(hours=24), timedelta(milliseconds=1)
     owner = {"health_code": "h", "participant_version": 1}
     tables = {
@@ -90,3 +96,15 @@ def test_a_late_file_takes_its_completion_off_the_overdue_list(spark, tmp_path):
     assert overdue_after(a=finish + day) == []
     assert overdue_after(b=finish + day + instant) == [("b", finish + day), ("c", finish + day)]
     assert overdue_after(b=finish - day - instant, c=finish - day) == [("b", finish + day)]
+
+    days_read = []
+    monkeypatch.setattr(overdue, "only", lambda rows, column, days: days_read.extend(days) or only(rows, column, days))
+    assert overdue_after(b=utc("1970-01-11")) == [("b", finish + day)]
+    assert days_read == [9, 10, 11]
+
+
+def test_a_running_aggregate_leaves_the_shared_session_alone(spark, tmp_path):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "123"}):
+        job = STREAMS["snapshot_trend"].job(spark, str(tmp_path))
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (spark, job.spark)] == ["8", "2"]
+    assert job.spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "123"
