@@ -14,21 +14,26 @@ from stageledger import defaults
 from stageledger.errors import SchemaError, UnknownVersionError, VersionConflictError
 from stageledger.plans.dashboard.refresh import refresh_dashboard
 from stageledger.plans.dashboard.report import publish_report
-from stageledger.plans.dashboard.studies import participant_session_table
+from stageledger.plans.dashboard.studies import participant_session_table, presence_timeline
 from stageledger.plans.diagnostics.missingness import Scope, publish_diagnosis
 from stageledger.plans.diagnostics.worklist import publish_worklist
+from stageledger.plans.history.archive import LedgerArchive
 from stageledger.plans.history.convert import TypedHistory, history_summary
+from stageledger.plans.history.trend import snapshot_trend
 from stageledger.plans.ledger.deny_list import read_deny_list, refresh_deny_list
 from stageledger.plans.ledger.incremental import IncrementalLedger
 from stageledger.plans.ledger.landed import read_landing_zone
 from stageledger.plans.ledger.participants import CONSENT_TABLES
 from stageledger.plans.ledger.publish import publish_ledger
+from stageledger.plans.ledger.scores import load_score_table
 from stageledger.plans.quality.validation import VALIDATED_TABLES, validate_sources
+from stageledger.plans.stores import StoredLedger, ledger_of_cells, open_ledger
 from stageledger.registry import QUERIES
 from stageledger.session import build_session
 from stageledger.sources.ledger_csv import find_csv_versions
 from stageledger.sources.ledger_store import LedgerStore
-from stageledger.sources.snapshots import load_snapshot, read_cells, resolve_version
+from stageledger.sources.schemas import require_columns
+from stageledger.sources.snapshots import read_cells, resolve_version, stored_versions
 from stageledger.sources.tables import LedgerSources, has_table, read_table, read_tables
 from stageledger.sources.versions import VersionedFolder
 from stageledger.stages import STAGES, STUDY_STAGES
@@ -46,19 +51,17 @@ def _build(spark: SparkSession, args: Arguments) -> DataFrame:
         sources = read_landing_zone(spark, args.tables, args.landing)
     else:
         sources = LedgerSources.read(spark, args.tables)
-    cutoff = defaults.CONSENT_CUTOFF
-    if args.deny_list:
-        stored, cutoff = read_deny_list(VersionedFolder(spark, args.deny_list))
-        sources = replace(sources, deny_list=sources.deny_list.select("user_id").union(stored.select("user_id")))
+    sources, cutoff = _with_consent(sources, args)
     latest_earlier = resolve_version(read_cells(spark, args.tables)) if _has_earlier_versions(spark, args) else None
     store = LedgerStore(spark, args.output, first=(latest_earlier or 0) + 1)
-    publish_ledger(sources, store, args.code_ref, cutoff)
+    publish_ledger(sources, store, args.code_ref, cutoff, args.all_fields)
     return store.read("audit")
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge late exports and adherence rows into a stored ledger, which the first run creates from the tables."""
-    ledger, sources = IncrementalLedger(spark, args.output), LedgerSources.read(spark, args.tables)
+    sources, cutoff = _with_consent(LedgerSources.read(spark, args.tables), args)
+    ledger = IncrementalLedger(spark, args.output, cutoff)
     if not ledger.exists():
         ledger.create(sources)
     exports, adherence = read_tables(spark, args.arrivals, "exports", "adherence")
@@ -85,16 +88,16 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish every panel of the dashboard."""
-    first_version = defaults.FIRST_COMPARABLE_VERSION if _has_earlier_versions(spark, args) else 1
     studies = read_table(spark, args.tables, "studies")
-    cells, version = _stored_ledger(spark, args)
-    return refresh_dashboard(cells, studies, args.output, args.code_ref, first_version, version)
+    return refresh_dashboard(_stored_ledger(spark, args), studies, args.output, args.code_ref)
 
 
 def _diagnose(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find the collection conditions that go with missing data."""
-    scope = Scope(args.start, args.end, args.stage or STUDY_STAGES)
-    diagnosis = publish_diagnosis(_ledger(spark, args), args.output, scope, args.p_cutoff)
+    ledger, variables = _ledger(spark, args), list(dict.fromkeys([*defaults.CONDITIONS, *args.variable]))
+    require_columns("The ledger", ledger.columns, variables)
+    scope = Scope(args.start, args.end, args.stage or STUDY_STAGES, variables)
+    diagnosis = publish_diagnosis(ledger, args.output, scope, args.p_cutoff)
     VersionedFolder(spark, args.output).read("losses").show()
     return diagnosis.orderBy("p_value", "stage", "variable", "category").drop("odds", "p_value")
 
@@ -104,6 +107,24 @@ def _sessions(spark: SparkSession, args: Arguments) -> DataFrame:
     return participant_session_table(_ledger(spark, args), args.study, args.stage).orderBy("external_id")
 
 
+def _presence(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show one study's rows in time order, with their stage flags."""
+    timeline = presence_timeline(_ledger(spark, args), read_table(spark, args.tables, "studies"), args.study)
+    return timeline.orderBy("study_rank").drop("overall_rank")
+
+
+def _scores(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the studies' score files into one typed table."""
+    return load_score_table(args.files, *read_tables(spark, args.tables, "studies", "assets"), args.output)
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Add new ledger versions to an archive that holds each unchanged row once."""
+    cells = LedgerStore(spark, args.store).cells() if args.store else read_cells(spark, args.tables)
+    added = LedgerArchive(spark, args.output).add(cells, stored_versions(cells, first=None))
+    print(f"Archived versions: {', '.join(map(str, added)) or 'none'}.")
+
+
 def _worklist(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the unscored work by stage and study."""
     return publish_worklist(_ledger(spark, args), args.output).groupBy("first_missing").count()
@@ -136,20 +157,31 @@ def _has_earlier_versions(spark: SparkSession, args: Arguments) -> bool:
     return has_table(spark, args.tables, "ledger_snapshots")
 
 
-def _stored_ledger(spark: SparkSession, args: Arguments) -> tuple[DataFrame, int | None]:
-    """The cells of all versions, earlier and published, and the version that is asked for."""
+def _with_consent(sources: LedgerSources, args: Arguments) -> tuple[LedgerSources, datetime]:
+    """The sources and the consent cutoff, with the stored deny list applied if one is named."""
+    if not args.deny_list:
+        return sources, defaults.CONSENT_CUTOFF
+    stored, cutoff = read_deny_list(VersionedFolder(sources.spark, args.deny_list))
+    return replace(sources, deny_list=sources.deny_list.select("user_id").union(stored.select("user_id"))), cutoff
+
+
+def _stored_ledger(spark: SparkSession, args: Arguments) -> StoredLedger:
+    """The version that is asked for. The versions that 'build' published continue those in the tables."""
     if not args.store:
-        return read_cells(spark, args.tables), args.version
-    store = LedgerStore(spark, args.store)
-    cells = store.cells()
-    if _has_earlier_versions(spark, args):
-        earlier = read_cells(spark, args.tables).where(f"snapshot_version < {min(store.csv_folders())}")
-        cells = cells.union(earlier.select(*cells.columns))
-    return cells, store.get().number if args.version is None else args.version
+        return ledger_of_cells(read_cells(spark, args.tables), args.version, location=args.tables)
+    first_built = min(LedgerStore(spark, args.store).csv_folders(), default=None)
+    if first_built is None or not _has_earlier_versions(spark, args):
+        return open_ledger(spark, args.store, args.version)
+
+    earlier = read_cells(spark, args.tables).where(f"snapshot_version < {first_built}")
+    is_earlier = args.version is not None and args.version < first_built
+    built = open_ledger(spark, args.store, None if is_earlier else args.version)
+    chosen = ledger_of_cells(earlier, args.version, location=args.tables) if is_earlier else built
+    return replace(chosen, trend=lambda: snapshot_trend(earlier).union(built.trend()))
 
 
 def _ledger(spark: SparkSession, args: Arguments) -> DataFrame:
-    return load_snapshot(*_stored_ledger(spark, args))
+    return _stored_ledger(spark, args).rows
 
 
 def _instant(text: str) -> datetime:
@@ -164,7 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     shared = {
         "--tables": {"required": True, "help": "folder with the input tables, NAME.parquet each"},
         "--output": {"required": True, "help": "folder that keeps the versions of the result"},
-        "--store": {"help": "also read the ledger versions that 'build' published here"},
+        "--store": {"help": "read the ledger that 'build', 'merge' or 'convert-history' stored here"},
+        "--deny-list": {"help": "also apply the list and cutoff that 'deny-list' stored here"},
+        "--study": {"required": True, "help": "the study's id"},
         "--version": {"type": int, "help": "ledger version (default: the latest)"},
         "--code-ref": {"default": defaults.CODE_REF, "help": "the code's revision, to store with the result"},
     }
@@ -176,10 +210,10 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **shared[option])
         return subparser
 
-    build = command("build", _build, "--tables", "--output", "--code-ref")
+    build = command("build", _build, "--tables", "--output", "--code-ref", "--deny-list")
     build.add_argument("--landing", help="read feeds, datasets and score files from here instead of from tables")
-    build.add_argument("--deny-list", help="also apply the list and cutoff that 'deny-list' stored here")
-    merge = command("merge", _merge, "--tables", "--output")
+    build.add_argument("--all-fields", action="store_true", help="keep every further source column and client key")
+    merge = command("merge", _merge, "--tables", "--output", "--deny-list")
     merge.add_argument("--arrivals", required=True, help="folder with the late exports and adherence tables")
     command("deny-list", _deny_list, "--tables", "--output")
     command("validate", _validate, "--tables", "--output")
@@ -192,11 +226,16 @@ def _parser() -> argparse.ArgumentParser:
     diagnose.add_argument("--end", type=_instant, help="ISO time (default: the latest start in the ledger)")
     diagnose.add_argument("--stage", choices=STUDY_STAGES, action="append", help="may be repeated (default: all)")
     diagnose.add_argument("--p-cutoff", type=float, default=defaults.P_CUTOFF)
-    sessions = command("sessions", _sessions, "--tables", "--store", "--version")
-    sessions.add_argument("--study", required=True)
+    diagnose.add_argument("--variable", action="append", default=[], help="a further column to test; may be repeated")
+    command("presence", _presence, "--tables", "--store", "--version", "--study")
+    sessions = command("sessions", _sessions, "--tables", "--store", "--version", "--study")
     sessions.add_argument("--stage", choices=STAGES, default="in_study_project")
     command("worklist", _worklist, "--tables", "--output", "--store", "--version")
 
+    scores = command("scores", _scores, "--tables", "--output")
+    scores.add_argument("--files", required=True, help="folder with a file_id=… folder of CSV files per score file")
+    archive = command("archive", _archive, "--tables", "--output")
+    archive.add_argument("--store", help="archive the versions that 'build' published here, not those in the tables")
     convert = command("convert-history", _convert_history, "--output")
     convert.add_argument("--csv", required=True, help="a ledger store, or a folder of version=N folders of CSV files")
     convert.add_argument("--first-version", type=int, default=defaults.FIRST_COMPARABLE_VERSION)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A comma and the field after it: quoted, with doubled quotes inside, or bare.
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 _QUOTING = r'^"|"\z|"(")'
 
 
@@ -34,4 +34,4 @@ def with_csv_field(rows: DataFrame, header: str, line: str, field: str, name: st
 
 
 def _raw_fields(line: str) -> str:
-    return f"regexp_extract_all(',' || {line}, r'{_FIELD}', 1)"
+    return f"regexp_extract_all(',' || {line}, r'{CSV_FIELD}', 1)"

@@ -15,18 +15,16 @@ SMALLEST_DENSITY = 1e-18
 _KERNEL_REACH = 13
 
 
-def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def exact_medians(rows: DataFrame, by: Sequence[str], value: str, times: str = "1") -> DataFrame:
     """Per group, the number `n` of non-null values and their exact `median`, null when there are none.
 
     Spark's own median holds all distinct values of a group in one task. Here values are counted in bands by their
     square root, and only the one or two bands around the middle are opened. For the seconds between any two
     timestamps there are about a million bands at most, each with about a million distinct values at most.
+    If the rows are counted already, `times` names the column that says how often each occurs.
     """
-    counts = (
-        rows.groupBy(*by, value)
-        .agg(F.count(value).alias("_count"))
-        .withColumn("_band", F.expr(f"bigint(signum({value}) * sqrt(abs({value})))"))
-    )
+    band_number = F.expr(f"bigint(signum({value}) * sqrt(abs({value})))")
+    counts = _value_counts(rows, by, value, times).withColumn("_band", band_number)
     group = Window.partitionBy(*by)
     lower_place, upper_place = "(n + 1) DIV 2", "n DIV 2 + 1"
     middle_bands = (
@@ -50,13 +48,13 @@ def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def kernel_density(rows: DataFrame, by: Sequence[str], value: str, points: int = 200) -> DataFrame:
+def kernel_density(rows: DataFrame, by: Sequence[str], value: str, points: int = 200, times: str = "1") -> DataFrame:
     """Per group with two distinct values or more, a Gaussian kernel estimate: `point`, `x`, `density`, `bandwidth`.
 
     The bandwidth follows Scott's rule, and the points run evenly to three bandwidths beyond the extremes. Each
     distinct value contributes only to the points within its reach.
     """
-    counts = checkpoint(rows.groupBy(*by, value).agg(F.count(value).alias("_count")).where("_count > 0"))
+    counts = checkpoint(_value_counts(rows, by, value, times).where("_count > 0"))
     grids = scratch_table(_grids(counts, by, value, points), "grids")
 
     centre, reach = f"({value} - _start) / _step", f"{_KERNEL_REACH} * bandwidth / _step"
@@ -79,6 +77,10 @@ def kernel_density(rows: DataFrame, by: Sequence[str], value: str, points: int =
     )
 
 
+def _value_counts(rows: DataFrame, by: Sequence[str], value: str, times: str) -> DataFrame:
+    return rows.groupBy(*by, value).agg(F.expr(f"coalesce(sum(if({value} IS NULL, 0, {times})), 0) AS _count"))
+
+
 def _grids(counts: DataFrame, by: Sequence[str], value: str, points: int) -> DataFrame:
     """Per group, its size `_n`, its `bandwidth`, and the `_start` and `_step` of its points."""
     sums = counts.groupBy(*by).agg(

@@ -41,16 +41,26 @@ def delay_values(ledger: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_delays(ledger).selectExpr(*keep, f"stack({len(DELAYS)}, {pairs}) AS (metric, seconds)")
 
 
-def delay_medians(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and `metric`, the number of values and their exact medians, elapsed and wrapped."""
+def delay_counts(ledger: DataFrame, weekly: bool = False) -> DataFrame:
+    """How many `times` each `metric` took each number of `seconds`; if `weekly`, also by the `week_end` of the start.
+
+    Medians and densities need only these counts, so a job that wants several of them can store the counts once.
+    """
+    by = ["week_end"] if weekly else []
+    values = delay_values(ledger.withColumn("week_end", week_end("started_on")), by)
+    return values.groupBy(*by, "metric", "seconds").agg(F.count("*").alias("times"))
+
+
+def delay_medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From `delay_counts`, each group's and `metric`'s number of values and exact medians, elapsed and wrapped."""
     forms = f"stack(2, false, seconds, true, pmod(seconds, {SECONDS_PER_DAY})) AS (wrapped, value)"
-    values = delay_values(ledger, by).selectExpr(*by, "metric", forms)
+    values = counts.selectExpr(*by, "metric", forms, "times")
     if not by:
         # Null values count for nothing, but give every metric its row when the ledger is empty.
-        metrics = ledger.sparkSession.tvf.explode(F.lit(list(DELAYS)))
-        values = values.union(metrics.selectExpr("col", "false", "NULL"))
+        metrics = counts.sparkSession.tvf.explode(F.lit(list(DELAYS)))
+        values = values.union(metrics.selectExpr("col", "false", "NULL", "0"))
     return (
-        exact_medians(values, [*by, "metric", "wrapped"], "value")
+        exact_medians(values, [*by, "metric", "wrapped"], "value", "times")
         .groupBy(*by, "metric")
         .agg(
             F.expr("max(n) AS n"),
@@ -60,12 +70,11 @@ def delay_medians(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def weekly_delay_medians(ledger: DataFrame) -> DataFrame:
-    """The medians of every week from the first to the last, by start time, empty weeks included."""
-    weekly = delay_medians(ledger.withColumn("week_end", week_end("started_on")), ["week_end"])
-    return fill_periods(weekly, "week_end", "week", by=["metric"], zeros=["n"])
+def weekly_delay_medians(weekly_counts: DataFrame) -> DataFrame:
+    """From weekly `delay_counts`, the medians of every week from the first to the last, empty weeks included."""
+    return fill_periods(delay_medians(weekly_counts, ["week_end"]), "week_end", "week", by=["metric"], zeros=["n"])
 
 
-def delay_density(ledger: DataFrame, points: int = 200) -> DataFrame:
-    """The smoothed distribution of each delay, as a curve of `points` points."""
-    return kernel_density(delay_values(ledger), ["metric"], "seconds", points)
+def delay_density(counts: DataFrame, points: int = 200) -> DataFrame:
+    """From `delay_counts`, the smoothed distribution of each delay, as a curve of `points` points."""
+    return kernel_density(counts, ["metric"], "seconds", points, "times")

@@ -15,7 +15,7 @@ from stageledger.workspace import scratch_folder
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the data of every dashboard panel, and list the panels with their sizes."""
-    return run_dashboard_refresh(spark, data_dir, scratch_folder(spark, "dashboard")).drop("code_ref")
+    return run_dashboard_refresh(spark, data_dir, scratch_folder(spark, "dashboard")).drop("store", "code_ref")
 
 
 def adherence_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,17 +79,17 @@ def record_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact overall median of each delay."""
-    return delays.delay_medians(read_latest_ledger(spark, data_dir))
+    return delays.delay_medians(delays.delay_counts(read_latest_ledger(spark, data_dir)))
 
 
 def weekly_delay_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of each delay, week by week."""
-    return delays.weekly_delay_medians(read_latest_ledger(spark, data_dir))
+    return delays.weekly_delay_medians(delays.delay_counts(read_latest_ledger(spark, data_dir), weekly=True))
 
 
 def delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed distribution of each delay as a curve of 200 points."""
-    return delays.delay_density(read_latest_ledger(spark, data_dir))
+    return delays.delay_density(delays.delay_counts(read_latest_ledger(spark, data_dir)))
 
 
 def weekly_version_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +129,9 @@ def last_scored_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.last_scored_by_study(read_latest_ledger(spark, data_dir), read_table(spark, data_dir, "studies"))
 
 
-def presence_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ledger rows in study and time order with their stage flags."""
-    return studies.presence_timeline(read_latest_ledger(spark, data_dir), read_table(spark, data_dir, "studies"))
+def presence_timeline(spark: SparkSession, data_dir: str, study: str | None = None) -> DataFrame:
+    """All ledger rows, or one study's, in study and time order with their stage flags."""
+    return studies.presence_timeline(read_latest_ledger(spark, data_dir), read_table(spark, data_dir, "studies"), study)
 
 
 def participant_session_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageledger.defaults import CODE_REF, FIRST_COMPARABLE_VERSION
+from stageledger.defaults import CODE_REF
 from stageledger.plans.dashboard import availability, delays, funnels, usage
 from stageledger.plans.dashboard.studies import last_scored_by_study, participant_session_matrix, presence_timeline
 from stageledger.plans.diagnostics import missingness
-from stageledger.plans.history.trend import snapshot_trend
-from stageledger.sources.snapshots import load_version, resolve_version
+from stageledger.plans.stores import StoredLedger, ledger_of_cells
+from stageledger.sources.schemas import TYPED_SNAPSHOT
 from stageledger.sources.tables import read_tables
 from stageledger.sources.versions import VersionedFolder
 from stageledger.workspace import scratch_table, side_by_side
@@ -20,42 +20,43 @@ MANIFEST = "manifest"
 
 _UNUSED_COLUMNS = ("record_id", "instance_guid", "study_memberships", "event_timestamp", "modified_on")
 
+# A panel's control total is the sum of the first of these that it has.
+_TOTALLED = ("n", "n_completed", "n_missing", "lost", "in_scores", "users", "active_users")
+
 
 def run_dashboard_refresh(spark: SparkSession, ledger_dir: str, output_dir: str, code_ref: str = CODE_REF) -> DataFrame:
     """Refresh the dashboard in `output_dir` from the `ledger_snapshots` and `studies` tables in `ledger_dir`."""
-    return refresh_dashboard(*read_tables(spark, ledger_dir, "ledger_snapshots", "studies"), output_dir, code_ref)
+    cells, studies = read_tables(spark, ledger_dir, "ledger_snapshots", "studies")
+    return refresh_dashboard(ledger_of_cells(cells, location=ledger_dir), studies, output_dir, code_ref)
 
 
 def refresh_dashboard(
-    cells: DataFrame,
-    studies: DataFrame,
-    output_dir: str,
-    code_ref: str = CODE_REF,
-    first_trend_version: int = FIRST_COMPARABLE_VERSION,
-    version: int | None = None,
+    stored: StoredLedger | DataFrame, studies: DataFrame, output_dir: str, code_ref: str = CODE_REF
 ) -> DataFrame:
     """Publish one table per panel, in place of those of the previous refresh, and return the manifest.
 
-    All panels but the trend describe one `version`, the latest by default. The manifest has each `panel` with its
-    `snapshot_version`, `row_count` and `code_ref`. Readers go through `read_panel`, and see the previous refresh until
-    this one is whole.
+    `stored` comes from `open_ledger`, or is a table of all versions, of which the latest is used. All panels but the
+    trend describe that one version. The manifest has each `panel` with its `snapshot_version`, `row_count`, `store`
+    and `code_ref`. Readers go through `read_panel`, and see the previous refresh until this one is whole.
     """
-    spark = cells.sparkSession
-    version = resolve_version(cells, version)
-    # The text cells are typed once, not once per panel.
-    ledger = scratch_table(load_version(cells, version).drop(*_UNUSED_COLUMNS), "typed-ledger")
+    spark = studies.sparkSession
+    if isinstance(stored, DataFrame):
+        stored = ledger_of_cells(stored)
+    # Text cells are typed once, not once per panel.
+    used = (name for name in TYPED_SNAPSHOT if name not in _UNUSED_COLUMNS)
+    ledger = scratch_table(stored.rows.selectExpr(*used), "typed-ledger")
     scope = missingness.Scope().ended(ledger)
     panels = {
         "completion_funnel": lambda: funnels.completion_funnel(ledger),
         "recent_week_funnels": lambda: funnels.recent_week_funnels(ledger),
         "last_scored_by_study": lambda: last_scored_by_study(ledger, studies),
         "weekly_availability": lambda: availability.weekly_availability(ledger),
-        "snapshot_trend": lambda: snapshot_trend(cells, first_trend_version),
+        "snapshot_trend": stored.trend,
         "loss_waterfall": lambda: missingness.loss_waterfall(ledger, scope),
         "missingness_diagnosis": lambda: missingness.missingness_diagnosis(ledger, scope),
         "presence_timeline": lambda: presence_timeline(ledger, studies),
         "participant_session_matrix": lambda: participant_session_matrix(ledger),
-        "weekly_delay_medians": lambda: delays.weekly_delay_medians(ledger),
+        "weekly_delay_medians": lambda: delays.weekly_delay_medians(delays.delay_counts(ledger, weekly=True)),
         "version_share_matrix": lambda: usage.version_share_matrix(usage.weekly_version_share(ledger)),
         "current_version_mix": lambda: usage.current_version_mix(usage.weekly_version_share(ledger)),
         "monthly_active_users": lambda: usage.monthly_active_users(ledger),
@@ -69,7 +70,11 @@ def refresh_dashboard(
 
     sizes = reduce(DataFrame.union, side_by_side(spark, (partial(publish, *panel) for panel in panels.items())))
     manifest = sizes.select(
-        "panel", F.lit(version).cast("bigint").alias("snapshot_version"), "row_count", F.lit(code_ref).alias("code_ref")
+        "panel",
+        F.lit(stored.version).cast("bigint").alias("snapshot_version"),
+        "row_count",
+        F.lit(stored.location).alias("store"),
+        F.lit(code_ref).alias("code_ref"),
     )
     draft.write(MANIFEST, manifest.hint("rebalance"))
     return output.read(MANIFEST, [output.commit(draft)], manifest.schema)
@@ -78,3 +83,17 @@ def refresh_dashboard(
 def read_panel(spark: SparkSession, output_dir: str, panel: str) -> DataFrame:
     """A table of the latest finished refresh or report in `output_dir`."""
     return VersionedFolder(spark, output_dir).read(panel)
+
+
+def panel_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each published `panel` with its `row_count` and a control `total`, by which two dashboards can be compared."""
+    output = VersionedFolder(spark, output_dir)
+    latest = [output.get()]
+
+    def totals(name: str) -> DataFrame:
+        panel = output.read(name, latest)
+        total = next((f"coalesce(sum({column}), 0)" for column in _TOTALLED if column in panel.columns), "NULL")
+        return panel.selectExpr(f"'{name}' AS panel", "count(*) AS row_count", f"bigint({total}) AS total")
+
+    names = [row.panel for row in output.read(MANIFEST, latest).collect()]
+    return reduce(DataFrame.union, side_by_side(spark, (partial(totals, name) for name in names)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stageledger.functions.times import week_end
 from stageledger.plans.cohorts import dated_by_upload
 from stageledger.plans.dashboard.availability import DIMENSIONS, availability_by_dimension, stage_intersections
-from stageledger.plans.dashboard.delays import delay_density, delay_medians, weekly_delay_medians
+from stageledger.plans.dashboard.delays import delay_counts, delay_density, delay_medians, weekly_delay_medians
 from stageledger.plans.dashboard.studies import presence_timeline
 from stageledger.sources.snapshots import is_scorable
 from stageledger.sources.versions import VersionedFolder
@@ -23,17 +23,18 @@ def publish_report(built_ledger: DataFrame, studies: DataFrame, output_dir: str)
     """
     prepared = dated_by_upload(built_ledger.selectExpr(*REPORT_COLUMNS).where(is_scorable()))
     ledger = scratch_table(prepared.withColumn("line_id", F.monotonically_increasing_id()), "report-ledger")
+    delays = scratch_table(delay_counts(ledger, weekly=True), "delay-counts")
     tables = {
-        "report": lambda: report_rows(ledger),
+        "report": lambda: report_rows(ledger, delays),
         "presence_timeline": lambda: presence_timeline(ledger, studies).drop("line_id"),
-        "delay_density": lambda: delay_density(ledger),
-        "weekly_delay_medians": lambda: weekly_delay_medians(ledger),
+        "delay_density": lambda: delay_density(delays),
+        "weekly_delay_medians": lambda: weekly_delay_medians(delays),
     }
     output = VersionedFolder(ledger.sparkSession, output_dir)
     return output.read("report", [output.publish_parts(tables)])
 
 
-def report_rows(ledger: DataFrame) -> DataFrame:
+def report_rows(ledger: DataFrame, delays: DataFrame) -> DataFrame:
     """Stage intersections, availability and median delays, as `section`, `item`, `metric` and `amount`."""
     intersections = stage_intersections(ledger).selectExpr(
         "'intersection' AS section", "pattern AS item", "'rows' AS metric", "double(row_count) AS amount"
@@ -42,4 +43,4 @@ def report_rows(ledger: DataFrame) -> DataFrame:
     available = availability_by_dimension(ledger.withColumn("week", week_end("started_on")), ["week", *DIMENSIONS])
     return intersections.union(
         available.selectExpr("dimension", "category", f"stack({len(PERCENT_COLUMN)}, {percentages})")
-    ).union(delay_medians(ledger).selectExpr("'delay'", "'all'", "metric", "median_s"))
+    ).union(delay_medians(delays).selectExpr("'delay'", "'all'", "metric", "median_s"))

@@ -1,12 +1,18 @@
-WITH per_sitting AS (
-    SELECT study_id, session_guid, avg(in_scores) AS scored
+WITH lenders AS (
+    SELECT DISTINCT ON (instance_guid) instance_guid, session_guid, session_instance_guid
     FROM snapshot_load
-    WHERE was_completed = 1 AND study_id IS NOT NULL AND external_id IS NOT NULL AND session_guid IS NOT NULL
-        AND session_instance_guid IS NOT NULL
-    GROUP BY study_id, session_guid, external_id, session_instance_guid
+    WHERE session_guid IS NOT NULL AND session_instance_guid IS NOT NULL
+    ORDER BY session_guid, session_instance_guid
+), per_sitting AS (
+    SELECT study_id, external_id, coalesce(own.session_guid, lent.session_guid) AS session,
+        coalesce(own.session_instance_guid, lent.session_instance_guid) AS sitting, count(*) AS n,
+        if(external_id IS NULL OR session IS NULL OR sitting IS NULL, NULL, avg(in_scores)) AS scored
+    FROM snapshot_load AS own LEFT JOIN lenders AS lent USING (instance_guid)
+    WHERE was_completed = 1
+    GROUP BY study_id, external_id, session, sitting
 )
-SELECT study_id, session_guid, count(*) AS sittings, count(*) FILTER (scored = 1) AS fully_scored,
+SELECT study_id, session AS session_guid, count(scored) AS sittings, count(*) FILTER (scored = 1) AS fully_scored,
     count(*) FILTER (scored > 0 AND scored < 1) AS partly_scored, count(*) FILTER (scored = 0) AS unscored,
-    100 * fully_scored / sittings AS pct_fully_scored
+    sum(if(scored IS NULL, n, 0))::BIGINT AS unplaced, 100 * fully_scored / nullif(sittings, 0) AS pct_fully_scored
 FROM per_sitting
-GROUP BY study_id, session_guid
+GROUP BY study_id, session

@@ -33,8 +33,13 @@ def last_scored_by_study(ledger: DataFrame, studies: DataFrame) -> DataFrame:
     return study_labels(studies).drop("study_label").join(latest, "study_id")
 
 
-def presence_timeline(ledger: DataFrame, studies: DataFrame) -> DataFrame:
-    """Every row with its flags and its place in study and time order: the data of the presence heatmaps."""
+def presence_timeline(ledger: DataFrame, studies: DataFrame, study: str | None = None) -> DataFrame:
+    """Every row with its flags and its place in study and time order: the data of the presence heatmaps.
+
+    With a `study`, only its rows are read and sorted, and both ranks count within it.
+    """
+    if study is not None:
+        ledger = ledger.where(F.col("study_id") == study)
     order = [F.asc_nulls_last("study_id"), F.asc_nulls_last("started_on"), "line_id"]
     ranked = number_rows(ledger.selectExpr("line_id", "study_id", "started_on", *STAGES), order, "overall_rank")
     # A study's rows are consecutive, so the rank within it needs no window, however large the study is.
@@ -66,22 +71,29 @@ def participant_session_table(ledger: DataFrame, study: str, stage: str = "in_st
 
 
 def session_completeness(ledger: DataFrame) -> DataFrame:
-    """Per study and session, the `sittings` whose completed, exported assessments are scored fully, partly or not.
+    """Per study and session, the `sittings` whose completed assessments are scored fully, partly or not at all.
 
     A sitting is one participant's go at one session. Analyses that combine assessments can use only whole ones.
+    Work that was never exported names no session, and takes that of any exported row of the same scheduled instance.
+    `unplaced` counts the completed rows that even so lack a participant or sitting; their session may be null.
     """
-    key = [*_MATRIX_KEY, "session_instance_guid"]
+    session = ["session_guid", "session_instance_guid"]
+    known = ledger.dropna(subset=["instance_guid", *session]).groupBy("instance_guid").agg(F.min(F.struct(*session)))
+    work = completed(ledger).select("line_id", "study_id", "external_id", "instance_guid", *session, "in_scores")
+    lenders = scratch_table(known.toDF("instance_guid", "lent"), "instance-sessions")
     sittings = (
-        completed(ledger)
-        .dropna(subset=key)
-        .groupBy(*key)
-        .agg(F.expr("min(in_scores) AS all_scored"), F.expr("max(in_scores) AS any_scored"))
+        salted_lookup(work, lenders, ["instance_guid"], spread_by="line_id", how="left")
+        .withColumns({name: F.coalesce(name, f"lent.{name}") for name in session})
+        .groupBy("study_id", "external_id", *session)
+        .agg(F.expr("min(in_scores) AS all_scored"), F.expr("max(in_scores) AS any_scored"), F.expr("count(*) AS n"))
+        .withColumn("placed", F.concat("external_id", *session).isNotNull())
     )
     sessions = sittings.groupBy("study_id", "session_guid").agg(
-        F.expr("count(*) AS sittings"),
-        F.expr("count_if(all_scored = 1) AS fully_scored"),
-        F.expr("count_if(all_scored < any_scored) AS partly_scored"),
-        F.expr("count_if(any_scored = 0) AS unscored"),
+        F.expr("count_if(placed) AS sittings"),
+        F.expr("count_if(placed AND all_scored = 1) AS fully_scored"),
+        F.expr("count_if(placed AND all_scored < any_scored) AS partly_scored"),
+        F.expr("count_if(placed AND any_scored = 0) AS unscored"),
+        F.expr("sum(if(placed, 0, n)) AS unplaced"),
     )
     return sessions.withColumn("pct_fully_scored", percent("fully_scored", "sittings"))
 

@@ -1,10 +1,12 @@
 """The diagnostics, run on a folder of tables. What a job stores goes to a new scratch folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stageledger.defaults import P_CUTOFF
-from stageledger.plans.diagnostics import arrivals, causes, incidents, missingness, worklist
-from stageledger.sources.snapshots import read_latest_ledger
+from stageledger.defaults import DIAGNOSIS_START, P_CUTOFF
+from stageledger.plans.diagnostics import arrivals, causes, incidents, missingness, upload_loss, worklist
+from stageledger.sources.snapshots import load_snapshot, read_cells, read_latest_ledger
 from stageledger.workspace import scratch_folder
 
 
@@ -75,3 +77,11 @@ def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreported_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study and week, the exported records that the app never reported, and that the funnels therefore skip."""
     return arrivals.unreported_uploads(read_latest_ledger(spark, data_dir))
+
+
+def upload_loss_diagnosis(
+    spark: SparkSession, data_dir: str, start: datetime | None = DIAGNOSIS_START, end: datetime | None = None
+) -> DataFrame:
+    """The devices, app versions and assessments that lose completed work before the export."""
+    whole_ledger = load_snapshot(read_cells(spark, data_dir), unscored=())
+    return upload_loss.upload_loss_diagnosis(whole_ledger, missingness.Scope(start, end))

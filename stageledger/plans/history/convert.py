@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stageledger.defaults import FIRST_COMPARABLE_VERSION
+from stageledger.plans.history.trend import TREND_PART, trend_counts
 from stageledger.sources.ledger_csv import read_ledger_cells
 from stageledger.sources.schemas import TYPED_SNAPSHOT, ddl
 from stageledger.sources.snapshots import load_history
@@ -22,7 +23,7 @@ class TypedHistory:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._versions = VersionedFolder(spark, root, label="snapshot_version")
+        self.versions = VersionedFolder(spark, root, label="snapshot_version")
 
     def convert(self, csv_folders: Mapping[int, str], first_version: int = FIRST_COMPARABLE_VERSION) -> list[int]:
         """Convert the versions that the table lacks, each by its own header, and return their numbers.
@@ -30,21 +31,23 @@ class TypedHistory:
         Each version is finished on its own, so a run that stops loses only those that it was working on.
         """
         wanted = [number for number in sorted(csv_folders) if number >= first_version]
-        missing = [number for number in wanted if self._versions.find(number) is None]
+        missing = [number for number in wanted if self.versions.find(number) is None]
         side_by_side(self._spark, (partial(self._convert, number, csv_folders[number]) for number in missing))
         return missing
 
     def read(self) -> DataFrame:
         """The rows of all converted versions. A filter on `snapshot_version` reads only that version's files."""
         schema = StructType.fromDDL(ddl(TYPED_SNAPSHOT))
-        finished = list(self._versions.newest_first())
-        return self._versions.read(_PART, finished, schema) if finished else self._spark.createDataFrame([], schema)
+        finished = list(self.versions.newest_first())
+        return self.versions.read(_PART, finished, schema) if finished else self._spark.createDataFrame([], schema)
 
     def _convert(self, number: int, csv_folder: str) -> None:
-        draft = self._versions.draft(number)
+        draft = self.versions.draft(number)
         typed = load_history(read_ledger_cells(self._spark, csv_folder, number), number)
-        draft.write(_PART, typed.drop("snapshot_version"))
-        self._versions.commit(draft)
+        stored = self.versions.store(draft, _PART, typed.drop("snapshot_version"))
+        by_version = stored.groupBy(F.lit(number).cast("bigint").alias("snapshot_version"))
+        draft.write(TREND_PART, by_version.agg(*trend_counts()))
+        self.versions.commit(draft)
 
 
 def history_summary(history: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.plans.history import changes, drift, forecast, trend
+from stageledger.plans.history.archive import LedgerArchive
 from stageledger.sources.snapshots import load_history, load_snapshot, read_cells, stored_versions
+from stageledger.workspace import scratch_folder
 
 
 def snapshot_load(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
@@ -26,6 +28,15 @@ def record_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.record_recovery(*_history(spark, data_dir))
 
 
+def ledger_history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the earlier versions, add the latest, and give each run of versions in which a row stays unchanged."""
+    cells, archive = read_cells(spark, data_dir), LedgerArchive(spark, scratch_folder(spark, "archive"))
+    versions = stored_versions(cells, first=None)
+    archive.add(cells, versions[:-1])
+    archive.add(cells, versions)
+    return archive.spans()
+
+
 def snapshot_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full each column is in every stored version, flagged where a schema change makes that jump."""
     return drift.snapshot_column_drift(read_cells(spark, data_dir))

@@ -2,13 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageledger.defaults import FIRST_COMPARABLE_VERSION, TREND_CUTOFF
-from stageledger.functions.flags import stage_counts
 from stageledger.plans.dashboard.funnels import funnel_rows
 from stageledger.sources.snapshots import is_scorable, type_cells
+from stageledger.stages import COUNT_COLUMN
+
+TREND_PART = "trend_counts"
 
 
 def snapshot_trend(
@@ -26,20 +28,35 @@ def version_trend(
     The two values of `time_frame` are 'beginning' and the year of the cutoff. `as_of` dates a version by its latest
     start. A version without reported rows keeps its place in the trend, with zeros.
     """
+    per_version = history.where(F.col("snapshot_version") >= first_version).groupBy("snapshot_version")
+    return trend_of_counts(per_version.agg(*trend_counts(cutoff)), cutoff)
+
+
+def trend_counts(cutoff: datetime = TREND_CUTOFF) -> list[Column]:
+    """The aggregates, all whole numbers, that reduce one version to all that the trend needs of it.
+
+    A version never changes, so they are stored with it as its part `TREND_PART`.
+    """
     counted = is_scorable() & F.isnotnull("was_completed")
-    per_version = (
-        history.where(F.col("snapshot_version") >= first_version)
-        .withColumns({"counted": counted, "recent": F.col("started_on") > cutoff})
-        .groupBy("snapshot_version")
-        .agg(
-            F.expr("max(if(counted, started_on, NULL)) AS as_of"),
-            F.struct(*stage_counts("counted")).alias("all_time"),
-            F.struct(*stage_counts("counted AND recent")).alias("since_cutoff"),
-        )
+    frames = {"all": counted, "recent": counted & (F.col("started_on") > cutoff)}
+    counts = (
+        F.count_if(is_in & (F.col(stage) == 1)).alias(f"{frame}_{name}")
+        for frame, is_in in frames.items()
+        for stage, name in COUNT_COLUMN.items()
+    )
+    return [F.max(F.when(counted, F.unix_micros("started_on"))).alias("as_of_micros"), *counts]
+
+
+def trend_of_counts(counts: DataFrame, cutoff: datetime = TREND_CUTOFF) -> DataFrame:
+    """The rows of `version_trend`, from the `trend_counts` of each `snapshot_version`."""
+    frames = ", ".join(
+        f"'{label}', " + ", ".join(f"{frame}_{name}" for name in COUNT_COLUMN.values())
+        for label, frame in (("beginning", "all"), (cutoff.year, "recent"))
     )
-    keys = ["snapshot_version", "time_frame", "as_of"]
-    frames = per_version.selectExpr(
-        "*", f"stack(2, 'beginning', all_time, '{cutoff.year}', since_cutoff) AS (time_frame, counts)"
+    framed = counts.selectExpr(
+        "snapshot_version",
+        "timestamp_micros(as_of_micros) AS as_of",
+        f"stack(2, {frames}) AS (time_frame, {', '.join(COUNT_COLUMN.values())})",
     )
-    funnels = funnel_rows(frames.selectExpr(*keys, "counts.*"), keys)
+    funnels = funnel_rows(framed, ["snapshot_version", "time_frame", "as_of"])
     return funnels.selectExpr("snapshot_version", "time_frame", "stage", "as_of", "n", "pct")

@@ -1,7 +1,7 @@
 """A stored ledger that takes in late uploads and adherence rows without being rebuilt."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from stageledger.defaults import CONSENT_CUTOFF
 from stageledger.errors import VersionConflictError
-from stageledger.operators.joins import splittable_join
+from stageledger.operators.joins import salted_lookup
 from stageledger.plans.ledger.listings import counted_listings_of, stage_presence
 from stageledger.plans.ledger.participants import expected_of_accounts
 from stageledger.plans.ledger.reconcile import accounts_of, found_records, reconcile
 from stageledger.plans.ledger.uploads import last_per_record, last_uploads, usable
 from stageledger.sources.changelog import COMPACT_EVERY, ChangeLog, Store
+from stageledger.sources.pruning import clustered, only, shard_of, values_of
 from stageledger.sources.schemas import LEDGER, TABLES
 from stageledger.sources.tables import LedgerSources
 from stageledger.workspace import scratch_table, side_by_side
@@ -25,12 +26,15 @@ from stageledger.workspace import scratch_table, side_by_side
 _PAIR_UNIT = "concat(octet_length(instance_guid), ':', instance_guid, coalesce('=' || external_id, ''))"
 _RECORD_UNIT = "'record ' || record_id"
 
+# The tables that a merge looks rows up in, and the key by whose shard each is clustered.
+_LOOKUP_KEYS = {"expected": "unit", "uploads": "record_id", "unit_records": "unit", "presence": "record_id"}
+
 
 class IncrementalLedger:
-    """A ledger stored with the two sides that it was paired from.
+    """A ledger stored with the sides that it was paired from.
 
-    A merge scans the stored sides for the units that its arrivals touch, and pairs only those again. It stores their
-    new rows and a mark that withdraws their old ones, so what it writes grows with the arrivals, not with the ledger.
+    A merge reads only the shards of those sides that its arrivals touch, and pairs only the touched units again. It
+    stores their new rows and a mark that withdraws their old ones. So its cost follows the arrivals, not the ledger.
     The outcome is that of a full build, provided that the other sources are as they were at the creation.
     """
 
@@ -41,7 +45,8 @@ class IncrementalLedger:
         consent_cutoff: datetime | None = CONSENT_CUTOFF,
         compact_every: int = COMPACT_EVERY,
     ):
-        folds = {"expected": lambda rows: rows, "uploads": last_per_record, "ledger": _standing_rows}
+        folds = dict.fromkeys(_LOOKUP_KEYS, partial(clustered, column="shard"))
+        folds |= {"uploads": lambda rows: clustered(last_per_record(rows), "shard"), "ledger": _standing_rows}
         self._spark = spark
         self._tables = ChangeLog(spark, root, folds, compact_every)
         self._consent_cutoff = consent_cutoff
@@ -50,17 +55,22 @@ class IncrementalLedger:
         """Whether the ledger has been created."""
         return not self._tables.is_empty()
 
+    def version(self) -> int:
+        """1 for the ledger as created, and one more with each merge."""
+        return self._tables.batches.get().number + 1
+
     def read(self, columns: Sequence[str] = tuple(LEDGER)) -> DataFrame:
         """The stored ledger."""
         return self._tables.read("ledger").selectExpr(*columns)
 
     def create(self, sources: LedgerSources) -> None:
-        """Store the ledger of everything that has arrived so far."""
+        """Store the ledger of everything that has arrived so far. The studies' listings are read only now."""
         if self.exists():
             raise VersionConflictError(f"{self._tables.batches.root} already holds a ledger")
         with self._tables.batch(0) as store:
-            expected, uploads, listings = self._store_sides(store, sources)
-            records = scratch_table(found_records(usable(uploads), stage_presence(listings)), "records")
+            sides = self._store_sides(store, sources, lambda: stage_presence(counted_listings_of(sources)))
+            expected, uploads, presence = sides
+            records = scratch_table(found_records(usable(uploads), presence), "records")
             store("ledger", _new_rows(expected, records))
 
     def merge(self, arrivals: LedgerSources, delivery: str | None = None) -> bool:
@@ -73,48 +83,60 @@ class IncrementalLedger:
         if any(tag in batch.tags for batch in self._tables.batches.newest_first()):
             return False
 
-        with self._tables.batch(self._tables.batches.get().number + 1, [tag]) as store:
-            store("ledger", self._ledger_changes(*self._store_sides(store, arrivals)))
+        with self._tables.batch(self.version(), [tag]) as store:
+            unchanged = self._tables.changes("presence").drop("batch").limit(0)
+            expected, uploads, _ = self._store_sides(store, arrivals, lambda: unchanged)
+            store("ledger", self._ledger_changes(expected, uploads))
         return True
 
-    def _store_sides(self, store: Store, sources: LedgerSources) -> list[DataFrame]:
-        """Store the expected rows and each record's last upload, usable or not; return them and the listings."""
+    def _store_sides(self, store: Store, sources: LedgerSources, presence: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Store and return the expected rows, each record's last upload, usable or not, and the stages' flags."""
+
+        def keep(table: str, rows: DataFrame) -> DataFrame:
+            sharded = rows.withColumn("shard", shard_of(_LOOKUP_KEYS[table]))
+            return store(table, clustered(sharded, "shard")).drop("shard")
 
         def expected() -> DataFrame:
             accounts = accounts_of(sources, self._consent_cutoff)
-            return store("expected", expected_of_accounts(sources.adherence, accounts))
+            return keep("expected", _with_unit(expected_of_accounts(sources.adherence, accounts)))
 
         def uploads() -> DataFrame:
-            return store("uploads", last_uploads(sources.exports, sources.participant_versions, sources.studies))
+            stored = keep("uploads", last_uploads(sources.exports, sources.participant_versions, sources.studies))
+            keep("unit_records", _with_unit(usable(stored)).select("unit", "record_id"))
+            return stored
+
+        return side_by_side(self._spark, [expected, uploads, lambda: keep("presence", presence())])
 
-        return side_by_side(self._spark, [expected, uploads, partial(counted_listings_of, sources)])
+    def _look_up(self, keys: DataFrame, *tables: str) -> list[DataFrame]:
+        """The stored rows of each table that have one of the `keys`, a stored table of one column."""
+        shards = values_of(keys, shard_of(*keys.columns))
+        scans = (only(self._tables.changes(table), "shard", shards).drop("shard", "batch") for table in tables)
+        return [salted_lookup(rows, keys, keys.columns, ", ".join(rows.columns), "left_semi") for rows in scans]
 
-    def _ledger_changes(self, new_expected: DataFrame, new_uploads: DataFrame, listings: DataFrame) -> DataFrame:
+    def _ledger_changes(self, new_expected: DataFrame, new_uploads: DataFrame) -> DataFrame:
         """The marks that withdraw the touched units, and the rows that take their place."""
-        all_uploads = self._tables.changes("uploads").drop("batch").unionByName(new_uploads)
         new_ids = new_uploads.select("record_id")
-
+        (replaced,) = self._look_up(new_ids, "uploads")
         # An upload touches every unit that its record is or was in, and the record's own, where it may be an orphan.
         units = scratch_table(
-            _with_unit(usable(all_uploads.join(new_ids, "record_id", "left_semi")))
+            _with_unit(usable(replaced.unionByName(new_uploads)))
             .select("unit")
             .union(new_ids.selectExpr(_RECORD_UNIT))
-            .union(_with_unit(new_expected).select("unit").dropna())
+            .union(new_expected.select("unit").dropna())
             .distinct(),
             "units",
         )
-
-        def in_units(side: DataFrame) -> DataFrame:
-            return splittable_join(_with_unit(side), units, ["unit"], "left_semi").drop("unit")
+        old_expected, members = self._look_up(units, "expected", "unit_records")
 
         def records() -> DataFrame:
-            ids = scratch_table(in_units(all_uploads).select("record_id").union(new_ids).distinct(), "ids")
-            delivered = usable(last_per_record(all_uploads.join(ids, "record_id", "left_semi")))
-            presence = stage_presence(splittable_join(listings, ids, ["record_id"], "left_semi"))
-            return scratch_table(in_units(found_records(delivered, presence)), "records")
-
-        touched_expected = in_units(self._tables.read("expected")).unionByName(new_expected)
-        sides = side_by_side(self._spark, [partial(scratch_table, touched_expected, "expected"), records])
+            ids = scratch_table(members.select("record_id").union(new_ids).distinct(), "ids")
+            old_uploads, presence = self._look_up(ids, "uploads", "presence")
+            found = found_records(usable(last_per_record(old_uploads.unionByName(new_uploads))), presence)
+            # A record may have moved on to a unit that is not touched.
+            return salted_lookup(scratch_table(_with_unit(found), "records"), units, ["unit"], "record_id", "left_semi")
+
+        expected = partial(scratch_table, old_expected.unionByName(new_expected), "expected")
+        sides = side_by_side(self._spark, [expected, records])
         return _new_rows(*sides).unionByName(units.withColumn("withdraws", F.lit(True)), allowMissingColumns=True)
 
 
@@ -124,14 +146,16 @@ def _with_unit(rows: DataFrame) -> DataFrame:
 
 
 def _new_rows(expected: DataFrame, records: DataFrame) -> DataFrame:
-    return _with_unit(reconcile(expected, records)).withColumn("withdraws", F.lit(False))
+    return _with_unit(reconcile(expected.drop("unit"), records.drop("unit"))).withColumn("withdraws", F.lit(False))
 
 
 def _standing_rows(changes: DataFrame) -> DataFrame:
-    """The stored rows whose unit no later batch has withdrawn."""
+    """The stored rows whose unit no later batch has withdrawn. Rows without a unit stay out of the join."""
     withdrawn = changes.where("withdraws").groupBy("unit").agg(F.max("batch").alias("withdrawn_in"))
-    rows = splittable_join(changes.where("NOT withdraws"), withdrawn, ["unit"], "left")
-    return rows.where("withdrawn_in IS NULL OR withdrawn_in <= batch").drop("withdrawn_in")
+    in_units = changes.where("NOT withdraws AND unit IS NOT NULL")
+    rows = salted_lookup(in_units, scratch_table(withdrawn, "withdrawn"), ["unit"], "record_id, started_on", "left")
+    standing = rows.where("withdrawn_in IS NULL OR withdrawn_in <= batch").drop("withdrawn_in")
+    return standing.unionByName(changes.where("unit IS NULL"))
 
 
 def _fingerprint(arrivals: LedgerSources) -> str:

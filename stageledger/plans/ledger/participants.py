@@ -1,5 +1,6 @@
 """The expected side of the ledger: who shares data, and which work their apps have reported."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -53,10 +54,11 @@ def eligible_participants(accounts: DataFrame) -> DataFrame:
     return accounts.where("eligible").select("user_id", "study_id", "external_id")
 
 
-def expected_assessments(adherence: DataFrame, eligible: DataFrame) -> DataFrame:
+def expected_assessments(adherence: DataFrame, eligible: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The adherence rows of eligible participants in their primary study, typed and flagged. Repeats stay.
 
-    Work counts as completed when it has a finish time, even an unreadable one, and was not declined.
+    Work counts as completed when it has a finish time, even an unreadable one, and was not declined. `keep` names
+    further columns of `adherence` to pass on.
     """
     return salted_lookup(adherence, eligible, ["user_id", "study_id"], spread_by="started_on").select(
         "user_id",
@@ -68,10 +70,11 @@ def expected_assessments(adherence: DataFrame, eligible: DataFrame) -> DataFrame
         "client_time_zone",
         "declined",
         *(iso_time(name).alias(name) for name in _REPORTED_TIMES),
+        *keep,
     )
 
 
-def expected_of_accounts(adherence: DataFrame, accounts: DataFrame) -> DataFrame:
+def expected_of_accounts(adherence: DataFrame, accounts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The `expected_assessments` of the eligible ones among `accounts`."""
     # Stored, the participants have a known size. Spark overrates a join's, and might broadcast the reports instead.
-    return expected_assessments(adherence, scratch_table(eligible_participants(accounts), "eligible"))
+    return expected_assessments(adherence, scratch_table(eligible_participants(accounts), "eligible"), keep)

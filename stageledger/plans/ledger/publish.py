@@ -2,18 +2,22 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stageledger.defaults import CODE_REF, CONSENT_CUTOFF
 from stageledger.functions.flags import stage_counts
+from stageledger.plans.history.trend import TREND_PART, trend_counts
 from stageledger.plans.ledger.audit import ledger_counts, source_counts
+from stageledger.plans.ledger.fields import FIELDS_PART
 from stageledger.plans.ledger.lineage import build_inputs, write_lineage
 from stageledger.plans.ledger.reconcile import build_ledger
 from stageledger.sources.ledger_store import LedgerStore
+from stageledger.sources.schemas import ddl
 from stageledger.sources.tables import LedgerSources
-from stageledger.workspace import checkpoint, side_by_side
+from stageledger.workspace import checkpoint, side_by_side, small_table
 
 _log = logging.getLogger(__name__)
 
@@ -29,18 +33,19 @@ def publish_ledger(
     store: LedgerStore,
     code_ref: str = CODE_REF,
     consent_cutoff: datetime | None = CONSENT_CUTOFF,
+    all_fields: bool = False,
 ) -> int:
     """Publish the ledger of `sources` with its lineage and its control counts (part 'audit'); return its number.
 
-    The three become visible together. A run that stops earlier shows readers nothing, and the next run takes the
-    same number.
+    All parts become visible together. A run that stops earlier shows readers nothing, and the next run takes the
+    same number. `all_fields` keeps every further source column and client key.
     """
-    build = build_ledger(sources, consent_cutoff=consent_cutoff, ordered=True)
+    build = build_ledger(sources, consent_cutoff=consent_cutoff, ordered=True, all_fields=all_fields)
     draft = store.draft()
-    written = Observation()
+    written, trend = Observation(), Observation()
 
     def write_rows() -> None:
-        store.write_ledger(draft, build.ledger.observe(written, *ledger_counts()))
+        store.write_ledger(draft, build.ledger.observe(written, *ledger_counts()).observe(trend, *trend_counts()))
 
     def write_inputs() -> None:
         inputs = build_inputs(sources, build.lists, sources.exports, sources.participant_versions)
@@ -48,7 +53,10 @@ def publish_ledger(
 
     *_, counts = side_by_side(sources.spark, [write_rows, write_inputs, lambda: checkpoint(source_counts(build))])
     counts = counts.withColumns({name: F.expr(f"{rows}L") for name, rows in written.get.items()})
-    draft.write("audit", counts)
+    observed = {"snapshot_version": draft.number, **trend.get}
+    trend_row = small_table(sources.spark, [list(observed.values())], ddl(dict.fromkeys(observed, "bigint")))
+    parts = {"audit": counts, TREND_PART: trend_row} | ({FIELDS_PART: build.further_fields} if all_fields else {})
+    side_by_side(sources.spark, (partial(draft.write, *part) for part in parts.items()))
     store.commit(draft)
     if _log.isEnabledFor(logging.INFO):
         _log.info("Published ledger version %d: %s", draft.number, counts.first().asDict())

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.functions.client_info import CLIENT_FIELDS, with_client_fields
 from stageledger.functions.membership import first_membership, membership_count
-from stageledger.plans.ledger import audit, catalog, lineage, listings, participants, uploads
+from stageledger.plans.ledger import audit, catalog, fields, lineage, listings, participants, uploads
 from stageledger.plans.ledger.deny_list import refresh_deny_list
-from stageledger.plans.ledger.publish import run_ledger_build
+from stageledger.plans.ledger.publish import publish_ledger, run_ledger_build
 from stageledger.plans.ledger.reconcile import build_ledger
+from stageledger.sources.ledger_store import LedgerStore
 from stageledger.sources.tables import LedgerSources, StudySources, parse_score_lines, read_table, read_tables
 from stageledger.sources.versions import VersionedFolder
 from stageledger.stages import STAGES
@@ -19,6 +20,12 @@ def ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ledger_build(spark, data_dir, scratch_folder(spark, "ledger"))
 
 
+def ledger_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a ledger that keeps every source column and client key, and list each record's further fields."""
+    store = LedgerStore(spark, scratch_folder(spark, "ledger"))
+    return fields.field_values(store, publish_ledger(LedgerSources.read(spark, data_dir), store, all_fields=True))
+
+
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control counts of a ledger build, from participants through each source to the ledger."""
     return audit.control_counts(build_ledger(LedgerSources.read(spark, data_dir), STAGES))

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageledger.defaults import CONSENT_CUTOFF
 from stageledger.operators.joins import PAIRS_PER_TASK, SHARD, salted_full_join
+from stageledger.plans.ledger import fields
 from stageledger.plans.ledger.listings import all_listings, counted_listings, lists_of, stage_presence
 from stageledger.plans.ledger.participants import account_status, expected_of_accounts
 from stageledger.plans.ledger.uploads import delivered_uploads
@@ -26,13 +28,17 @@ EXPECTED_SIDE_WINS = ("study_id",)
 
 @dataclass(frozen=True)
 class LedgerBuild:
-    """A ledger, and the intermediate results that its lineage and control counts come from."""
+    """A ledger, and the intermediate results that its lineage and control counts come from.
+
+    `further_fields` describes the columns beyond the usual ones, if the build kept all fields.
+    """
 
     accounts: DataFrame
     lists: DataFrame
     expected: DataFrame
     records: DataFrame
     ledger: DataFrame
+    further_fields: DataFrame | None = None
 
 
 def accounts_of(sources: LedgerSources, consent_cutoff: datetime | None = CONSENT_CUTOFF) -> DataFrame:
@@ -71,7 +77,7 @@ def reconcile(
             return name
         return f"coalesce({name}, upload_{name})" if name in EXPECTED_SIDE_WINS else f"coalesce(upload_{name}, {name})"
 
-    names = in_ledger_order(name for name in paired.columns if name in LEDGER)
+    names = in_ledger_order(name for name in paired.columns if name in (*LEDGER, *fields.FIELD_MAPS))
     ledger = paired.selectExpr(*(f"{resolved(name)} AS {name}" for name in names), SHARD)
     if ordered:
         # The hash spreads rows that tie, such as orphans or the copies of one report, over several tasks.
@@ -85,26 +91,34 @@ def build_ledger(
     columns: Sequence[str] = tuple(LEDGER),
     consent_cutoff: datetime | None = CONSENT_CUTOFF,
     ordered: bool = False,
+    all_fields: bool = False,
 ) -> LedgerBuild:
     """Reconcile the sources into the completion ledger.
 
     The two sides are computed at the same time and stored, so whatever reads the ledger repeats only the last join.
-    Ask for fewer `columns`, and the others are neither read nor stored.
+    Ask for fewer `columns`, and the others are neither read nor stored. With `all_fields`, the ledger has all its
+    usual columns, and one more for every further source column and client key.
     """
-    wanted = {*PAIR_KEY, *columns}
+    wanted = {*LEDGER, *fields.FIELD_MAPS} if all_fields else {*PAIR_KEY, *columns}
 
     def stored(side: DataFrame, purpose: str) -> DataFrame:
         return scratch_table(side.selectExpr(*(name for name in side.columns if name in wanted)), purpose)
 
     def expected_side() -> tuple[DataFrame, DataFrame]:
         accounts = accounts_of(sources, consent_cutoff)
-        return accounts, stored(expected_of_accounts(sources.adherence, accounts), "expected")
+        expected = expected_of_accounts(fields.with_report_fields(sources.adherence), accounts, [fields.REPORT_FIELDS])
+        return accounts, stored(expected, "expected")
 
     def delivered_side() -> tuple[DataFrame, DataFrame]:
-        lists = lists_of(sources)
+        uploads = partial(delivered_uploads, sources.exports, sources.participant_versions, sources.studies)
+        lists, delivered = side_by_side(sources.spark, [partial(lists_of, sources), uploads])
+        if all_fields:
+            delivered = fields.with_upload_fields(delivered, sources.exports, sources.participant_versions)
         presence = stage_presence(counted_listings(all_listings(sources), lists))
-        delivered = delivered_uploads(sources.exports, sources.participant_versions, sources.studies)
         return lists, stored(found_records(delivered, presence), "records")
 
     (accounts, expected), (lists, records) = side_by_side(sources.spark, [expected_side, delivered_side])
-    return LedgerBuild(accounts, lists, expected, records, reconcile(expected, records, ordered).selectExpr(*columns))
+    ledger = reconcile(expected, records, ordered)
+    if all_fields:
+        return LedgerBuild(accounts, lists, expected, records, *fields.spread_fields(ledger, expected, records))
+    return LedgerBuild(accounts, lists, expected, records, ledger.selectExpr(*columns))

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any store that Spark can reach."""
 
+import csv
 import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -47,22 +49,20 @@ class FileSystem:
         """The bytes in a file, given by its escaped URI as in `DataFrame.inputFiles`."""
         return self._files.getFileStatus(self._path(self._jvm.java.net.URI(uri))).getLen()
 
-    def first_line(self, file: str) -> str:
-        """The first line of a UTF-8 file, without a byte order mark; empty for an empty file."""
-        io = self._jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(self._files.open(self._path(file)), "UTF-8"))
-        try:
-            return (reader.readLine() or "").removeprefix("\ufeff")
-        finally:
-            reader.close()
+    def csv_header(self, file: str) -> list[str]:
+        """The fields of the first record of a UTF-8 file, plain or compressed; none for an empty file."""
+        path, io = self._path(file), self._jvm.java.io
+        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._files.getConf()).getCodec(path)
+        with closing(self._files.open(path)) as raw:
+            stream = codec.createInputStream(raw) if codec else raw
+            with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as reader:
+                lines = (line.removeprefix("\ufeff") + "\n" for line in iter(reader.readLine, None))
+                return next(csv.reader(lines), [])
 
     def write(self, file: str, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
-        stream = self._files.create(self._path(file), False)
-        try:
+        with closing(self._files.create(self._path(file), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
     def touch(self, file: str) -> None:
         """Create an empty file, which appears at once or not at all. Fails if it exists."""

@@ -1,6 +1,5 @@
 """Inputs in the form in which their systems deliver them: JSON feeds, per-study datasets and score files."""
 
-import csv
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial, reduce
@@ -16,6 +15,8 @@ from stageledger.workspace import side_by_side, small_table
 # The datasets that list a study's records, the current layout before the legacy one.
 METADATA_DATASETS = ("dataset_archivemetadata_v1", "dataset_metadata")
 
+SCORE_ID = {"record_id": SCORE_KEY}
+
 _FIRST_LINES = 1_000
 
 
@@ -59,29 +60,29 @@ def read_study_datasets(spark: SparkSession, root: str, catalog: DataFrame) -> D
     return rows.select(_folder_value("folder_id"), _folder_value("dataset_name"), "recordid")
 
 
-def read_score_files(spark: SparkSession, root: str, catalog: DataFrame, multi_line: bool = False) -> DataFrame:
-    """The `file_id` and `record_id` of every line of the studies' score files, kept in ``root/file_id=…``.
+def read_score_files(
+    spark: SparkSession, root: str, catalog: DataFrame, multi_line: bool = True, fields: Mapping[str, str] = SCORE_ID
+) -> DataFrame:
+    """The `file_id` and the text `fields` of every record of the studies' score files, kept in ``root/file_id=…``.
 
-    Spark binds CSV columns by position, so files are scanned together only when their headers have the key in the
-    same place. A file without the key gives null ids. `multi_line` allows line breaks inside quoted fields, at the
-    price that a file is no longer split among tasks.
+    `fields` maps each column to its name in the headers, and a file that lacks a name gives nulls. Files may be
+    compressed. Spark binds CSV columns by position, so files are scanned together only when their headers have the
+    fields in the same places. Quoted fields may hold line breaks, which keeps a file from being split among tasks;
+    turn `multi_line` off only for files that are known to have none.
     """
     files = FileSystem(spark, root)
     folders = _catalogued(files.partitions(root, "file_id"), catalog, "score_file_id")
     paths = [path for folder in folders for path in files.data_files(folder)]
-    paths_by_place = defaultdict(list)
-    for path, header in zip(paths, side_by_side(spark, (partial(files.first_line, path) for path in paths))):
-        names = next(csv.reader([header]), [])
-        paths_by_place[names.index(SCORE_KEY) if SCORE_KEY in names else None].append(path)
-
-    scans = []
-    for place, alike in paths_by_place.items():
-        schema = ", ".join(f"field_{index} string" for index in range((place or 0) + 1))
-        lines = spark.read.schema(schema).csv(alike, header=True, escape='"', multiLine=multi_line)
-        key = "string(NULL)" if place is None else f"field_{place}"
-        scans.append(lines.select(_folder_value("file_id"), F.expr(f"{key} AS record_id")))
-    if not scans:
-        return small_table(spark, [], "file_id string, record_id string")
+    paths_by_layout = defaultdict(list)
+    for path, header in zip(paths, side_by_side(spark, (partial(files.csv_header, path) for path in paths))):
+        paths_by_layout[tuple(header.index(name) if name in header else None for name in fields.values())].append(path)
+
+    scans = [small_table(spark, [], ddl(dict.fromkeys(["file_id", *fields], "string")))]
+    for places, alike in paths_by_layout.items():
+        schema = ", ".join(f"field_{index} string" for index in range(max(place or 0 for place in places) + 1))
+        records = spark.read.schema(schema).csv(alike, header=True, escape='"', multiLine=multi_line)
+        values = (F.expr("string(NULL)" if place is None else f"field_{place}") for place in places)
+        scans.append(records.select(_folder_value("file_id"), *values))
     return reduce(DataFrame.union, scans)
 
 

@@ -1,6 +1,5 @@
 """The ledger's CSV form. Commas, quotes, line breaks, outer spaces and empty text all survive it."""
 
-import csv
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +35,7 @@ def read_ledger_csv(spark: SparkSession, path: str, columns: Columns = LEDGER) -
     """Read a CSV ledger with a declared schema. A header or a line that does not fit stops the job."""
     # By default a quoted empty cell is null too. With a null word that no cell holds, only unquoted ones are.
     options = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(ddl(columns)).options(**_DIALECT, **options).csv(path)
+    return spark.read.schema(ddl(columns)).options(**_DIALECT, **options).csv(path, maxColumns=2 * len(columns))
 
 
 def find_csv_versions(spark: SparkSession, root: str) -> dict[int, str]:
@@ -44,13 +43,21 @@ def find_csv_versions(spark: SparkSession, root: str) -> dict[int, str]:
     return {int(number): path for number, path in FileSystem(spark, root).partitions(root, "version").items()}
 
 
-def read_ledger_cells(spark: SparkSession, path: str, version: int) -> DataFrame:
-    """Read the CSV files in a folder by their own header, old or current, as rows of `ledger_snapshots`."""
+def read_ledger_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the CSV files in a folder."""
     files = FileSystem(spark, path)
-    first_line = next(filter(None, map(files.first_line, files.data_files(path))), None)
-    if first_line is None:
-        raise SchemaError(f"Ledger version {version} has no CSV header in {path}")
-    header = next(csv.reader([first_line]))
+    header = next(filter(None, map(files.csv_header, files.data_files(path))), None)
+    if header is None:
+        raise SchemaError(f"There is no CSV header in {path}")
+    return header
+
+
+def read_ledger_cells(spark: SparkSession, path: str, version: int, all_columns: bool = False) -> DataFrame:
+    """Read the CSV files in a folder by their own header, old or current, as rows of `ledger_snapshots`.
+
+    With `all_columns`, those that the table does not have follow.
+    """
+    header = read_ledger_header(spark, path)
     found = {*header, *_EVENT_TIME_NAMES} if set(header) & set(_EVENT_TIME_NAMES) else header
     require_columns(f"Ledger version {version}", found, SNAPSHOT_COLUMNS)
 
@@ -58,4 +65,5 @@ def read_ledger_cells(spark: SparkSession, path: str, version: int) -> DataFrame
     # Taken straight from the scan, a line's id is the same when a task runs again.
     added |= {"line_id": F.monotonically_increasing_id(), "snapshot_version": F.lit(version).cast("bigint")}
     cells = read_ledger_csv(spark, path, dict.fromkeys(header, "string"))
-    return cells.withColumns(added).select(*TABLES["ledger_snapshots"])
+    others = [name for name in header if all_columns and name not in TABLES["ledger_snapshots"]]
+    return cells.withColumns(added).select(*TABLES["ledger_snapshots"], *others)

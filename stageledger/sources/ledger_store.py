@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageledger.sources.ledger_csv import read_ledger_cells, read_ledger_csv, write_ledger_csv
+from stageledger.sources.ledger_csv import read_ledger_cells, read_ledger_csv, read_ledger_header, write_ledger_csv
+from stageledger.sources.schemas import LEDGER, require_columns
 from stageledger.sources.versions import Version, VersionedFolder
 
 _PART = "ledger"
@@ -19,8 +20,11 @@ class LedgerStore(VersionedFolder):
         write_ledger_csv(ordered, draft.part(_PART))
 
     def ledger(self, version: int | None = None) -> DataFrame:
-        """The typed rows of one version, the latest by default."""
-        return read_ledger_csv(self.spark, self.get(version).part(_PART))
+        """The typed rows of one version, the latest by default. Any further columns that it has are text."""
+        path = self.get(version).part(_PART)
+        header = read_ledger_header(self.spark, path)
+        require_columns(f"The ledger in {path}", header, LEDGER)
+        return read_ledger_csv(self.spark, path, {name: LEDGER.get(name, "string") for name in header})
 
     def csv_folders(self) -> dict[int, str]:
         """Where the CSV files of each finished version are."""
@@ -36,7 +40,7 @@ class LedgerStore(VersionedFolder):
         """The typed rows of all finished versions, with their `ledger_version`."""
         self.get()
         versions = (
-            read_ledger_csv(self.spark, path).withColumn("ledger_version", F.lit(number).cast("bigint"))
-            for number, path in self.csv_folders().items()
+            self.ledger(number).select(*LEDGER, F.lit(number).cast("bigint").alias("ledger_version"))
+            for number in self.csv_folders()
         )
         return reduce(DataFrame.union, versions)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stageledger.defaults import FIRST_COMPARABLE_VERSION, UNSCORED_ASSESSMENTS
 from stageledger.errors import UnknownVersionError
 from stageledger.functions.times import iso_time
-from stageledger.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_TIMES, checked
+from stageledger.sources.schemas import SNAPSHOT_TIMES, TYPED_SNAPSHOT, checked, require_columns
 from stageledger.sources.tables import read_table
 from stageledger.stages import DELIVERY_STAGES
 
@@ -18,8 +18,15 @@ def is_scorable(unscored: Sequence[str] = UNSCORED_ASSESSMENTS) -> Column:
     return ~F.coalesce(F.col("assessment_id").isin(*unscored), F.lit(False))
 
 
-def type_cells(cells: DataFrame) -> DataFrame:
-    """Read the flags and times of stored cells, in batch or as a stream. All other text stays as it is."""
+def type_cells(cells: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Read the flags and times of stored cells, in batch or as a stream. All other text stays as it is.
+
+    Of any other columns, only the `further` ones are kept. Rows that are typed already need no reading, so every
+    function of this module takes those too.
+    """
+    if dict(cells.dtypes).get("in_parent") == "int":
+        require_columns("The typed ledger", cells.columns, [*TYPED_SNAPSHOT, *further])
+        return cells.selectExpr(*TYPED_SNAPSHOT, *further)
     # A flag was stored as '1.0' whenever its column had a gap, and as '1' otherwise.
     is_set = "IN ('1', '1.0')"
     typed = {stage: F.expr(f"if({stage} {is_set}, 1, 0)") for stage in DELIVERY_STAGES}
@@ -31,14 +38,14 @@ def type_cells(cells: DataFrame) -> DataFrame:
         checked(cells, "ledger_snapshots")
         .withColumn("event_timestamp", F.expr("coalesce(event_timestamp_x, event_timestamp)"))
         .withColumns(typed)
-        .selectExpr("line_id", "snapshot_version", *SNAPSHOT_COLUMNS)
+        .selectExpr(*TYPED_SNAPSHOT, *further)
     )
 
 
-def stored_versions(cells: DataFrame, first: int = FIRST_COMPARABLE_VERSION) -> list[int]:
-    """The version numbers from `first` up, in order. There is one per past run of the build."""
-    numbers = cells.select("snapshot_version").where(F.col("snapshot_version") >= first).distinct()
-    return sorted(row.snapshot_version for row in numbers.collect())
+def stored_versions(cells: DataFrame, first: int | None = FIRST_COMPARABLE_VERSION) -> list[int]:
+    """The version numbers from `first` up, or all of them, in order. There is one per past run of the build."""
+    numbers = (number for (number,) in cells.select("snapshot_version").distinct().collect())
+    return sorted(number for number in numbers if first is None or number >= first)
 
 
 def resolve_version(cells: DataFrame, version: int | None = None) -> int | None:
@@ -59,7 +66,8 @@ def load_snapshot(
     cells: DataFrame, version: int | None = None, unscored: Sequence[str] = UNSCORED_ASSESSMENTS
 ) -> DataFrame:
     """One ledger version, the latest by default. An unknown version or a missing column is an error."""
-    return load_version(cells, resolve_version(checked(cells, "ledger_snapshots"), version), unscored)
+    require_columns("ledger_snapshots", cells.columns, ["snapshot_version"])
+    return load_version(cells, resolve_version(cells, version), unscored)
 
 
 def load_history(

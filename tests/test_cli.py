@@ -7,8 +7,12 @@ import pytest
 from stageledger.cli import main
 from stageledger.plans.dashboard.refresh import read_panel
 from stageledger.plans.history.convert import TypedHistory
+from stageledger.plans.history.trend import snapshot_trend
+from stageledger.plans.ledger.deny_list import refresh_deny_list
+from stageledger.plans.ledger.participants import CONSENT_TABLES
 from stageledger.registry import QUERIES
-from tests.support import assert_same_rows, by_sql
+from stageledger.sources.tables import read_tables
+from tests.support import assert_same_rows, by_sql, tuples
 
 
 @pytest.fixture
@@ -35,11 +39,31 @@ def test_from_sources_to_dashboard(spark, run, awkward_dir, tmp_path):
     assert_same_rows(read_panel(spark, report, "report"), by_sql("adherence_report", awkward_dir))
     run("convert-history", "--csv", store, "--output", history)
     assert TypedHistory(spark, history).read().count() == read_panel(spark, dashboard, "presence_timeline").count()
+    run("dashboard", "--store", history, "--output", dashboard)
+    assert_same_rows(read_panel(spark, dashboard, "completion_funnel").drop("caption"), funnel)
+    assert_same_rows(read_panel(spark, dashboard, "snapshot_trend"), trend.where("snapshot_version = 13"))
+    assert_same_rows(snapshot_trend(TypedHistory(spark, history).read()), trend.where("snapshot_version = 13"))
+    assert "versions: 13." in run("archive", "--store", store, "--output", tmp_path / "archive")
+
+
+def test_a_merge_takes_the_stored_deny_list_and_feeds_the_dashboard(spark, run, awkward_dir, empty_dir, tmp_path):
+    deny_list, store, dashboard = (str(tmp_path / name) for name in "abc")
+    *tables, _ = read_tables(spark, awkward_dir, *CONSENT_TABLES)
+    refresh_deny_list(*tables, seed_list=tables[1], root=deny_list)
+    run("merge", "--arrivals", empty_dir, "--output", store, "--deny-list", deny_list)
+    assert store in run("dashboard", "--store", store, "--output", dashboard)
+
+    # Everyone has opted out, so what is left is one unreported row per record.
+    records = by_sql("ledger_build", awkward_dir).to_pandas().query("assessment_id != 'fnamea'")["record_id"].nunique()
+    timeline = read_panel(spark, dashboard, "presence_timeline")
+    assert tuples(timeline.groupBy("was_completed").count()) == [(None, records)]
+    assert "no finished ledger" in run("dashboard", "--store", tmp_path / "none", "--output", dashboard, status=1)
 
 
 def test_drill_downs(run, tmp_path):
     assert "phone2" in run("diagnose", "--output", tmp_path / "a", "--stage", "in_scores", "--start", "2022-01-01")
     assert "s.2" in run("sessions", "--study", "alpha", "--version", 9)
+    assert "|beta" not in run("presence", "--study", "alpha")
     assert "in_parquet" in run("worklist", "--output", tmp_path / "b")
     assert "bad_client_info" in run("validate", "--output", tmp_path / "c")
     assert "was_completed" in run("query", "completion_funnel", "--output", tmp_path / "d")

@@ -5,7 +5,9 @@ from itertools import pairwise
 
 import pytest
 
+from stageledger.errors import UnknownVersionError, VersionConflictError
 from stageledger.plans.history import changes, forecast
+from stageledger.plans.history.archive import LedgerArchive
 from stageledger.sources.snapshots import load_history, read_cells, stored_versions
 from stageledger.stages import DELIVERY_STAGES
 from tests.support import as_pandas, by_sql, ledger_of, tuples
@@ -29,6 +31,20 @@ def test_changes_over_a_long_history(spark):
     ]
 
 
+def test_the_archive_holds_unchanged_rows_once_and_gives_back_any_version(spark, tmp_path):
+    held = {2: "aabc", 3: "aac", 7: "abc", 8: "abd"}
+    history = ledger_of(spark, [{"snapshot_version": v, "record_id": record} for v in held for record in held[v]])
+    archive = LedgerArchive(spark, str(tmp_path))
+    assert [archive.add(history, versions) for versions in ([2, 3], [3, 7], [8], [8])] == [[2, 3], [7], [8], []]
+    spans = sorted(tuples(archive.spans().select("record_id", "first_version", "last_version", "copies")))
+    assert spans == [("a", 2, 3, 2), ("a", 7, 8, 1), ("b", 2, 2, 1), ("b", 7, 8, 1), ("c", 2, 7, 1), ("d", 8, 8, 1)]
+    assert {v: "".join(sorted(row.record_id for row in archive.contents(v).collect())) for v in held} == held
+    with pytest.raises(VersionConflictError):
+        archive.add(history, [5])
+    with pytest.raises(UnknownVersionError):
+        archive.contents(5)
+
+
 def test_the_forecast_finds_a_known_outcome(spark):
     draw, rows, scored_in_the_end = random.Random(1), [], {}
     for study, late_share in (("patient", 0.8), ("broken", 0.0), ("complete", None)):

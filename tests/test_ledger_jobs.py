@@ -2,22 +2,27 @@
 
 import csv
 import random
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stageledger.errors import SchemaError, VersionConflictError
+from stageledger.plans.diagnostics.missingness import Scope, missingness_diagnosis
 from stageledger.plans.ledger.deny_list import refresh_deny_list
+from stageledger.plans.ledger.fields import field_values
 from stageledger.plans.ledger.incremental import IncrementalLedger
 from stageledger.plans.ledger.lineage import read_lineage, record_lineage
 from stageledger.plans.ledger.participants import CONSENT_TABLES, account_status
 from stageledger.plans.ledger.publish import publish_ledger, run_ledger_build, version_counts
 from stageledger.plans.ledger.reconcile import build_ledger, reconcile
 from stageledger.plans.quality.validation import VALIDATED_TABLES, validate_sources
+from stageledger.plans.stores import open_ledger
 from stageledger.sources.ledger_store import LedgerStore
-from stageledger.sources.schemas import LEADING_COLUMNS, TABLES
+from stageledger.sources.schemas import LEADING_COLUMNS, LEDGER, TABLES
 from stageledger.sources.tables import LedgerSources, read_tables
 from stageledger.sources.versions import VersionedFolder
 from tests import made_up_tables
@@ -99,6 +104,46 @@ def test_merging_deliveries_equals_a_full_build(spark, awkward_dir, tmp_path):
     assert file_contents(tmp_path) == stored
 
 
+def test_a_merge_reads_only_the_touched_shards_and_no_listings(spark, awkward_dir, tmp_path, monkeypatch, capsys):
+    sources, ledger = LedgerSources.read(spark, awkward_dir), IncrementalLedger(spark, str(tmp_path))
+    is_late = F.col("row_id") == by_sql("delivered_uploads", awkward_dir)["row_id"].sort()[0].as_py()
+    ledger.create(replace(sources, exports=sources.exports.where(~is_late)))
+
+    def explain_and_write(writer, path, write=DataFrameWriter.parquet, **options):
+        writer._df.explain("formatted")
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    late = replace(sources, exports=sources.exports.where(is_late), adherence=sources.adherence.limit(0))
+    ledger.merge(replace(late, study_view_records=None, parquet_records=None, score_records=None))
+    scans = re.findall(r"/batch=0/run=[^/]*/part=(\w+)\]\n(?:PartitionFilters.*\n)?(.*)", capsys.readouterr().out)
+    assert {table for table, _ in scans} == {"expected", "uploads", "unit_records", "presence"}
+    assert all(re.search(r"PushedFilters:.*(In|EqualTo)\(shard,", filters) for _, filters in scans)
+    assert_same_rows(ledger.read(), by_sql("ledger_build", awkward_dir))
+
+
+def test_new_columns_and_client_keys_are_stored_and_can_be_diagnosed(spark, sample_dir, tmp_path):
+    sources, store = LedgerSources.read(spark, sample_dir), LedgerStore(spark, str(tmp_path))
+    # Made-up fields: one that tells which records are unscored, and some whose names would clash.
+    is_scored = F.col("record_id").isin(by_sql("score_keys", sample_dir)["record_id"].to_pylist())
+    sent = '{"net":{"kind":"5G"},"timeZone":"x","a":1,"A":[true],'
+    exports = sources.exports.withColumn("client_info", F.regexp_replace("client_info", r"^\{", sent))
+    exports = exports.withColumn("CDN.edge", F.when(is_scored, "good").otherwise("bad"))
+    adherence = sources.adherence.withColumn("seen_at", F.timestamp_seconds(F.lit(1)))
+    publish_ledger(replace(sources, exports=exports, adherence=adherence), store, all_fields=True)
+
+    stored = store.ledger()
+    assert stored.columns == [*LEADING_COLUMNS, *sorted(stored.columns[len(LEADING_COLUMNS) :])]
+    assert_same_rows(stored.select(*LEDGER), by_sql("ledger_build", sample_dir))
+    assert set(tuples(field_values(store).select("source", "field", "field_value"))) >= {
+        *(("client", "net.kind", "5G"), ("client", "timeZone", "x"), ("client", "a", "1"), ("client", "A", "[true]")),
+        *(("exports", "CDN.edge", "bad"), ("adherence", "seen_at", "1970-01-01 00:00:01.000000+00:00")),
+    }
+    scope = Scope(stages=["in_scores"], variables=["exports_cdn_edge", "client_net_kind"])
+    odds = missingness_diagnosis(open_ledger(spark, str(tmp_path)).rows, scope).select("variable", "category", "odds")
+    assert set(tuples(odds)) == {("exports_cdn_edge", "bad", None), ("exports_cdn_edge", "good", 0)}
+
+
 def test_a_version_is_recorded_in_the_lineage_once(spark, tmp_path):
     table = VersionedFolder(spark, str(tmp_path))
     for version in (4, 4, 5):

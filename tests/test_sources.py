@@ -1,7 +1,10 @@
 """Reading tables, landed files and stored ledger versions. All rows here are made up for the test."""
 
+import gzip
 import json
+from datetime import date
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,8 +14,9 @@ import pytest
 
 from stageledger.errors import SchemaError, UnknownVersionError
 from stageledger.plans.history.convert import TypedHistory, history_summary
-from stageledger.plans.ledger.landed import read_landing_zone
+from stageledger.plans.ledger.landed import keys_from_score_files, read_landing_zone
 from stageledger.plans.ledger.reconcile import build_ledger
+from stageledger.plans.ledger.scores import load_score_table
 from stageledger.sources.landed import METADATA_DATASETS, read_json_feed, read_score_files, read_study_datasets
 from stageledger.sources.ledger_csv import find_csv_versions
 from stageledger.sources.schemas import checked
@@ -92,6 +96,27 @@ def test_each_score_file_is_read_by_its_own_header(spark, tmp_path):
     assert set(tuples(records)) == {("first", "r1"), ("last", "r2"), ("last", None), ("keyless", None)}
 
 
+def test_score_files_with_quoted_line_breaks_and_compression(spark, awkward_dir, tmp_path):
+    made_up_tables.land(made_up_tables.awkward_rows(seed=1) | {"score_lines": []}, tmp_path)
+    file_id = by_sql("study_asset_catalog", awkward_dir)["score_file_id"].drop_null().sort()[0].as_py()
+    folder = tmp_path / "scores" / f"file_id={quote(file_id, safe='')}"
+    put(folder / "a.csv", 'remark,recordid,score\n"line one\nline two, more",r1,1.5\n" x ",r1,NaN\nno id,,2\n')
+    zipped = '"two\nlines",scored_on,"recordid"\nx,2023-02-28,r2\nx,2023-02-30,r3\nx,2023,r4\n'
+    (folder / "b.csv.gz").write_bytes(gzip.compress(zipped.encode()))
+
+    inputs = str(tmp_path / "scores"), *(read_table(spark, awkward_dir, name) for name in ("studies", "assets"))
+    assert sorted(tuples(keys_from_score_files(*inputs))) == [("r1", 1, 2), ("r2", 1, 1), ("r3", 1, 1), ("r4", 1, 1)]
+    ledger = build_ledger(read_landing_zone(spark, awkward_dir, str(tmp_path)), ["record_id", "in_scores"]).ledger
+    assert set(tuples(ledger.where("in_scores = 1"))) == {(f"r{number}", 1) for number in range(1, 5)}
+    assert set(tuples(load_score_table(*inputs, str(tmp_path / "table")).drop("file_id", "assessment_id"))) == {
+        ("r1", 1.5, None, "line one\nline two, more"),
+        ("r1", None, None, " x "),
+        ("r2", None, date(2023, 2, 28), None),
+        ("r3", None, None, None),
+        ("r4", None, None, None),
+    }
+
+
 def test_landed_files_give_the_same_ledger_as_tables(spark, awkward_dir, tmp_path):
     made_up_tables.land(made_up_tables.awkward_rows(seed=1), tmp_path)
     sources = read_landing_zone(spark, awkward_dir, str(tmp_path))
