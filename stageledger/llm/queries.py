@@ -27,9 +27,9 @@ def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read(spark, sf_dir, "labels").where(~is_held_out())
 
 
-def written_tokens(docs: DataFrame) -> DataFrame:
-    """Write `docs` as token files in the shared folder, and describe each document as it is read back from them."""
-    folder = scratch_folder(docs.sparkSession, "token-files")
+def written_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write `docs` as token files, by default in the shared folder, and describe each as it is read back from them."""
+    folder = folder or scratch_folder(docs.sparkSession, "token-files")
     write_token_files(docs, folder, settings.vocabulary_file(), settings.END_OF_DOCUMENT)
     read_back = read_token_files(docs.sparkSession, folder, packed=True)
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
