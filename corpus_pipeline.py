@@ -5,15 +5,19 @@ but the last return rows of `docs` with all their columns, whatever these are ca
 null id, language or source is a value like any other, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.llm import settings
 from stageledger.llm.decontamination import drop_contaminated
-from stageledger.llm.jobs import stored
+from stageledger.llm.jobs import Steps, stored
 from stageledger.llm.mixing import mix_documents
 from stageledger.llm.near_duplicates import drop_near_duplicates
 from stageledger.llm.queries import read, training_labels, written_tokens
 from stageledger.llm.toxicity import drop_toxic
+from stageledger.session import build_session
+from stageledger.workspace import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, settings.SOURCE_WEIGHTS)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None) -> DataFrame:
     """Write the token files, repeats included, and return each row's place, length and checksum in them."""
-    return written_tokens(docs)
+    return written_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -50,9 +54,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the `documents` of a folder through all stages. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Take the `documents` of a folder through all stages. Each result is written as Parquet and read again.
+
+    The token files go to `token_dir`, by default a new place in the shared folder. Only they and the result are kept.
+    """
+    *preparing, (last_name, write) = STAGES
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    with Steps() as steps:
+        for name, stage in preparing:
+            docs = steps.table(stage(spark, docs, sf_dir), name)
+        return stored(write(spark, docs, sf_dir, token_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to binary token files.")
+    parser.add_argument("--tables", required=True, help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    args = parser.parse_args()
+    with scratch_scope():
+        written = run(build_session("corpus pipeline"), args.tables, args.output)
+        written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
