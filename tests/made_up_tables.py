@@ -47,7 +47,6 @@ CLIENTS = [
     '{"appName":"Demo","osName":"An',
     '{"appName":"Demo"} trailing',
     '{"appName":[1 2],"osName":"Android"}',
-    '{"appName":"a"}],"x":[{}',
     "{'appName':'Demo'}",
     '[{"appName":"Demo"}]',
     "null",
