@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageledger.operators.joins import salted_lookup
+from stageledger.operators.joins import salted_lookup, splittable_join
 from stageledger.workspace import scratch_table
 
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = scratch_table(_collapse_batches(links), "links")
         if _is_settled(links):
             return links
-        links = _small_star(scratch_table(_large_star(links), "links"))
+        links = _small_star(_large_star(links))
 
 
 def _least_root(links: DataFrame, key: str) -> DataFrame:
@@ -40,8 +40,11 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Where a node points at several, keep the least, and point the others at it."""
-    compared = salted_lookup(links, _least_root(links, "node"), ["node"], spread_by="root")
+    """Where a node points at several, keep the least, and point the others at it.
+
+    Only a root can be a hub. After `_collapse_batches`, a node has at most one link from each batch.
+    """
+    compared = splittable_join(links, _least_root(links, "node"), ["node"])
     return compared.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
