@@ -5,10 +5,12 @@ import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import partial
+from importlib.util import find_spec
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,12 +98,12 @@ def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
 
 
 def _equip_executors(spark: SparkSession) -> None:
-    """Send this library to the executors once, so that it need not be installed on them."""
+    """Send this library to the executors, once, unless they can import it already."""
     with _equipping:
         if spark.sparkContext in _equipped_contexts:
             return
         package = Path(__file__).resolve().parents[1]
-        if package.is_dir():
+        if not _executors_have(spark, package.name):
             archive = io.BytesIO()
             with zipfile.ZipFile(archive, "w") as files:
                 for module in sorted(package.rglob("*.py")):
@@ -111,3 +113,10 @@ def _equip_executors(spark: SparkSession) -> None:
             store.write(target, archive.getvalue())
             spark.sparkContext.addPyFile(store.uri(target))
         _equipped_contexts.add(spark.sparkContext)
+
+
+def _executors_have(spark: SparkSession, package: str) -> bool:
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"found": [find_spec(package) is not None]}) for _ in batches)
+
+    return spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found
