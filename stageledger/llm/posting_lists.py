@@ -31,7 +31,7 @@ class Layout:
 
     list_size: int = 128
     sample_per_list: int = 32
-    sample_values: int = 1 << 24
+    sample_values: int = 1 << 23
     replicas: int = 4
     closure: float = 1.5
     shard_size: int = 1_024
