@@ -7,19 +7,20 @@ import pytest
 
 from stageledger.session import build_session
 from tests import made_up_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
-    settings = {
+    overrides = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("stageledger tests", settings)
+    session = build_session("stageledger tests", overrides)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -46,3 +47,11 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Both sets of tables that have rows, in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def salted(spark, monkeypatch):
+    """No table is broadcast by size, and a key with a few rows already counts as hot."""
+    monkeypatch.setattr("stageledger.operators.joins.ROWS_PER_SHARD", 5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

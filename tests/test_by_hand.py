@@ -12,7 +12,7 @@ from stageledger.plans.history.drift import snapshot_column_drift
 from stageledger.registry import QUERIES
 from stageledger.sources.schemas import TABLES
 from tests import made_up_tables
-from tests.support import assert_same_rows, by_sql, frame, ledger_of, settings, tuples, utc
+from tests.support import assert_same_rows, by_sql, frame, ledger_of, tuples, utc
 
 NOON = utc("2023-07-31 12:00")
 
@@ -226,10 +226,8 @@ def test_lost_work_borrows_the_nearest_device_and_its_instances_assessment(spark
     ]
 
 
-def test_upload_losses_match_their_sql(spark, data_dir, monkeypatch):
-    monkeypatch.setattr("stageledger.operators.joins.ROWS_PER_SHARD", 5)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        diagnosis = queries.upload_loss_diagnosis(spark, data_dir).toArrow()
+def test_upload_losses_match_their_sql(spark, salted, data_dir):
+    diagnosis = queries.upload_loss_diagnosis(spark, data_dir).toArrow()
     assert_same_rows(diagnosis.drop_columns("p_value"), by_sql("upload_loss_counts", data_dir))
 
     # With three categories, the upper tail of the statistic has a closed form.

@@ -85,7 +85,7 @@ def test_salting_hot_pairs_changes_no_ledger_row(spark, awkward_dir):
     assert_same_rows(reconcile(build.expected, build.records, pairs_per_task=3), by_sql("ledger_build", awkward_dir))
 
 
-def test_merging_deliveries_equals_a_full_build(spark, awkward_dir, tmp_path):
+def test_merging_deliveries_equals_a_full_build(spark, salted, awkward_dir, tmp_path):
     sources, rows = LedgerSources.read(spark, awkward_dir), made_up_tables.awkward_rows(seed=1)
     shuffled = {name: random.Random(1).sample(rows[name], len(rows[name])) for name in ("exports", "adherence")}
     early, *deliveries = (

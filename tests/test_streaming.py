@@ -25,7 +25,7 @@ def deliver(inbox, table, rows):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stops_around_a_commit_lose_and_double_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_stops_around_a_commit_lose_and_double_nothing(spark, salted, awkward_dir, tmp_path, monkeypatch, name):
     setup, rows, inbox = STREAMS[name], made_up_tables.awkward_rows(seed=1), tmp_path / "inbox"
     for table in setup.streamed:
         shuffled = random.Random(2).sample(rows[table], len(rows[table]))
