@@ -56,7 +56,9 @@ def remove_repeats(docs: DataFrame, index: Index, units: type[Bytes], window: in
     search = Search(units, window, -(-window // 3), group_size)
     with Steps() as steps:
         covered = _repeated_spans(texts.select(*KEY, "content", F.lit(1).alias("copies")), index, search, steps)
-        spans = stored(covered.groupBy(*KEY).agg(F.expr("collect_set(shiftleft(start, 32) + end) AS spans")), "spans")
+        # A number's two halves cancel in its hash if they are alike, as a span's start and end would be.
+        packed = F.expr("collect_set(shiftleft(start, 32) + (end - start)) AS spans")
+        spans = stored(covered.groupBy(*KEY).agg(packed), "spans")
 
     marked = splittable_join(texts, spans, KEY, "left").select(F.col("doc_id").cast("long"), "content", "spans")
     schema = "doc_id long, n_units long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
@@ -154,9 +156,9 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], units: type[Bytes]) -> Iterat
 def _cut_out(batches: Iterator[pa.RecordBatch], units: type[Bytes]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "content", 1 << 20):
         texts = units.of(batch["content"])
-        packed = batch["spans"].flatten().to_numpy()
+        starts, lengths = np.divmod(batch["spans"].flatten().to_numpy(), 1 << 32)
         owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["spans"]).fill_null(0).to_numpy())
-        rows, starts, ends = merge_spans(owners, packed >> 32, packed & 0xFFFFFFFF)
+        rows, starts, ends = merge_spans(owners, starts, starts + lengths)
         span_bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
 
         removed = (np.column_stack([starts, ends]) + texts.bounds[rows, None]).ravel().tolist()

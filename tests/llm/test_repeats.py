@@ -94,6 +94,11 @@ def test_a_text_longer_than_a_task_takes_at_once(spark, by_word):
     assert_like_brute_force(spark, rows, 35 if by_word else 200, by_word)
 
 
+def test_a_text_of_a_million_equal_bytes_is_one_span(spark):
+    removed = remove_repeated_bytes(documents(spark, ["<" + "a" * 1_000_000 + ">"]))
+    assert tuples(removed) == [(0, 1_000_002, 1_000_000, [{"start": 1, "end": 1_000_001}], b"<>")]
+
+
 @pytest.mark.parametrize("by_word", [False, True])
 def test_an_empty_table(spark, by_word):
     assert_like_brute_force(spark, [], 10, by_word)
