@@ -58,7 +58,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, training: Training = Training
 
 def fit_network(docs: DataFrame, labels: DataFrame, training: Training) -> TextCnn:
     """Fit the network on a bounded sample. `labels` has one `toxic` per `doc_id`. No other text is shuffled."""
-    texts = docs.select("doc_id", whole_text()).withColumn("draw", F.xxhash64(F.lit(training.seed), "text"))
+    draw = F.xxhash64(F.lit(training.seed), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumn("draw", draw)
     sized = texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
     with Steps() as steps:
         labelled = splittable_join(sized, labels, ["doc_id"]).where(F.col("size") <= training.bytes_per_label)
@@ -92,8 +93,12 @@ def calibrate_thresholds(labelled: DataFrame) -> DataFrame:
 
 
 def _judged(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    labels = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = (
+        labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
+        .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+    )
     network = docs.sparkSession.sparkContext.broadcast(fit_network(docs, labels, training))
 
     texts = docs.select(F.col("doc_id").cast("long"), *document_key("lang"), F.col("lang").cast("string"), whole_text())

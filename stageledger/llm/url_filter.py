@@ -102,6 +102,7 @@ def _grams(max_order: int) -> Column:
         starts = F.sequence(F.lit(1), F.length(text) - max_order)
         return F.transform(starts, lambda start: F.substring(text, start, max_order + 1))
 
+    # Passing the text as an argument has it folded once, and not again for every gram.
     return F.explode(F.transform(F.array(padded), cut)[0])
 
 
