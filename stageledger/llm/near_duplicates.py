@@ -10,7 +10,7 @@ so the components are found in two passes, with the same result:
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from stageledger.llm import order_minhash
 from stageledger.llm.arrays import group_slices, mix, small_batches, whole_groups
-from stageledger.llm.jobs import Steps, by_group, in_tasks, stored, whole_text
+from stageledger.llm.jobs import Steps, in_tasks, stored, whole_text
 from stageledger.operators.components import connected_components
 from stageledger.operators.joins import salted_lookup, splittable_join
 
 _PAIRS = "one long, other long"
+_SKETCHES = "doc_id long, digest binary, length long, bitmap binary, buckets array<long>"
 _MEMBERS_PER_BATCH = 4_096
 
 
@@ -60,20 +61,15 @@ def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) ->
     with that id, and its exact repeats. A null text is empty, and a text without words is only like its exact copies.
     Rows that share an id are each classed by their own text. Other columns are ignored.
     """
-    members, leaders = _classify(docs, nearness)
-    return salted_lookup(members, leaders, ["digest"], "doc_id").selectExpr(
-        "doc_id",
-        "leader.doc_id AS class_id",
-        "NOT (doc_id <=> leader.doc_id AND digest = leader.digest) AS is_duplicate",
-    )
+    return _classify(docs, nearness).drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_classes`, with all its columns: the one with the least id."""
-    _, leaders = _classify(docs, nearness)
     keys = ["doc_id", "digest"]
+    leaders = _classify(docs, nearness).where("NOT is_duplicate").select(*keys).distinct()
     packed = docs.select("doc_id", _digest(), F.struct("*").alias("row"))
-    kept = splittable_join(packed, leaders.where("digest = leader.digest").select("leader.*"), keys, "semi", ["doc_id"])
+    kept = splittable_join(packed, leaders, keys, "semi", null_safe=["doc_id"])
     first = F.min_by("row", F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
     return kept.groupBy(*keys).agg(first.alias("row")).select("row.*")
 
@@ -82,93 +78,99 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32)).alias("digest")
 
 
-def _classify(docs: DataFrame, nearness: Nearness) -> tuple[DataFrame, DataFrame]:
-    """The `doc_id` and `digest` of every row, and for each digest the same two of its class's `leader`."""
-    members = stored(docs.select("doc_id", _digest()), "digests")
+def _classify(docs: DataFrame, nearness: Nearness) -> DataFrame:
+    """The rows of `near_duplicate_classes` with the `digest` of their texts, as a stored table."""
+    texts = docs.select(F.col("doc_id").cast("long"), _digest(), whole_text())
     with Steps() as steps:
-        distinct = (
-            docs.select("doc_id", _digest(), whole_text())
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
+        sketched = steps.table(in_tasks(texts, _sketch, _SKETCHES, nearness=nearness), "sketches")
+        distinct = sketched.drop("doc_id").dropDuplicates(["digest"])
+        nodes = steps.table(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
+        roots = _components(nodes, texts, nearness, steps)
+
+        rooted = _with_roots(nodes.select("node", "digest"), roots).drop("node")
+        rows = steps.table(salted_lookup(sketched.select("doc_id", "digest"), rooted, ["digest"], "doc_id"), "rooted")
+        least = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("leader")
+        classes = salted_lookup(rows, rows.groupBy("root").agg(least), ["root"], "doc_id").selectExpr(
+            "doc_id",
+            "digest",
+            "leader.doc_id AS class_id",
+            "NOT (doc_id <=> leader.doc_id AND digest = leader.digest) AS is_duplicate",
         )
-        texts = steps.table(distinct.withColumn("node", F.monotonically_increasing_id()), "texts")
-        buckets = steps.table(_shared_buckets(texts, nearness, steps), "buckets")
+        return stored(classes, "classes")
+
 
-        links = _aligned(_forest_pairs(buckets, nearness), texts, nearness, steps)
-        roots = connected_components(links)
-        further = _aligned(_crossing_pairs(buckets, roots, nearness, steps), texts, nearness, steps)
-        if not further.isEmpty():
-            roots = connected_components(roots.union(further))
+def _components(nodes: DataFrame, texts: DataFrame, nearness: Nearness, steps: Steps) -> DataFrame:
+    """Each `node` that is linked to a lesser one, with the least of its component as `root`."""
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = steps.table(salted_lookup(entries, shared, ["bucket"], "node"), "buckets")
+    # This is the only time that all texts are shuffled. The two passes need just those that share a bucket.
+    involved = nodes.drop("buckets").join(buckets.select("node").distinct(), "node")
+    suspects = steps.table(texts.drop("doc_id").dropDuplicates(["digest"]).join(involved, "digest"), "suspects")
 
-        classed = steps.table(_with_roots(texts.select("node", "doc_id", "digest"), roots), "classed")
-        least = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")).dropFields("unnamed")
-        leaders = salted_lookup(classed, classed.groupBy("root").agg(least.alias("leader")), ["root"], "node")
-        return members, stored(leaders.select("digest", "leader"), "leaders")
+    forest = steps.table(_proposed(_forest_tiles(buckets, nearness), _spanning_pairs, suspects, nearness), "pairs")
+    roots = connected_components(_aligned(forest, suspects, nearness))
+    unsettled = _unsettled(_with_roots(buckets, roots), steps)
+    rest = steps.table(_proposed(_crossing_tiles(unsettled, nearness), _plausible_pairs, suspects, nearness), "pairs")
+    return roots if rest.isEmpty() else connected_components(roots.union(_aligned(rest, suspects, nearness)))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _shared_buckets(texts: DataFrame, nearness: Nearness, steps: Steps) -> DataFrame:
-    """Each `node`, with its `length` and `bitmap`, in every `bucket` that has several `members`."""
-    schema = "node long, length long, bitmap binary, buckets array<long>"
-    sketched = steps.table(in_tasks(texts.select("node", "text"), _sketch, schema, nearness=nearness), "sketches")
-    entries = sketched.select("node", F.explode("buckets").alias("bucket"))
-    sizes = steps.table(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "sizes")
-    return salted_lookup(entries, sizes, ["bucket"], "node").join(sketched.drop("buckets"), "node")
-
-
-def _forest_pairs(buckets: DataFrame, nearness: Nearness) -> DataFrame:
-    """Pairs that are likely to connect each block of a bucket.
+def _forest_tiles(buckets: DataFrame, nearness: Nearness) -> DataFrame:
+    """Cut each bucket into blocks, one `tile` each.
 
     Most texts meet the same others in all their buckets, so that the forests overlap and few pairs are aligned. One
     in sixteen lands somewhere else each time, which ties the blocks of a large group together.
     """
     position = "pmod(xxhash64(node, if(pmod(hash(node), 16) = 0, bucket, 0)), 4294967296) / 4294967296"
     tile = F.expr(f"xxhash64(bucket, floor({position} * ceil(members / {nearness.block_size}))) AS tile")
-    tiled = by_group(buckets.select(tile, "node", "length", "bitmap"), "tile")
-    return in_tasks(tiled, _spanning_pairs, _PAIRS, similarity=nearness.similarity)
+    return buckets.select(tile, "node")
 
 
-def _crossing_pairs(buckets: DataFrame, roots: DataFrame, nearness: Nearness, steps: Steps) -> DataFrame:
-    """All pairs that share a bucket, lie in different components, and may be similar."""
-    rooted = steps.table(_with_roots(buckets, roots), "rooted-buckets")
+def _unsettled(rooted: DataFrame, steps: Steps) -> DataFrame:
+    """The rows of the buckets that hold several components: `members`, the `largest` root and its `outsiders`."""
     mixed = (
         rooted.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("max(struct(count, root)).root AS largest"), F.expr("sum(count) - max(count) AS outsiders"))
+        .agg(F.expr("sum(count) AS members"), F.expr("max(struct(count, root)) AS most"))
+        .selectExpr("bucket", "members", "most.root AS largest", "members - most.count AS outsiders")
         .where("outsiders > 0")
     )
-    unsettled = (
-        salted_lookup(rooted, steps.table(mixed, "mixed-buckets"), ["bucket"], "node")
-        .withColumn("height", F.ceil(F.col("outsiders") / nearness.block_size))
-        .withColumn("width", F.ceil(F.col("members") / nearness.block_size))
-    )
+    return steps.table(salted_lookup(rooted.select("bucket", "node", "root"), mixed, ["bucket"], "node"), "unsettled")
+
+
+def _crossing_tiles(unsettled: DataFrame, nearness: Nearness) -> DataFrame:
+    """Tiles in which every two nodes meet that share a bucket and lie in different components."""
+    sides = {"height": F.col("outsiders"), "width": F.col("members")}
+    gridded = unsettled.withColumns({name: F.ceil(rows / nearness.block_size) for name, rows in sides.items()})
     # An outsider asks in every tile of its row, and every member answers in every tile of its column.
     asking = "transform(sequence(0L, width - 1), x -> (xxhash64(bucket, pmod(hash(node), height), x), true))"
     answering = "transform(sequence(0L, height - 1), y -> (xxhash64(bucket, y, pmod(hash(node), width)), false))"
     roles = f"inline(concat({answering}, if(root = largest, array(), {asking}))) AS (tile, asks)"
-    tiled = by_group(unsettled.selectExpr(roles, "node", "root", "length", "bitmap"), "tile")
-    return in_tasks(tiled, _plausible_pairs, _PAIRS, similarity=nearness.similarity)
-
-
-def _aligned(pairs: DataFrame, texts: DataFrame, nearness: Nearness, steps: Steps) -> DataFrame:
-    """The pairs whose texts are similar. The hub of a large group is copied to several tasks."""
-    pairs = steps.table(pairs.distinct(), "pairs")
-    if pairs.isEmpty():
-        return pairs
-    with Steps() as alignment:
-        nodes = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
-        needed = alignment.table(texts.select("node", "text").join(nodes, "node", "semi"), "paired-texts")
-        ends = pairs.selectExpr("one", "other", "explode(array(one, other)) AS node", "xxhash64(one, other) AS pair")
-        both = (
-            salted_lookup(ends, needed, ["node"], "pair")
-            .groupBy("one", "other")
-            .agg(F.min("text").alias("text"), F.max("text").alias("partner"))
-        )
-        return steps.table(in_tasks(both, _similar_pairs, _PAIRS, nearness=nearness), "links")
+    return gridded.selectExpr(roles, "node", "root")
+
+
+def _proposed(tiles: DataFrame, propose: Callable, suspects: DataFrame, nearness: Nearness) -> DataFrame:
+    """The distinct pairs that `propose` finds within the tiles."""
+    described = tiles.join(suspects.select("node", "length", "bitmap"), "node")
+    # Tiles range from two rows to two blocks. Ranges give every task equally many rows, which a hash would not.
+    by_tile = described.repartitionByRange("tile").sortWithinPartitions("tile", "node")
+    return in_tasks(by_tile, propose, _PAIRS, similarity=nearness.similarity).distinct()
+
+
+def _aligned(pairs: DataFrame, suspects: DataFrame, nearness: Nearness) -> DataFrame:
+    """The pairs whose texts are similar. The text of a large group's hub is copied to several tasks."""
+    ends = pairs.selectExpr("one", "other", "explode(array(one, other)) AS node", "xxhash64(one, other) AS pair")
+    both = (
+        salted_lookup(ends, suspects.select("node", "text"), ["node"], "pair")
+        .groupBy("one", "other")
+        .agg(F.min("text").alias("text"), F.max("text").alias("partner"))
+    )
+    return in_tasks(both, _similar_pairs, _PAIRS, nearness=nearness)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[pa.RecordBatch]:
@@ -178,7 +180,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[p
         labelled = list(map(order_minhash.label_occurrences, sequences))
         sketches = [order_minhash.order_sketches(own, multipliers, nearness.picks).view(np.int64) for own in labelled]
         columns = {
-            "node": batch["node"],
+            "doc_id": batch["doc_id"],
+            "digest": batch["digest"],
             "length": list(map(len, labelled)),
             "bitmap": list(map(order_minhash.parity_bitmap, labelled)),
             "buckets": sketches,
@@ -188,7 +191,6 @@ def _sketch(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[p
 
 def _spanning_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile", _MEMBERS_PER_BATCH):
-        batch = batch.sort_by([("tile", "ascending"), ("node", "ascending")])
         nodes, lengths, bitmaps = batch["node"].to_numpy(), batch["length"].to_numpy(), batch["bitmap"].to_pylist()
         pairs = []
         for tile in group_slices(batch["tile"].to_numpy()):
