@@ -6,7 +6,8 @@ so the components are found in two passes, with the same result:
 
 1. Within blocks of each bucket, only a spanning forest of the most promising pairs is aligned.
 2. Where a bucket still holds several components, the texts outside its largest one are screened against the bucket
-   in tiles, by a bound that loses no link. The pairs that remain are aligned.
+   in tiles, by a bound that loses no link. The pairs that remain are aligned. Boilerplate can crowd a bucket with
+   texts that are otherwise unlike; a count of their shingles first rules those out, at linear cost and without loss.
 """
 
 import math
@@ -28,6 +29,9 @@ _PAIRS = "one long, other long"
 _SKETCHES = "doc_id long, digest binary, length long, bitmap binary, buckets array<long>"
 _MEMBERS_PER_BATCH = 4_096
 
+# With more blocks of outsiders than this, counting a bucket's shingles costs less than screening its pairs.
+_CROWDED_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -111,6 +115,10 @@ def _components(nodes: DataFrame, texts: DataFrame, nearness: Nearness, steps: S
     forest = steps.table(_proposed(_forest_tiles(buckets, nearness), _spanning_pairs, suspects, nearness), "pairs")
     roots = connected_components(_aligned(forest, suspects, nearness))
     unsettled = _unsettled(_with_roots(buckets, roots), steps)
+    is_crowded = F.col("outsiders") > _CROWDED_BLOCKS * nearness.block_size
+    if not unsettled.where(is_crowded).isEmpty():
+        related = _without_loners(unsettled.where(is_crowded), suspects, nearness, steps)
+        unsettled = _unsettled(unsettled.where(~is_crowded).unionByName(related), steps)
     rest = steps.table(_proposed(_crossing_tiles(unsettled, nearness), _plausible_pairs, suspects, nearness), "pairs")
     return roots if rest.isEmpty() else connected_components(roots.union(_aligned(rest, suspects, nearness)))
 
@@ -143,6 +151,21 @@ def _unsettled(rooted: DataFrame, steps: Steps) -> DataFrame:
     return steps.table(salted_lookup(rooted.select("bucket", "node", "root"), mixed, ["bucket"], "node"), "unsettled")
 
 
+def _without_loners(crowd: DataFrame, suspects: DataFrame, nearness: Nearness, steps: Steps) -> DataFrame:
+    """Leave out the nodes with so many shingles that no other in `crowd` has that none of those can be similar."""
+    texts = suspects.select("node", "length", "text").join(crowd.select("node").distinct(), "node")
+    loners = (
+        in_tasks(texts, _shingle_rows, "shingle long, node long, length long", nearness=nearness)
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("length").alias("length"))
+        .where("holders = 1")
+        .groupBy("node", "length")
+        .count()
+        .where((F.col("length") - F.col("count")) / F.col("length") < nearness.similarity)
+    )
+    return crowd.join(steps.table(loners.select("node"), "loners"), "node", "anti")
+
+
 def _crossing_tiles(unsettled: DataFrame, nearness: Nearness) -> DataFrame:
     """Tiles in which every two nodes meet that share a bucket and lie in different components."""
     sides = {"height": F.col("outsiders"), "width": F.col("members")}
@@ -189,6 +212,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[p
         yield pa.record_batch(columns)
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text"):
+        sequences = order_minhash.shingle_sequences(batch["text"], nearness.shingle_words)
+        labelled = np.concatenate(list(map(order_minhash.label_occurrences, sequences)))
+        owners = batch.select(["node", "length"]).take(np.repeat(np.arange(len(batch)), batch["length"]))
+        yield owners.add_column(0, "shingle", pa.array(labelled.view(np.int64)))
+
+
 def _spanning_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile", _MEMBERS_PER_BATCH):
         nodes, lengths, bitmaps = batch["node"].to_numpy(), batch["length"].to_numpy(), batch["bitmap"].to_pylist()

@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from stageledger.llm import order_minhash
+from stageledger.llm import near_duplicates, order_minhash
 from stageledger.llm.arrays import mix
 from stageledger.llm.near_duplicates import Nearness, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import bag, documents, edited, prose
@@ -79,6 +80,21 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, like_a_cluster):
     assert bag(found) == Counter((doc_id, own, own != doc_id) for doc_id, own in enumerate(least))
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    texts = [f"{prose('boilerplate', 100)} {prose(number, 30)}" for number in range(300)]
+    texts += [edited(texts[number], number, 1) for number in range(5)]
+    screened, tiles = [], near_duplicates._crossing_tiles
+
+    def counted_tiles(unsettled, nearness):
+        screened.append(unsettled.agg(F.max("members")).first()[0])
+        return tiles(unsettled, nearness)
+
+    monkeypatch.setattr(near_duplicates, "_crossing_tiles", counted_tiles)
+    found = near_duplicate_classes(documents(spark, texts), Nearness(block_size=4)).where("is_duplicate")
+    assert bag(found, "doc_id", "class_id") == Counter((300 + number, number) for number in range(5))
+    assert screened[0] <= 16
+
+
 def test_odd_rows_keep_one_of_each_class(spark):
     first, second, long = prose("first", 60), prose("second", 60), prose("long", 120_000)
     kept = [(0, None), (2, "?!"), (3, "..."), (4, "Two words"), (6, "words two"), (7, f"{first} {second}")]
