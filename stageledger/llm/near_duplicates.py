@@ -72,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     """Exactly one row of each of the `near_duplicate_classes`, with all its columns: the one with the least id."""
     keys = ["doc_id", "digest"]
     leaders = _classify(docs, nearness).where("NOT is_duplicate").select(*keys).distinct()
-    packed = docs.select("doc_id", _digest(), F.struct("*").alias("row"))
+    packed = docs.select(F.col("doc_id").cast("long"), _digest(), F.struct("*").alias("row"))
     kept = splittable_join(packed, leaders, keys, "semi", null_safe=["doc_id"])
     first = F.min_by("row", F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
     return kept.groupBy(*keys).agg(first.alias("row")).select("row.*")

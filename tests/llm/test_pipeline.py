@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stageledger.llm.jobs import Steps, stored
@@ -29,7 +30,7 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     copies = [clean[0], (300, clean[1][1], "en", "b"), (301, edited(clean[2][1], 1, 1), "en", "c")]
     copies += [(302, "", "en", "a")]
     quoting = [(400, f"{prose(400, 80)} {QUESTION}", "en", "a")]
-    docs = documents(spark, toxic + clean + copies + quoting)
+    docs = documents(spark, toxic + clean + copies + quoting).withColumn("doc_id", F.col("doc_id").cast("int"))
 
     results = []
     for name, stage in corpus_pipeline.STAGES:
