@@ -64,10 +64,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    exact = [place for place, field in enumerate(actual.schema) if not pa.types.is_floating(field.type)]
+    floats_last = sorted(range(actual.num_columns), key=lambda place: pa.types.is_floating(actual.schema[place].type))
 
     def in_order(table: pa.Table) -> list[tuple]:
-        return sorted(tuples(table), key=lambda row: [(row[place] is None, row[place]) for place in exact])
+        return sorted(tuples(table), key=lambda row: [(row[place] is None, row[place]) for place in floats_last])
 
     for got, wanted in zip(in_order(actual), in_order(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
