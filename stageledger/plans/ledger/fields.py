@@ -11,7 +11,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField, TimestampType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, TimestampType
 
 from stageledger.functions.client_info import CLIENT_FIELDS, with_client_values
 from stageledger.operators.joins import salted_lookup
@@ -92,7 +92,8 @@ def _as_text(field: StructField) -> Column:
     in_utc = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"}
     if isinstance(field.dataType, TimestampType):
         return F.get_json_object(F.to_json(F.struct(value.alias("time")), in_utc), "$.time")
-    return value.cast("string") if isinstance(field.dataType, AtomicType) else F.to_json(value, in_utc)
+    is_nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
+    return F.to_json(value, in_utc) if is_nested else value.cast("string")
 
 
 def _column_names(keys: list[str]) -> dict[str, str]:
