@@ -28,6 +28,7 @@ from stageledger.operators.joins import salted_lookup, splittable_join
 _PAIRS = "one long, other long"
 _SKETCHES = "doc_id long, digest binary, length long, bitmap binary, buckets array<long>"
 _MEMBERS_PER_BATCH = 4_096
+_LINKS_PER_TASK = 1_000_000
 
 # With more blocks of outsiders than this, counting a bucket's shingles costs less than screening its pairs.
 _CROWDED_BLOCKS = 4
@@ -113,14 +114,21 @@ def _components(nodes: DataFrame, texts: DataFrame, nearness: Nearness, steps: S
     suspects = steps.table(texts.drop("doc_id").dropDuplicates(["digest"]).join(involved, "digest"), "suspects")
 
     forest = steps.table(_proposed(_forest_tiles(buckets, nearness), _spanning_pairs, suspects, nearness), "pairs")
-    roots = connected_components(_aligned(forest, suspects, nearness))
+    roots = _connected(_aligned(forest, suspects, nearness), forest.count())
     unsettled = _unsettled(_with_roots(buckets, roots), steps)
     is_crowded = F.col("outsiders") > _CROWDED_BLOCKS * nearness.block_size
     if not unsettled.where(is_crowded).isEmpty():
         related = _without_loners(unsettled.where(is_crowded), suspects, nearness, steps)
         unsettled = _unsettled(unsettled.where(~is_crowded).unionByName(related), steps)
     rest = steps.table(_proposed(_crossing_tiles(unsettled, nearness), _plausible_pairs, suspects, nearness), "pairs")
-    return roots if rest.isEmpty() else connected_components(roots.union(_aligned(rest, suspects, nearness)))
+    if rest.isEmpty():
+        return roots
+    return _connected(roots.union(_aligned(rest, suspects, nearness)), roots.count() + rest.count())
+
+
+def _connected(links: DataFrame, at_most: int) -> DataFrame:
+    """The components of `links`, which are far smaller than the texts that they came from and need fewer tasks."""
+    return connected_components(links.repartition(at_most // _LINKS_PER_TASK + 1))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
