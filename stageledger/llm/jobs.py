@@ -3,8 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
-from functools import partial
+from contextlib import ExitStack
 from importlib.util import find_spec
 from pathlib import Path
 from threading import Lock
@@ -21,7 +20,12 @@ from stageledger.workspace import scratch_folder, shared_folder
 # Ids may be null or repeated, so a document is known by its id together with a hash of its content.
 KEY = ("key_id", "key_tag")
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Once a table is written nothing reads its shuffle files again, and a long job would otherwise hold all of them at
+# once. Small Arrow batches keep the buffers of executors and Python workers small. No result depends on either.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _equipped_contexts = WeakSet()
 _equipping = Lock()
@@ -65,7 +69,12 @@ class Steps(ExitStack):
 def in_tasks(rows: DataFrame, function: Callable[..., Iterator], schema: str, **arguments) -> DataFrame:
     """Run `function(batches, **arguments)` on the Arrow batches of each partition."""
     _equip_executors(rows.sparkSession)
-    task = partial(function, **arguments)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches, **arguments)
+        # The worker lives on, and would otherwise hold its largest buffers while idle.
+        pa.default_memory_pool().release_unused()
+
     task.__name__ = function.__name__
     return rows.mapInArrow(task, schema)
 
@@ -76,25 +85,15 @@ def by_group(rows: DataFrame, group: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    with _shuffles_dropped(rows.sparkSession):
+    """Write with those of `_STEP_SETTINGS` that the session has not set itself, and read the table back."""
+    spark = rows.sparkSession
+    with ExitStack() as restoring:
+        for key, value in _STEP_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                restoring.callback(spark.conf.unset, key)
         rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of a write as soon as it ends, unless the session has its own setting.
-
-    Once a table is written nothing reads them again, and a long job would otherwise hold all of them at once.
-    """
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _equip_executors(spark: SparkSession) -> None:

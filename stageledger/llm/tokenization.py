@@ -1,18 +1,17 @@
 """Encode batches of texts with a `tokenizers` vocabulary, without encoding the same word again and again."""
 
 from functools import lru_cache
-from itertools import batched, chain, islice, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stageledger.llm.arrays import bounds_of, raw_bytes
+from stageledger.llm.arrays import bounds_of, hash_slices, raw_bytes
 
-# About 130 MB in each Python worker. Further words are encoded whenever they are met.
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 64
+# Each Python worker remembers this much, about 800,000 words. Further words are encoded whenever they are met.
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 200
 
 _MARK = "~"
@@ -32,7 +31,7 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, self._mark, *words = self._ids([_PROBE, _MARK, *_PROBE.split()])
         self._is_wordwise = whole == list(chain.from_iterable(words))
-        self._known: dict[str, bytes] = {}
+        self._known = _KnownWords()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, one after the other, and the bounds of each text's ids."""
@@ -40,19 +39,14 @@ class Encoder:
             return _flatten(self._ids(texts.to_pylist()))
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        packed = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        packed = self._known.look_up(coded.dictionary)
+        unknown = coded.dictionary.filter(packed.is_null())
+        encoded = pa.array(self._encode_words(unknown.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        self._known.add(unknown, encoded)
+        packed = pc.replace_with_mask(packed, packed.is_null(), encoded).cast(pa.large_binary())
         data, bounds = raw_bytes(packed.take(coded.indices))
         return data.view(np.uint32), bounds[words.offsets.to_numpy()] // 4
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._encode_words([words[place] for place in unknown])):
-            packed[place] = ids
-        short = ((words[place], packed[place]) for place in unknown if len(words[place]) <= _LONGEST_REMEMBERED)
-        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
-        return packed
-
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Each word's ids. Many words go into one call, with a mark between them, unless one of them has that id."""
         packed = []
@@ -70,11 +64,40 @@ class Encoder:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+class _KnownWords:
+    """Words and their packed ids in flat arrays, which take a quarter of the memory of a dictionary."""
+
+    def __init__(self):
+        self._words, self._packed = pa.array([""], pa.string()), pa.array([b""], pa.binary())
+        self._sorted_hashes, self._rows = _hashes(self._words), np.zeros(1, np.int32)
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, or null."""
+        rows = self._rows.take(np.searchsorted(self._sorted_hashes, _hashes(words)), mode="clip")
+        return self._packed.take(pc.if_else(pc.equal(self._words.take(rows), words), rows, None))
+
+    def add(self, words: pa.Array, packed: pa.Array) -> None:
+        if sum(part.nbytes for part in (self._words, self._packed, words, packed)) > _REMEMBERED_BYTES:
+            return
+        hashes = _hashes(words)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._sorted_hashes, hashes[order])
+        self._sorted_hashes = np.insert(self._sorted_hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words.cast(pa.string())])
+        self._packed = pa.concat_arrays([self._packed, packed])
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
     """The encoder of this Python worker, which keeps its words from task to task."""
     return Encoder(definition)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, bounds = raw_bytes(words)
+    return hash_slices(data, bounds[:-1], np.diff(bounds))
+
+
 def _flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(np.fromiter(map(len, lists), np.int64))
