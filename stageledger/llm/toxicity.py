@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -57,24 +58,11 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, training: Training = Training
 
 
 def fit_network(docs: DataFrame, labels: DataFrame, training: Training) -> TextCnn:
-    """Fit the network on a bounded sample. `labels` has one `toxic` per `doc_id`. No other text is shuffled."""
-    draw = F.xxhash64(F.lit(training.seed), "text")
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumn("draw", draw)
-    sized = texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
-    with Steps() as steps:
-        labelled = splittable_join(sized, labels, ["doc_id"]).where(F.col("size") <= training.bytes_per_label)
-        offered = steps.table(labelled.groupBy("draw", "size").agg(F.max("toxic").alias("toxic")), "labelled")
-        clean, toxic = (
-            offered.where(F.col("toxic") == label).orderBy("draw").limit(training.texts_per_label) for label in (0, 1)
-        )
-        so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
-        drawn = clean.union(toxic).withColumn("so_far", so_far).where(F.col("so_far") <= training.bytes_per_label)
-        chosen = texts.join(F.broadcast(drawn.select("draw", "toxic")), "draw")
-        sample = chosen.select("draw", "toxic", "text").distinct().toArrow().sort_by("draw")
-
+    """Fit the network on a bounded sample. `labels` has one `toxic` per `doc_id`."""
+    examples, wanted = _examples(_sample(docs, labels, training))
+    pa.default_memory_pool().release_unused()
     network = TextCnn(training.seed)
-    examples = [text for batch in small_batches(sample.to_batches(), "text") for text in table_rows(batch["text"])]
-    network.fit(examples, sample["toxic"].to_numpy(), training.steps)
+    network.fit(examples, wanted, training.steps)
     return network
 
 
@@ -92,6 +80,30 @@ def calibrate_thresholds(labelled: DataFrame) -> DataFrame:
     return histogram.selectExpr("lang", f"array_min({choices}).cut / {_SCORE_BINS} AS threshold")
 
 
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+    """Collect the `draw`, `toxic` and `text` of the sample. No other text is shuffled."""
+    draw = F.xxhash64(F.lit(training.seed), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumn("draw", draw)
+    sized = texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
+    with Steps() as steps:
+        labelled = splittable_join(sized, labels, ["doc_id"]).where(F.col("size") <= training.bytes_per_label)
+        offered = steps.table(labelled.groupBy("draw", "size").agg(F.max("toxic").alias("toxic")), "labelled")
+        clean, toxic = (
+            offered.where(F.col("toxic") == label).orderBy("draw").limit(training.texts_per_label) for label in (0, 1)
+        )
+        so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
+        drawn = clean.union(toxic).withColumn("so_far", so_far).where(F.col("so_far") <= training.bytes_per_label)
+        chosen = texts.join(F.broadcast(drawn.select("draw", "toxic")), "draw")
+        return chosen.select("draw", "toxic", "text").distinct().toArrow()
+
+
+def _examples(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The sample's texts as rows of the network's table, and their labels, in an order that no layout affects."""
+    texts = [text for batch in small_batches(sample.to_batches(), "text") for text in table_rows(batch["text"])]
+    order = np.argsort(sample["draw"].to_numpy())
+    return [texts[place] for place in order], sample["toxic"].to_numpy()[order]
+
+
 def _judged(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     labels = (
         labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
