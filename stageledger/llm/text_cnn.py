@@ -1,8 +1,9 @@
 """A small convolutional text classifier, after Kim, "Convolutional Neural Networks for Sentence Classification" (2014).
 
-A word's vector is the sum of three rows of one hashed table: two chosen by the whole word, so that a single collision
-misleads little, and one by its stem, so that unseen forms of a word are understood. Filters of several widths slide
-over all words of a text, each keeps its greatest response, and a logistic unit weighs those.
+A word's vector is the sum of four rows of one hashed table: two chosen by the whole word, so that a single collision
+misleads little, and two by its stems, so that unseen forms of a word are understood. Filters of several widths slide
+over all words of a text, and a logistic unit weighs their greatest responses. Each filter keeps a few of those (k-max
+pooling, Kalchbrenner et al., 2014), since the greatest alone cannot tell one stray word from a string of insults.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -11,13 +12,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from stageledger.llm.arrays import mix
 from stageledger.llm.texts import Words
 
 _TABLE_BITS = 19
 _DIMENSIONS = 8
 _WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
-_STEM_BYTES = 5
+_KEPT_RESPONSES = 4
+_STEM_BYTES = (5, 7)
 _WORDS_AT_ONCE = 1 << 15
 
 _SPAN = max(_WIDTHS)
@@ -27,10 +30,10 @@ _TAPS = np.repeat(_WIDTHS, _FILTERS_PER_WIDTH)[:, None] * _DIMENSIONS > np.arang
 
 
 def table_rows(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the three table rows of each plain word, padded so that a filter can start at every word."""
+    """For each text, the table rows of each plain word, padded so that a filter can start at every word."""
     words = Words.plain(texts)
     whole = words.symbols()
-    hashes = [whole, whole >> _TABLE_BITS, words.stems(_STEM_BYTES) >> 2 * _TABLE_BITS]
+    hashes = [whole, whole >> _TABLE_BITS, *(mix(words.stems(length) + length) for length in _STEM_BYTES)]
     rows = (np.stack(hashes) & _PADDING - 1).astype(np.int32)
     padding = np.full((len(hashes), _SPAN), _PADDING, np.int32)
     return (np.hstack([rows[:, first:end], padding]) for first, end in pairwise(words.bounds.tolist()))
@@ -43,12 +46,12 @@ class TextCnn:
         self._random = np.random.default_rng(seed)
         self.table = np.zeros((_PADDING + 1, _DIMENSIONS), np.float32)
         self.filters = (self._random.normal(0, 0.1, _TAPS.shape) * _TAPS).astype(np.float32)
-        self.weights = np.zeros(len(_TAPS), np.float32)
+        self.weights = np.zeros((len(_TAPS), _KEPT_RESPONSES), np.float32)
         self.bias = np.full(1, -4, np.float32)
 
     def score(self, text: np.ndarray) -> float:
         """The chance of label 1 for one text of `table_rows`, if both labels were equally common."""
-        return float(_logistic(self._pool(text)[0] @ self.weights + self.bias)[0])
+        return float(_logistic(np.vdot(self._pool(text)[0], self.weights) + self.bias)[0])
 
     def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, batch_size: int = 32) -> None:
         """Lower the log loss by Adagrad, on batches with equally many texts of both labels."""
@@ -62,7 +65,8 @@ class TextCnn:
             batch = np.concatenate([self._random.choice(members, batch_size // 2) for members in classes])
             (rows, row_slopes), *slopes = self.gradients([texts[row] for row in batch], labels[batch])
             # Plain steps for the table: scaling them up for rare words would only learn the sample by heart.
-            np.subtract.at(self.table, rows, row_slopes)
+            for dimension, slope in zip(self.table.T, row_slopes.T):
+                np.subtract.at(dimension, rows, slope)
             self.table[_PADDING] = 0
             for (values, rate), square, slope in zip(dense, squares, slopes):
                 square += slope**2
@@ -71,26 +75,32 @@ class TextCnn:
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple:
         """The slopes of the mean log loss: by table rows (as rows and slopes), filters, weights and bias."""
         pooled, places = map(np.stack, zip(*map(self._pool, texts)))
-        errors = ((_logistic(pooled @ self.weights + self.bias) - labels) / len(texts)).astype(np.float32)
-        responses = errors[:, None] * self.weights
-
-        # Only the words under a filter's greatest response take part. Axes: hash, text, filter, word.
-        rows = np.stack([text[:, at[:, None] + np.arange(_SPAN)] for text, at in zip(texts, places)], axis=1)
-        windows = self.table[rows].sum(axis=0).reshape(*responses.shape, -1)
-        by_word = (responses[:, :, None] * self.filters).reshape(-1, _DIMENSIONS)
-        by_filter = (responses[:, :, None] * windows).sum(axis=0) * _TAPS
-        return (rows.ravel(), np.tile(by_word, (len(rows), 1))), by_filter, errors @ pooled, errors.sum(keepdims=True)
+        chances = _logistic(np.tensordot(pooled, self.weights) + self.bias)
+        errors = ((chances - labels) / len(texts)).astype(np.float32)
+        responses = np.multiply.outer(errors, self.weights)[..., None]
+
+        # Only the words under a filter's greatest responses take part. Axes: hash, text, filter, response, word.
+        rows = np.stack([text[:, at[..., None] + np.arange(_SPAN)] for text, at in zip(texts, places)], axis=1)
+        windows = self.table.take(rows, axis=0).sum(axis=0).reshape(*pooled.shape, -1)
+        by_word = (responses * self.filters[:, None]).reshape(-1, _DIMENSIONS)
+        by_row = rows.ravel(), np.tile(by_word, (len(rows), 1))
+        by_filter = (responses * windows).sum(axis=(0, 2)) * _TAPS
+        return by_row, by_filter, np.tensordot(errors, pooled, 1), errors.sum(keepdims=True)
 
     def _pool(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's greatest response, which the padding keeps from being negative, and where it starts."""
-        best, places = np.zeros(len(_TAPS), np.float32), np.full(len(_TAPS), text.shape[1] - _SPAN)
+        """Each filter's greatest responses in falling order, and where they start. The padding's response is 0."""
+        best, places = np.zeros_like(self.weights), np.full(self.weights.shape, text.shape[1] - _SPAN)
+        filters, chosen = np.arange(len(_TAPS)), np.empty_like(places)
         for first in range(0, text.shape[1] - _SPAN, _WORDS_AT_ONCE):
             vectors = self.table.take(text[:, first : first + _WORDS_AT_ONCE + _SPAN - 1], axis=0).sum(axis=0)
             windows = np.hstack([vectors[shift : len(vectors) - _SPAN + 1 + shift] for shift in range(_SPAN)])
-            responses = self.filters @ windows.T
-            at = responses.argmax(axis=1)
-            greatest = responses[np.arange(len(at)), at]
-            places, best = np.where(greatest > best, first + at, places), np.maximum(greatest, best)
+            responses = np.hstack([best, self.filters @ windows.T])
+            for rank in range(_KEPT_RESPONSES):
+                chosen[:, rank] = at = responses.argmax(axis=1)
+                best[:, rank] = responses[filters, at]
+                responses[filters, at] = -np.inf
+            earlier = places[filters[:, None], chosen % _KEPT_RESPONSES]
+            places = np.where(chosen < _KEPT_RESPONSES, earlier, first + chosen - _KEPT_RESPONSES)
         return best, places
 
     def _start_from_counts(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
@@ -110,7 +120,9 @@ class TextCnn:
             strengths = (self.table[text, 0].sum(axis=0) for text in positives)
             counts[1] = _count_rows(text[:, own >= 0.75 * own.max()] for text, own in zip(positives, strengths))
         self.filters[:, 0] += 1
-        self.weights += 1 / len(self.weights)
+        # Each further response starts at half the weight, or the chance collisions of a long text would add up.
+        by_rank = 0.5 ** np.arange(_KEPT_RESPONSES)
+        self.weights += by_rank / by_rank.sum() / len(self.weights)
 
 
 def _count_rows(texts: Iterable[np.ndarray]) -> np.ndarray:

@@ -60,6 +60,33 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless():
     assert [round(network.score(text)) for text in examples[200:]] == wanted[200:].tolist()
 
 
+def test_one_stray_word_is_told_from_several_far_apart():
+    draw = random.Random(4)
+    filler = prose("filler", 30).split()
+
+    def text(insults: int) -> str:
+        words = draw.choices(filler, k=80)
+        for at in draw.sample(range(0, 80, 10), insults):
+            words[at] = draw.choice(INSULTS)
+        return " ".join(words)
+
+    counts = np.tile([0, 0, 1, 4], 100)
+    examples, wanted = list(table_rows(pa.array(map(text, counts.tolist())))), (counts > 1).astype(int)
+    network = TextCnn()
+    network.fit(examples[:300], wanted[:300], steps=300)
+    assert [round(network.score(text)) for text in examples[300:]] == wanted[300:].tolist()
+
+
+def test_pooling_in_stretches_changes_neither_score_nor_slopes(monkeypatch):
+    (text,), network, draw = table_rows(pa.array([prose(1, 200)])), TextCnn(), np.random.default_rng(0)
+    network.table[:-1] = draw.normal(0, 0.5, network.table[:-1].shape)
+    network.weights[:] = draw.normal(0, 0.1, network.weights.shape)
+    score, slopes = network.score(text), network.gradients([text], np.ones(1))[1]
+    monkeypatch.setattr("stageledger.llm.text_cnn._WORDS_AT_ONCE", 3)
+    assert network.score(text) == pytest.approx(score, rel=1e-4)
+    np.testing.assert_allclose(network.gradients([text], np.ones(1))[1], slopes, atol=1e-5)
+
+
 def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
     rows = [("de", 0.61, 0), ("de", 0.712, 0), ("de", 0.9, 1), ("en", 0.1, 0), ("en", 1.0, 1), ("fr", 0.8, 0)]
     rows += [(None, 0.05, 0), (None, 0.302, 1), (None, 0.33, 1), (None, 0.4, 0)]
