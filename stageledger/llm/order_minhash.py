@@ -111,11 +111,20 @@ def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _matches_in_band(short: np.ndarray, long: np.ndarray, slack: int) -> int:
-    """The most matches of any alignment that strays at most `slack` diagonals beyond those of its two corners."""
-    width = len(long) - len(short) + slack + 1
-    best = np.zeros(len(long) + 1, np.int32)
-    for row, shingle in enumerate(short):
-        first, end = max(row - slack, 0), min(row + width, len(long))
-        reached = np.maximum(best[first:end] + (long[first:end] == shingle), best[first + 1 : end + 1])
-        np.maximum.accumulate(reached, out=best[first + 1 : end + 1])
-    return int(best[-1])
+    """The most matches of any alignment that strays at most `slack` diagonals beyond those of its two corners.
+
+    Only the band's cells with equal shingles are visited (Hunt and Szymanski, 1977). The wide band that a moved
+    chapter of a book needs therefore costs hardly more than a narrow one.
+    """
+    rows, stride = np.arange(len(short)), len(long) + 1
+    kinds = np.unique(np.concatenate([short, long]), return_inverse=True)[1] * stride
+    places = np.sort(kinds[len(short) :] + np.arange(len(long)))
+    edges = (np.maximum(rows - slack, 0), np.minimum(rows + stride - len(short) + slack, len(long)))
+    firsts, ends = (np.searchsorted(places, kinds[rows] + edge) for edge in edges)
+
+    # For each number of matches, the least column in which an alignment reaches it.
+    columns, earliest = places % stride, np.full(len(short), len(long))
+    for first, end in zip(firsts[firsts < ends].tolist(), ends[firsts < ends].tolist()):
+        equal = columns[first:end]
+        np.minimum.at(earliest, earliest.searchsorted(equal), equal)
+    return int(earliest.searchsorted(len(long)))

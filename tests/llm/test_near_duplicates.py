@@ -42,6 +42,12 @@ def test_the_banded_alignment_is_exact_and_the_bitmap_bounds_it(one, other):
     assert order_minhash.similarity_ceilings(bitmaps, lengths, both, both)[0, 1] >= true - 1e-12
 
 
+def test_a_book_with_a_moved_chapter_is_aligned_exactly():
+    book = mix(np.arange(270_000, dtype=np.uint64))
+    assert order_minhash.are_similar(book, np.roll(book, 30_000), 0.8)
+    assert not order_minhash.are_similar(book, np.roll(book, 30_001), 0.8)
+
+
 def test_bitmaps_of_different_sizes_still_bound_tightly():
     sequences = [mix(np.arange(first, end, dtype=np.uint64)) for first, end in ((0, 500), (0, 530), (150, 680))]
     bitmaps, everyone = list(map(order_minhash.parity_bitmap, sequences)), np.arange(3)
