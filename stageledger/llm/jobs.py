@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from functools import reduce
 from importlib.util import find_spec
 from pathlib import Path
 from threading import Lock
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stageledger.operators.joins import splittable_join
 from stageledger.sources.filesystem import FileSystem, ScratchFolder
+from stageledger.sources.versions import VersionedFolder
 from stageledger.workspace import scratch_folder, shared_folder
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its content.
@@ -56,6 +58,23 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def kept_or_computed(spark: SparkSession, root: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished under `root`. Without one, it is computed and kept there first."""
+    folder = VersionedFolder(spark, root)
+    if folder.latest() is None:
+        draft = folder.draft()
+        _write(compute(), draft.part("rows"))
+        folder.commit(draft)
+    return folder.read("rows")
+
+
+def files_digest(*tables: DataFrame) -> str:
+    """A hash of the paths, sizes and dates of the files that hold the rows of `tables`. No column is read."""
+    described = (table.select(table.metadataColumn("_metadata").alias("file")).select("file.*") for table in tables)
+    files = reduce(DataFrame.union, described).select("file_path", "file_size", "file_modification_time").distinct()
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+
+
 class Steps(ExitStack):
     """The intermediate tables of one job. They survive lost executors, and are removed when the block ends."""
 

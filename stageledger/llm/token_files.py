@@ -52,12 +52,13 @@ def write_token_files(
     """Encode every whole text of `docs` (`doc_id`, `text`), append `end_id`, and write the ids by ascending `doc_id`.
 
     A null text is empty, and so is just the end id. Rows that share an id are all written, in the order of a hash of
-    their texts, and rows without an id come last. Other columns are ignored. `folder` must be new or empty, and on a
-    store that `pyarrow.fs` can reach from the executors: a shared mount, HDFS, S3, GCS or Azure.
+    their texts, and rows without an id come last. Other columns are ignored. `folder` may hold nothing but the shards
+    of a stopped run, and must be on a store that `pyarrow.fs` can reach from the executors: a shared mount, HDFS, S3,
+    GCS or Azure.
     """
     spark = docs.sparkSession
     store = FileSystem(spark, folder)
-    if store.names(folder):
+    if not all(name.startswith("shard-") for name in store.names(folder)):
         raise FileExistsError(f"{folder} is not empty")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
