@@ -6,12 +6,13 @@ null id, language or source is a value like any other, and an empty table stays
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stageledger.llm import settings
 from stageledger.llm.decontamination import drop_contaminated
-from stageledger.llm.jobs import Steps, stored
+from stageledger.llm.jobs import Steps, files_digest, kept_or_computed, stored
 from stageledger.llm.mixing import mix_documents
 from stageledger.llm.near_duplicates import drop_near_duplicates
 from stageledger.llm.queries import read, training_labels, written_tokens
@@ -67,14 +68,31 @@ def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataF
         return stored(write(spark, docs, sf_dir, token_dir), last_name)
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, token_dir: str, work_dir: str) -> DataFrame:
+    """As `run`, but every stage's result stays in `work_dir`, so a stopped run goes on after its last finished stage.
+
+    The results are filed under a digest of the input files, and changed inputs therefore start anew. After a change
+    of the settings, name a new `work_dir`.
+    """
+    *preparing, (_, write) = STAGES
+    docs, *further = (read(spark, sf_dir, table) for table in ("documents", "labels", "benchmark"))
+    root = f"{work_dir}/inputs-{files_digest(docs, *further)}"
+    for name, stage in preparing:
+        with scratch_scope():
+            docs = kept_or_computed(spark, f"{root}/{name}", partial(stage, spark, docs, sf_dir))
+    return write(spark, docs, sf_dir, token_dir)
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="From raw documents to binary token files.")
     parser.add_argument("--tables", required=True, help="folder with the documents, labels and benchmark tables")
     parser.add_argument("--output", required=True, help="new folder for the token files")
+    parser.add_argument("--work", help="keep every stage's result here, and go on from those that are finished")
     args = parser.parse_args()
+    start = partial(run_resumably, work_dir=args.work) if args.work else run
     with scratch_scope():
-        written = run(build_session("corpus pipeline"), args.tables, args.output)
+        written = start(build_session("corpus pipeline"), args.tables, args.output)
         written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
