@@ -53,6 +53,35 @@ def test_an_empty_corpus_passes_every_stage(spark, folder):
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
 
 
+def test_a_stopped_run_goes_on_and_changed_inputs_start_anew(spark, folder, tmp_path, monkeypatch):
+    documents(spark, [prose(number, 5) for number in range(6)]).write.parquet(f"{folder}/documents.parquet")
+    started, stops = [], ["second"]
+
+    def without(name: str, doc_id: int):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            if name in stops:
+                return docs.withColumn("text", F.raise_error(f"stopped {stops.pop()}").cast("string"))
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return name, stage
+
+    def written(output: str) -> list[int]:
+        result = corpus_pipeline.run_resumably(spark, folder, str(tmp_path / output), str(tmp_path / "work"))
+        return sorted(doc_id for (doc_id,) in bag(result, "doc_id").elements())
+
+    stages = [without("first", 1), without("second", 2), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="stopped second"):
+        written("tokens")
+    (tmp_path / "tokens").mkdir()
+    (tmp_path / "tokens" / "shard-of-a-stopped-run.bin").write_bytes(b"\x01\x00")
+    assert written("tokens") == [0, 3, 4, 5] and started == ["first", "second", "second"]
+
+    documents(spark, [(9, "a late document")]).write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert written("more tokens") == [0, 3, 4, 5, 9] and started[3:] == ["first", "second"]
+
+
 def test_a_job_removes_its_intermediate_tables_even_when_it_fails(spark):
     with pytest.raises(ZeroDivisionError), Steps() as steps:
         passing = steps.table(spark.range(3), "passing")
