@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stageledger.defaults import CONSENT_CUTOFF
 from stageledger.errors import VersionConflictError
-from stageledger.operators.joins import salted_lookup
+from stageledger.operators.joins import salted_lookup, splittable_join
 from stageledger.plans.ledger.listings import counted_listings_of, stage_presence
 from stageledger.plans.ledger.participants import expected_of_accounts
 from stageledger.plans.ledger.reconcile import accounts_of, found_records, reconcile
@@ -85,7 +86,7 @@ class IncrementalLedger:
 
         with self._tables.batch(self.version(), [tag]) as store:
             unchanged = self._tables.changes("presence").drop("batch").limit(0)
-            expected, uploads, _ = self._store_sides(store, arrivals, lambda: unchanged)
+            expected, uploads, _ = self._store_sides(store, with_named_participants(arrivals), lambda: unchanged)
             store("ledger", self._ledger_changes(expected, uploads))
         return True
 
@@ -140,6 +141,18 @@ class IncrementalLedger:
         return _new_rows(*sides).unionByName(units.withColumn("withdraws", F.lit(True)), allowMissingColumns=True)
 
 
+def with_named_participants(arrivals: LedgerSources) -> LedgerSources:
+    """Keep only the accounts and participant versions that the arriving rows name, so that no others are prepared."""
+    users = arrivals.adherence.select("user_id").distinct()
+    health_codes = arrivals.exports.select("health_code").distinct()
+    return replace(
+        arrivals,
+        participants=splittable_join(arrivals.participants, users, ["user_id"], "left_semi"),
+        participant_details=splittable_join(arrivals.participant_details, users, ["user_id"], "left_semi"),
+        participant_versions=splittable_join(arrivals.participant_versions, health_codes, ["health_code"], "left_semi"),
+    )
+
+
 def _with_unit(rows: DataFrame) -> DataFrame:
     unit = f"coalesce({_PAIR_UNIT}, {_RECORD_UNIT})" if "record_id" in rows.columns else _PAIR_UNIT
     return rows.withColumn("unit", F.expr(unit))

@@ -14,7 +14,7 @@ from stageledger.errors import SchemaError, VersionConflictError
 from stageledger.plans.diagnostics.missingness import Scope, missingness_diagnosis
 from stageledger.plans.ledger.deny_list import refresh_deny_list
 from stageledger.plans.ledger.fields import field_values
-from stageledger.plans.ledger.incremental import IncrementalLedger
+from stageledger.plans.ledger.incremental import IncrementalLedger, with_named_participants
 from stageledger.plans.ledger.lineage import read_lineage, record_lineage
 from stageledger.plans.ledger.participants import CONSENT_TABLES, account_status
 from stageledger.plans.ledger.publish import publish_ledger, run_ledger_build, version_counts
@@ -173,3 +173,18 @@ def test_quarantined_rows_are_unchanged_and_name_their_checks(spark, awkward_dir
         assert quarantine.read(name).drop("failed_checks").exceptAll(source).isEmpty()
     without_record = quarantine.read("exports").where("array_contains(failed_checks, 'no_record')")
     assert_same_rows(without_record.drop("failed_checks"), tables[1].where("record_id IS NULL"))
+
+
+def test_a_merge_prepares_only_the_participants_that_its_arrivals_name(spark, tmp_path):
+    accounts = [{"user_id": name} for name in ("late", "late", "other", None)]
+    tables = {
+        "participants": accounts,
+        "participant_details": accounts,
+        "participant_versions": [{"row_id": 1, "health_code": "late"}, {"row_id": 2, "health_code": "other"}],
+        "adherence": [{"user_id": "late"}] * 3 + [{"user_id": None}],
+        "exports": [{"row_id": 1, "health_code": "late"}, {"row_id": 2, "health_code": "late"}],
+    }
+    named = with_named_participants(LedgerSources.read(spark, made_up_tables.write(tables, tmp_path)))
+    for table in (named.participants, named.participant_details):
+        assert tuples(table.select("user_id")) == [("late",)] * 2
+    assert tuples(named.participant_versions.select("row_id")) == [(1,)]
