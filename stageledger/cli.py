@@ -37,6 +37,7 @@ from stageledger.sources.snapshots import read_cells, resolve_version, stored_ve
 from stageledger.sources.tables import LedgerSources, has_table, read_table, read_tables
 from stageledger.sources.versions import VersionedFolder
 from stageledger.stages import STAGES, STUDY_STAGES
+from stageledger.streaming.job import MAX_FILE_AGE
 from stageledger.streaming.launch import STREAMS
 from stageledger.workspace import scratch_scope
 
@@ -142,7 +143,7 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a streaming job, or go on where it stopped."""
     setup = STREAMS[args.name]
     job = setup.job(spark, args.output, args.interval)
-    setup.start(job, args.inbox, args.tables).awaitTermination()
+    setup.start(job, args.inbox, args.tables, max_file_age=args.max_file_age).awaitTermination()
     return job.read()
 
 
@@ -243,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder of arriving files per table")
     stream.add_argument("--interval", help="such as '1 minute' (default: work off what has arrived, then end)")
+    stream.add_argument("--max-file-age", default=MAX_FILE_AGE, help="such as '7d': forget and skip older files")
     query = command("query", _query, "--tables")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="store the result as the next version in this folder")

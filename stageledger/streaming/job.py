@@ -13,14 +13,26 @@ from stageledger.sources.versions import VersionedFolder
 
 FILES_PER_BATCH = 1_000
 
+# Spark's own default would pass over a file that is dated more than a week before the newest.
+MAX_FILE_AGE = "36500d"
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PARTITIONS = 2
 
 
-def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in `inbox`, as a stream with the declared schema of `table`."""
-    # By default Spark passes over a file that is dated more than a week before the newest.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+def read_stream(
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    max_file_age: str = MAX_FILE_AGE,
+) -> DataFrame:
+    """The Parquet files that arrive in `inbox`, as a stream with the declared schema of `table`.
+
+    Spark holds the names of the files within `max_file_age` of the newest in memory, and passes over older ones. By
+    default none is too old. Where files are dated by their arrival, an age such as '7d' bounds that memory at no loss.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": max_file_age}
     return spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(inbox)
 
 

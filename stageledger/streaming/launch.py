@@ -12,7 +12,7 @@ from stageledger.plans.ledger.queries import eligible_participants, study_asset_
 from stageledger.plans.ledger.uploads import current_versions, uploaders
 from stageledger.sources.tables import read_table, read_tables
 from stageledger.streaming.counts import SnapshotTrend, VersionUsers, WeeklyCompletions
-from stageledger.streaming.job import FILES_PER_BATCH, StreamJob, read_stream
+from stageledger.streaming.job import FILES_PER_BATCH, MAX_FILE_AGE, StreamJob, read_stream
 from stageledger.streaming.overdue import OverdueUploads
 from stageledger.streaming.presence import StagePresence
 from stageledger.streaming.uploads import LatestUploads, UploadIngest
@@ -28,10 +28,16 @@ class StreamSetup:
     static: tuple[Callable[[SparkSession, str], DataFrame], ...] = ()
 
     def start(
-        self, job: StreamJob, inbox: str, table_dir: str, files_per_batch: int = FILES_PER_BATCH
+        self,
+        job: StreamJob,
+        inbox: str,
+        table_dir: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        max_file_age: str = MAX_FILE_AGE,
     ) -> StreamingQuery:
         """Start `job` on the files in ``inbox/TABLE``, with its static inputs from the tables in `table_dir`."""
-        streams = (read_stream(job.spark, f"{inbox}/{name}", name, files_per_batch) for name in self.streamed)
+        read = partial(read_stream, job.spark, files_per_batch=files_per_batch, max_file_age=max_file_age)
+        streams = (read(f"{inbox}/{name}", name) for name in self.streamed)
         return job.start(*streams, *self.static_inputs(job.spark, table_dir))
 
     def static_inputs(self, spark: SparkSession, table_dir: str) -> list[DataFrame]:

@@ -73,6 +73,18 @@ def test_an_older_upload_in_a_file_dated_long_ago_counts_but_replaces_nothing(sp
     assert tuples(job.read().select("row_id", "uploads")) == [(1, 2)]
 
 
+def test_files_forgotten_for_their_age_are_not_read_again(spark, empty_dir, tmp_path):
+    setup, inbox = STREAMS["latest_uploads"], tmp_path / "inbox"
+    job = setup.job(spark, str(tmp_path / "job"))
+    for day in (1, 30):
+        os.utime(deliver(inbox, "exports", [{"row_id": day, "record_id": "r"}]), (day * 86_400,) * 2)
+        setup.start(job, str(inbox), empty_dir, max_file_age="7d").awaitTermination()
+    for day in (2, 29):
+        os.utime(deliver(inbox, "exports", [{"row_id": day, "record_id": f"of day {day}"}]), (day * 86_400,) * 2)
+    setup.start(job, str(inbox), empty_dir, max_file_age="7d").awaitTermination()
+    assert sorted(tuples(job.read().select("record_id", "uploads"))) == [("of day 29", 1), ("r", 2)]
+
+
 def test_a_late_file_takes_its_completion_off_the_overdue_list(spark, tmp_path, monkeypatch):
     finish, day, instant = utc("2023-03-11 20:00"), timedelta(hours=24), timedelta(milliseconds=1)
     owner = {"health_code": "h", "participant_version": 1}
