@@ -7,22 +7,26 @@ tuned on a sample of the queries against brute force, and the recall is then mea
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stageledger.llm.arrays import group_slices, places_in_runs, run_bounds, whole_groups
+from stageledger.llm.arrays import places_in_runs, run_bounds, whole_groups
 from stageledger.llm.jobs import Steps, by_group, in_tasks, stored
-from stageledger.llm.posting_lists import Layout, PostingLists, as_matrix, build_posting_lists, hash_sample
+from stageledger.llm.posting_lists import Layout, PostingLists, Shards, as_matrix, build_posting_lists, hash_sample
+from stageledger.operators.joins import splittable_join
 from stageledger.workspace import small_table
 
 _FOUND = "query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double, sample_recall double"
 _FEWEST_PROBES = 8
 _ROWS_PER_BATCH = 8_192
+_SCORES_AT_ONCE = 1 << 20
 _HELD_RESULTS = 1 << 19
 
 Found = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -70,7 +74,7 @@ def nearest_neighbours(
         truth = steps.table(_ranked(exact, k).select("query_id", "vec_id"), "true-neighbours")
         pruning = _tune(index, sample[:sample_queries], truth, recall)
 
-        found = _search_until_full(index, queries, pruning, k, layout, steps)
+        found = _search_until_full(index, queries, pruning, k, steps)
         judged = sample[sample_queries:] if len(sample) > sample_queries else sample
         measured = _recall(found, truth.where(F.col("query_id").isin(judged["id"].to_pylist())))
         return stored(found.withColumn("sample_recall", F.lit(measured)), "neighbours")
@@ -121,63 +125,82 @@ def _tune(index: PostingLists, sample: pa.RecordBatch, truth: DataFrame, recall:
     return Pruning(probes, math.inf)
 
 
-def _search_until_full(
-    index: PostingLists, queries: DataFrame, pruning: Pruning, k: int, layout: Layout, steps: Steps
-) -> DataFrame:
+def _search_until_full(index: PostingLists, queries: DataFrame, pruning: Pruning, k: int, steps: Steps) -> DataFrame:
     """Search, and search again more widely for the queries whose lists held fewer than `k` candidates."""
-    found = steps.table(_search(index, queries, pruning, k, layout, steps), "found")
+    found = steps.table(_search(index, queries, pruning, k, steps), "found")
     if pruning.probes >= len(index.router.value.graph.centroids) and math.isinf(pruning.ratio):
         return found
     full = found.where(F.col("rank") == k).select("query_id")
     short = steps.table(queries.join(full.toDF("id"), "id", "anti"), "short-queries")
     if short.isEmpty():
         return found
-    wider = _search_until_full(index, short, Pruning(4 * pruning.probes, math.inf), k, layout, steps)
+    wider = _search_until_full(index, short, Pruning(4 * pruning.probes, math.inf), k, steps)
     return found.join(full, "query_id", "semi").union(wider)
 
 
-def _search(index: PostingLists, queries: DataFrame, pruning: Pruning, k: int, layout: Layout, steps: Steps):
-    """Score each block of a list's visitors against each shard of the list."""
-    schema = f"list int, id long, vector {dict(queries.dtypes)['vector']}"
-    visits = steps.table(in_tasks(queries, _route, schema, router=index.router, pruning=pruning), "visits")
-    blocks = visits.groupBy("list").agg(F.ceil(F.count("*") / layout.shard_size).alias("blocks"))
-    # One row per list, and `Layout` bounds the number of lists.
-    grid = F.broadcast(blocks.join(index.shards, "list"))
+def _search(index: PostingLists, queries: DataFrame, pruning: Pruning, k: int, steps: Steps) -> DataFrame:
+    """Bring each block of a shard's visitors together with the shard, in one tile.
+
+    A query travels to a shard once, however many of its lists it reads.
+    """
+    schema = f"id long, vector {dict(queries.dtypes)['vector']}, shard long, lists array<int>"
+    routed = in_tasks(queries, _route, schema, router=index.router, shards=index.shards, pruning=pruning)
+    visits = steps.table(routed, "visits")
+    grid = steps.table(visits.groupBy("shard").agg(F.ceil(F.count("*") / index.shards.size).alias("blocks")), "grid")
 
-    entries = index.postings.join(grid, "list").selectExpr(
-        "*", "pmod(hash(id), shards) AS shard", "explode(sequence(0L, blocks - 1)) AS block", "false AS asks"
+    entries = splittable_join(index.postings, grid, ["shard"]).selectExpr(
+        "id", "vector", "shard", "array(list) AS lists", "explode(sequence(0L, blocks - 1)) AS block", "false AS asks"
     )
-    visitors = visits.join(grid, "list").selectExpr(
-        "*", "explode(sequence(0L, shards - 1)) AS shard", "pmod(hash(id), blocks) AS block", "true AS asks"
+    visitors = splittable_join(visits, grid, ["shard"]).selectExpr(
+        "id", "vector", "shard", "lists", "pmod(hash(id), blocks) AS block", "true AS asks"
     )
-    tiled = entries.union(visitors).selectExpr("xxhash64(list, shard, block) AS tile", "asks", "id", "vector")
+    tiled = entries.union(visitors).selectExpr("xxhash64(shard, block) AS tile", "lists", "asks", "id", "vector")
     dimensions = index.router.value.dimensions
     return _ranked(in_tasks(by_group(tiled, "tile"), _scan_tiles, _FOUND, dimensions=dimensions, k=k), k)
 
 
-def _route(batches: Iterator[pa.RecordBatch], router: Broadcast, pruning: Pruning) -> Iterator[pa.RecordBatch]:
+def _route(
+    batches: Iterator[pa.RecordBatch], router: Broadcast, shards: Shards, pruning: Pruning
+) -> Iterator[pa.RecordBatch]:
+    """One row for each query and `shard` that it visits, with the `lists` that it reads there."""
     at_once = max(8 * _ROWS_PER_BATCH // pruning.probes, 1)
     for batch in batches:
         for first in range(0, len(batch), at_once):
             part = batch.slice(first, at_once)
             lists, ratios = router.value.lists_of_queries(part["vector"], pruning.probes)
             visited = ratios <= pruning.ratio
-            yield part.take(np.nonzero(visited)[0]).add_column(0, "list", pa.array(lists[visited]))
+            visits, homes = shards.of_lists(lists[visited])
+            order = np.argsort(homes, kind="stable")
+            rows, lists, homes = np.nonzero(visited)[0][visits[order]], lists[visited][visits[order]], homes[order]
+            bounds = run_bounds(homes, rows)
+            travelling = part.take(rows[bounds[:-1]]).append_column("shard", pa.array(homes[bounds[:-1]]))
+            yield travelling.append_column("lists", pa.ListArray.from_arrays(bounds.astype(np.int32), lists))
 
 
 def _scan_tiles(batches: Iterator[pa.RecordBatch], dimensions: int, k: int) -> Iterator[pa.RecordBatch]:
     def results() -> Iterator[Found]:
         for batch in whole_groups(batches, "tile", _ROWS_PER_BATCH):
             ids, matrix = batch["id"].to_numpy(), as_matrix(batch["vector"], dimensions)
-            asks = batch["asks"].to_numpy(zero_copy_only=False)
-            for tile in group_slices(batch["tile"].to_numpy()):
-                asking, listed = tile.start + np.flatnonzero(asks[tile]), tile.start + np.flatnonzero(~asks[tile])
-                if asking.size and listed.size:
-                    yield _best_of_block(ids[asking], matrix[asking], ids[listed], matrix[listed], k)
+            for asking, listed in _meetings(batch):
+                yield _best_of_block(ids[asking], matrix[asking], ids[listed], matrix[listed], k)
 
     return _merged(results(), k)
 
 
+def _meetings(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each list of each tile, the rows of its visitors, in bounded parts, and the rows of its entries."""
+    tiles, asks = batch["tile"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
+    lists = batch["lists"].flatten().to_numpy()
+    order = np.argsort(lists, kind="stable")
+    rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["lists"]).to_numpy())[order]
+    for first, end in pairwise(run_bounds(lists[order], tiles[rows]).tolist()):
+        met = rows[first:end]
+        asking, listed = met[asks[met]], met[~asks[met]]
+        if listed.size:
+            step = max(_SCORES_AT_ONCE // listed.size, 1)
+            yield from ((asking[at : at + step], listed) for at in range(0, asking.size, step))
+
+
 def _scan_all(
     batches: Iterator[pa.RecordBatch], sample: pa.RecordBatch, dimensions: int, k: int
 ) -> Iterator[pa.RecordBatch]:

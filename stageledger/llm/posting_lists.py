@@ -15,8 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stageledger.llm.arrays import bounds_of, ranges
 from stageledger.llm.centroid_graph import CentroidGraph, balanced_centroids
 from stageledger.llm.jobs import Steps, in_tasks
+from stageledger.workspace import small_table
+
+_SHARDS_PER_CORE = 8
+_VECTORS_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
@@ -25,8 +30,8 @@ class Layout:
 
     There is one centroid per `list_size` vectors, fitted on a sample of `sample_per_list` vectors each. The sample is
     all that is collected, and holds at most `sample_values` components; that also bounds the broadcast centroids. A
-    vector joins up to `replicas` lists, whose centroids are at most `closure` times as far as its nearest. A list with
-    more than `shard_size` entries is searched in equal shards.
+    vector joins up to `replicas` lists, whose centroids are at most `closure` times as far as its nearest. The lists
+    are searched in equal shards of at most `shard_size` entries and `shard_values` components.
     """
 
     list_size: int = 128
@@ -34,7 +39,8 @@ class Layout:
     sample_values: int = 1 << 23
     replicas: int = 4
     closure: float = 1.5
-    shard_size: int = 1_024
+    shard_size: int = 1 << 15
+    shard_values: int = 1 << 21
     seed: int = 0
 
 
@@ -68,13 +74,38 @@ class Router:
         return lists, distances / distances[:, :1]
 
 
+@dataclass(frozen=True)
+class Shards:
+    """The lists laid end to end in the order of their centroids, and cut after every `size` entries.
+
+    List `i` has the places from `bounds[i]` up to `bounds[i + 1]`. Short lists that lie near each other so share a
+    shard, and a long list is spread over several.
+    """
+
+    bounds: np.ndarray
+    size: int
+
+    def of_lists(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a place in `lists` and a shard that holds a part of that list. An empty list is in none."""
+        starts, ends = self.bounds[lists], self.bounds[lists + 1]
+        counts = np.where(starts < ends, (ends - 1) // self.size - starts // self.size + 1, 0)
+        return np.repeat(np.arange(len(lists)), counts), ranges(starts // self.size, counts)
+
+    def assign(self, postings: DataFrame) -> DataFrame:
+        """Add the `shard` of each entry. One row per list is broadcast, and `Layout` bounds their number."""
+        rows = list(zip(range(len(self.bounds)), self.bounds.tolist(), np.diff(self.bounds).tolist()))
+        places = small_table(postings.sparkSession, rows, "list int, start long, entries long")
+        shard = f"(start + pmod(xxhash64(id), entries)) DIV {self.size} AS shard"
+        return postings.join(F.broadcast(places), "list").selectExpr(*postings.columns, shard)
+
+
 @dataclass(frozen=True)
 class PostingLists:
-    """`postings` has `list`, `id` and `vector`; `shards` has each `list` with its number of `shards`."""
+    """`postings` has `list`, `id`, `vector` and `shard`."""
 
     router: Broadcast
     postings: DataFrame
-    shards: DataFrame
+    shards: Shards
 
 
 def build_posting_lists(vectors: DataFrame, dimensions: int, layout: Layout, steps: Steps) -> PostingLists:
@@ -91,8 +122,16 @@ def build_posting_lists(vectors: DataFrame, dimensions: int, layout: Layout, ste
 
     schema = f"list int, id long, vector {dict(vectors.dtypes)['vector']}"
     postings = steps.table(in_tasks(vectors, _post, schema, router=router, layout=layout), "postings")
-    shards = postings.groupBy("list").agg(F.ceil(F.count("*") / layout.shard_size).alias("shards"))
-    return PostingLists(router, postings, steps.table(shards, "list-shards"))
+    shards = _cut_into_shards(postings, len(centroids), dimensions, layout)
+    return PostingLists(router, shards.assign(postings), shards)
+
+
+def _cut_into_shards(postings: DataFrame, lists: int, dimensions: int, layout: Layout) -> Shards:
+    """Shards as large as the layout allows, but enough of them to keep every core busy."""
+    entries = dict(postings.groupBy("list").count().collect())
+    bounds = bounds_of(np.array([entries.get(number, 0) for number in range(lists)]))
+    share = int(bounds[-1]) // (_SHARDS_PER_CORE * postings.sparkSession.sparkContext.defaultParallelism)
+    return Shards(bounds, min(max(share, layout.list_size), layout.shard_size, layout.shard_values // dimensions or 1))
 
 
 def hash_sample(vectors: DataFrame, count: int, size: int, seed: int) -> pa.Table:
@@ -118,7 +157,7 @@ def lifted(matrix: np.ndarray, longest: float) -> np.ndarray:
 
 def _post(batches: Iterator[pa.RecordBatch], router: Broadcast, layout: Layout) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, len(batch), layout.shard_size):
-            part = batch.slice(first, layout.shard_size)
+        for first in range(0, len(batch), _VECTORS_AT_ONCE):
+            part = batch.slice(first, _VECTORS_AT_ONCE)
             rows, lists = router.value.lists_of_vectors(part["vector"], layout)
             yield part.take(rows).add_column(0, "list", pa.array(lists))

@@ -6,7 +6,7 @@ import pytest
 
 from stageledger.llm.centroid_graph import CentroidGraph, balanced_centroids
 from stageledger.llm.neighbours import nearest_neighbours
-from stageledger.llm.posting_lists import Layout, Router
+from stageledger.llm.posting_lists import Layout, Router, Shards
 from stageledger.workspace import small_table
 from tests.llm.support import with_clashes
 from tests.support import as_pandas, tuples
@@ -38,6 +38,14 @@ def test_only_vectors_near_a_boundary_join_several_lists():
     assert list(zip(rows, lists)) == [(0, 0), (1, 1), (1, 0)]
 
 
+def test_short_lists_share_a_shard_and_a_long_one_is_spread_over_several(spark):
+    shards = Shards(np.array([0, 30, 30, 100, 350]), 100)
+    pairs = {(0, 0), (2, 0), (3, 1), (3, 2), (3, 3)}
+    assert set(zip(*shards.of_lists(np.arange(4)))) == pairs
+    postings = small_table(spark, list(enumerate([0] * 30 + [2] * 70 + [3] * 250)), "id long, list int")
+    assert set(tuples(shards.assign(postings).select("list", "shard"))) == pairs
+
+
 def test_recall_with_unequal_lengths_and_a_third_of_the_rows_alike(spark, like_a_cluster):
     matrix = clustered(3_000, 16) * np.random.default_rng(1).uniform(0.3, 2, (3_000, 1)).astype(np.float32)
     matrix[::3] = matrix[0]
