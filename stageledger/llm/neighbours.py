@@ -170,9 +170,11 @@ def _route(
             lists, ratios = router.value.lists_of_queries(part["vector"], pruning.probes)
             visited = ratios <= pruning.ratio
             visits, homes = shards.of_lists(lists[visited])
-            order = np.argsort(homes, kind="stable")
-            rows, lists, homes = np.nonzero(visited)[0][visits[order]], lists[visited][visits[order]], homes[order]
-            bounds = run_bounds(homes, rows)
+            rows, lists = np.nonzero(visited)[0][visits], lists[visited][visits]
+            # The copies of a query stay side by side, where they compress.
+            order = np.lexsort([homes, rows])
+            rows, lists, homes = rows[order], lists[order], homes[order]
+            bounds = run_bounds(rows, homes)
             travelling = part.take(rows[bounds[:-1]]).append_column("shard", pa.array(homes[bounds[:-1]]))
             yield travelling.append_column("lists", pa.ListArray.from_arrays(bounds.astype(np.int32), lists))
 
