@@ -70,13 +70,23 @@ def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_classes`, with all its columns: the one with the least id."""
+    """Exactly one row of each of the `near_duplicate_classes`, with all its columns: the one with the least id.
+
+    The corpus is joined only to the keys of the rows that go. Where several rows have a kept id and text, just these
+    are brought together to choose one.
+    """
     keys = ["doc_id", "digest"]
-    leaders = _classify(docs, nearness).where("NOT is_duplicate").select(*keys).distinct()
+    counted = _classify(docs, nearness).groupBy(*keys, "is_duplicate").count()
+    surplus = stored(counted.where("is_duplicate OR count > 1").drop("count"), "surplus")
     packed = docs.select(F.col("doc_id").cast("long"), _digest(), F.struct("*").alias("row"))
-    kept = splittable_join(packed, leaders, keys, "semi", null_safe=["doc_id"])
-    first = F.min_by("row", F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
-    return kept.groupBy(*keys).agg(first.alias("row")).select("row.*")
+    kept = splittable_join(packed, surplus.select(*keys), keys, "anti", null_safe=["doc_id"])
+
+    repeated = surplus.where("NOT is_duplicate").select(*keys)
+    if not repeated.isEmpty():
+        rivals = splittable_join(packed, stored(repeated, "repeated"), keys, "semi", null_safe=["doc_id"])
+        first = F.min_by("row", F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
+        kept = kept.union(rivals.groupBy(*keys).agg(first))
+    return kept.select("row.*")
 
 
 def _digest() -> Column:

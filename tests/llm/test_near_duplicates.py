@@ -112,3 +112,17 @@ def test_odd_rows_keep_one_of_each_class(spark):
     assert left.columns == docs.columns and bag(left, "doc_id", "text") == Counter(kept)
     duplicates = near_duplicate_classes(docs).where("is_duplicate")
     assert bag(duplicates, "doc_id", "class_id") == Counter([(1, 0), (5, 4), (None, 7), (11, 10)])
+
+
+def test_kept_texts_are_not_shuffled_when_few_rows_go(spark, tmp_path):
+    texts = [prose(number, 60) for number in range(6)]
+    documents(spark, texts + texts[:2]).write.parquet(str(tmp_path / "documents"))
+    left = drop_near_duplicates(spark.read.parquet(str(tmp_path / "documents")))
+    assert bag(left, "doc_id", "text") == Counter(enumerate(texts))
+    assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_choice_among_rows_of_one_id_and_text_does_not_depend_on_their_order(spark, like_a_cluster):
+    rows = [(1, "the same text", "en", source) for source in "bca"] + [(2, "the same text", "en", "a")]
+    for ordered in (rows, rows[::-1]):
+        assert bag(drop_near_duplicates(documents(spark, ordered)), "doc_id", "source") == {(1, "a"): 1}
