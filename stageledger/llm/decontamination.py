@@ -6,7 +6,6 @@ the finds are shuffled.
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +36,15 @@ def find_quotes(
 ) -> DataFrame:
     """Each pair of a document (by its `jobs.KEY`) and an `item_id` of `benchmark` that it quotes.
 
-    Both sides are compared in lower case, with every run of ASCII white space and punctuation as one space. An item
-    is cut into equal passages of `passage_length` characters or more, but fewer than twice that; a shorter item is
-    one passage. A document quotes the item if it holds any of them with at most the share `error_rate` of its
-    characters edited, which every such copy of the whole item does. The budget of a very short passage is lowered to
-    what leaves one of its `q`-grams whole. `similarity` is 1 less the share of edits in the closest passage.
+    Both sides are compared in lower case, with every run of ASCII white space and punctuation as one space. A document
+    quotes an item if it holds any stretch of `passage_length` or more of the item's characters, wherever that starts,
+    with at most the share `error_rate` of them edited. A shorter item counts as one stretch. The budget of a very short
+    stretch is lowered to what leaves one of its `q`-grams whole. `similarity` is 1 less the share of edits in the
+    closest stretch.
 
     Items that are null or have fewer than `shortest_item` characters would match by chance, and match nothing.
-    At most `passages_per_scan` passages are collected and broadcast at once; more take further scans.
+    An item is indexed as one passage, or as overlapping ones if it is over four times `passage_length` long. At most
+    `passages_per_scan` passages are collected and broadcast at once; more take further scans.
     """
     if not q <= shortest_item <= passage_length:
         raise ValueError("q, shortest_item and passage_length must not fall in that order")
@@ -59,7 +59,7 @@ def find_quotes(
         for done in range(0, passages.count(), passages_per_scan):
             block = passages.where(F.col("number").between(done + 1, done + passages_per_scan)).toArrow()
             shared = spark.sparkContext.broadcast(block)
-            found = in_tasks(texts, _scan, _FINDS, block=shared, q=q, error_rate=error_rate)
+            found = in_tasks(texts, _scan, _FINDS, block=shared, q=q, error_rate=error_rate, length=passage_length)
             finds.append(steps.table(found, "quotes"))
             shared.unpersist()
         closest = reduce(DataFrame.union, finds).groupBy(*KEY, "item_id").agg(F.max("similarity").alias("similarity"))
@@ -97,21 +97,27 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def _cut_items(batches: Iterator[pa.RecordBatch], length: int, shortest: int) -> Iterator[pa.RecordBatch]:
+    """Passages of bounded size, which overlap so far that every stretch that `PassageIndex` seeks is whole in one."""
+    overlap = 2 * length
     for batch in small_batches(batches, "text"):
         rows, passages = [], []
         for row, text in enumerate(plain_texts(batch["text"])):
             if len(text) >= shortest:
-                parts = max(len(text) // length, 1)
-                rows += [row] * parts
-                passages += [text[a:b] for a, b in pairwise(len(text) * part // parts for part in range(parts + 1))]
+                starts = range(0, max(len(text) - overlap, 1), overlap)
+                rows += [row] * len(starts)
+                passages += [text[start : start + 2 * overlap] for start in starts]
         item_ids = batch["item_id"].take(np.array(rows, np.int64))
         yield pa.record_batch({"item_id": item_ids, "passage": pa.array(passages, pa.string())})
 
 
-def _scan(batches: Iterator[pa.RecordBatch], block: Broadcast, q: int, error_rate: float) -> Iterator[pa.RecordBatch]:
-    index = PassageIndex(block.value["passage"].to_pylist(), q, error_rate)
+def _scan(
+    batches: Iterator[pa.RecordBatch], block: Broadcast, q: int, error_rate: float, length: int
+) -> Iterator[pa.RecordBatch]:
+    index = PassageIndex(block.value["passage"].to_pylist(), q, error_rate, length)
     item_ids = block.value["item_id"].combine_chunks()
     for batch in small_batches(batches, "text", _TEXT_BYTES_PER_BATCH):
         for rows, passages, edits in index.search(plain_texts(batch["text"])):
-            found = {"item_id": item_ids.take(passages), "similarity": 1 - edits / index.lengths[passages]}
+            # Rounded, so that equal shares of stretches of different lengths tie.
+            similarity = np.round(1 - edits / index.least_lengths[passages], 12)
+            found = {"item_id": item_ids.take(passages), "similarity": similarity}
             yield pa.record_batch({key: batch[key].take(rows) for key in KEY} | found)

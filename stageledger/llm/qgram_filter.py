@@ -1,45 +1,61 @@
-"""Find every place where a text holds one of many passages within an edit budget.
+"""Find every place where a text holds a stretch of one of many passages within an edit budget.
 
 By the q-gram lemma, a copy of `m` characters with `e` edits keeps at least ``m - q + 1 - q * e`` of their q-grams,
 and these lie on at most ``e + 1`` neighbouring diagonals. Counting shared q-grams in overlapping bands of diagonals
 therefore loses no copy (Rasmussen et al., "Efficient q-Gram Filters for Finding All ε-Matches over a Given Length",
-2006). Only the bands that reach the bound are aligned.
+2006). Only the bands that reach the bound are aligned: first locally, to learn where in the passage a copied stretch
+may end, and then backwards from each such end, to count the edits of every stretch.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 
-from stageledger.llm.arrays import bounds_of, budgeted_ranges, hash_grams, ranges, run_bounds
+from stageledger.llm.arrays import bounds_of, budgeted_ranges, hash_grams, ranges
 
 _POSITIONS_AT_ONCE = 1 << 17
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 14
+_BANDS_AT_ONCE = 1 << 11
 _PASSAGE_SHIFT = 36
+# High enough that the local score falls along unrelated text. No result depends on it.
+_EDIT_PENALTY = 3
 
 
 class PassageIndex:
     """The q-grams of `passages`, which hold no NUL and have `q` characters or more.
 
-    A passage may take the share `error_rate` of its length in edits, as long as one q-gram is sure to survive them.
+    A stretch is any `least_length` or more consecutive characters of a passage, or all of a shorter passage. It may
+    take the share `error_rate` of its length in edits, as long as one q-gram is sure to survive them. Stretches of
+    twice `least_length` or more need no search: one of their halves has no greater share of edits.
     """
 
-    def __init__(self, passages: list[str], q: int, error_rate: float):
+    def __init__(self, passages: list[str], q: int, error_rate: float, least_length: int = 100):
         self._q = q
         self._characters = _code_points("".join(passages))
         self.lengths = np.fromiter(map(len, passages), np.int64)
+        self.least_lengths = np.minimum(self.lengths, least_length)
         self._starts = bounds_of(self.lengths)[:-1]
-        self._budgets = np.minimum((self.lengths * error_rate + 1e-9).astype(np.int64), self.lengths // q - 1)
-        self._least_hits = self.lengths - q + 1 - q * self._budgets
-        self._band = 2 * (int(self._budgets.max()) + 1)
+
+        longest = np.minimum(self.lengths, 2 * least_length - 1)
+        sizes = np.arange(longest.max() + 1)
+        self._budget_by_size = np.minimum((sizes * error_rate + 1e-9).astype(np.int64), sizes // q - 1)
+        self._budgets = self._budget_by_size[longest]
+
+        def least_of_any_stretch(by_size: np.ndarray) -> np.ndarray:
+            return np.append(by_size[:least_length], np.minimum.accumulate(by_size[least_length:]))[longest]
+
+        self._least_hits = least_of_any_stretch(sizes - q + 1 - q * self._budget_by_size)
+        self._least_scores = least_of_any_stretch(sizes - _EDIT_PENALTY * self._budget_by_size)
+        self._most_edits = int(self._budgets.max())
+        self._band = 3 * self._most_edits + 1
         self._reach = int(self.lengths.max()) + self._band
 
         places = ranges(self._starts, self.lengths - q + 1)
         grams = hash_grams(self._characters, q)[places]
         order = np.argsort(grams)
         self._grams = grams[order]
-        self._passage_of = np.repeat(np.arange(len(passages)), self.lengths - q + 1)[order]
-        self._offset_of = places[order] - self._starts[self._passage_of]
+        self._passage_of = np.repeat(np.arange(len(passages), dtype=np.int32), self.lengths - q + 1)[order]
+        self._offset_of = (places[order] - self._starts[self._passage_of]).astype(np.int32)
         # The top bits of a hash lead straight to the entries that begin with them.
         slot_bits = min(len(grams).bit_length() + 4, 23)
         self._slot_shift = 64 - slot_bits
@@ -47,15 +63,15 @@ class PassageIndex:
         self._slot_bounds, self._slot_used = bounds_of(slot_sizes).astype(np.int32), slot_sizes > 0
 
     def search(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Arrays of text number, passage number and edits. Among the finds of a pair is its closest copy."""
+        """Arrays of text number, passage number and edits. Among the finds of a pair is its closest stretch.
+
+        The edits are scaled to the passage's entry in `least_lengths`, so that stretches of any length compare.
+        """
         gap, margin = "\0" * 2 * self._band, "\0" * 2 * self._reach
         joined = _code_points(margin + gap.join(texts) + margin)
         territories = len(margin) - self._band + bounds_of(np.fromiter(map(len, texts), np.int64) + len(gap))
         for passages, diagonals in self._candidates(joined):
-            edits = self._align(joined, passages, diagonals)
-            found = edits <= self._budgets[passages]
-            middles = diagonals + (self._band + self.lengths[passages]) // 2
-            yield np.searchsorted(territories, middles[found], "right") - 1, passages[found], edits[found]
+            yield from self._copies(joined, territories, passages, diagonals)
 
     def _candidates(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passage and first diagonal of every band that reaches the bound, in batches of bounded size."""
@@ -83,36 +99,95 @@ class PassageIndex:
                 yield self._passage_of.take(entries), first + at - self._offset_of.take(entries)
 
     def _full_bands(self, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Count hits in cells of ``e + 1`` diagonals. A band is a cell together with the next one."""
-        cells = np.sort((passages << _PASSAGE_SHIFT) + diagonals // (self._budgets + 1).take(passages))
-        bounds = run_bounds(cells)
-        cells, hits = cells[bounds[:-1]], np.diff(bounds)
-        hits[:-1] += np.where(np.diff(cells) == 1, hits[1:], 0)
-        passages, cells = np.divmod(cells[hits >= self._least_hits.take(cells >> _PASSAGE_SHIFT)], 1 << _PASSAGE_SHIFT)
-        return np.stack([passages, cells * (self._budgets[passages] + 1)])
-
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn each passage into text within its band, or more than its budget.
-
-        All bands advance together, one character of their passages at a time, and drop out once they are over budget.
+        """Count the hits on the ``e + 1`` diagonals from each hit on, and group the full counts in cells of that width.
+
+        A band is a cell with `e` diagonals on both sides, since a copy may stray either way from its lowest hit.
         """
-        across = np.arange(self._band, dtype=np.int32)
-        windows = np.lib.stride_tricks.sliding_window_view(text, self._band)
-        edits = self.lengths[passages] + 1
-        running = np.arange(len(passages))
-        costs = np.zeros((len(passages), self._band), np.int32)
-        row = 0
-        while running.size:
-            own = passages[running]
-            step = costs + (windows[diagonals[running] + row] != self._characters[self._starts[own] + row, None])
-            np.minimum(step[:, :-1], costs[:, 1:] + 1, out=step[:, :-1])
-            costs = np.minimum.accumulate(step - across, axis=1) + across
-            row += 1
-            least, ended = costs.min(axis=1), self.lengths[own] == row
-            edits[running[ended]] = least[ended]
-            going_on = ~ended & (least <= self._budgets[own])
-            running, costs = running[going_on], costs[going_on]
-        return edits
+        hits = np.sort((passages.astype(np.int64) << _PASSAGE_SHIFT) + diagonals)
+        passages = hits >> _PASSAGE_SHIFT
+        lasts = np.arange(len(hits)) + self._least_hits.take(passages) - 1
+        full = (lasts < len(hits)) & (hits.take(lasts, mode="clip") - hits <= self._budgets.take(passages))
+        passages, diagonals = np.divmod(hits[full], 1 << _PASSAGE_SHIFT)
+        cells = np.unique(hits[full] - diagonals % (self._budgets[passages] + 1))
+        passages, diagonals = np.divmod(cells, 1 << _PASSAGE_SHIFT)
+        return np.stack([passages, diagonals - self._budgets[passages]])
+
+    def _copies(
+        self, text: np.ndarray, territories: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The finds of `search` in some bands. One band may run through several short texts."""
+        least = self.least_lengths[passages]
+        may_end = self._local_scores(text, passages, diagonals, _EDIT_PENALTY) >= self._least_scores[passages]
+        may_end &= np.arange(len(may_end))[:, None] >= least
+        kept = may_end.any(axis=0)
+        passages, diagonals, least = passages[kept], diagonals[kept], least[kept]
+        ends, bands = np.nonzero(may_end[:, kept])
+        owners = np.searchsorted(territories, diagonals[bands] + ends + self._band // 2, "right") - 1
+        pairs = owners * len(self.lengths) + passages[bands]
+
+        # No edit pays at this penalty, so the scores are the lengths of verbatim stretches. Nothing is closer.
+        unedited = self._local_scores(text, passages, diagonals, self._reach)
+        verbatim = np.unique(pairs[unedited[ends, bands] >= least[bands]])
+        yield *np.divmod(verbatim, len(self.lengths)), np.zeros(len(verbatim))
+
+        pending = np.flatnonzero(~np.isin(pairs, verbatim))
+        for first in range(0, len(pending), _BANDS_AT_ONCE):
+            part = pending[first : first + _BANDS_AT_ONCE]
+            edits = self._closest_stretches(text, passages[bands[part]], diagonals[bands[part]], ends[part])
+            found = np.isfinite(edits)
+            yield owners[part[found]], passages[bands[part[found]]], edits[found]
+
+    def _local_scores(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, penalty: int) -> np.ndarray:
+        """By end in the passage and band: the most that any start gives of its characters less `penalty` per edit."""
+        order = np.argsort(-self.lengths[passages])
+        lengths = self.lengths[passages[order]]
+        rows = int(lengths.max(initial=0))
+        across = np.arange(rows + self._band)[:, None]
+        wanted = self._characters.take(self._starts[passages[order]] + across[:rows], mode="clip")
+        given = text.take(diagonals[order] + across)
+
+        costs = self._no_costs(len(passages), penalty)
+        scores = np.zeros((rows + 1, len(passages)), costs.dtype)
+        scores[1:] = np.iinfo(costs.dtype).min
+        for row in range(rows):
+            running = np.count_nonzero(lengths > row)
+            differs = given[row : row + self._band, :running] != wanted[row, :running]
+            costs = self._advance(costs[:, :running], differs, penalty) - 1
+            np.minimum(costs, np.zeros_like(costs), out=costs)
+            scores[row + 1, order[:running]] = -costs.min(axis=0)
+        return scores
+
+    def _closest_stretches(
+        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """The fewest scaled edits of any stretch up to each end within its band, or infinity if all are over budget."""
+        least = self.least_lengths[passages]
+        rows = min(int(ends.max()), len(self._budget_by_size) - 1)
+        back = ends - 1 - np.arange(rows + self._band)[:, None]
+        wanted = self._characters.take(self._starts[passages] + back[:rows], mode="clip")
+        given = text.take(diagonals + self._band - 1 + back, mode="clip")
+
+        costs = self._no_costs(len(passages), 1)
+        closest = np.full(len(passages), np.inf)
+        for row in range(rows):
+            costs = self._advance(costs, given[row : row + self._band] != wanted[row], 1)
+            size, edits = row + 1, costs.min(axis=0)
+            allowed = (least <= size) & (size <= ends) & (edits <= self._budget_by_size[size])
+            np.minimum(closest, edits * least / size, out=closest, where=allowed)
+        return closest
+
+    def _no_costs(self, bands: int, penalty: int) -> np.ndarray:
+        """Zeros by diagonal and band, in the narrowest type that no alignment overflows."""
+        return np.zeros((self._band, bands), np.min_scalar_type(-self._reach - penalty * (self._band + 1)))
+
+    def _advance(self, costs: np.ndarray, differs: np.ndarray, penalty: int) -> np.ndarray:
+        """The costs by diagonal and band after one more character of each passage."""
+        step = costs + differs * costs.dtype.type(penalty)
+        np.minimum(step[:-1], costs[1:] + penalty, out=step[:-1])
+        # Runs of 1, 2, 4 and so on inserted characters add up to every run within the budget.
+        for run in (1 << bit for bit in range(self._most_edits.bit_length())):
+            np.minimum(step[run:], step[:-run] + run * penalty, out=step[run:])
+        return step
 
 
 def _code_points(text: str) -> np.ndarray:

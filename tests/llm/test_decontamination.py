@@ -21,6 +21,19 @@ def closest_copy(passage: str, text: str) -> int:
     return int(costs.min())
 
 
+def closest_share(item: str, text: str, least_length: int) -> float:
+    """The least share of edits of any stretch of `item`, from unbanded alignments of every start and length."""
+    least_length = min(least_length, len(item))
+    places, characters, wanted = np.arange(len(text) + 1), np.array(list(text), "U1"), np.array(list(item), "U1")
+    costs, shares = np.zeros((len(item) + 1, len(text) + 1), int), []
+    for size in range(1, len(item) + 1):
+        step = costs[:-1] + 1
+        step[:, 1:] = np.minimum(step[:, 1:], costs[:-1, :-1] + (characters != wanted[size - 1 :, None]))
+        costs = np.minimum.accumulate(step - places, axis=1) + places
+        shares.append(costs.min() / size)
+    return min(shares[least_length - 1 :])
+
+
 def with_typos(text: str, draw: random.Random, typos: int) -> str:
     for _ in range(typos):
         at = draw.randrange(len(text))
@@ -75,6 +88,53 @@ def test_quotes_are_found_in_several_scans_and_clean_documents_stay(spark, like_
     assert left.columns == docs.columns and bag(left, "doc_id", "text") == Counter(clean)
 
 
+def test_excerpts_are_found_at_every_offset(spark):
+    items = [(length, prose(length, length).replace(" ", "")[:length]) for length in (100, 190, 260, 401, 900)]
+    # Made-up quotes of just the least length, and ones that lack one character more of it than the budget allows.
+    excerpts = [(item_id, text[at : at + 100]) for item_id, text in items for at in range(len(text) - 99)]
+    rows = [(number, f"{prose(1, 5)} {text} {prose(2, 5)}") for number, (_, text) in enumerate(excerpts)]
+    rows += [(-1, text[:89]) for _, text in excerpts]
+
+    expected = [(number, True, 1, item_id, 1.0) for number, (item_id, _) in enumerate(excerpts)]
+    expected += [(-1, False, 0, None, 0.0)] * len(excerpts)
+    assert bag(flag_contaminated(documents(spark, rows), benchmark(spark, items))) == Counter(expected)
+
+
+def test_a_long_excerpt_has_the_budget_of_its_whole_length(spark):
+    item = prose("item", 200).replace(" ", "")[:700]
+    # Made-up quotes of 150 characters, corrupted in the middle so that no 100 of them are within the budget.
+    texts = [item[at : at + 68] + "0" * 15 + item[at + 83 : at + 150] for at in range(len(item) - 149)]
+    flagged = flag_contaminated(documents(spark, texts), benchmark(spark, [(1, item)]))
+    assert bag(flagged, "contaminated", "similarity") == {(True, 0.9): len(texts)}
+
+
+@pytest.mark.parametrize("in_small_steps", [False, True])
+def test_the_closest_stretch_is_that_of_all_starts_and_lengths(monkeypatch, in_small_steps):
+    if in_small_steps:
+        for name, value in (("_POSITIONS_AT_ONCE", 300), ("_HITS_AT_ONCE", 100), ("_BANDS_AT_ONCE", 50)):
+            monkeypatch.setattr(qgram_filter, name, value)
+    draw = random.Random(3)
+
+    def letters(count):
+        return "".join(draw.choices("abcdé", k=count))
+
+    passages = [letters(length) for length in (25, 30, 45, 70, 110)] + ["ab" * 25]
+    # Made-up excerpts with typos, and the two ends of a passage in neighbouring texts.
+    texts = ["", "ab" * 14, passages[4][:40], passages[4][70:]]
+    for _ in range(150):
+        passage = draw.choice(passages)
+        at = draw.randrange(len(passage) - 24)
+        copy = with_typos(passage[at : at + draw.randint(25, 90)], draw, draw.randrange(8))
+        texts.append(letters(draw.choice([0, 20])) + copy + letters(draw.choice([0, 20])))
+
+    index, found = qgram_filter.PassageIndex(passages, 4, 0.1, 30), {}
+    for rows, numbers, edits in index.search(texts):
+        for *pair, share in zip(rows.tolist(), numbers.tolist(), edits / index.least_lengths[numbers]):
+            found[tuple(pair)] = min(share, found.get(tuple(pair), share))
+    shares = {(t, p): closest_share(part, text, 30) for t, text in enumerate(texts) for p, part in enumerate(passages)}
+    assert found == pytest.approx({pair: share for pair, share in shares.items() if share <= 0.1})
+
+
 def test_empty_tables(spark):
     assert bag(flag_contaminated(documents(spark, ["text"]), benchmark(spark, []))) == {(0, False, 0, None, 0.0): 1}
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1, 30))])).isEmpty()
