@@ -42,9 +42,10 @@ def refresh_dashboard(
     spark = studies.sparkSession
     if isinstance(stored, DataFrame):
         stored = ledger_of_cells(stored)
-    # Text cells are typed once, not once per panel.
-    used = (name for name in TYPED_SNAPSHOT if name not in _UNUSED_COLUMNS)
-    ledger = scratch_table(stored.rows.selectExpr(*used), "typed-ledger")
+    ledger = stored.rows.selectExpr(*(name for name in TYPED_SNAPSHOT if name not in _UNUSED_COLUMNS))
+    if not stored.is_typed:
+        # Text cells are typed once, not once per panel.
+        ledger = scratch_table(ledger, "typed-ledger")
     scope = missingness.Scope().ended(ledger)
     panels = {
         "completion_funnel": lambda: funnels.completion_funnel(ledger),

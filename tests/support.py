@@ -4,11 +4,12 @@ import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from stageledger.sources.schemas import TABLES, TYPED_SNAPSHOT, ddl
 from stageledger.sql_definitions import SqlDefinitions
@@ -85,6 +86,36 @@ def final_plan(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Compute `result`, and count the rows that its shuffles move with that column, however deeply it is nested."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        moves = kind == "ShuffleExchangeExec" and f"{column}:" in node.schema().catalogString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if moves else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    result.toArrow()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def written_tables():
+    """A list that gets every result that is written as Parquet inside the block."""
+    written, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path, **options):
+        written.append(writer._df)
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield written
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}

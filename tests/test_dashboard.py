@@ -7,15 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from stageledger.plans.dashboard import availability, funnels, queries, studies, usage
-from stageledger.plans.dashboard.refresh import read_panel, run_dashboard_refresh
+from stageledger.plans.dashboard.refresh import read_panel, refresh_dashboard, run_dashboard_refresh
 from stageledger.plans.dashboard.report import publish_report
 from stageledger.plans.diagnostics import incidents, missingness
 from stageledger.plans.diagnostics.worklist import publish_worklist
+from stageledger.plans.history.convert import TypedHistory
 from stageledger.plans.history.trend import snapshot_trend
+from stageledger.plans.stores import open_ledger
+from stageledger.sources.ledger_csv import write_ledger_csv
 from stageledger.sources.schemas import TABLES
 from stageledger.sources.snapshots import read_cells
 from stageledger.sources.versions import VersionedFolder
-from tests.support import assert_same_rows, by_sql, frame, ledger_of, tuples, utc
+from tests.support import assert_same_rows, by_sql, frame, ledger_of, tuples, utc, written_tables
 
 MONDAY = utc("2023-07-31")
 
@@ -128,3 +131,16 @@ def test_the_worklist_is_filed_by_stage_and_study_and_replaced(spark, tmp_path):
     publish_worklist(ledger_of(spark, [{"study_id": "new", "in_parquet": 0, "in_scores": 0}]), str(tmp_path))
     folder = Path(VersionedFolder(spark, str(tmp_path)).get().part("worklist"))
     assert [str(path.relative_to(folder)) for path in folder.glob("*/*")] == ["first_missing=in_parquet/study_id=new"]
+
+
+def test_a_typed_store_is_compact_and_feeds_the_panels_without_a_copy(spark, tmp_path):
+    cells = frame(spark, TABLES["ledger_snapshots"], [{"was_completed": "1", "started_on": "2023-07-31 00:00:00"}] * 3)
+    write_ledger_csv(cells.drop("line_id", "snapshot_version"), str(tmp_path / "csv"))
+    TypedHistory(spark, str(tmp_path / "typed")).convert({7: str(tmp_path / "csv")})
+    stored, output = open_ledger(spark, str(tmp_path / "typed")), str(tmp_path / "panels")
+    with written_tables() as written:
+        refresh_dashboard(stored, frame(spark, TABLES["studies"], []), output)
+    assert read_panel(spark, output, "presence_timeline").count() == 3
+    assert not any({"line_id", "device_name"} <= set(table.columns) for table in written)
+    files = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
