@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stageledger.operators import joins
 from stageledger.operators.joins import salted_full_join, salted_lookup, splittable_join
 from stageledger.workspace import small_table
-from tests.support import MANY_TASKS, assert_same_rows, final_plan, settings
+from tests.support import MANY_TASKS, assert_same_rows, final_plan, settings, shuffled_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -76,3 +76,19 @@ def test_a_hot_key_is_split_even_between_aggregates_on_it(spark, capsys, how):
         assert "skew=true" not in final_plan(plain, capsys)
         assert "skew=true" in final_plan(split, capsys)
         assert_same_rows(split, plain)
+
+
+def test_hot_keys_are_found_without_shuffling_their_text(spark, monkeypatch):
+    moved, hot_keys = [], joins._hot_keys
+    monkeypatch.setattr(joins, "_hot_keys", lambda loads: moved.append(shuffled_rows(loads, "k")) or hot_keys(loads))
+    left, right = skewed_side(spark, 1, ("a", None), "l"), skewed_side(spark, 2, ("b", "x"), "r")
+    salted_full_join(left.union(left), right, ["k", "e"])
+    salted_lookup(spark.range(100).selectExpr("string(id) AS k", "id"), right, ["k"], "id")
+    assert moved == [0, 0]
+
+
+def test_keys_that_share_a_hash_are_still_joined_exactly(spark, monkeypatch):
+    left, right = skewed_side(spark, 1, ("a", None), "l"), skewed_side(spark, 2, ("b", "x"), "r")
+    expected = salted_full_join(left, right, ["k", "e"], ["e"]).drop(joins.SHARD)
+    monkeypatch.setattr(joins, "_key_hash", lambda keys: F.xxhash64(*keys) % 2)
+    assert_same_rows(salted_full_join(left, right, ["k", "e"], ["e"], 500).drop(joins.SHARD), expected)
