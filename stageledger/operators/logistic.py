@@ -3,24 +3,28 @@
 A model has a `coefficient` per `variable` and `category`, and its intercept in the row where both are null.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from stageledger.operators.joins import salted_lookup, splittable_join
+from stageledger.operators.joins import salted_lookup
 from stageledger.operators.ordering import number_rows
 from stageledger.workspace import scratch_table, small_table
 
 _TOLERANCE = 1e-12
 
+# The curvature is summed for every pair of the first slots, up to this many, and for each other slot alone. That only
+# speeds up the search for a step; the optimum does not depend on it.
+_DENSE_SLOTS = 512
+
+# A variable with more categories than this is joined by a shuffle, unless Spark finds them small enough.
+_BROADCAST_CATEGORIES = 100_000
+
 
 def constant_model(spark: SparkSession, intercept: float) -> DataFrame:
     """A model without indicators."""
@@ -33,23 +37,19 @@ def fit_logistic(
     """The model that minimises the summed log loss plus half the summed squared coefficients; the intercept is free.
 
     `profiles` is a stored table with the `variables`, `n_rows` and `n_missing`, in which both outcomes occur.
-    `indicators` has each `variable` and `category` that gets a coefficient, however many there are. MLlib's L-BFGS
-    runs until the loss hardly falls, and one Newton step adds the last digits. Neither holds more than a few vectors
-    of coefficients in memory. Raises `ArithmeticError` if the optimum is not reached in `max_passes`.
+    `indicators` has each `variable` and `category` that gets a coefficient, however many there are; if it has their
+    `n_rows` too, the fit takes fewer passes. Newton's method needs about as many steps for many rows as for few, even
+    where variables overlap. Raises `ArithmeticError` if the optimum is not reached in `max_passes` over the data.
     """
     spark, key = profiles.sparkSession, ["variable", "category"]
-    # Slots are numbered from 1, and slot 0 is the intercept's.
-    coding = number_rows(indicators.select(*key), key, "slot")
-    size = coding.count() + 1
+    # Slots are numbered from 1, the commonest categories first, and slot 0 is the intercept's.
+    order = [F.desc("n_rows"), *key] if "n_rows" in indicators.columns else key
+    coding = number_rows(indicators, order, "slot").select(*key, "slot")
     patterns = scratch_table(_patterns(profiles, coding, variables), "patterns")
-    total_rows = patterns.agg(F.sum("n_rows")).first()[0]
-
-    examples = patterns.selectExpr("slots", "stack(2, 1D, n_missing, 0D, n_rows - n_missing) AS (label, weight)")
-    # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
-    solver = LogisticRegression(weightCol="weight", regParam=1 / total_rows, standardization=False)
-    rough = _converged(solver, _with_features(examples.where("weight > 0"), size), max_passes)
-    values = np.append(rough.intercept, rough.coefficients.toArray()[1:])
-    values += _newton_step(patterns, values, max_passes)
+    n_rows, n_missing = patterns.agg(F.sum("n_rows"), F.sum("n_missing")).first()
+
+    start = np.append(math.log(n_missing / (n_rows - n_missing)), np.zeros(coding.count()))
+    values = _minimum(_PenalisedLoss(patterns, max_passes), start)
     coefficients = coding.join(_by_slot(spark, values), "slot").drop("slot")
     return scratch_table(coefficients.union(constant_model(spark, float(values[0]))), "model")
 
@@ -66,10 +66,14 @@ def with_probability(rows: DataFrame, model: DataFrame, name: str) -> DataFrame:
 def _look_up(rows: DataFrame, table: DataFrame, variables: Sequence[str], value: str) -> DataFrame:
     """Add `_found`: the `value` that a stored `table` has for each of a row's categories, where it has one."""
     rows = rows.withColumn("_found", F.array().cast(f"array<{dict(table.dtypes)[value]}>"))
-    for variable in variables:
+    sizes = dict(table.groupBy("variable").count().collect())
+    for variable in filter(sizes.get, variables):
         own = table.where(F.col("variable") == variable).selectExpr("category AS _category", f"{value} AS _value")
         asking = rows.withColumn("_category", F.col(variable).cast("string"))
-        matched = salted_lookup(asking, own, ["_category"], spread_by=", ".join(variables), how="left")
+        if sizes[variable] <= _BROADCAST_CATEGORIES:
+            matched = asking.join(F.broadcast(own), "_category", "left")
+        else:
+            matched = salted_lookup(asking, own, ["_category"], spread_by=", ".join(variables), how="left")
         rows = matched.withColumn("_found", F.array_append("_found", F.col("_value"))).drop("_category", "_value")
     return rows.withColumn("_found", F.array_compact("_found"))
 
@@ -88,45 +92,120 @@ def _by_slot(spark: SparkSession, values: np.ndarray) -> DataFrame:
     return spark.createDataFrame(pa.table({"slot": np.arange(len(values)), "coefficient": values}))
 
 
-def _with_features(examples: DataFrame, size: int) -> DataFrame:
-    """Add the `slots` as a sparse vector. SQL cannot build one, but it can read one from its JSON form."""
-    vector = f"0 AS type, {size} AS size, slots AS indices, array_repeat(1D, size(slots)) AS values"
-    text = F.expr(f"to_json(struct(struct({vector}) AS vector))")
-    return examples.withColumn("features", F.from_json(text, StructType().add("vector", VectorUDT()))["vector"])
-
-
-def _newton_step(patterns: DataFrame, values: np.ndarray, max_passes: int) -> np.ndarray:
-    """The Newton step from `values`, found as a least-squares fit so that no square matrix is formed.
-
-    Near the optimum the loss changes by less than its rounding error, while its slopes are still exact. Here each
-    pattern is a row weighted by its curvature, and each indicator a row for its penalty. The labels carry the slopes.
-    """
-    by_slot = _by_slot(patterns.sparkSession, values)
-    members = patterns.withColumn("slots", F.expr("array(0L) || slots")).withColumn("slot", F.explode("slots"))
-    curved = scratch_table(
-        splittable_join(members, by_slot, ["slot"])
-        .groupBy("slots", "n_rows", "n_missing")
-        .agg(F.expr("1 / (1 + exp(-sum(coefficient))) AS chance"))
-        .selectExpr("slots", "n_rows * chance - n_missing AS slope", "n_rows * chance * (1 - chance) AS weight")
-        .sortWithinPartitions("slots"),
-        "curvatures",
-    )
-    shift = curved.agg(F.expr("-sum(slope) / sum(weight)")).first()[0]
-    penalties = (
-        curved.withColumn("slot", F.explode("slots"))
-        .groupBy("slot")
-        .agg(F.expr(f"sum(slope + {shift}D * weight) AS slope"))
-        .join(by_slot.where("slot > 0"), "slot")
-        .selectExpr("array(slot)", "-slope - coefficient", "1D")
-    )
-    rows = curved.selectExpr("slots", f"{shift}D AS label", "weight").union(penalties)
-    rows = scratch_table(rows.hint("rebalance").sortWithinPartitions("slots"), "newton-rows")
-    solver = LinearRegression(weightCol="weight", fitIntercept=False, solver="l-bfgs")
-    return _converged(solver, _with_features(rows, len(values)), max_passes).coefficients.toArray()
-
-
-def _converged(solver: LogisticRegression | LinearRegression, examples: DataFrame, max_passes: int) -> Model:
-    fitted = solver.setMaxIter(max_passes).setTol(_TOLERANCE).fit(examples)
-    if fitted.summary.totalIterations >= max_passes or not np.isfinite(fitted.coefficients.toArray()).all():
-        raise ArithmeticError(f"The logistic fit did not converge in {max_passes} passes")
-    return fitted
+@dataclass(frozen=True)
+class _Point:
+    """The loss at `values`, its `slopes`, and its curvature: the `diagonal`, and the `block` of the first slots."""
+
+    values: np.ndarray
+    loss: float
+    slopes: np.ndarray
+    diagonal: np.ndarray
+    block: np.ndarray
+
+    def scaled(self, vector: np.ndarray) -> np.ndarray:
+        """`vector` divided by that part of the curvature."""
+        dense = len(self.block)
+        return np.append(np.linalg.solve(self.block, vector[:dense]), vector[dense:] / self.diagonal[dense:])
+
+
+class _PenalisedLoss:
+    """The loss of stored `patterns` and its derivatives. Spark sums them to a few numbers per slot."""
+
+    def __init__(self, patterns: DataFrame, max_passes: int):
+        self._patterns = patterns
+        self._max_passes = max_passes
+        self._passes = 0
+
+    def at(self, values: np.ndarray) -> _Point:
+        """The loss and its derivatives at `values`."""
+        size, dense = len(values), min(len(values), _DENSE_SLOTS)
+
+        def add(sums, slots, log_odds, missing, present):
+            losses, slopes, diagonal, pairs = sums
+            if_missing, if_present = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
+            slope = present * np.exp(-if_missing) - missing * np.exp(-if_present)
+            weight = (missing + present) * np.exp(-if_missing - if_present)
+            losses += (missing * if_missing + present * if_present).sum()
+            in_block = np.minimum(slots, dense)
+            for place, own in enumerate(slots):
+                np.add.at(slopes, own, slope)
+                np.add.at(diagonal, own, weight)
+                for other in in_block[:place]:
+                    np.add.at(pairs, in_block[place] * (dense + 1) + other, weight)
+
+        losses, slopes, diagonal, pairs = self._summed(add, values, [1, size + 1, size + 1, (dense + 1) ** 2])
+        penalised = np.arange(size) > 0
+        diagonal, pairs = diagonal[:size] + penalised, pairs.reshape(dense + 1, -1)[:dense, :dense]
+        loss, block = losses[0] + values[1:] @ values[1:] / 2, pairs + pairs.T + np.diag(diagonal[:dense])
+        return _Point(values, loss, slopes[:size] + penalised * values, diagonal, block)
+
+    def curved(self, point: _Point, direction: np.ndarray) -> np.ndarray:
+        """The whole curvature at `point` times `direction`."""
+        size, padded = len(direction), np.append(direction, 0)
+        if size == len(point.block):
+            return point.block @ direction
+
+        def add(sums, slots, log_odds, missing, present):
+            odds = np.exp(-np.abs(log_odds))
+            change = (missing + present) * odds / (1 + odds) ** 2 * padded[slots].sum(axis=0)
+            for own in slots:
+                np.add.at(sums[0], own, change)
+
+        (product,) = self._summed(add, point.values, [size + 1])
+        return product[:size] + np.append(0, direction[1:])
+
+    def _summed(self, add: Callable[..., None], values: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+        """One pass: arrays of the given `sizes`, to which `add` has added every batch of patterns.
+
+        It gets a column of slots per pattern, filled up with one slot past the last, whose value is 0.
+        """
+        if self._passes >= self._max_passes:
+            raise ArithmeticError(f"The logistic fit did not converge in {self._max_passes} passes")
+        self._passes += 1
+        padded, ends = np.append(values, 0), np.cumsum(sizes)
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(ends[-1])
+            for batch in batches:
+                lengths = batch["slots"].value_lengths().to_numpy()
+                slots = np.full((lengths.max(initial=0) + 1, len(batch)), len(padded) - 1)
+                slots[0] = 0
+                slots[1:].T[np.arange(len(slots) - 1) < lengths[:, None]] = batch["slots"].flatten().to_numpy()
+                rows, missing = (batch[name].to_numpy().astype(float) for name in ("n_rows", "n_missing"))
+                add(np.split(sums, ends[:-1]), slots, padded[slots].sum(axis=0), missing, rows - missing)
+            places = np.flatnonzero(sums)
+            yield pa.record_batch({"place": places, "term": sums[places]})
+
+        found = self._patterns.mapInArrow(task, "place long, term double").groupBy("place").sum("term").toArrow()
+        totals = np.zeros(ends[-1])
+        totals[found[0].to_numpy()] = found[1].to_numpy()
+        return np.split(totals, ends[:-1])
+
+
+def _minimum(loss: _PenalisedLoss, start: np.ndarray) -> np.ndarray:
+    """Take Newton steps, each halved until the loss falls, up to one that promises no gain beyond rounding."""
+    point = loss.at(start)
+    while True:
+        step = _newton_step(loss, point)
+        gain, share = -point.slopes @ step, 1.0
+        if gain <= _TOLERANCE * point.loss:
+            return point.values + step
+        while not (tried := loss.at(point.values + share * step)).loss <= point.loss - share * gain / 10:
+            share /= 2
+        point = tried
+
+
+def _newton_step(loss: _PenalisedLoss, point: _Point) -> np.ndarray:
+    """The Newton step by conjugate gradients: roughly when far from the optimum, and ever more exactly near it."""
+    step, residual = np.zeros_like(point.values), -point.slopes
+    direction = point.scaled(residual)
+    error = residual @ direction
+    enough = error * np.clip(error / point.loss, _TOLERANCE, 0.01)
+    while error > enough:
+        curved = loss.curved(point, direction)
+        length = error / (direction @ curved)
+        step, residual = step + length * direction, residual - length * curved
+        scaled = point.scaled(residual)
+        error, previous = residual @ scaled, error
+        direction = scaled + error / previous * direction
+    return step

@@ -19,7 +19,7 @@ from stageledger.plans.models import odds, queries, risk, rules, weights
 from stageledger.sources.snapshots import read_latest_ledger
 from stageledger.sources.versions import VersionedFolder
 from stageledger.workspace import small_table
-from tests.support import as_pandas, assert_same_rows, by_sql, ledger_of, settings, tuples
+from tests.support import as_pandas, assert_same_rows, by_sql, ledger_of, settings, shuffled_rows, tuples
 
 
 @pytest.fixture
@@ -115,6 +115,32 @@ def test_thousands_of_indicators_reach_the_optimum_and_a_fit_cut_short_is_an_err
         fit_logistic(profiles, indicators, "pq", max_passes=2)
 
 
+@pytest.mark.parametrize("scale", [1, 10_000])
+def test_overlapping_variables_take_few_passes_however_many_rows_there_are(spark, scale):
+    draw = np.random.default_rng(2)
+    sizes = draw.integers(5, 2_000, size=60)
+    missing = draw.binomial(sizes, draw.uniform(0.2, 0.8, size=60))
+    rows = [(str(n), str(n // 10), int(sizes[n]) * scale, int(missing[n]) * scale) for n in range(60)]
+    profiles = small_table(spark, rows, "p string, q string, n_rows bigint, n_missing bigint")
+    model = fit_logistic(profiles, indicators_of(spark, p=map(str, range(60)), q="012345"), "pq", max_passes=10)
+    values = {(variable, name): value for variable, name, value in tuples(model)}
+    for p, q, size, lost in rows:
+        chance = 1 / (1 + math.exp(-values[None, None] - values["p", p] - values["q", q]))
+        assert size * chance + values["p", p] == pytest.approx(lost, rel=1e-9)
+
+
+@pytest.mark.parametrize(("most_categories", "is_shuffled"), [(2, False), (1, True)])
+def test_scoring_shuffles_rows_only_for_a_variable_of_many_categories(
+    spark, salted, monkeypatch, most_categories, is_shuffled
+):
+    monkeypatch.setattr("stageledger.operators.logistic._BROADCAST_CATEGORIES", most_categories)
+    terms = [(None, None, 0.0), ("p", "0", math.log(3)), ("p", "1", -math.log(3))]
+    model = small_table(spark, terms, "variable string, category string, coefficient double")
+    scored = with_probability(spark.range(30).selectExpr("id AS line_id", "nullif(id % 3, 2) AS p"), model, "chance")
+    assert (shuffled_rows(scored, "line_id") > 0) == is_shuffled
+    assert [chance for *_, chance in sorted(tuples(scored))] == pytest.approx([0.75, 0.25, 0.5] * 10)
+
+
 def test_the_fit_converges_on_a_trillion_rows_with_a_category_that_is_always_missing(spark):
     counts = [("a", "x", 40, 30), ("a", "y", 50, 5), ("b", "x", 20, 20)]
     rows = [(p, q, size * 10**10, missing * 10**10) for p, q, size, missing in counts]
