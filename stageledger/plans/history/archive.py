@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageledger.errors import UnknownVersionError, VersionConflictError
+from stageledger.operators.screening import split_by_keys
 from stageledger.plans.history.changes import version_array
 from stageledger.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_TIMES, TYPED_SNAPSHOT, ddl
 from stageledger.sources.snapshots import type_cells
@@ -55,9 +56,13 @@ class LedgerArchive:
         stored = version_array(self.versions())
         next_change = F.lead("since").over(Window.partitionBy("digest").orderBy("since"))
         last_version = f"element_at({stored}, int(coalesce(array_position({stored}, until), 0)) - 1) AS last_version"
+        changes = self._read("changes", _CHANGES).withColumn("short_digest", F.xxhash64("digest"))
+        # A content with a single change lasts to the end, and need not be shuffled to find its next one.
+        recurring = changes.groupBy("short_digest").count().where("count > 1")
+        changing, lasting = split_by_keys(changes, recurring, ["short_digest"])
         return (
-            self._read("changes", _CHANGES)
-            .withColumn("until", next_change)
+            changing.withColumn("until", next_change)
+            .unionByName(lasting, allowMissingColumns=True)
             .where("copies > 0")
             .selectExpr("since AS first_version", last_version, "copies", "content.*")
         )
@@ -71,26 +76,33 @@ class LedgerArchive:
 
     def _changes(self, rows: DataFrame, versions: Sequence[int]) -> DataFrame:
         """Compare each content's copies in the new `versions` in turn, from those that the archive ends with."""
-        counted = (
-            rows.groupBy("snapshot_version", *SNAPSHOT_COLUMNS)
-            .agg(F.count("*").alias("copies"))
-            .select(_digest(), "snapshot_version", "copies", F.struct(*SNAPSHOT_COLUMNS).alias("content"))
+        steps = f"transform({version_array(versions)}, (number, at) -> (number, series[at + 1], series[at]))"
+        return (
+            self._series(rows, versions)
+            .selectExpr("digest", "content", f"inline({steps}) AS (since, copies, before)")
+            .where("copies != before")
+            .selectExpr("digest", "since", "copies", "if(copies > 0, content, NULL) AS content")
         )
-        held = self._read("changes", _CHANGES).groupBy("digest").agg(F.max_by("copies", "since").alias("held"))
-        numbers = version_array(versions)
-        steps = f"transform({numbers}, (number, at) -> (number, series[at + 1], series[at]))"
+
+    def _series(self, rows: DataFrame, versions: Sequence[int]) -> DataFrame:
+        """Each `digest` and `content` with the `series` of its copies: at the archive's end, then in each version.
+
+        One aggregate counts all versions, so a task sends on each content once, however many of them hold it.
+        """
+        counts = [F.count_if(F.col("snapshot_version") == number) for number in versions]
+        content = F.struct(*SNAPSHOT_COLUMNS).alias("content")
+        if self._additions.latest() is None:
+            # With no archived digests to meet, they need not be computed for every copy or go through the shuffle.
+            counted = rows.groupBy(*SNAPSHOT_COLUMNS).agg(F.array(F.lit(0), *counts).alias("series"))
+            return counted.select(_digest(), content, "series")
         return (
-            counted.unionByName(held.where("held > 0"), allowMissingColumns=True)
+            rows.select(_digest(), content, "snapshot_version")
+            .unionByName(self._read("changes", _CHANGES).drop("content"), allowMissingColumns=True)
             .groupBy("digest")
             .agg(
-                F.expr("map_from_entries(collect_list((snapshot_version, copies)) FILTER (WHERE copies > 0)) AS found"),
-                F.expr("max(held) AS held"),
                 F.expr("first(content, true) AS content"),
+                F.array(F.expr("coalesce(max_by(copies, since), 0)"), *counts).alias("series"),
             )
-            .withColumn("series", F.expr(f"array(held) || transform({numbers}, number -> found[number])"))
-            .selectExpr("digest", "content", f"inline({steps}) AS (since, copies, before)")
-            .where("copies IS DISTINCT FROM before")
-            .selectExpr("digest", "since", "coalesce(copies, 0) AS copies", "if(copies > 0, content, NULL) AS content")
         )
 
     def _read(self, part: str, schema: str) -> DataFrame:

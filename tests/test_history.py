@@ -10,7 +10,7 @@ from stageledger.plans.history import changes, forecast
 from stageledger.plans.history.archive import LedgerArchive
 from stageledger.sources.snapshots import load_history, read_cells, stored_versions
 from stageledger.stages import DELIVERY_STAGES
-from tests.support import as_pandas, by_sql, ledger_of, tuples
+from tests.support import as_pandas, by_sql, ledger_of, shuffled_rows, tuples, written_tables
 
 VERSIONS = [3, 4, 6, 7, 8, 9]
 
@@ -45,6 +45,17 @@ def test_the_archive_holds_unchanged_rows_once_and_gives_back_any_version(spark,
         archive.contents(5)
 
 
+def test_the_archive_shuffles_an_unchanged_row_once_and_not_to_read_it(spark, tmp_path):
+    rows = [{"snapshot_version": v, "record_id": str(record)} for v in VERSIONS for record in range(100)]
+    ledger_of(spark, rows[:-1]).write.parquet(str(tmp_path / "history"))
+    archive = LedgerArchive(spark, str(tmp_path / "archive"))
+    with written_tables() as written:
+        archive.add(spark.read.parquet(str(tmp_path / "history")), VERSIONS)
+    assert sum(shuffled_rows(table, "record_id") for table in written) == 100
+    spans = archive.spans()
+    assert (spans.count(), shuffled_rows(spans, "record_id")) == (100, 2)
+
+
 def test_the_forecast_finds_a_known_outcome(spark):
     draw, rows, scored_in_the_end = random.Random(1), [], {}
     for study, late_share in (("patient", 0.8), ("broken", 0.0), ("complete", None)):
