@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stageledger.functions.times import SECONDS_PER_DAY, epoch_time, utc_day
 from stageledger.operators.joins import salted_lookup
+from stageledger.operators.screening import split_by_keys
 from stageledger.plans.cohorts import completed, dated
 from stageledger.plans.ledger.participants import expected_assessments
 from stageledger.plans.ledger.reconcile import PAIR_KEY
@@ -21,6 +22,9 @@ from stageledger.workspace import cached
 _DAY_MICROS = SECONDS_PER_DAY * 1_000_000
 _COMPLETION = ("user_id", "instance_guid", "finished_on", "study_id", "external_id")
 
+# A completion meets the files of its piece of work within a period of so many days. No result depends on it.
+_PERIOD_DAYS = 16
+
 
 class OverdueUploads(UpsertJob):
     """Matches the adherence stream with the export stream, either of which may be any amount late.
@@ -53,7 +57,7 @@ class OverdueUploads(UpsertJob):
         owned = salted_lookup(files.where("instance_guid IS NOT NULL"), owners, VERSION_KEY, spread_by="arrived")
         spans = owned.withColumns({"day": _day("arrived"), "first": F.col("arrived"), "last": F.col("arrived")})
         reports = expected_assessments(rows.where("NOT is_file AND instance_guid IS NOT NULL"), eligible)
-        completions = dated(completed(reports), by="finished_on").select(*_COMPLETION).distinct()
+        completions = dated(completed(reports), by="finished_on").select(*_COMPLETION)
         with self._tables.batch(batch) as store, cached(completions):
             store("clock", _latest_time(files))
             arrivals = store("arrivals", _daily_arrivals(spans))
@@ -66,7 +70,8 @@ class OverdueUploads(UpsertJob):
         if not self._tables.is_empty():
             waiting = _still_waiting(self._around("waiting", values_of(arrivals, F.col("day"))))
             candidates = candidates.union(waiting.selectExpr(*_COMPLETION, "true"))
-            arrivals = arrivals.unionByName(self._around("arrivals", values_of(completions, _day("finished_on"))))
+            earlier = self._around("arrivals", values_of(completions, _day("finished_on")))
+            arrivals = arrivals.unionByName(split_by_keys(earlier, completions, PAIR_KEY)[0])
         return _with_answered(candidates, arrivals).where("answered = was_waiting").drop("was_waiting")
 
     def _around(self, table: str, days: list[int]) -> DataFrame:
@@ -90,15 +95,15 @@ def _with_answered(candidates: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each distinct completion with `answered`: whether a file for it arrived within 24 hours, bounds included.
 
     That span covers the day of the finish, the end of the day before and the start of the day after. So if any file
-    lies in it, the first or last file of one of those days does, and three lookups take the place of comparing
-    every finish with every file.
+    lies in it, the first or last file of one of those days does. Each day's two files are offered in the periods that
+    they can answer, mostly one, and a single lookup takes the place of comparing every finish with every file.
     """
-    around = candidates.withColumn("day", _day("finished_on")).withColumn(
-        "day", F.expr("explode(array(day - 1, day, day + 1))")
-    )
+    asking = candidates.withColumn("period", F.floor(_day("finished_on") / _PERIOD_DAYS))
+    periods = f"explode(sequence(floor((day - 1) / {_PERIOD_DAYS}), floor((day + 1) / {_PERIOD_DAYS}))) AS period"
+    files = arrivals.selectExpr(*PAIR_KEY, "first", "last", periods)
     is_near = (f"abs(unix_micros({file}) - unix_micros(finished_on)) <= {_DAY_MICROS}" for file in ("first", "last"))
     return (
-        salted_lookup(around, arrivals, [*PAIR_KEY, "day"], "user_id, finished_on", "left", ["external_id"])
+        salted_lookup(asking, files, [*PAIR_KEY, "period"], "user_id, finished_on", "left", ["external_id"])
         .groupBy(*_COMPLETION)
         .agg(F.expr(f"any(({' OR '.join(is_near)}) IS TRUE) AS answered"), F.expr("any(was_waiting) AS was_waiting"))
     )

@@ -13,7 +13,7 @@ from stageledger.sources.versions import VersionedFolder
 from stageledger.streaming import overdue
 from stageledger.streaming.launch import STREAMS
 from tests import made_up_tables
-from tests.support import assert_same_rows, by_sql, settings, tuples, utc
+from tests.support import assert_same_rows, by_sql, settings, shuffled_rows, tuples, utc
 
 
 def deliver(inbox, table, rows):
@@ -115,6 +115,22 @@ def test_a_late_file_takes_its_completion_off_the_overdue_list(spark, tmp_path,
     assert days_read == [9, 10, 11]
 
 
+def test_a_completion_is_looked_up_once_and_meets_the_files_of_the_days_around_it(spark):
+    work = spark.range(240).selectExpr(
+        *("'u' AS user_id", "'s' AS study_id", "string(NULL) AS external_id", "string(id) AS instance_guid"),
+        "(id % 48 - 24) * 86400 + 3600 AS finish",
+        "array(-86401, -86400, 0, 86400, 86401)[int(id / 48)] AS delay",
+    )
+    completions = work.selectExpr("*", "timestamp_seconds(finish) AS finished_on", "false AS was_waiting")
+    times = (f"timestamp_seconds(finish + delay) AS {name}" for name in ("first", "last"))
+    files = work.selectExpr("instance_guid", "external_id", "int(floor((finish + delay) / 86400)) AS day", *times)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = overdue._with_answered(completions, files)
+        assert shuffled_rows(judged, "finished_on") <= 2 * 240
+    expected = work.selectExpr("instance_guid", "abs(delay) <= 86400 AS answered")
+    assert_same_rows(judged.select("instance_guid", "answered"), expected)
+
+
 def test_a_running_aggregate_leaves_the_shared_session_alone(spark, tmp_path):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "123"}):
         job = STREAMS["snapshot_trend"].job(spark, str(tmp_path))
