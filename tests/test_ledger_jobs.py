@@ -1,6 +1,7 @@
 """What the ledger jobs store, and how they behave when they are stopped or run again."""
 
 import csv
+import gzip
 import random
 import re
 from dataclasses import replace
@@ -42,8 +43,8 @@ def test_a_version_is_stored_in_order_with_its_lineage_and_counts(spark, awkward
     store = LedgerStore(spark, str(tmp_path))
 
     places = []
-    for file in sorted(Path(store.csv_folders()[1]).glob("*.csv")):
-        with file.open(newline="", encoding="utf-8") as text:
+    for file in sorted(Path(store.csv_folders()[1]).glob("*.csv.gz")):
+        with gzip.open(file, "rt", newline="", encoding="utf-8") as text:
             lines = csv.DictReader(text)
             assert lines.fieldnames == [*LEADING_COLUMNS, *sorted(lines.fieldnames[len(LEADING_COLUMNS) :])]
             places += [[(not line[name], line[name]) for name in ("study_id", "started_on")] for line in lines]

@@ -92,3 +92,10 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster("hdfs:///shared/")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster(None))
+
+
+def test_the_csv_form_takes_a_fraction_of_its_text(spark, tmp_path):
+    ledger = frame(spark, LEDGER, [{"record_id": str(number), "study_id": "sleep study"} for number in range(2_000)])
+    write_ledger_csv(ledger, str(tmp_path / "csv"))
+    text = spark.read.text(str(tmp_path / "csv")).agg(F.sum(F.length("value"))).first()[0]
+    assert sum(file.stat().st_size for file in (tmp_path / "csv").glob("part-*")) < text / 4
