@@ -55,7 +55,7 @@ class LedgerArchive:
         """Each maximal run of archived versions that hold one content equally often, with its number of `copies`."""
         stored = version_array(self.versions())
         next_change = F.lead("since").over(Window.partitionBy("digest").orderBy("since"))
-        last_version = f"element_at({stored}, int(coalesce(array_position({stored}, until), 0)) - 1) AS last_version"
+        last_version = f"try_element_at({stored}, int(coalesce(array_position({stored}, until), 0)) - 1)"
         changes = self._read("changes", _CHANGES).withColumn("short_digest", F.xxhash64("digest"))
         # A content with a single change lasts to the end, and need not be shuffled to find its next one.
         recurring = changes.groupBy("short_digest").count().where("count > 1")
@@ -64,7 +64,7 @@ class LedgerArchive:
             changing.withColumn("until", next_change)
             .unionByName(lasting, allowMissingColumns=True)
             .where("copies > 0")
-            .selectExpr("since AS first_version", last_version, "copies", "content.*")
+            .selectExpr("since AS first_version", f"{last_version} AS last_version", "copies", "content.*")
         )
 
     def contents(self, version: int) -> DataFrame:
