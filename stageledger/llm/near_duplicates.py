@@ -24,6 +24,7 @@ from stageledger.llm.arrays import group_slices, mix, small_batches, whole_group
 from stageledger.llm.jobs import Steps, in_tasks, stored, whole_text
 from stageledger.operators.components import connected_components
 from stageledger.operators.joins import salted_lookup, splittable_join
+from stageledger.operators.screening import split_by_keys
 
 _PAIRS = "one long, other long"
 _SKETCHES = "doc_id long, digest binary, length long, bitmap binary, buckets array<long>"
@@ -72,18 +73,19 @@ def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) ->
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_classes`, with all its columns: the one with the least id.
 
-    The corpus is joined only to the keys of the rows that go. Where several rows have a kept id and text, just these
-    are brought together to choose one.
+    Only the rows that may have to go are joined to the keys of those that do, and the others are not shuffled. Where
+    several rows have a kept id and text, just these are brought together to choose one.
     """
     keys = ["doc_id", "digest"]
     counted = _classify(docs, nearness).groupBy(*keys, "is_duplicate").count()
     surplus = stored(counted.where("is_duplicate OR count > 1").drop("count"), "surplus")
     packed = docs.select(F.col("doc_id").cast("long"), _digest(), F.struct("*").alias("row"))
-    kept = splittable_join(packed, surplus.select(*keys), keys, "anti", null_safe=["doc_id"])
+    doubtful, safe = split_by_keys(packed, surplus, ["doc_id"], stored)
+    kept = safe.union(splittable_join(doubtful, surplus.select(*keys), keys, "anti", null_safe=["doc_id"]))
 
     repeated = surplus.where("NOT is_duplicate").select(*keys)
     if not repeated.isEmpty():
-        rivals = splittable_join(packed, stored(repeated, "repeated"), keys, "semi", null_safe=["doc_id"])
+        rivals = splittable_join(doubtful, stored(repeated, "repeated"), keys, "semi", null_safe=["doc_id"])
         first = F.min_by("row", F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
         kept = kept.union(rivals.groupBy(*keys).agg(first))
     return kept.select("row.*")

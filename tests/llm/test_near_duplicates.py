@@ -13,6 +13,7 @@ from stageledger.llm import near_duplicates, order_minhash
 from stageledger.llm.arrays import mix
 from stageledger.llm.near_duplicates import Nearness, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import bag, documents, edited, prose
+from tests.support import shuffled_rows
 
 SEQUENCES = st.lists(st.integers(0, 5), min_size=1, max_size=70)
 
@@ -126,3 +127,10 @@ def test_the_choice_among_rows_of_one_id_and_text_does_not_depend_on_their_order
     rows = [(1, "the same text", "en", source) for source in "bca"] + [(2, "the same text", "en", "a")]
     for ordered in (rows, rows[::-1]):
         assert bag(drop_near_duplicates(documents(spark, ordered)), "doc_id", "source") == {(1, "a"): 1}
+
+
+def test_dropping_copies_shuffles_none_of_the_kept_texts(spark, like_a_cluster, tmp_path):
+    documents(spark, [prose(number % 40, 30) for number in range(43)]).write.parquet(str(tmp_path / "docs"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    assert shuffled_rows(kept, "text") == 3
+    assert bag(kept, "doc_id") == Counter((number,) for number in range(40))
